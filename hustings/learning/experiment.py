@@ -6,9 +6,7 @@ and cross-validation are one operation, and a model can serve several holdouts i
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.functions import array_to_vector
@@ -19,80 +17,74 @@ from hustings.functions.choices import lookup
 from hustings.learning import SEED
 from hustings.learning.preparation import LearningSet
 from hustings.operators.ranking import with_position
-from hustings.runtime import materialize
+from hustings.runtime import enable_checkpoints, materialize
 from hustings.sources.schemas import LABEL
 
 N_FOLDS = 5
 FOLDS = tuple(range(N_FOLDS))
 TEST = -1
 
-ROWS_PER_TASK = 200_000
+MAX_ROWS_PER_TASK = 200_000
+
+# Even a small set is worth a few tasks, since every one of its rows takes much arithmetic.
 _SMALL_SET_TASKS = 8
 _SMALL_SET_ROWS_PER_TASK = 1_500
 
 
-@dataclass(frozen=True)
 class Experiment:
-    """A learning set with the splits to hold out.
-
-    ``rows`` are all rows with ``split`` and ``class_index``. ``training`` is their training part,
-    cached in a layout that depends on the rows alone, so that seeded models are repeatable.
-    """
+    """A learning set with the splits to hold out; ``rows`` are all its rows with their split."""
+
+    def __init__(self, data: LearningSet, holdouts: Sequence[int] = (TEST,)):
+        if not data.n_train:
+            raise ValueError(f"there are no labelled rows of {data.train_year} to learn from")
+        self.data = data
+        self.holdouts = tuple(holdouts)
+        self.spark = data.rows.sparkSession
+        self.rows = data.rows.withColumn("split", F.when(data.is_training, 0).otherwise(TEST))
+        if self.holdouts != (TEST,):
+            folded = materialize(with_folds(data).withColumnRenamed("fold", "split"))
+            self.rows = folded.unionByName(self.targets(TEST))
+        enable_checkpoints(self.spark)
 
-    data: LearningSet
-    holdouts: tuple[int, ...]
-    rows: DataFrame
-    training: DataFrame
+    def targets(self, *holdouts: int) -> DataFrame:
+        """The rows to predict for the given holdouts, by default all."""
+        return self.rows.where(F.col("split").isin(list(holdouts or self.holdouts)))
 
     def examples(self, *, scaled: bool) -> DataFrame:
         """The training rows as ``id``, ``split``, ``class_index`` and a ``features`` array."""
-        features = self.data.vector(scaled=scaled).alias("features")
-        return self.training.select(F.col(self.data.key).alias("id"), "split", "class_index", features)
+        return self.rows.where(self.data.is_training).select(
+            F.col(self.data.key).alias("id"),
+            "split",
+            self.data.class_index(F.col(LABEL)).alias("class_index"),
+            self.data.vector(scaled=scaled).alias("features"),
+        )
+
+    def arrange(self, examples: DataFrame) -> DataFrame:
+        """Spread examples over tasks in a way that depends on nothing but the rows themselves.
+
+        A seeded model then comes out the same however its input was ordered or split.
+        """
+        n_rows = self.data.n_train
+        for_small_sets = min(_SMALL_SET_TASKS, math.ceil(n_rows / _SMALL_SET_ROWS_PER_TASK))
+        n_tasks = max(2, for_small_sets, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        return examples.repartition(n_tasks, "id").sortWithinPartitions("id")
 
-    def labelled_vectors(self, holdout: int, *, scaled: bool) -> DataFrame:
-        """The training rows outside a holdout, as MLlib's ``label`` and ``features``."""
+    def mllib_inputs(self, *, scaled: bool) -> dict[int, DataFrame]:
+        """For each holdout, the training rows outside it as MLlib's ``label`` and ``features``."""
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.data.classes)}}
-        fitted = self.examples(scaled=scaled).where(F.col("split") != holdout)
-        return fitted.select(
+        vectors = self.arrange(self.examples(scaled=scaled)).select(
+            "split",
             F.col("class_index").cast("double").alias("label", metadata=nominal),
             array_to_vector("features").alias("features"),
         )
+        stored = vectors.checkpoint()
+        return {holdout: stored.where(F.col("split") != holdout) for holdout in self.holdouts}
 
     def n_fitted(self, holdout: int) -> int:
-        """The number of training rows outside a holdout."""
+        """The number of training rows outside a holdout; folds are dealt out in turn."""
         held_out = 0 if holdout == TEST else len(range(holdout, self.data.n_train, N_FOLDS))
         return self.data.n_train - held_out
 
-    def targets(self, *holdouts: int) -> DataFrame:
-        """The rows to predict for the given holdouts, by default all."""
-        return self.rows.where(F.col("split").isin(list(holdouts or self.holdouts)))
-
-
-@contextmanager
-def experiment(data: LearningSet, holdouts: Sequence[int] = (TEST,)) -> Iterator[Experiment]:
-    """Keep the training rows cached while models are fitted."""
-    if not data.n_train:
-        raise ValueError(f"there are no labelled rows of {data.train_year} to learn from")
-    training, test = data.rows.where(data.is_training), data.rows.where(~data.is_training)
-    if set(holdouts) == {TEST}:
-        training = training.withColumn("split", F.lit(0))
-    else:
-        training = materialize(with_folds(data).withColumnRenamed("fold", "split"))
-    rows = training.unionByName(test.withColumn("split", F.lit(TEST)))
-    rows = rows.withColumn("class_index", data.class_index(F.col(LABEL)))
-
-    cached = (
-        rows.where(F.col("split") != TEST)
-        .select(data.key, "split", "class_index", *data.scales)
-        .repartition(_n_tasks(data.n_train), data.key)
-        .sortWithinPartitions(data.key)
-        .persist()
-    )
-    try:
-        yield Experiment(data, tuple(holdouts), rows, cached)
-    finally:
-        cached.unpersist()
-
 
 def with_folds(data: LearningSet, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """The training rows with a shuffled, stratified ``fold``.
@@ -101,7 +93,7 @@ def with_folds(data: LearningSet, n_folds: int = N_FOLDS, seed: int = SEED) -> D
     dealt out in turn. Folds therefore differ by at most one row, in each class and in total.
     """
     shuffled = F.xxhash64(F.lit(seed), data.key)
-    stretch_bits = max(1, (data.n_train // ROWS_PER_TASK).bit_length())
+    stretch_bits = max(4, (data.n_train // MAX_ROWS_PER_TASK).bit_length())
     lined_up = with_position(
         data.rows.where(data.is_training),
         [LABEL],
@@ -111,9 +103,3 @@ def with_folds(data: LearningSet, n_folds: int = N_FOLDS, seed: int = SEED) -> D
     class_starts = dict(zip(data.classes, accumulate(data.class_sizes.values(), initial=0)))
     turn = lookup(F.col(LABEL), class_starts, 0) + F.col("position")
     return lined_up.withColumn("fold", (turn % n_folds).cast("int")).drop("position")
-
-
-def _n_tasks(n_rows: int) -> int:
-    """Enough tasks to bound the rows of each, and a few even for a small set."""
-    for_small_sets = min(_SMALL_SET_TASKS, math.ceil(n_rows / _SMALL_SET_ROWS_PER_TASK))
-    return max(2, for_small_sets, math.ceil(n_rows / ROWS_PER_TASK))

@@ -2,16 +2,19 @@
 
 These models go over the same rows up to 150 times. The rows are therefore kept as an RDD of
 NumPy blocks: a pass needs no query planning and no conversion, and only sums of a fixed size
-leave the executors. A lost block is rebuilt from its lineage.
+leave the executors. A lost block is read back from its checkpoint.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +40,17 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
-def to_blocks(examples: DataFrame) -> RDD:
-    """The rows of :meth:`Experiment.examples` as an RDD of :class:`Block`."""
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each point to each of the others, by a matrix product and so not to the last digit."""
+    squared = points @ (-2 * others.T)
+    squared += (points**2).sum(axis=1)[:, None]
+    squared += (others**2).sum(axis=1)
+    return squared
+
+
+@contextmanager
+def cached_blocks(examples: DataFrame) -> Iterator[RDD]:
+    """Keep the rows of :meth:`Experiment.examples` cached as an RDD of :class:`Block`."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +64,12 @@ def to_blocks(examples: DataFrame) -> RDD:
         return Block(matrix[:, 2:], matrix[:, 0].astype(np.int16), matrix[:, 1].astype(np.int8))
 
     numbers = examples.select(F.concat(F.array("class_index", "split"), "features"))
-    return numbers.mapInArrow(pack, "n_rows bigint, cells binary").rdd.map(unpack)
+    blocks = numbers.mapInArrow(pack, "n_rows bigint, cells binary").rdd.map(unpack)
+    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    try:
+        yield blocks
+    finally:
+        blocks.unpersist()
 
 
 def sum_over(blocks: RDD, contribution: Callable[[Any], np.ndarray]) -> np.ndarray:

@@ -42,11 +42,12 @@ def unfold_blocks(sheet: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Ask only for the fields that are needed: the others are then never read.
     """
-    blocks = []
-    for number in block_numbers(sheet, fields[0]):
-        cells = ", ".join(f"{field}_{number} AS {field}" for field in fields)
-        blocks.append(f"struct({number} AS {BLOCK_NUMBER}, {cells})")
-    return sheet.selectExpr("*", f"inline(array({', '.join(blocks)}))")
+    blocks = [
+        ", ".join([str(number), *(f"{field}_{number}" for field in fields)])
+        for number in block_numbers(sheet, fields[0])
+    ]
+    names = ", ".join([BLOCK_NUMBER, *fields])
+    return sheet.selectExpr("*", f"stack({len(blocks)}, {', '.join(blocks)}) AS ({names})")
 
 
 def sum_blocks(sheet: DataFrame, field: str, *, where_present: str) -> Column:

@@ -1,6 +1,7 @@
 """What a table holds: missing values, repeated keys, distributions and correlations."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from hustings.runtime import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Spark stops generating code for wider aggregates, which then take three times as long.
+_COLUMNS_PER_AGGREGATE = 30
+
 _DESCRIPTION = (
     "column_name string, n_values bigint, n_unique bigint, top string, freq bigint, "
     "mean_value double, std double, min_value double, p25 double, p50 double, p75 double, "
@@ -27,14 +31,18 @@ def null_cells(columns: Sequence[str]) -> Column:
 
 
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows`` and ``n_null`` per group and column, from a single pass."""
-    counts = ", ".join(f"count(*) - count({quoted(name)})" for name in rows.columns)
-    by_name = F.map_from_arrays(F.lit(rows.columns), F.expr(f"array({counts})"))
-    return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), by_name.alias("nulls"))
-        .select(*by, "n_rows", F.explode("nulls").alias("column_name", "n_null"))
-    )
+    """``n_rows`` and ``n_null`` per group and column. Each column is read once."""
+
+    def count(columns: Sequence[str]) -> DataFrame:
+        counts = ", ".join(f"count(*) - count({quoted(name)})" for name in columns)
+        by_name = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({counts})"))
+        return (
+            rows.groupBy(*by)
+            .agg(F.count("*").alias("n_rows"), by_name.alias("nulls"))
+            .select(*by, "n_rows", F.explode("nulls").alias("column_name", "n_null"))
+        )
+
+    return stack_tables(map(count, batched(rows.columns, _COLUMNS_PER_AGGREGATE)))
 
 
 def column_census(rows: DataFrame) -> DataFrame:

@@ -26,15 +26,17 @@ def aggregate_with_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     *aggregates: Column,
+    distinct: Mapping[str, str] | None = None,
     weight: str | None = None,
     max_values: int = MAX_GROUP_VALUES,
 ) -> DataFrame:
     """Group by ``keys`` and compute the ``aggregates`` along with exact quantiles of ``value``.
 
     ``quantiles`` maps result columns to fractions. A quantile ignores nulls and is interpolated
-    linearly between its two neighbours, so 0.5 is the mean of the middle two. ``weight`` names
-    a column that says how many equal rows a row stands for. No task holds more than about
-    ``max_values`` values of one group.
+    linearly between its two neighbours, so 0.5 is the mean of the middle two. ``distinct`` maps
+    result columns to columns whose distinct values are counted. ``weight`` names a column that
+    says how many equal rows a row stands for. No task holds more than about ``max_values`` values
+    of one group.
     """
     number = F.col(value)
     times = F.lit(1) if weight is None else F.col(weight)
@@ -45,34 +47,38 @@ def aggregate_with_quantiles(
     crowded = (
         rows.groupBy(*keys)
         .agg(
-            F.count(number).alias("size"),
+            F.count("*").alias("size"),
             F.min(finite(number)).cast("double").alias("low"),
             F.max(finite(number)).cast("double").alias("high"),
         )
-        .where(_too_wide(max_values))
+        .where(F.col("size") > max_values)
         .select(F.struct(*keys).alias("_group"), "size", "low", "high")
     )
 
     inputs = dict.fromkeys(quantiles, number)
-    if not crowded.isEmpty():
+    any_crowded = not crowded.isEmpty()
+    if any_crowded:
         crowded = materialize(crowded)
         for name, fraction in quantiles.items():
             brackets = _close_in(values, crowded, fraction, max_values)
             ends = brackets.select("_group", F.struct("low", "high").alias(f"_{name}"))
             rows = attach_summary(rows, ends, ["_group"])
             low, high = F.col(f"_{name}.low"), F.col(f"_{name}.high")
-            inputs[name] = F.when(number < low, low).when(number > high, high).otherwise(number)
-
+            movable = finite(number)
+            inputs[name] = F.when(movable < low, low).when(movable > high, high).otherwise(number)
+
+    # Sets spare a shuffle, but are safe only now that every group is known to be small.
+    counts = [
+        (F.count_distinct(column) if any_crowded else F.size(F.collect_set(column)))
+        .cast("bigint")
+        .alias(name)
+        for name, column in (distinct or {}).items()
+    ]
     exact = [
         F.percentile(inputs[name], fraction, times).alias(name)
         for name, fraction in quantiles.items()
     ]
-    return rows.groupBy(*keys).agg(*aggregates, *exact)
-
-
-def _too_wide(max_values: int) -> Column:
-    """Whether a bracket holds too many values and can still be divided."""
-    return (F.col("size") > max_values) & (_half_distance(F.col("high")) > 0)
+    return rows.groupBy(*keys).agg(*aggregates, *counts, *exact)
 
 
 def _half_distance(value: Column) -> Column:
@@ -84,12 +90,13 @@ def _close_in(
     values: DataFrame, brackets: DataFrame, fraction: float, max_values: int
 ) -> DataFrame:
     """Narrow each group's bracket, one pass over the values at a time, until it is small."""
+    divisible = F.coalesce(_half_distance(F.col("high")) > 0, F.lit(False))
+    too_wide = (F.col("size") > max_values) & divisible
     settled = []
-    while not brackets.isEmpty():
-        narrower = materialize(_narrow(values, brackets, fraction))
-        settled.append(narrower.where(~_too_wide(max_values)))
-        brackets = narrower.where(_too_wide(max_values))
-    return stack_tables(settled)
+    while not brackets.where(too_wide).isEmpty():
+        settled.append(brackets.where(~too_wide))
+        brackets = materialize(_narrow(values, brackets.where(too_wide), fraction))
+    return stack_tables([*settled, brackets])
 
 
 def _narrow(values: DataFrame, brackets: DataFrame, fraction: float) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hustings.filesystem import FilePath
 from hustings.plans.datasets.model_dataset import DATASET_TABLE, finish_dataset, with_indicators
 from hustings.plans.elections.communes import ELECTIONS_TABLE, wide_elections
 from hustings.plans.elections.curated import curate_votes, votes_table
@@ -120,30 +121,44 @@ def dataset_stages(
 
 
 def run_stages(
-    stages: Sequence[Stage], warehouse: Warehouse, settings: Mapping[str, Any] | None = None
+    stages: Sequence[Stage],
+    warehouse: Warehouse,
+    settings: Mapping[str, Any] | None = None,
+    *,
+    side_by_side: bool = False,
 ) -> dict[str, FinishedStage]:
     """Build, in order, the stages that no earlier run on this folder has finished.
 
     ``settings`` describe what is being built, such as the department. Tables finished under other
-    settings are never mixed in: the run stops instead.
+    settings are never mixed in: the run stops instead. With ``side_by_side``, all stages that need
+    no other start at once.
     """
-    records = {stage.name: _finished_record(stage, warehouse) for stage in stages}
-    run = 1 + max((record["run"] for record in records.values() if record), default=0)
     described = json.dumps(settings or {}, sort_keys=True)
+    records = {stage.name: record for stage in stages if (record := _record(stage, warehouse))}
+    for name, record in records.items():
+        if record["settings"] != described:
+            raise ValueError(f"{name} was built with {record['settings']}, not {described}")
+    run = 1 + max((record["run"] for record in records.values()), default=0)
     finished: dict[str, FinishedStage] = {}
-    for stage in stages:
-        record = records[stage.name]
-        if record is None:
-            rows = stage.build(*(finished[name].rows for name in stage.needs))
+
+    def finish(stage: Stage) -> None:
+        needed = [finished[name] for name in stage.needs]
+        record = records.get(stage.name)
+        if record and all(other.finished_in_run <= record["run"] for other in needed):
+            stored = _checked_output(stage, record, warehouse)
+        else:
+            rows = stage.build(*(other.rows for other in needed))
             stored = warehouse.write(stage.table, rows, stage.partition_by)
             schema = stored.schema.jsonValue()
             record = {"run": run, "n_rows": stored.count(), "schema": schema, "settings": described}
-            (warehouse.folder / "stages" / f"{stage.name}.json").write_json(record)
-        elif record["settings"] != described:
-            raise ValueError(f"{stage.name} was built with {record['settings']}, not {described}")
-        else:
-            stored = _checked_output(stage, record, warehouse)
+            _record_path(stage, warehouse).write_json(record)
         finished[stage.name] = FinishedStage(stored, record["n_rows"], record["run"])
+
+    at_once = [stage for stage in stages if side_by_side and not stage.needs]
+    concurrently(warehouse.spark, *(partial(finish, stage) for stage in at_once))
+    for stage in stages:
+        if stage.name not in finished:
+            finish(stage)
     return finished
 
 
@@ -172,9 +187,13 @@ def curated_rebuild_resume(
     )
 
 
-def _finished_record(stage: Stage, warehouse: Warehouse) -> dict[str, Any] | None:
+def _record_path(stage: Stage, warehouse: Warehouse) -> FilePath:
+    return warehouse.folder / "stages" / f"{stage.name}.json"
+
+
+def _record(stage: Stage, warehouse: Warehouse) -> dict[str, Any] | None:
     """A stage's record, unless it or the table is missing or only half written."""
-    path = warehouse.folder / "stages" / f"{stage.name}.json"
+    path = _record_path(stage, warehouse)
     if not (path.exists() and (warehouse.folder / stage.table).is_committed()):
         return None
     try:

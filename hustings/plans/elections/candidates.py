@@ -29,23 +29,26 @@ def votes_of_row(sheet: DataFrame) -> Column:
     return sum_blocks(sheet, "voix", where_present="nom")
 
 
-def party_directory(inputs: Inputs) -> DataFrame:
-    """``parti`` by folded name. Of entries that fold to the same name, the last one counts."""
+def with_party(rows: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add ``nom_norm`` and ``parti`` to rows with a candidate's ``nom`` in any spelling.
+
+    Of list entries that fold to the same name, the last one counts. Folding costs more than a
+    lookup, so a spelling that is listed as it is takes the list's folded name. Spark broadcasts
+    the list as long as its file is small.
+    """
+    listed = inputs.candidate_parties().withColumn("nom_norm", fold_name("nom"))
+    spellings = listed.select("nom", "nom_norm").distinct()
+    parties = listed.groupBy("nom_norm").agg(F.max_by("parti", "row_id").alias("parti"))
     return (
-        inputs.candidate_parties()
-        .groupBy(fold_name("nom").alias("nom_norm"))
-        .agg(F.max_by("parti", "row_id").alias("parti"))
+        rows.join(spellings, "nom", "left")
+        .withColumn("nom_norm", F.coalesce("nom_norm", fold_name("nom")))
+        .join(parties, "nom_norm", "left")
+        .fillna(UNAFFILIATED, ["parti"])
     )
 
 
-def with_party(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``nom_norm`` and ``parti`` to rows with a candidate's ``nom`` in any spelling."""
-    folded = rows.withColumn("nom_norm", fold_name("nom"))
-    return folded.join(party_directory(inputs), "nom_norm", "left").fillna(UNAFFILIATED, ["parti"])
-
-
 def with_bloc(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``nom_norm``, ``parti`` and ``bloc``. Spark broadcasts the lists if they are small."""
+    """As :func:`with_party`, with the party's ``bloc`` too."""
     affiliated = with_party(rows, inputs).join(inputs.party_blocs(), "parti", "left")
     return affiliated.fillna(UNAFFILIATED, ["bloc"])
 

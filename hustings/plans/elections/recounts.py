@@ -59,7 +59,7 @@ def merge_recounts(stations: KeyedTable, recounts: DataFrame) -> DataFrame:
 def commune_totals(stations: DataFrame, inputs: Inputs) -> DataFrame:
     """Per commune of a station table: stations, recounted ones, votes by bloc and the winner."""
     return (
-        bloc_lines(stations, inputs)
+        bloc_lines(stations, ["code_geo", "origin"], inputs)
         .groupBy("code_geo")
         .agg(
             count_stations().alias("n_stations"),

@@ -1,5 +1,7 @@
 """Results at the grain of polling stations, and of the constituencies they belong to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,19 +33,20 @@ def station_bloc_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sheet = inputs.votes(STATION_YEAR)
     station = ["row_id", "code_geo", "code_bureau", "nom_cand1"]
-    lines = bloc_lines(sheet.withColumn("nom_cand1", _leading_name(sheet)), inputs)
+    led = sheet.withColumn("nom_cand1", _leading_name(sheet))
+    lines = bloc_lines(led, [*station, "exprimes"], inputs)
     votes = lines.groupBy(*station, "exprimes").agg(*bloc_vote_totals())
     return with_bloc_shares(votes).select(*station, *BLOC_SHARES.values(), "bloc_vainqueur")
 
 
-def bloc_lines(sheet: DataFrame, inputs: Inputs) -> DataFrame:
-    """One row per sheet row and block, with its ``bloc`` and ``voix``.
+def bloc_lines(sheet: DataFrame, keep: Sequence[str], inputs: Inputs) -> DataFrame:
+    """One row per sheet row and block: the ``keep`` columns, ``bloc`` and ``voix``.
 
     Empty blocks stay, without votes, so that a station without candidates is not lost.
     """
-    blocks = unfold_blocks(sheet, ["nom", "voix"])
-    named_votes = F.when(F.col("nom").isNotNull(), F.col("voix"))
-    return with_bloc(blocks.withColumn("voix", named_votes), inputs)
+    named_votes = F.when(F.col("nom").isNotNull(), F.col("voix")).alias("voix")
+    blocks = unfold_blocks(sheet, ["nom", "voix"]).select(*keep, BLOCK_NUMBER, "nom", named_votes)
+    return with_bloc(blocks, inputs)
 
 
 def count_stations(condition: Column | None = None) -> Column:

@@ -72,7 +72,7 @@ def crime_rates(rows: DataFrame, weight: str | None = None) -> DataFrame:
         "insee_pop",
         {"population_insee": 0.5},
         total("nombre").alias("nb_faits_total"),
-        F.count_distinct("indicateur").alias("nb_indicateurs"),
+        distinct={"nb_indicateurs": "indicateur"},
         weight=weight,
     ).select(
         *CRIME_KEY,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.learning import boosting, forest, logistic, neighbours, svm
-from hustings.learning.experiment import Experiment, experiment
+from hustings.learning.experiment import TEST, Experiment
 from hustings.plans.models.features import learning_set
 from hustings.runtime import concurrently, small_table
 from hustings.sources.schemas import LABEL
@@ -43,8 +43,7 @@ def gradient_boosting_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's weights on standardised features: what pushes a commune to a bloc."""
     data = learning_set(spark, data_dir)
-    with experiment(data) as setup:
-        model = logistic.fit(setup)
+    model = logistic.fit(Experiment(data))[TEST]
     terms = []
     for bloc, weights in model.weights.items():
         terms += [(bloc, feature, weights.get(feature, 0.0)) for feature in data.features]
@@ -56,8 +55,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen features that matter most to the forest and to the boosted trees."""
     data = learning_set(spark, data_dir)
     models = {"Random Forest": forest.importances, "Gradient Boosting": boosting.importances}
-    with experiment(data) as setup:
-        results = concurrently(spark, *(partial(measure, setup) for measure in models.values()))
+    results = concurrently(spark, *(partial(measure, data) for measure in models.values()))
     rows = []
     for model, measured in zip(models, results):
         shares = dict.fromkeys(sorted(data.features), 0.0) | measured
@@ -69,8 +67,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven most similar training communes of each test commune, nearly all of them exact."""
     data = learning_set(spark, data_dir)
-    with experiment(data) as setup:
-        found = neighbours.nearest_neighbours(setup, reach=neighbours.APPROXIMATE_REACH)
+    found = neighbours.nearest_neighbours(Experiment(data), reach=neighbours.APPROXIMATE_REACH)
     return found.select(
         F.col("id").alias("row_id"),
         "rang",
@@ -83,5 +80,5 @@ def approx_nearest_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _test_predictions(
     spark: SparkSession, data_dir: str, predict: Callable[[Experiment], DataFrame], *extras: str
 ) -> DataFrame:
-    with experiment(learning_set(spark, data_dir)) as setup:
-        return predict(setup).select("row_id", "code_geo", LABEL, "prediction", *extras)
+    predicted = predict(Experiment(learning_set(spark, data_dir)))
+    return predicted.select("row_id", "code_geo", LABEL, "prediction", *extras)

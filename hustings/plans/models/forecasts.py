@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.learning import logistic
 from hustings.learning.evaluation import predict_with, rank_models
-from hustings.learning.experiment import experiment
+from hustings.learning.experiment import Experiment
 from hustings.learning.preparation import TEST_YEAR, TRAIN_YEAR, prepare
 from hustings.plans.datasets.model_dataset import with_indicators
 from hustings.plans.datasets.rebuild import DATASET_STAGE, dataset_stages, run_stages
@@ -32,8 +32,7 @@ def indicator_only_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ``baseline`` is the commonest training label, which a useful forecast has to beat.
     """
     data = prepare(Inputs(spark, data_dir).labelled_communes(), features=HEADLINE_MEASURES)
-    with experiment(data) as setup:
-        predicted = logistic.predict(setup)
+    predicted = logistic.predict(Experiment(data))
     baseline = F.lit(max(data.classes, key=data.class_sizes.get)).alias("baseline")
     return predicted.select("row_id", "code_geo", LABEL, "prediction", baseline)
 
@@ -56,8 +55,8 @@ def next_election_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     features = [*BLOC_SHARES.values(), *HEADLINE_MEASURES]
     data = prepare(with_indicators(cases, indicators), key="code_geo", features=features)
-    with experiment(data) as setup:
-        return logistic.predict(setup).select("code_geo", LABEL, "previous_winner", "prediction")
+    predicted = logistic.predict(Experiment(data))
+    return predicted.select("code_geo", LABEL, "previous_winner", "prediction")
 
 
 def raw_to_predictions(
@@ -80,7 +79,7 @@ def raw_to_predictions(
     settings = {"data": str(data_dir), "department": department, "pairing": pairing}
     finished, rows_in = concurrently(
         spark,
-        lambda: run_stages(stages, warehouse, settings),
+        lambda: run_stages(stages, warehouse, settings, side_by_side=True),
         lambda: {stage.name: sum(source.count() for source in stage.sources) for stage in stages},
     )
 

@@ -6,6 +6,7 @@ publisher's ';'-separated files are read from the file or folder ``name.csv``.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from hustings.functions.codes import (
 )
 from hustings.operators.blocks import block_numbers, name_blocks
 from hustings.operators.columns import find_column
+from hustings.runtime import concurrently
 from hustings.sources import published, schemas
 from hustings.sources.schemas import RESULT_SHEETS, Schema, SchemaError, conform
 
@@ -48,7 +50,8 @@ class Inputs:
 
     def elections(self, years: Iterable[int] = ELECTION_YEARS) -> dict[int, DataFrame]:
         """The result sheets of several elections, by year."""
-        return {year: self.votes(year) for year in years}
+        openers = {year: partial(self.votes, year) for year in years}
+        return dict(zip(openers, concurrently(self.spark, *openers.values())))
 
     def recounts(self) -> DataFrame:
         """Polling-station rows issued again, as :func:`recount_sheet` returns them."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.learning import logistic
-from hustings.learning.experiment import experiment
+from hustings.learning.experiment import TEST, Experiment
 from hustings.learning.logistic import LogisticModel
 from hustings.learning.preparation import TEST_YEAR, prepare
 from hustings.sources.inputs import Inputs, labelled_rows
@@ -33,8 +33,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     model_file = warehouse.folder / MODEL_FILE
     if not model_file.exists():
-        with experiment(prepare(inputs.labelled_communes())) as setup:
-            logistic.fit(setup).save(model_file)
+        logistic.fit(Experiment(prepare(inputs.labelled_communes())))[TEST].save(model_file)
 
     communes = feed(inputs, "labelled_communes", labelled_rows, warehouse, "predictions")
     arriving = communes.where(F.col("annee") == TEST_YEAR)

@@ -47,7 +47,7 @@ def track_department_leader(stations: DataFrame, inputs: Inputs, warehouse: Ware
     """The leading bloc per department, from stations with ``departement`` and their blocks."""
     by_bloc = {bloc: F.col(name) for bloc, name in BLOC_VOTES.items()}
     leaders = (
-        bloc_lines(stations, inputs)
+        bloc_lines(stations, ["departement"], inputs)
         .groupBy("departement")
         .agg(count_stations().alias("n_rows"), *bloc_vote_totals())
         .withColumns({"leader": bloc_with_most_votes(), "lead_votes": lead_of_greatest(by_bloc)})
