@@ -32,6 +32,11 @@ class FilePath:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        file_system, path = self._resolve()
+        return file_system.isDirectory(path)
+
     def is_committed(self) -> bool:
         """Whether a Spark write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()

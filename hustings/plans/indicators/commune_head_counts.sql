@@ -5,6 +5,6 @@ WITH trimmed AS (
     WHERE geo IS NOT NULL AND geo_object = 'COM' AND pcs = '_T'
 )
 SELECT lpad(code, greatest(length(code), 5)::INT, '0') AS code_geo, time_period AS annee,
-    age, empsta_enq AS status, nullif(obs_value, 'NaN'::DOUBLE) AS people,
+    age, empsta_enq AS status, if(isnan(obs_value), NULL, obs_value) AS people,
     row_number() OVER (PARTITION BY code_geo, annee, age, status ORDER BY row_id) AS nth
 FROM trimmed

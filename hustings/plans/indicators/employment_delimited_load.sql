@@ -1,2 +1,2 @@
 -- An export that is loaded again equals its source.
-SELECT * REPLACE (nullif(obs_value, 'NaN'::DOUBLE) AS obs_value) FROM employment_obs
+SELECT * REPLACE (if(isnan(obs_value), NULL, obs_value) AS obs_value) FROM employment_obs

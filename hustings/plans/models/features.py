@@ -53,7 +53,8 @@ def prepare_and_report(communes: DataFrame, warehouse: Warehouse) -> LearningSet
 
 def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The model inputs: one labelled row per commune and year, gaps filled with training means."""
-    data = prepare_and_report(training_and_test_rows(spark, data_dir), Warehouse(spark, out_dir))
+    communes = training_and_test_rows(Inputs(spark, data_dir))
+    data = prepare_and_report(communes, Warehouse(spark, out_dir))
     return data.rows.select("row_id", "annee", "code_geo", *data.features, LABEL)
 
 

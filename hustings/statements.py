@@ -8,7 +8,7 @@ import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def statement(name: str) -> str:
@@ -25,4 +25,4 @@ def statement(name: str) -> str:
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    return STATEMENTS[name].read_text(encoding="utf-8")

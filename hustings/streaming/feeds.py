@@ -17,14 +17,14 @@ def feed(
 ) -> DataFrame:
     """Stream ``rows_of`` a source in several batches; ``rows_of`` must work row by row.
 
-    A source that is a folder of several files is streamed where it lies, and files that land in
-    it later are picked up by the next run. A source of fewer files is first cut into pieces,
-    under ``feeds/<name>``, which hold only what ``rows_of`` keeps.
+    A source that is a folder is streamed where it lies, and files that land in it later are picked
+    up by the next run. A source that is a single file is first cut into pieces, under
+    ``feeds/<name>``, which hold only what ``rows_of`` keeps.
     """
     table, pieces = inputs.raw(source), warehouse.folder / "feeds" / name
+    if inputs.path(source).is_folder():
+        return rows_of(_stream_files(table, str(inputs.path(source))))
     if not pieces.is_committed():
-        if len(table.inputFiles()) >= MIN_BATCHES:
-            return rows_of(_stream_files(table, str(inputs.path(source))))
         piece_rows = max(1, math.ceil(table.count() / MIN_BATCHES))
         writer = rows_of(table).write.option("maxRecordsPerFile", piece_rows)
         writer.parquet(str(pieces), mode="overwrite")
