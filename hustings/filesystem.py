@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -50,20 +51,20 @@ class FilePath:
     def write_json(self, record: Any) -> None:
         """Store a small record."""
         file_system, path = self._resolve()
-        stream = file_system.create(path, True)
-        try:
+        with closing(file_system.create(path, True)) as stream:
             stream.write(json.dumps(record, ensure_ascii=False, indent=2).encode())
-        finally:
-            stream.close()
 
-    def read_json(self) -> Any:
-        """Load a record stored by :meth:`write_json`."""
+    def read_json(self) -> Any | None:
+        """Load a record stored by :meth:`write_json`; ``None`` if it is absent or cut short."""
         file_system, path = self._resolve()
-        stream = file_system.open(path)
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            content = bytes(stream.readAllBytes())
         try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+            return json.loads(content)
+        except ValueError:
+            return None
 
     def discard_on_exit(self) -> None:
         """Have a scratch folder that this application made removed when the application ends."""

@@ -65,7 +65,8 @@ class LearningSet:
     def vector(self, *, scaled: bool) -> Column:
         """The usable features as an array; a single 0 if there are none."""
         values = [
-            scale.standardize(name) if scaled else F.col(name) for name, scale in self.scales.items()
+            scale.standardize(name) if scaled else F.col(name)
+            for name, scale in self.scales.items()
         ]
         return F.array(*(values or [F.lit(0.0)]))
 
@@ -115,7 +116,8 @@ def prepare(
     scales = {name: found[name] for name in present if name in found}
     rows = kept.where(labelled).withColumns({name: F.expr(f"double({name})") for name in present})
     filled = rows.fillna({name: scale.fill for name, scale in scales.items()}) if scales else rows
-    return LearningSet(filled, key, train_year, present, scales, dict(sorted(sizes.items())), n_test)
+    class_sizes = dict(sorted(sizes.items()))
+    return LearningSet(filled, key, train_year, present, scales, class_sizes, n_test)
 
 
 def distinct_communes(

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.columns import stack_tables
+from hustings.runtime import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 TILE_ROWS = 1_000
 
+# Every other key holds at most a ten-thousandth of the rows.
+N_HEAVY_KEYS = 10_000
+
 
 def attach_summary(
     rows: DataFrame,
@@ -23,13 +27,21 @@ def attach_summary(
     """Give each row the columns of its group's row in ``summary``.
 
     Spark cannot know the size of an aggregate beforehand, and would shuffle all rows by a key
-    with few values. So the summary is measured first and broadcast if it is small. A larger one
-    takes an ordinary join, whose oversized partitions adaptive execution splits.
+    with few values. So the summary is measured first, and broadcast if it is small. Otherwise
+    only its rows for the heaviest keys are, and the light keys that remain take a shuffle join.
     """
+    keys = list(keys)
     head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-        summary = F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema))
-    return rows.join(summary, list(keys), how)
+        whole = rows.sparkSession.createDataFrame(head, summary.schema)
+        return rows.join(F.broadcast(whole), keys, how)
+
+    summary = materialize(summary)
+    by_size = rows.groupBy(*keys).count().orderBy(F.desc("count")).select(*keys)
+    heaviest = F.broadcast(materialize(by_size.limit(min(max_rows, N_HEAVY_KEYS))))
+    heavy_summary = F.broadcast(summary.join(heaviest, keys, "left_semi"))
+    heavy = rows.join(heaviest, keys, "left_semi").join(heavy_summary, keys, how)
+    return heavy.unionByName(rows.join(heaviest, keys, "left_anti").join(summary, keys, how))
 
 
 def enrich(

@@ -5,7 +5,6 @@ from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from hustings.functions.numbers import percent, to_hundredths, total
 from hustings.operators.columns import columns_of_type, quoted, stack_tables, unpivot_numbers
@@ -47,13 +46,10 @@ def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def column_census(rows: DataFrame) -> DataFrame:
     """One row per column: its place, its type and how many rows fill it."""
-    fields = rows.schema.fields
+    numeric = columns_of_type(rows)
     descriptions = small_table(
         rows.sparkSession,
-        [
-            (field.name, place, field.dataType.simpleString(), isinstance(field.dataType, NumericType))
-            for place, field in enumerate(fields, 1)
-        ],
+        [(name, place, kind, name in numeric) for place, (name, kind) in enumerate(rows.dtypes, 1)],
         "column_name string, position int, data_type string, is_numeric boolean",
     )
     counts = null_counts(rows).select(

@@ -4,7 +4,8 @@ WITH described AS (
         lower(split_part(column_type, ' ', 1)) AS type
     FROM (DESCRIBE votes_2022)
 ), counted AS (
-    FROM (SELECT count(COLUMNS(*)) FROM votes_2022) UNPIVOT (n_filled FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT count(COLUMNS(*)) FROM votes_2022)
+        UNPIVOT (n_filled FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, position, replace(type, 'varchar', 'string') AS data_type,
     type IN ('bigint', 'double') AS is_numeric, n_filled,

@@ -49,11 +49,12 @@ def approx_distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(name).alias("source"), year.alias("annee"), "code_geo")
         for name, (rows, year) in sources.items()
     )
+    sketch = F.theta_sketch_agg("code_geo", SKETCH_BITS)
     merged = F.theta_union_agg("sketch", SKETCH_BITS)
     return (
         codes.dropna()
         .groupBy("source", "annee")
-        .agg(F.count("*").alias("n_rows"), F.theta_sketch_agg("code_geo", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         .withColumn("period", F.explode(F.array(F.col("annee").cast("string"), F.lit("all"))))
         .groupBy("source", "period")
         .agg(*totals("n_rows"), F.theta_sketch_estimate(merged).alias("n_codes"))

@@ -113,14 +113,16 @@ def build_model_dataset(
     inputs, warehouse = Inputs(spark, data_dir, department), Warehouse(spark, out_dir)
     dataset = finish_dataset(elections_with_indicators(inputs, pairing))
     stored, n_unlabelled = concurrently(
-        spark, lambda: warehouse.write(DATASET_TABLE, dataset.rows, BY_YEAR), dataset.unlabelled.count
+        spark,
+        lambda: warehouse.write(DATASET_TABLE, dataset.rows, BY_YEAR),
+        dataset.unlabelled.count,
     )
     empty = [[gap["annee"], gap["measure"]] for gap in dataset.gaps if gap["median"] is None]
     warehouse.report("dataset", n_unlabelled=n_unlabelled, gaps=dataset.gaps, all_null=empty)
     if csv:
-        warehouse.export_csv("dataset", stored)
+        warehouse.export("dataset", stored)
         for year in pairing:
-            warehouse.export_csv(f"dataset_{year}", stored.where(F.col("annee") == year))
+            warehouse.export(f"dataset_{year}", stored.where(F.col("annee") == year))
     return stored
 
 

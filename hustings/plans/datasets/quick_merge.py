@@ -46,7 +46,7 @@ def quick_merge_2017(
         filled = {name: F.coalesce(name, F.lit(mean)) for name, mean in zip(measures, means)}
         return warehouse.write(READY_TABLE, merged.withColumns(filled))
 
-    nulls = null_counts(merged).orderBy(F.desc("n_null"), "column_name").select("column_name", "n_null")
+    nulls = null_counts(merged).drop("n_rows").orderBy(F.desc("n_null"), "column_name")
     stored, emptiest = concurrently(spark, fill_and_store, lambda: nulls.take(N_REPORTED_COLUMNS))
     warehouse.report(f"ready_{ELECTION}", most_nulls=dict(emptiest))
     return stored

@@ -11,7 +11,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from hustings.filesystem import FilePath
 from hustings.plans.datasets.model_dataset import DATASET_TABLE, finish_dataset, with_indicators
@@ -21,7 +20,7 @@ from hustings.plans.indicators import population
 from hustings.plans.indicators.crime import CRIME_TABLE, crime_rates, usable_rows
 from hustings.plans.indicators.socio import MODEL_PAIRING, Pairing, commune_indicators
 from hustings.plans.indicators.unemployment import UNEMPLOYMENT_TABLE, unemployment_rates
-from hustings.runtime import small_table
+from hustings.runtime import concurrently, small_table
 from hustings.sources.inputs import ELECTION_YEARS, Inputs
 from hustings.sources.schemas import SchemaError
 from hustings.sources.warehouse import BY_YEAR, Warehouse
@@ -66,15 +65,16 @@ def dataset_stages(
     employment, crime = inputs.employment(), inputs.crime()
     paired = pairing.values()
 
+    def vote_stage(year: int) -> Stage:
+        build = partial(curate_votes, votes[year], year)
+        return Stage(f"clean_votes_{year}", votes_table(year), build, sources=[votes[year]])
+
     def dataset(elections: DataFrame, curated_crime: DataFrame) -> DataFrame:
         indicators = commune_indicators(inputs, pairing, curated_crime)
         return finish_dataset(with_indicators(elections, indicators)).rows
 
     return [
-        *(
-            Stage(f"clean_votes_{year}", votes_table(year), partial(curate_votes, sheet, year), [sheet])
-            for year, sheet in votes.items()
-        ),
+        *map(vote_stage, votes),
         Stage(
             "clean_population_2011_2016",
             population.DETAILED_TABLE,
@@ -149,8 +149,7 @@ def run_stages(
         else:
             rows = stage.build(*(other.rows for other in needed))
             stored = warehouse.write(stage.table, rows, stage.partition_by)
-            schema = stored.schema.jsonValue()
-            record = {"run": run, "n_rows": stored.count(), "schema": schema, "settings": described}
+            record = {"run": run, "n_rows": stored.count(), "settings": described}
             _record_path(stage, warehouse).write_json(record)
         finished[stage.name] = FinishedStage(stored, record["n_rows"], record["run"])
 
@@ -193,19 +192,12 @@ def _record_path(stage: Stage, warehouse: Warehouse) -> FilePath:
 
 def _record(stage: Stage, warehouse: Warehouse) -> dict[str, Any] | None:
     """A stage's record, unless it or the table is missing or only half written."""
-    path = _record_path(stage, warehouse)
-    if not (path.exists() and (warehouse.folder / stage.table).is_committed()):
-        return None
-    try:
-        return path.read_json()
-    except json.JSONDecodeError:
-        return None
+    return _record_path(stage, warehouse).read_json() if warehouse.has(stage.table) else None
 
 
 def _checked_output(stage: Stage, record: dict[str, Any], warehouse: Warehouse) -> DataFrame:
     """A finished stage's table, provided that it still is what the record says."""
-    schema = StructType.fromJson(record["schema"])
-    stored = warehouse.read(stage.table, schema)
+    stored = warehouse.read(stage.table)
     if stored.inputFiles():
         found = warehouse.spark.read.parquet(str(warehouse.folder / stage.table)).dtypes
         if differences := sorted(set(found) ^ set(stored.dtypes)):

@@ -144,4 +144,5 @@ def votes_all_years(
     """Store the curated votes of all elections as one history table, partitioned by year."""
     sheets = Inputs(spark, data_dir, department).elections()
     history = stack_tables(curate_votes(sheet, year) for year, sheet in sheets.items())
-    return Warehouse(spark, out_dir).write(HISTORY_TABLE, history.select(*_HISTORY_COLUMNS), BY_YEAR)
+    warehouse = Warehouse(spark, out_dir)
+    return warehouse.write(HISTORY_TABLE, history.select(*_HISTORY_COLUMNS), BY_YEAR)

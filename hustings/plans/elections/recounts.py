@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.blocks import block_columns
+from hustings.operators.joins import attach_summary
 from hustings.operators.ranking import first_rows, last_rows
-from hustings.plans.elections.candidates import BLOC_VOTES, bloc_vote_totals, bloc_with_most_votes, votes_of_row
+from hustings.plans.elections.candidates import (
+    BLOC_VOTES,
+    bloc_vote_totals,
+    bloc_with_most_votes,
+    votes_of_row,
+)
 from hustings.plans.elections.stations import bloc_lines, count_stations
 from hustings.sources.inputs import STATION_YEAR, Inputs
 from hustings.sources.keyed_table import KeyedTable
@@ -44,7 +50,7 @@ def merge_recounts(stations: KeyedTable, recounts: DataFrame) -> DataFrame:
     # The semi-join lets Spark filter the large table instead of shuffling it for the outer join.
     stored = (
         stations.read()
-        .join(named.select(*STATION_KEY), list(STATION_KEY), "left_semi")
+        .join(latest.select(*STATION_KEY), list(STATION_KEY), "left_semi")
         .select(*STATION_KEY, F.col("origin").alias("was"), recency.alias("stored_recency"))
     )
     was = F.col("was")
@@ -115,7 +121,8 @@ def commune_totals_refresh(
     # Totals carry the number of the station revision they reflect, so a stopped run catches up.
     merge_recounts(stations, inputs.recounts().select("update_id", *needed))
     touched = stations.keys_changed_after(totals.latest_revision()).select("code_geo").distinct()
-    refreshed = commune_totals(stations.read().join(touched, "code_geo", "left_semi"), inputs)
+    recounted = attach_summary(stations.read(), touched, ["code_geo"], "inner")
+    refreshed = commune_totals(recounted, inputs)
     first_winners = totals.read().select("code_geo", "winner_before")
     totals.merge(refreshed.join(first_winners, "code_geo", "left"), stations.latest_revision())
     return totals.read().select(

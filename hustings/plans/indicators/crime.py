@@ -6,14 +6,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.choices import lookup
 from hustings.functions.codes import department_of
 from hustings.functions.numbers import per_thousand, to_hundredths, total, totals
 from hustings.functions.text import equals_ignoring_case
 from hustings.operators.columns import distinct_names, snake_name
 from hustings.operators.quantiles import aggregate_with_quantiles
 from hustings.operators.ranking import top_n
-from hustings.runtime import concurrently
+from hustings.runtime import concurrently, small_table
 from hustings.sources.inputs import Inputs
 from hustings.sources.warehouse import BY_YEAR, Warehouse, figures_by_year
 
@@ -84,7 +83,7 @@ def crime_rates(rows: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def rates_by_kind(rows: DataFrame) -> DataFrame:
-    """Per commune, year and kind of offence with a population: ``faits``, ``population``, ``taux``."""
+    """``faits``, ``population`` and ``taux`` per commune, year and kind that has a population."""
     groups = aggregate_with_quantiles(
         rows.where(F.col("indicateur").isNotNull()),
         [*CRIME_KEY, "indicateur"],
@@ -119,9 +118,10 @@ def clean_crime(
 ) -> DataFrame:
     """Store each commune's offences per year, and their rate per thousand inhabitants."""
     observations, warehouse = Inputs(spark, data_dir, department).crime(), Warehouse(spark, out_dir)
+    rates = crime_rates(usable_rows(observations, years))
     stored, steps = concurrently(
         spark,
-        lambda: warehouse.write(CRIME_TABLE, crime_rates(usable_rows(observations, years)), BY_YEAR),
+        lambda: warehouse.write(CRIME_TABLE, rates, BY_YEAR),
         crime_step_counts(observations, years).first,
     )
     summary = aggregate_with_quantiles(
@@ -153,20 +153,17 @@ def crime_indicator_pivot(
 
     wanted = {label: snake_name(label) for (label,) in sorted(found)}
     names = distinct_names([name or "indicateur" for name in wanted.values()], taken=CRIME_KEY)
-    columns = dict(zip(wanted, names))
-    wide = (
-        rates.withColumn("column", lookup(F.col("indicateur"), columns, ""))
-        .groupBy(*CRIME_KEY)
-        .pivot("column", names)
-        .agg(F.max("taux"))
+    naming = small_table(
+        spark, zip(wanted, wanted.values(), names), "indicateur string, colonne string, name string"
     )
+    named = rates.join(F.broadcast(naming), "indicateur")
+    wide = named.groupBy(*CRIME_KEY).pivot("name", names).agg(F.max("taux"))
     warehouse.write(WIDE_RATES_TABLE, wide, BY_YEAR)
 
-    uses = Counter([*wanted.values(), *CRIME_KEY])
+    columns, uses = dict(zip(wanted, names)), Counter([*wanted.values(), *CRIME_KEY])
     clashes = {label: columns[label] for label, name in wanted.items() if uses[name] > 1}
     warehouse.report("crime_by_kind", columns=columns, clashing_labels=clashes)
-    colonne = lookup(F.col("indicateur"), wanted, "").alias("colonne")
-    return rates.select(*CRIME_KEY, "indicateur", colonne, "taux")
+    return named.select(*CRIME_KEY, "indicateur", "colonne", "taux")
 
 
 def crime_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its typed values, its file's header facts, and any ``reason`` to reject it."""
+    """Every line with its typed values, facts about its header, and any ``reason`` to reject it."""
     split = (
         attach_summary(lines, file_headers(lines).drop("names"), ["fichier"])
         .withColumn("fields", _fields())
@@ -144,9 +144,10 @@ def crime_year_refresh(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
 
     def store_initial_table() -> None:
-        if not (warehouse.folder / CURRENT_CRIME_TABLE).is_committed():
+        if not warehouse.has(CURRENT_CRIME_TABLE):
             initial = crime_rates(usable_rows(inputs.crime()))
-            warehouse.write(CURRENT_CRIME_TABLE, initial.withColumn("origin", F.lit("initial")), BY_YEAR)
+            marked = initial.withColumn("origin", F.lit("initial"))
+            warehouse.write(CURRENT_CRIME_TABLE, marked, BY_YEAR)
 
     _, rates = concurrently(
         spark, store_initial_table, lambda: materialize(delivered_rates(inputs.crime_lines()))

@@ -44,6 +44,7 @@ DETAILED_TITLES = {
     "population_comptee_a_part": "Population comptée à part",
     "population_totale": "Population totale",
 }
+DETAILED_REQUIRED = ("code_departement", "code_commune", "libelle_commune")
 
 # From 2021 a sheet has fewer columns, under titles whose wording varies around these keywords.
 COMPACT_YEAR = 2021
@@ -82,7 +83,9 @@ def find_headers(sheets: DataFrame) -> DataFrame:
 
 def detailed_layouts(sheets: DataFrame) -> DataFrame:
     """Per detailed sheet: its header, and the ``place`` of each column from 1, or 0 if absent."""
-    places = [F.array_position("names", title).alias(name) for name, title in DETAILED_TITLES.items()]
+    places = [
+        F.array_position("names", title).alias(name) for name, title in DETAILED_TITLES.items()
+    ]
     return find_headers(sheets).withColumn("place", F.struct(*places))
 
 
@@ -90,7 +93,8 @@ def compact_layouts(sheets: DataFrame, header_line: int) -> DataFrame:
     """Per compact sheet: its header, and the ``place`` of each column from 1, or 0 if absent."""
 
     def place_of(keywords: Sequence[str]) -> Column:
-        return F.array_position(F.transform("names", lambda name: contains_all(name, keywords)), True)
+        matches = F.transform("names", lambda name: contains_all(name, keywords))
+        return F.array_position(matches, True)
 
     headers = first_rows(sheets.where(F.col("ligne") == header_line), SHEET_KEY)
     places = [place_of(keywords).alias(name) for name, keywords in COMPACT_KEYWORDS.items()]
@@ -102,7 +106,7 @@ def detailed_population(sheets: DataFrame, department: str | None = None) -> Dat
     """The communes of detailed sheets, with ``row_id``; ``code_commune`` is the whole geo code."""
     cells = _cells_below_header(sheets, detailed_layouts(sheets), DETAILED_TITLES)
     return (
-        cells.dropna(subset=["code_departement", "code_commune", "libelle_commune"])
+        cells.dropna(subset=DETAILED_REQUIRED)
         .withColumn("code_departement", department_code("code_departement"))
         .where(in_department(F.col("code_departement"), department))
         .select(
@@ -160,7 +164,8 @@ def populations(inputs: Inputs, years: Iterable[int] = CENSUS_YEARS) -> DataFram
     def compact() -> DataFrame:
         return compact_population(census_sheets(inputs, compact_years), inputs.department)
 
-    needed = [read for read, wanted in ((detailed, detailed_years), (compact, compact_years)) if wanted]
+    layouts = ((detailed, detailed_years), (compact, compact_years))
+    needed = [read for read, wanted in layouts if wanted]
     return stack_tables(concurrently(inputs.spark, *needed)).select(
         "row_id",
         "annee",
@@ -203,7 +208,7 @@ def clean_population_2011_2016(
             failures[year] = error
             return None
 
-    required = {name: DETAILED_TITLES[name] for name in ("code_departement", "code_commune", "libelle_commune")}
+    required = {name: DETAILED_TITLES[name] for name in DETAILED_REQUIRED}
     rejected = _rejected_sheets(sheets, detailed_layouts(sheets), required)
     n_rejected, *by_year = concurrently(
         spark,

@@ -10,13 +10,12 @@ from hustings.functions.numbers import percent, to_hundredths, totals
 from hustings.operators.joins import tiled_join
 from hustings.runtime import concurrently
 from hustings.sources import schemas
-from hustings.sources.delimited import read_delimited, write_delimited
+from hustings.sources.delimited import SEMICOLONS, read_delimited
 from hustings.sources.inputs import Inputs
 from hustings.sources.warehouse import BY_YEAR, Warehouse, figures_by_year
 
 UNEMPLOYMENT_YEARS = (2016, 2022)
 UNEMPLOYMENT_TABLE = "curated/unemployment"
-EMPLOYMENT_EXPORT = "exports/employment_obs"
 
 # The publisher's codes for a commune, all occupations, ages 15 to 64, and the two statuses.
 COMMUNE = "COM"
@@ -88,9 +87,10 @@ def clean_unemployment(
     """Store the unemployment rate per commune and year."""
     observations = Inputs(spark, data_dir, department).employment()
     warehouse = Warehouse(spark, out_dir)
+    rates = unemployment_rates(observations, years)
     stored, steps = concurrently(
         spark,
-        lambda: warehouse.write(UNEMPLOYMENT_TABLE, unemployment_rates(observations, years), BY_YEAR),
+        lambda: warehouse.write(UNEMPLOYMENT_TABLE, rates, BY_YEAR),
         unemployment_step_counts(observations, years).first,
     )
     summary = stored.groupBy("annee").agg(
@@ -127,9 +127,9 @@ def employment_delimited_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export the employment source as ';' files by year, and return what a recipient loads."""
-    path = str(Warehouse(spark, out_dir).folder / EMPLOYMENT_EXPORT)
     observations = Inputs(spark, data_dir).employment().select(*schemas.EMPLOYMENT)
-    write_delimited(observations, path, partition_by=["time_period"])
+    warehouse = Warehouse(spark, out_dir)
+    path = warehouse.export("employment_obs", observations, SEMICOLONS, ["time_period"])
     return read_employment_export(spark, path)
 
 

@@ -46,7 +46,7 @@ def prepare_and_report(communes: DataFrame, warehouse: Warehouse) -> LearningSet
         "preparation",
         years=years,
         fill_means={name: scale.fill for name, scale in data.scales.items()},
-        features_without_training_values=[name for name in data.features if name not in data.scales],
+        features_without_training_values=sorted(set(data.features) - set(data.scales)),
     )
     return data
 
@@ -71,7 +71,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     coefficients = {}
     if data.n_train > 1:
         vectors = array_to_vector(data.vector(scaled=True)).alias("features")
-        (matrix,) = Correlation.corr(data.rows.where(data.is_training).select(vectors), "features").first()
+        training = data.rows.where(data.is_training).select(vectors)
+        (matrix,) = Correlation.corr(training, "features").first()
         for (column, earlier), (row, later) in combinations(enumerate(data.scales), 2):
             if not math.isnan(value := float(matrix[row, column])):
                 coefficients[later, earlier] = max(-1.0, min(1.0, value))

@@ -60,14 +60,15 @@ COMMAS = Dialect(",")
 
 
 def write_delimited(
-    rows: DataFrame, path: str, dialect: Dialect = SEMICOLONS, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    dialect: Dialect = SEMICOLONS,
+    partition_by: Sequence[str] = (),
+    mode: str = "errorifexists",
 ) -> None:
-    """Write files with a header line, replacing an earlier export."""
-    (
-        rows.write.options(**dialect.writer_options(), maxRecordsPerFile=ROWS_PER_FILE)
-        .partitionBy(*partition_by)
-        .csv(path, mode="overwrite", header=True)
-    )
+    """Write files that each start with a header line."""
+    writer = rows.write.options(**dialect.writer_options(), maxRecordsPerFile=ROWS_PER_FILE)
+    writer.partitionBy(*partition_by).csv(path, mode=mode, header=True)
 
 
 def read_delimited(
@@ -113,7 +114,7 @@ def write_titled(
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
     record = F.to_csv(F.struct("*"), dialect.writer_options())
     text = F.concat(F.when(opens_file, top).otherwise(""), record)
-    rows.select(text).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    rows.select(text).write.option("maxRecordsPerFile", 0).text(path)
 
 
 class TitledFiles:

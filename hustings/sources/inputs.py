@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hustings.filesystem import FilePath
 from hustings.functions.codes import (

@@ -71,8 +71,9 @@ class KeyedTable:
             self._write(self.read(), _SNAPSHOTS, latest)
 
     def _committed(self, kind: str, after: int = -1) -> list[int]:
-        numbered = [path for path in (self.folder / kind).children() if path.name.isdigit()]
-        return [int(path.name) for path in numbered if int(path.name) > after and path.is_committed()]
+        folders = (self.folder / kind).children()
+        numbered = {int(path.name): path for path in folders if path.name.isdigit()}
+        return [n for n, path in numbered.items() if n > after and path.is_committed()]
 
     def _write(self, rows: DataFrame, kind: str, revision: int) -> None:
         stamped = rows.withColumn(_REVISION, F.lit(revision).cast("bigint"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.joins import attach_summary
 from hustings.operators.ranking import with_position
+from hustings.runtime import materialize
 
 _LINES_PER_STRETCH = 1_000_000
 
@@ -17,17 +18,18 @@ _LINES_PER_STRETCH = 1_000_000
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files: ``row_id``, ``fichier``, ``ligne`` from 0, and ``octets``.
 
-    A first pass counts the lines of each file split, which tells where the split starts.
-    ``row_id`` is unique, and rises within each file.
+    The sizes of a file's splits tell at which line each of them starts. The lines are stored
+    first, because a second scan might split the files differently. ``row_id`` is unique, and rises
+    within each file.
     """
     split = ["fichier", "start"]
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("fichier"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").cast("binary").alias("octets"),
     )
-    size = F.col("size")
+    lines, size = materialize(scanned), F.col("size")
     in_file = Window.partitionBy("fichier").orderBy("start")
     offsets = (
         lines.groupBy(*split)

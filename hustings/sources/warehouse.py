@@ -2,21 +2,26 @@
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.filesystem import FilePath
 from hustings.operators.columns import quoted
 from hustings.runtime import new_folder
-from hustings.sources.delimited import COMMAS, write_delimited
+from hustings.sources.delimited import COMMAS, Dialect, write_delimited
 
 logger = logging.getLogger(__name__)
 
 BY_YEAR = ("annee",)
 
+_SCHEMA_FILE = "_schema.json"
+_TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
+
 
 class Warehouse:
     """Parquet tables and reports under ``folder``, by default a new one in the shared folder."""
@@ -38,14 +43,30 @@ class Warehouse:
         """Replace or add the partitions that ``rows`` fall in, and return the whole table."""
         return self._store(name, rows, partition_by, "dynamic")
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """A stored table with its columns in the order of ``schema``, even if it has no rows."""
-        stored = self.spark.read.schema(schema).parquet(str(self.folder / name))
-        return stored.selectExpr(*map(quoted, schema.names))
-
-    def export_csv(self, name: str, rows: DataFrame) -> None:
-        """Offer rows under ``exports/`` as UTF-8 comma-separated files with a header."""
-        write_delimited(rows, str(self.folder / "exports" / name), COMMAS)
+    def has(self, name: str) -> bool:
+        """Whether a table has been stored completely."""
+        table = self.folder / name
+        return table.is_committed() and (table / _SCHEMA_FILE).read_json() is not None
+
+    def read(self, name: str, year: int | None = None) -> DataFrame:
+        """A stored table, or one year of it. A table or year without rows reads as empty."""
+        if not self.has(name):
+            raise FileNotFoundError(f"there is no complete table at {self.folder / name}")
+        schema = StructType.fromJson((self.folder / name / _SCHEMA_FILE).read_json())
+        rows = self._open(name, schema)
+        return rows if year is None else rows.where(F.col("annee") == year)
+
+    def export(
+        self,
+        name: str,
+        rows: DataFrame,
+        dialect: Dialect = COMMAS,
+        partition_by: Sequence[str] = (),
+    ) -> str:
+        """Offer rows as delimited files with a header under ``exports/``; return their folder."""
+        folder = str(self._replaceable(f"exports/{name}"))
+        write_delimited(rows, folder, dialect, partition_by, mode="overwrite")
+        return folder
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a job's key figures and keep them as ``reports/<name>.json``."""
@@ -60,9 +81,24 @@ class Warehouse:
     def _store(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: str
     ) -> DataFrame:
+        table = self._replaceable(name)
         writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
-        writer.parquet(str(self.folder / name), mode="overwrite")
-        return self.read(name, rows.schema)
+        writer.parquet(str(table), mode="overwrite")
+        if (table / _SCHEMA_FILE).read_json() is None:
+            (table / _SCHEMA_FILE).write_json(rows.schema.jsonValue())
+        return self._open(name, rows.schema)
+
+    def _open(self, name: str, schema: StructType) -> DataFrame:
+        stored = self.spark.read.schema(schema).parquet(str(self.folder / name))
+        return stored.selectExpr(*map(quoted, schema.names))
+
+    def _replaceable(self, name: str) -> FilePath:
+        """A table's folder, provided that it holds nothing but what Spark writes for a table."""
+        folder = self.folder / name
+        foreign = [entry.name for entry in folder.children() if not _TABLE_ENTRY.match(entry.name)]
+        if foreign:
+            raise FileExistsError(f"{folder} is not replaced, since it holds {foreign[:5]}")
+        return folder
 
 
 def figures(summary: DataFrame) -> list[dict[str, Any]]:

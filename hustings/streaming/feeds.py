@@ -13,7 +13,11 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 def feed(
-    inputs: Inputs, source: str, rows_of: Callable[[DataFrame], DataFrame], warehouse: Warehouse, name: str
+    inputs: Inputs,
+    source: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    name: str,
 ) -> DataFrame:
     """Stream ``rows_of`` a source in several batches; ``rows_of`` must work row by row.
 

@@ -32,7 +32,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     model_file = warehouse.folder / MODEL_FILE
-    if not model_file.exists():
+    if LogisticModel.load(model_file) is None:
         logistic.fit(Experiment(prepare(inputs.labelled_communes())))[TEST].save(model_file)
 
     communes = feed(inputs, "labelled_communes", labelled_rows, warehouse, "predictions")

@@ -11,7 +11,9 @@ from hustings.sources.warehouse import Warehouse
 BATCHES_PER_SNAPSHOT = 50
 
 
-def keep_current(totals: DataFrame, keys: Sequence[str], warehouse: Warehouse, name: str) -> DataFrame:
+def keep_current(
+    totals: DataFrame, keys: Sequence[str], warehouse: Warehouse, name: str
+) -> DataFrame:
     """Merge a streaming aggregate's changed rows into a keyed table, batch by batch.
 
     Returns the table's rows once all input that has arrived is in it.
@@ -29,10 +31,9 @@ def keep_current(totals: DataFrame, keys: Sequence[str], warehouse: Warehouse, n
 
 def append(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append a stream's rows to a Parquet table, and return it once all arrived input is in it."""
-    table = f"current/{name}"
-    writer = rows.writeStream.format("parquet").option("path", str(warehouse.folder / table))
-    _work_off(writer, warehouse, name)
-    return warehouse.read(table, rows.schema)
+    table = str(warehouse.folder / "current" / name)
+    _work_off(rows.writeStream.format("parquet").option("path", table), warehouse, name)
+    return warehouse.spark.read.schema(rows.schema).parquet(table)
 
 
 def _work_off(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:

@@ -33,7 +33,7 @@ _RECOUNT = ("update_id", "saisi_le", "inscrits", "votants", "exprimes")
 
 
 def track_commune_votes(stations: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Votes per commune and name, from stations with ``code_geo``, ``exprimes`` and their blocks."""
+    """Votes per commune and name, from stations with ``code_geo``, ``exprimes`` and blocks."""
     votes = (
         candidate_lines(stations, "voix")
         .groupBy("code_geo", "nom")
@@ -67,10 +67,15 @@ def track_count_progress(stations: DataFrame, warehouse: Warehouse) -> DataFrame
 
 
 def track_station_updates(recounts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The latest recount per station. The state remembers each message id, to ignore repeats."""
+    """The latest recount per station. The state remembers each message id, to ignore repeats.
+
+    Repeats are first dropped per input task, so the copies of one message never meet in one place.
+    """
     latest = F.max_by(F.struct(*_RECOUNT), F.struct("saisi_le", "update_id"))
     stations = (
-        recounts.dropDuplicates(["update_id"])
+        recounts.withColumn("input_task", F.spark_partition_id())
+        .dropDuplicates(["update_id", "input_task"])
+        .dropDuplicates(["update_id"])
         .groupBy(*STATION_KEY)
         .agg(latest.alias("latest"), F.count("*").alias("n_updates"))
         .select(*STATION_KEY, "latest.*", "n_updates")
@@ -78,7 +83,9 @@ def track_station_updates(recounts: DataFrame, warehouse: Warehouse) -> DataFram
     return keep_current(stations, STATION_KEY, warehouse, "station_updates")
 
 
-def stream_commune_votes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_commune_votes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep running votes per commune and candidate as the stations' results arrive."""
 
     def rows_of(raw: DataFrame) -> DataFrame:
@@ -104,7 +111,9 @@ def stream_department_leader(
     return track_department_leader(stations, inputs, warehouse)
 
 
-def stream_count_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_count_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Follow the count by department and quarter of an hour; a late row joins its own quarter."""
 
     def rows_of(raw: DataFrame) -> DataFrame:
@@ -115,7 +124,9 @@ def stream_count_progress(spark: SparkSession, data_dir: str, out_dir: str | Non
     return track_count_progress(stations, warehouse)
 
 
-def stream_station_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_station_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep each station's latest recount, from a feed that repeats and reorders its messages."""
 
     def rows_of(raw: DataFrame) -> DataFrame:

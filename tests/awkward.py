@@ -27,7 +27,10 @@ NAMES = [
 ]
 COUNTS = [0, 0, 1, 1, 3, 8, 8, 40, 1000, None]
 AMOUNTS = [0.0, 1.0, 2.5, 8.0, 8.0, 125.0, 4000.0, math.nan, None]
-POPULATIONS = ["461", "461.0", "12.7", " 7\t", "1 234", "4\xa0203", "1e3", "0", "x", "inf", "", None]
+POPULATIONS = [
+    *("461", "461.0", "12.7", " 7\t", "1 234", "4\xa0203", "1e3", "0"),
+    *("x", "inf", "", None),
+]
 OFFENCES = ["Vols", "VOLS", "Dépôts; \"sauvages\"", "Année", "annee", "?", None]
 EVENING = datetime(2022, 4, 10, 20, tzinfo=UTC)
 TIMES = [None, *(EVENING + timedelta(seconds=delay) for delay in (0, 899, 900, 86_400))]
@@ -88,12 +91,13 @@ def _census(rng: random.Random) -> list[dict]:
     def sheet(year: int, department: str, header_line: int, titles: list) -> list[dict]:
         titles = rng.sample(titles, len(titles))
         top = [rng.choice([[], ["Titre"], [None, "code région"]]) for _ in range(header_line)]
-        body = [[cell(title) for title in titles][: rng.choice([0, 3, 99, 99, 99])] for _ in range(16)]
+        widths = [0, 3, 99, 99, 99]
+        body = [[cell(title) for title in titles][: rng.choice(widths)] for _ in range(16)]
         return sheet_rows(year, department, [*top, titles, *body])
 
     detailed = list(DETAILED_TITLES.values())
     broken_over_lines = [" " + title.replace(" ", "\r\n", 1) for title in detailed]
-    compact = ["CODE de la\nCommune", "Nom commune", " Population\xa0municipale", "Population TOTALE"]
+    compact = ["CODE de la\nCommune", "Nom commune", " Population\xa0municipale", "Pop. TOTALE"]
     return [
         *sheet(2011, "59", 2, [*detailed, None, "Population totale"]),
         *sheet(2011, "01", 8, broken_over_lines),
@@ -138,7 +142,7 @@ def _offences(rng: random.Random) -> dict:
 def _delivery(rng: random.Random) -> list[dict]:
     fields = {
         "annee": ["2022", "2022", '"2023"', "2023", "2023", "NA", "20233", " 2022"],
-        "indicateur": ['"Dépôts; ""sauvages"""', "Vols", '"NA"', '""', '"ouvert', 'a"b', "é" * 9000],
+        "indicateur": ['"Dépôts; ""x"""', "Vols", '"NA"', '""', '"ouvert', 'a"b', "é" * 9000],
         "nombre": ["3", "-1.5", "0", "12", "", "NA", "1.", "n.c."],
         "est_diffuse": ['"diff"', "DIFF", "diff", '"ndiff"', ""],
         "insee_pop": ["100", "250", "250", "0", "NA", "1e3"],

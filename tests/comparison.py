@@ -20,9 +20,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both have the same columns, types and rows in any order; doubles may differ in last digits."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    """Columns, types and rows are equal, in any row order and up to the last digits of doubles."""
+    columns = [list(zip(table.column_names, table.schema.types)) for table in (actual, expected)]
+    assert columns[0] == columns[1], columns
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if found != wanted:

@@ -60,7 +60,8 @@ def test_preparation_and_labels_are_reported(spark, tmp_path, out_dir):
 def test_a_constant_feature_stays_constant_once_filled(spark, tmp_path):
     values = [0.1, 0.1, 0.1, None]
     rows = [labelled(2017, str(n), "GAUCHE", pct_cand1=value) for n, value in enumerate(values)]
-    data = write_tables(tmp_path, labelled_communes=[*rows, labelled(2022, "a", "X", pct_cand1=2.1)])
+    rows.append(labelled(2022, "a", "X", pct_cand1=2.1))
+    data = write_tables(tmp_path, labelled_communes=rows)
     assert tuples(standardize_features(spark, data), "pct_cand1") == [(0.0,)] * 4 + [(2.0,)]
 
 
@@ -76,8 +77,8 @@ def test_folds_are_balanced_shuffled_and_repeatable(spark, request, data):
     assert folds[LABEL].equals(standardized(data_dir)[0][LABEL])
     sizes = pd.crosstab(folds[LABEL], folds.fold, margins=True)[list(FOLDS)]
     assert (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
-    for _, rows in folds.groupby(LABEL):
-        assert (rows.fold.diff() % 5).value_counts(normalize=True).max() < 0.6
+    steps_to_next_row = folds.groupby(LABEL).fold.diff() % 5
+    assert steps_to_next_row.value_counts(normalize=True).max() < 0.4
 
     reordered = Inputs(spark, data_dir).labelled_communes().repartition(7, "inscrits")
     data = prepare(reordered)
@@ -131,7 +132,8 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, medium_data, cel
 
     train, test, features = standardized(medium_data)
     assert found.groupby("id").neighbour_id.nunique().to_dict() == dict.fromkeys(test.index, 7)
-    gaps = test.loc[found.id, features].to_numpy() - train.loc[found.neighbour_id, features].to_numpy()
+    others = train.loc[found.neighbour_id, features]
+    gaps = test.loc[found.id, features].to_numpy() - others.to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1), rtol=1e-9, atol=1e-12)
     seventh = {row_id: near.iloc[-1] for row_id, near in nearest(train, test, features).items()}
     assert (found.distance <= found.id.map(seventh) + 1e-9).mean() >= 0.97

@@ -49,7 +49,8 @@ def test_scores_by_class_and_their_averages(spark):
         ("C", 0, 0, 0, 0.0, 0.0, 0.0),
         ("X", 1, 0, 0, 0.0, 0.0, 0.0),
     ]
-    plain, weighted = (evaluation.average_scores(by_class, weighted=w).first() for w in (False, True))
+    plain = evaluation.average_scores(by_class, weighted=False).first()
+    weighted = evaluation.average_scores(by_class, weighted=True).first()
     assert plain[1:] == pytest.approx(("macro avg", 5, 5, 3, 7 / 24, 5 / 12, 1 / 3))
     assert weighted[1:] == pytest.approx(("weighted avg", 5, 5, 3, 1 / 2, 3 / 5, 8 / 15))
 
@@ -153,7 +154,8 @@ def test_raw_sources_lead_to_predictions(spark, medium_data, out_dir):
     communes = dataset[dataset.annee == 2022][["code_geo", "libelle_commune", LABEL]]
     assert tuples(found, *communes) == sorted(communes.itertuples(index=False, name=None))
 
-    scores = dict(tuples(spark.read.parquet(f"{out_dir}/{TEST_SCORES_TABLE}"), "model", "test_accuracy"))
+    stored = spark.read.parquet(f"{out_dir}/{TEST_SCORES_TABLE}")
+    scores = dict(tuples(stored, "model", "test_accuracy"))
     rows = found.toArrow().to_pandas()
     (model,) = set(rows.model)
     assert rows.correct.mean() == scores[model] == max(scores.values()) >= 0.85
@@ -165,7 +167,8 @@ def test_raw_sources_lead_to_predictions(spark, medium_data, out_dir):
 def test_a_wrong_input_type_stops_the_run_before_anything_is_stored(spark, tmp_path):
     data = write_tables(tmp_path / "data", **dict.fromkeys(SCHEMAS, []))
     swapped = {"nombre": "est_diffuse", "est_diffuse": "nombre"}
-    pq.write_table(source_table("crime_obs", []).rename_columns(swapped), f"{data}/crime_obs.parquet")
+    mistyped = source_table("crime_obs", []).rename_columns(swapped)
+    pq.write_table(mistyped, f"{data}/crime_obs.parquet")
     with pytest.raises(SchemaError, match="nombre is string, not double"):
         raw_to_predictions(spark, data, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

@@ -5,6 +5,8 @@ from dataclasses import replace
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,15 +19,7 @@ from hustings.sources.schemas import SchemaError
 from hustings.sources.warehouse import Warehouse
 from hustings.statements import statement
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import (
-    file_states,
-    head_count,
-    offences,
-    report,
-    result_row,
-    tuples,
-    write_tables,
-)
+from tests.tables import file_states, head_count, offences, report, result_row, tuples, write_tables
 
 # What is left of each source in department 59. Census rows of other departments join no commune.
 IN_DEPARTMENT_59 = {
@@ -82,7 +76,8 @@ def test_gaps_are_filled_and_reported_and_the_sets_exported(spark, three_commune
 
 def test_source_years_can_be_paired_freely(spark, three_communes):
     same_years = SourceYears(unemployment=2016, population=2016, crime=2022)
-    dataset = build_model_dataset(spark, three_communes, pairing={2017: same_years, 2022: same_years})
+    pairing = {2017: same_years, 2022: same_years}
+    dataset = build_model_dataset(spark, three_communes, pairing=pairing)
     first = dataset.where("code_geo = '01001'")
     assert tuples(first, "annee", "taux_chomage", "taux_delinquance") == [
         (2017, 10.0, 3.0),
@@ -154,6 +149,6 @@ def test_a_finished_table_is_checked_before_it_is_used(spark, stages, out_dir):
     with pytest.raises(ValueError, match="8 rows, not the recorded 6"):
         run_stages(stages, warehouse)
 
-    warehouse.write("numbers", spark.range(6).selectExpr("string(id)"))
+    pq.write_table(pa.table({"id": ["text"]}), part.with_name("a-foreign-file.parquet"))
     with pytest.raises(SchemaError, match="differs from its recorded schema"):
         run_stages(stages, warehouse)

@@ -16,7 +16,6 @@ from hustings.plans.indicators.crime_delivery import (
 )
 from hustings.plans.indicators.population import clean_population_2011_2016, clean_population_2021
 from hustings.plans.indicators.unemployment import (
-    EMPLOYMENT_EXPORT,
     clean_unemployment,
     employment_delimited_load,
     read_employment_export,
@@ -94,8 +93,9 @@ def test_a_failing_census_year_does_not_stop_the_other(spark, tmp_path, out_dir,
 
 def test_keyword_sheets_take_year_header_line_and_table(spark, tmp_path, out_dir):
     header = ["Pop. TOTALE", "Nom de la commune", "Commune (code)", "Population municipale"]
+    communes = [["4 235", "Val", " 2", "4\xa0203"], ["x", None, "3", "5"]]
     sheets = [
-        *sheet_rows(2026, "2A", [[], header, ["4 235", "Val", " 2", "4\xa0203"], ["x", None, "3", "5"]]),
+        *sheet_rows(2026, "2A", [[], header, *communes]),
         *sheet_rows(2026, "2B", [[], header[1:], ["Pré", "1", "9"]]),
     ]
     data = write_tables(tmp_path, population_sheets=sheets)
@@ -133,7 +133,7 @@ def test_unemployment_pairs_repeated_rows_and_drops_lone_ones(spark, tmp_path, o
 def test_one_year_of_an_export_is_loaded_without_the_others(spark, tmp_path, out_dir):
     rows = [head_count("01001", "2", 1.0, year) for year in (2016, 2022, None)]
     employment_delimited_load(spark, write_tables(tmp_path, employment_obs=rows), out_dir)
-    export = Path(out_dir, EMPLOYMENT_EXPORT)
+    export = Path(out_dir, "exports", "employment_obs")
     (export / "time_period=2016" / "damaged.csv").write_text("made up to stop any load\nx\n")
     loaded = read_employment_export(spark, str(export), 2022)
     assert tuples(loaded, "row_id", "geo", "time_period") == [(2, "01001", 2022)]
@@ -160,10 +160,14 @@ def test_crime_is_reported_filter_by_filter(spark, tmp_path, out_dir):
         offences(None, 1.0, 9.0),
     ]
     curated = clean_crime(spark, write_tables(tmp_path, crime_obs=rows), out_dir)
-    assert tuples(curated) == [("01001", 2016, 3.0, 200.0, 2, 15.0), ("01002", 2016, 1.0, 0.0, 1, None)]
+    assert tuples(curated) == [
+        ("01001", 2016, 3.0, 200.0, 2, 15.0),
+        ("01002", 2016, 1.0, 0.0, 1, None),
+    ]
+    rates = dict.fromkeys(["min_rate", "median_rate", "max_rate"], 15.0)
     assert report(out_dir, "crime") == {
         "rows": {"read": 6, "filtered": 5, "with_figures": 4, "published": 3},
-        "years": {"2016": {"n_communes": 2, "min_rate": 15.0, "median_rate": 15.0, "max_rate": 15.0}},
+        "years": {"2016": {"n_communes": 2, **rates}},
     }
 
 
@@ -176,8 +180,9 @@ def test_a_crime_source_without_a_code_column_lists_what_it_has(spark, tmp_path)
 
 def test_labels_with_one_column_name_are_kept_apart(spark, tmp_path, out_dir):
     labels = ["Vols (nuit)", "VOLS NUIT", "Annee"]
-    rows = [offences("59001", float(n), 1000.0, indicateur=label) for n, label in enumerate(labels, 1)]
-    data = write_tables(tmp_path, crime_obs=[*rows, offences("59002", 4.0, 1000.0, indicateur="Annee")])
+    rows = [offences("59001", n + 1.0, 1000.0, indicateur=label) for n, label in enumerate(labels)]
+    rows.append(offences("59002", 4.0, 1000.0, indicateur="Annee"))
+    data = write_tables(tmp_path, crime_obs=rows)
     crime_indicator_pivot(spark, data, out_dir)
     wide = spark.read.parquet(f"{out_dir}/{WIDE_RATES_TABLE}")
     assert tuples(wide, "code_geo", "annee", "vols_nuit_2", "vols_nuit", "annee_2") == [
@@ -190,7 +195,8 @@ def test_labels_with_one_column_name_are_kept_apart(spark, tmp_path, out_dir):
 
 def test_damaged_lines_are_set_aside_with_their_reason(spark, tmp_path, out_dir):
     # The damage is made up for the test.
-    lines = ["annee;CODGEO;indicateur", '2022;1001;"Dépôts; ""x"""', '2022;"1;x', "2022;1", "soon;1;x"]
+    damaged = ['2022;"1;x', "2022;1", "soon;1;x"]
+    lines = ["annee;CODGEO;indicateur", '2022;1001;"Dépôts; ""x"""', *damaged]
     files = file_lines("a.csv", lines) + file_lines("b.csv", ["annee;zone", "2022;1"])
     loaded = crime_file_load(spark, write_tables(tmp_path, crime_lines=files), out_dir)
     assert tuples(loaded) == [("a.csv", 1, "01001", 2022, 'Dépôts; "x"', *[None] * 5)]

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pytest
@@ -56,7 +56,8 @@ def test_blocks_are_named_and_unfolded_by_position(spark):
 @pytest.mark.parametrize("n_partitions", [1, 17])
 def test_first_and_last_rows_keep_nulls_and_ignore_the_layout(spark, n_partitions):
     cells = [(3, "a", "late"), (1, "a", None), (4, None, "y"), (2, None, "x")]
-    rows = small_table(spark, cells, "row_id int, key string, value string").repartition(n_partitions)
+    schema = "row_id int, key string, value string"
+    rows = small_table(spark, cells, schema).repartition(n_partitions)
     assert tuples(first_rows(rows, ["key"])) == [(None, 2, "x"), ("a", 1, None)]
     assert tuples(last_rows(rows, ["key"], "row_id")) == [(None, 4, "y"), ("a", 3, "late")]
 
@@ -105,7 +106,7 @@ def test_a_tiled_join_gives_each_pairing_once(spark, tile_rows):
     left_keys = ["hot"] * 23 + ["long"] * 9 + ["plain", "left only", None]
     right_keys = ["hot"] * 11 + ["long", "plain", "plain", None] + ["right only"] * 9
     left, right = (
-        small_table(spark, [(n, key, n) for n, key in enumerate(keys)], f"row_id int, key string, {name} int")
+        small_table(spark, zip(count(), keys, count()), f"row_id int, key string, {name} int")
         for name, keys in (("a", left_keys), ("b", right_keys))
     )
     expected = [
@@ -142,17 +143,20 @@ def test_quantiles_are_exact_however_the_values_lie(spark, max_values):
     )
     found = {row.key: [row.q1, row.median, row.least, row.n_distinct] for row in result.collect()}
     assert found.pop("empty") == [None, None, None, 0]
-    assert found == {
-        key: pytest.approx([*np.quantile(values, [0.25, 0.5]), min(values), len(set(values))], rel=1e-15)
-        for key, values in groups.items()
-    }
+    assert found.keys() == groups.keys()
+    for key, values in groups.items():
+        expected = [*np.quantile(values, [0.25, 0.5]), min(values), len(set(values))]
+        assert found[key] == pytest.approx(expected, rel=1e-15)
 
 
 @pytest.mark.parametrize("max_values", [3, 10_000])
 def test_a_weighted_median_counts_each_row_as_often_as_it_says(spark, max_values):
     values, weights = [-math.inf, *range(10), math.inf], [1, 9, 1, 1, 2, 1, 1, 1, 1, 1, 1, 2]
-    rows = small_table(spark, [("a", float(x), n) for x, n in zip(values, weights)], "key string, x double, n bigint")
-    result = aggregate_with_quantiles(rows, ["key"], "x", {"median": 0.5}, weight="n", max_values=max_values)
+    cells = [("a", float(value), weight) for value, weight in zip(values, weights)]
+    rows = small_table(spark, cells, "key string, x double, n bigint")
+    result = aggregate_with_quantiles(
+        rows, ["key"], "x", {"median": 0.5}, weight="n", max_values=max_values
+    )
     assert tuples(result) == [("a", np.median(np.repeat(values, weights)))]
 
 

@@ -41,7 +41,7 @@ def test_every_job_is_listed_in_the_help(capsys):
 
 
 def test_a_job_runs_from_the_command_line(spark, tmp_path, out_dir, capsys):
-    rows = [head_count(geo, status, 4.0, 2011) for geo in ("1001", "2001") for status in ("2", "1T2")]
+    rows = [head_count(geo, side, 4.0, 2011) for geo in ("1001", "2001") for side in ("2", "1T2")]
     data, saved = write_tables(tmp_path, employment_obs=rows), str(tmp_path / "saved")
     options = ["--out-dir", out_dir, "--department", "01", "--years", "2011", "--save", saved]
     main(["clean_unemployment", data, *options])

@@ -13,12 +13,7 @@ from hustings.plans.indicators.crime_delivery import crime_file_check
 from hustings.plans.indicators.population import clean_population_2021
 from hustings.plans.indicators.unemployment import clean_unemployment
 from hustings.runtime import small_table
-from hustings.sources.delimited import (
-    TitledFiles,
-    read_delimited,
-    write_delimited,
-    write_titled,
-)
+from hustings.sources.delimited import TitledFiles, read_delimited, write_delimited, write_titled
 from hustings.sources.keyed_table import KeyedTable
 from hustings.sources.lines import read_lines, split_fields, unquote
 from hustings.sources.schemas import SchemaError, conform, parse, to_ddl
@@ -54,7 +49,8 @@ def test_a_header_that_differs_from_the_schema_stops_the_load(spark, tmp_path):
 
 @pytest.mark.parametrize("title_lines", [[], ["Title", "", ""], ['a stray " quote']])
 def test_titled_files_give_back_every_value(tiny_splits, out_dir, title_lines):
-    write_titled(small_table(tiny_splits, ROWS, to_ddl(SCHEMA)).repartition(2), out_dir, title_lines)
+    rows = small_table(tiny_splits, ROWS, to_ddl(SCHEMA))
+    write_titled(rows.repartition(2), out_dir, title_lines)
     files = list(Path(out_dir).glob("part-*"))
     top = [*title_lines, "row_id;text;number"]
     assert [file.read_text().split("\n")[: len(top)] for file in files] == [top, top]
@@ -77,7 +73,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(tiny_splits, tmp_path):
         (tmp_path / name).write_bytes(b"\n".join(lines) + b"\n")
     loaded = read_lines(tiny_splits, str(tmp_path))
     assert tuples(loaded, "ligne", "octets") == sorted(2 * list(enumerate(lines)))
-    assert [line for *_, line in tuples(loaded, "fichier", "row_id", "ligne")] == 2 * list(range(60))
+    by_row_id = tuples(loaded, "fichier", "row_id", "ligne")
+    assert [line for *_, line in by_row_id] == 2 * list(range(60))
 
 
 def test_records_are_split_at_unquoted_semicolons(spark):
@@ -113,7 +110,7 @@ def test_conforming_widens_numbers_and_turns_nan_into_null(spark):
 
 def test_conforming_names_every_problem(spark):
     rows = small_table(spark, [], "code int")
-    with pytest.raises(SchemaError, match="table: column n is missing; column code is int, not str"):
+    with pytest.raises(SchemaError, match="column n is missing; column code is int, not string"):
         conform(rows, parse("code string, n int"), "table")
 
 
@@ -166,7 +163,8 @@ def test_a_result_sheet_is_read_from_its_export_by_position(spark, tmp_path):
 def test_census_sheets_are_read_from_their_exports(spark, tmp_path):
     (folder := tmp_path / "population_sheets.csv").mkdir()
     header = '"Code\ncommune";Nom de la commune;Population municipale;Population totale'
-    (folder / "2021_2A.csv").write_text("Title" + "\n" * 7 + f'{header}\n4;"Val; haut";4 203;\n;;;\n')
+    body = '4;"Val; haut";4 203;\n;;;\n'
+    (folder / "2021_2A.csv").write_text("Title" + "\n" * 7 + f"{header}\n{body}")
     curated = clean_population_2021(spark, str(tmp_path))
     assert tuples(curated) == [("2A004", "004", "Val; haut", 4203, None, 2021)]
 
@@ -178,10 +176,24 @@ def test_a_stored_table_is_replaced_whole_or_by_year(spark, out_dir):
     assert tuples(first) == [(2016, "a"), (2022, "b")]
     second = warehouse.replace_partitions("t", small_table(spark, [(2022, "c")], schema), BY_YEAR)
     assert tuples(second) == [(2016, "a"), (2022, "c")]
-    empty = warehouse.write("t", small_table(spark, [], schema), BY_YEAR)
+    assert tuples(warehouse.read("t", 2016)) == [(2016, "a")]
+    assert tuples(warehouse.read("t", 2011)) == []
+    warehouse.write("t", small_table(spark, [], schema), BY_YEAR)
+    empty = warehouse.read("t")
     assert (empty.columns, empty.count()) == (["annee", "x"], 0)
 
 
+def test_a_folder_that_is_no_table_is_neither_read_nor_replaced(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (notes := tmp_path / "t" / "notes.txt").write_text("keep")
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        warehouse.read("t")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        warehouse.write("t", spark.range(1))
+    assert notes.read_text() == "keep"
+
+
 def test_a_keyed_table_keeps_the_latest_complete_row_of_each_key(spark, out_dir):
     def rows(**values):
         return small_table(spark, values.items(), "key string, x int")

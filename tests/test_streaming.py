@@ -84,7 +84,7 @@ def test_a_late_flag_withdraws_the_unflagged_crime_rows(spark, tmp_path, out_dir
     assert deliver("b", offences("59002", 5.0, 10.0)) == [("59002", 5.0)]
 
 
-def test_arriving_communes_are_scored_once_by_the_stored_model(spark, awkward_data, tmp_path, out_dir):
+def test_arrivals_are_scored_once_by_the_stored_model(spark, awkward_data, tmp_path, out_dir):
     scored = stream_scoring(spark, awkward_data, out_dir).toArrow().to_pandas().set_index("row_id")
     source = run_sql(statement("labelled_rows"), awkward_data).to_pandas().set_index("row_id")
     n_gaps = source[source.annee == 2022][list(MODEL_FEATURES)].isna().sum(axis=1)
