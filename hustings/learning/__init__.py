@@ -1,8 +1,8 @@
 """Classifiers and their evaluation.
 
-The random forest and the logistic regression are MLlib's. MLlib has no kernel support vector
-machine, no nearest neighbours and no multiclass boosting; those are Spark jobs of this package,
-in which tasks do the arithmetic on their own rows with NumPy.
+The random forest is MLlib's. MLlib has no kernel support vector machine, no nearest neighbours and
+no multiclass boosting, and its logistic regression converges too slowly on this data. Those four
+are Spark jobs of this package, in which tasks do the arithmetic on their own rows with NumPy.
 """
 
 import sys

@@ -9,7 +9,6 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,22 +68,6 @@ class Experiment:
         n_tasks = max(2, for_small_sets, math.ceil(n_rows / MAX_ROWS_PER_TASK))
         return examples.repartition(n_tasks, "id").sortWithinPartitions("id")
 
-    def mllib_inputs(self, *, scaled: bool) -> dict[int, DataFrame]:
-        """For each holdout, the training rows outside it as MLlib's ``label`` and ``features``."""
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(self.data.classes)}}
-        vectors = self.arrange(self.examples(scaled=scaled)).select(
-            "split",
-            F.col("class_index").cast("double").alias("label", metadata=nominal),
-            array_to_vector("features").alias("features"),
-        )
-        stored = vectors.checkpoint()
-        return {holdout: stored.where(F.col("split") != holdout) for holdout in self.holdouts}
-
-    def n_fitted(self, holdout: int) -> int:
-        """The number of training rows outside a holdout; folds are dealt out in turn."""
-        held_out = 0 if holdout == TEST else len(range(holdout, self.data.n_train, N_FOLDS))
-        return self.data.n_train - held_out
-
 
 def with_folds(data: LearningSet, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """The training rows with a shuffled, stratified ``fold``.

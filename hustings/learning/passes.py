@@ -42,10 +42,9 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """From each point to each of the others, by a matrix product and so not to the last digit."""
-    squared = points @ (-2 * others.T)
-    squared += (points**2).sum(axis=1)[:, None]
-    squared += (others**2).sum(axis=1)
-    return squared
+    left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
+    right = np.column_stack([-2 * others, np.ones(len(others)), (others**2).sum(axis=1)])
+    return left @ right.T
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hustings.sources.lines import join_quoted_lines, read_lines
-from hustings.sources.schemas import Schema, SchemaError, to_ddl
+from hustings.sources.schemas import Schema, SchemaError, conform, to_ddl
 
 # A file whose values may hold line breaks is read by one task, so exports keep files short.
 ROWS_PER_FILE = 2_000_000
@@ -103,7 +103,7 @@ def read_inferred(
         else field
         for field in guessed
     ]
-    return reader.csv(path, StructType(fields))
+    return conform(reader.csv(path, StructType(fields)), {}, path)
 
 
 def write_titled(

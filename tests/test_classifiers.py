@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from hustings.learning import boosting, forest, neighbours, svm
+from hustings.learning import boosting, forest, logistic, neighbours, svm
 from hustings.learning.experiment import FOLDS, TEST, Experiment, with_folds
 from hustings.learning.passes import cached_blocks, sum_over
 from hustings.learning.preparation import prepare
@@ -84,8 +86,6 @@ def test_folds_are_balanced_shuffled_and_repeatable(spark, request, data):
     data = prepare(reordered)
     assert by_row(with_folds(data)).fold.equals(folds.fold)
     assert not by_row(with_folds(data, seed=1)).fold.equals(folds.fold)
-    n_fitted = [Experiment(data).n_fitted(fold) for fold in FOLDS]
-    assert n_fitted == [(folds.fold != fold).sum() for fold in FOLDS]
 
 
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
@@ -168,6 +168,23 @@ def test_logistic_coefficients_reach_the_minimum(spark, awkward_data):
     assert reached == pytest.approx(exact.objective(exact.weights), rel=1e-4)
 
 
+def test_a_folds_logistic_model_agrees_with_mllib(spark, small_data):
+    experiment = Experiment(learning_set(spark, small_data), (TEST, 2))
+    model = logistic.fit(experiment)[2]
+    examples = experiment.examples(scaled=True).where("split != 2")
+    regression = LogisticRegression(
+        labelCol="class_index",
+        family="multinomial",
+        regParam=1 / examples.count(),
+        standardization=False,
+        tol=1e-9,
+    )
+    fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
+    weights = [list(by_feature.values()) for by_feature in model.weights.values()]
+    np.testing.assert_allclose(weights, fitted.coefficientMatrix.toArray(), atol=1e-3)
+    np.testing.assert_allclose(list(model.intercepts.values()), fitted.interceptVector, atol=1e-3)
+
+
 def test_the_indicator_forecast_uses_three_features_only(spark, medium_data):
     train, test, _ = standardized(medium_data)
     exact = ExactLogistic(train, list(HEADLINE_MEASURES)).probabilities(test)
