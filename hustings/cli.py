@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from hustings import plans, streaming
 from hustings.session import build_session
+from hustings.sources.delimited import COMMAS, read_delimited, write_delimited
 
 Job = Callable[..., DataFrame]
 
@@ -38,15 +39,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named in the arguments, and show or store its result."""
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
-    job, n_shown, destination = jobs[options.pop("job")], options.pop("show"), options.pop("save")
+    job, n_shown = jobs[options.pop("job")], options.pop("show")
+    parquet_path, csv_path = options.pop("save"), options.pop("save_csv")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = build_session()
     result = job(spark, **options)
-    if destination:
-        result.write.parquet(destination)
-        result = spark.read.parquet(destination)
+    if parquet_path:
+        result.write.parquet(parquet_path)
+        result = spark.read.parquet(parquet_path)
+    if csv_path:
+        write_delimited(result, csv_path, COMMAS)
+        result = read_delimited(spark, csv_path, dict(result.dtypes), COMMAS)
     result.show(n_shown, truncate=40)
 
 
@@ -72,4 +77,5 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
                 command.add_argument(flag, default=parameter.default, **kind)
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save", metavar="PATH", help="new Parquet folder for the result")
+        command.add_argument("--save-csv", metavar="PATH", help="new CSV folder for the result")
     return parser

@@ -23,11 +23,10 @@ from hustings.plans.elections.trends import ABSENT
 from hustings.plans.indicators.population import populations
 from hustings.plans.indicators.socio import MEASURES, MODEL_PAIRING, Pairing, commune_indicators
 from hustings.runtime import concurrently, materialize
-from hustings.sources.inputs import Inputs
+from hustings.sources.inputs import DATASET_TABLE, Inputs
 from hustings.sources.schemas import LABEL
 from hustings.sources.warehouse import BY_YEAR, Warehouse, figures
 
-DATASET_TABLE = "final/dataset"
 ENCODED_LABEL = "bloc_vainqueur_encoded"
 
 # The fixed number of each bloc in the exported sets.

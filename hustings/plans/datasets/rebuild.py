@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.filesystem import FilePath
-from hustings.plans.datasets.model_dataset import DATASET_TABLE, finish_dataset, with_indicators
+from hustings.plans.datasets.model_dataset import finish_dataset, with_indicators
 from hustings.plans.elections.communes import ELECTIONS_TABLE, wide_elections
 from hustings.plans.elections.curated import curate_votes, votes_table
 from hustings.plans.indicators import population
@@ -21,7 +21,7 @@ from hustings.plans.indicators.crime import CRIME_TABLE, crime_rates, usable_row
 from hustings.plans.indicators.socio import MODEL_PAIRING, Pairing, commune_indicators
 from hustings.plans.indicators.unemployment import UNEMPLOYMENT_TABLE, unemployment_rates
 from hustings.runtime import concurrently, small_table
-from hustings.sources.inputs import ELECTION_YEARS, Inputs
+from hustings.sources.inputs import DATASET_TABLE, ELECTION_YEARS, Inputs
 from hustings.sources.schemas import SchemaError
 from hustings.sources.warehouse import BY_YEAR, Warehouse
 

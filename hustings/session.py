@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The random forest shuffles many small objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Checkpoints of iterative models are of no use once the model is fitted.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job has more generated stages than the default cache holds, and would compile them anew.

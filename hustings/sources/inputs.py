@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hustings.filesystem import FilePath
 from hustings.functions.codes import (
@@ -20,12 +21,14 @@ from hustings.functions.codes import (
 )
 from hustings.operators.blocks import block_numbers, name_blocks
 from hustings.operators.columns import find_column
-from hustings.runtime import concurrently
+from hustings.runtime import concurrently, materialize
 from hustings.sources import published, schemas
 from hustings.sources.schemas import RESULT_SHEETS, Schema, SchemaError, conform
+from hustings.sources.warehouse import Warehouse
 
 ELECTION_YEARS = tuple(RESULT_SHEETS)
 STATION_YEAR = 2022
+DATASET_TABLE = "final/dataset"
 
 
 @dataclass(frozen=True)
@@ -87,8 +90,16 @@ class Inputs:
         return self._declared("party_blocs", schemas.PARTY_BLOCS, published.read_party_blocs)
 
     def labelled_communes(self) -> DataFrame:
-        """Communes with their winning bloc, and whichever model features the table has."""
-        return labelled_rows(self.raw("labelled_communes"))
+        """Communes with their winning bloc, and whichever model features the table has.
+
+        An output folder has none of its own, and offers the model dataset that was built in it.
+        """
+        name, warehouse = "labelled_communes", Warehouse(self.spark, self.folder)
+        if not self.path(name).exists() and warehouse.has(DATASET_TABLE):
+            dataset = warehouse.read(DATASET_TABLE)
+            numbered = dataset.select(F.monotonically_increasing_id().alias("row_id"), "*")
+            return labelled_rows(materialize(numbered))
+        return labelled_rows(self.raw(name, published.read_labelled_communes))
 
     def path(self, name: str) -> FilePath:
         """Where a source's Parquet form lies."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.columns import quoted
 from hustings.sources import schemas
-from hustings.sources.delimited import Dialect, TitledFiles, read_delimited, read_header
+from hustings.sources.delimited import COMMAS, Dialect, TitledFiles, read_delimited, read_header
 from hustings.sources.lines import join_quoted_lines, read_lines, split_fields, unquote
 from hustings.sources.schemas import RESULT_SHEETS, Schema, SchemaError
 
@@ -80,6 +80,11 @@ def read_party_blocs(spark: SparkSession, path: str) -> DataFrame:
     return _read_by_name(spark, path, schemas.PARTY_BLOCS, PLAIN_FILES)
 
 
+def read_labelled_communes(spark: SparkSession, path: str) -> DataFrame:
+    """Comma-separated training and test sets, such as the exports of the model dataset."""
+    return _read_by_name(spark, path, schemas.LABELLED_COMMUNES, COMMAS)
+
+
 def _read_by_name(spark: SparkSession, path: str, declared: Schema, dialect: Dialect) -> DataFrame:
     """Read columns in any order and case with their declared types; others are text."""
     names = [name.lower() for name in read_header(spark, path, dialect)]

@@ -304,6 +304,20 @@ def test_boosted_leaves_are_newton_steps_on_the_loss_left_by_all_earlier_trees(s
             scores[tree] += step[leaves]
 
 
+def test_boosting_gives_the_same_trees_when_cached_blocks_are_lost(spark, small_data, monkeypatch):
+    def lose_cache_first(blocks, contribution):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return sum_over(blocks, contribution)
+
+    experiment = Experiment(learning_set(spark, small_data))
+    undisturbed = boosting.fit(experiment, n_iterations=14)
+    monkeypatch.setattr(boosting, "sum_over", lose_cache_first)
+    monkeypatch.setattr(boosting, "_CHECKPOINT_INTERVAL", 10)
+    disturbed = boosting.fit(experiment, n_iterations=14)
+    np.testing.assert_equal(disturbed.iterations, undisturbed.iterations)
+
+
 def test_a_pass_over_many_tasks_is_merged_in_a_tree(spark):
     numbers = spark.sparkContext.parallelize(range(30), 40)
     assert sum_over(numbers, lambda number: np.array([number, 1])).tolist() == [435, 30]

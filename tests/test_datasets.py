@@ -14,6 +14,7 @@ from hustings.plans.datasets.model_dataset import build_model_dataset, departmen
 from hustings.plans.datasets.quick_merge import quick_merge_2017
 from hustings.plans.datasets.rebuild import Stage, run_stages
 from hustings.plans.indicators.socio import SourceYears
+from hustings.plans.models.features import prepare_features
 from hustings.sources.delimited import COMMAS, read_delimited
 from hustings.sources.schemas import SchemaError
 from hustings.sources.warehouse import Warehouse
@@ -74,6 +75,14 @@ def test_gaps_are_filled_and_reported_and_the_sets_exported(spark, three_commune
         assert tuples(exported) == tuples(rows)
 
 
+def test_a_built_dataset_and_its_export_can_be_learned_from(spark, three_communes, out_dir):
+    build_model_dataset(spark, three_communes, out_dir, csv=True)
+    shutil.copytree(f"{out_dir}/exports/dataset", f"{three_communes}/labelled_communes.csv")
+    stored, exported = (prepare_features(spark, folder) for folder in (out_dir, three_communes))
+    assert tuples(stored.where("annee = 2022"), "taux_chomage") == [(17.5,)] * 3
+    assert tuples(exported.drop("row_id")) == tuples(stored.drop("row_id"))
+
+
 def test_source_years_can_be_paired_freely(spark, three_communes):
     same_years = SourceYears(unemployment=2016, population=2016, crime=2022)
     pairing = {2017: same_years, 2022: same_years}

@@ -44,7 +44,9 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path, out_dir, capsys):
     rows = [head_count(geo, side, 4.0, 2011) for geo in ("1001", "2001") for side in ("2", "1T2")]
     data, saved = write_tables(tmp_path, employment_obs=rows), str(tmp_path / "saved")
     options = ["--out-dir", out_dir, "--department", "01", "--years", "2011", "--save", saved]
-    main(["clean_unemployment", data, *options])
+    main(["clean_unemployment", data, *options, "--save-csv", str(tmp_path / "csv")])
+    (exported,) = (tmp_path / "csv").glob("part-*")
+    assert exported.read_text().splitlines()[1] == "01001,2011,4.0,4.0,100.0"
     assert "01001" in capsys.readouterr().out
     assert tuples(spark.read.parquet(saved)) == [("01001", 2011, 4.0, 4.0, 100.0)]
     assert report(out_dir, "unemployment")["rows"]["filtered"] == 2
