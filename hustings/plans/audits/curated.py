@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from hustings.functions.codes import department_of
 from hustings.functions.numbers import percent
-from hustings.operators.blocks import block_columns
 from hustings.operators.columns import stack_tables, unpivot_numbers
 from hustings.operators.joins import merge_by_key
 from hustings.operators.quantiles import aggregate_with_quantiles
-from hustings.plans.elections.communes import COMMUNE_KEY, MODEL_YEARS, located
+from hustings.plans.elections.communes import COMMUNE_KEY, MODEL_YEARS, voting_communes
 from hustings.plans.elections.curated import curate_votes, station_step_counts
 from hustings.plans.indicators.crime import CRIME_KEY, crime_rates, crime_step_counts, usable_rows
 from hustings.plans.indicators.population import populations
@@ -86,12 +85,7 @@ def curated_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, the election communes without an indicator, and the other way around."""
     inputs = Inputs(spark, data_dir)
-    voting = stack_tables(
-        located(sheet)
-        .dropna(how="all", subset=block_columns(sheet, ["nom"]))
-        .select(F.lit(year).alias("annee"), "code_geo", F.lit(True).alias("voted"))
-        for year, sheet in inputs.elections(MODEL_YEARS).items()
-    )
+    voting = voting_communes(inputs.elections(MODEL_YEARS)).withColumn("voted", F.lit(True))
     indicators = commune_indicators(inputs).select(*COMMUNE_KEY, *HEADLINE_MEASURES)
     communes = merge_by_key([voting, indicators], COMMUNE_KEY).fillna(False, ["voted"])
     voted, known = F.col("voted"), F.col("value").isNotNull()

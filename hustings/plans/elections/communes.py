@@ -73,6 +73,17 @@ def _sum_stations(sheet: DataFrame) -> DataFrame:
     return votes.join(turnout, "code_geo", "left")
 
 
+def voting_communes(sheets: Mapping[int, DataFrame]) -> DataFrame:
+    """The elections and communes of :func:`commune_candidates`, found without summing votes."""
+    tables = []
+    for year, sheet in sheets.items():
+        named = F.coalesce(*block_columns(sheet, ["nom"])).isNotNull()
+        counted = F.bool_or(named) if RESULT_SHEETS[year].by_station else F.min_by(named, "row_id")
+        communes = located(sheet).groupBy(F.lit(year).alias("annee"), "code_geo")
+        tables.append(communes.agg(counted.alias("named")).where("named").drop("named"))
+    return stack_tables(tables)
+
+
 def commune_blocs(inputs: Inputs, years: Iterable[int] = ELECTION_YEARS) -> DataFrame:
     """One row per election and commune: turnout, votes and shares by bloc, and the winner."""
     candidates = with_bloc(commune_candidates(inputs.elections(years)), inputs)

@@ -59,9 +59,13 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared features of both years, on the scale of the training year."""
+    """The prepared features of both years, on the scale of the training year.
+
+    A feature without any training value has no scale, and is null.
+    """
     data = learning_set(spark, data_dir)
-    standardized = {name: scale.standardize(name) for name, scale in data.scales.items()}
+    standardized = dict.fromkeys(data.features, F.lit(None).cast("double"))
+    standardized |= {name: scale.standardize(name) for name, scale in data.scales.items()}
     return data.rows.withColumns(standardized).select("row_id", "annee", *data.features)
 
 

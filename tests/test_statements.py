@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hustings.cli import find_jobs
@@ -9,13 +11,29 @@ from tests.comparison import assert_same_rows, run_sql
 STATED_JOBS = {name: job for name, job in find_jobs().items() if name in STATEMENTS}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results. Small jobs leave most cores idle, so several run at a time."""
+
+    def run(name, data_dir):
+        return STATED_JOBS[name](spark, data_dir).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["data"]))
+        for item in request.session.items
+        if item.function is test_job_equals_its_statement
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_statements_are_found():
     assert len(STATED_JOBS) > 50
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-def test_job_equals_its_statement(spark, request, data, name):
+def test_job_equals_its_statement(results, request, data, name):
     data_dir = request.getfixturevalue(data)
-    result = STATED_JOBS[name](spark, data_dir)
-    assert_same_rows(result.toArrow(), run_sql(statement(name), data_dir))
+    assert_same_rows(results[name, data_dir].result(), run_sql(statement(name), data_dir))
