@@ -25,10 +25,14 @@ class FeatureScale:
     mean: float
     deviation: float
 
+    def filled(self, feature: str) -> Column:
+        """The feature as a double, with the fill value in its gaps."""
+        return F.expr(f"coalesce(double({feature}), {sql_double(self.fill)})")
+
     def standardize(self, feature: str) -> Column:
-        """The feature in deviations from its mean; a constant one is only centred."""
-        value = f"coalesce(double({feature}), double('{self.fill!r}'))"
-        return F.expr(f"({value} - double('{self.mean!r}')) / double('{self.deviation or 1.0!r}')")
+        """The filled feature in deviations from its mean; a constant one is only centred."""
+        mean, deviation = sql_double(self.mean), sql_double(self.deviation or 1.0)
+        return F.expr(f"({feature} - {mean}) / {deviation}")
 
 
 @dataclass(frozen=True)
@@ -128,6 +132,11 @@ def distinct_communes(
     return first_rows(rows, ["annee", "code_geo"], key).select(*communes.columns)
 
 
+def sql_double(value: float) -> str:
+    """A number as SQL that gives back exactly that double."""
+    return f"double('{value!r}')"
+
+
 def _feature_statistics(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its mean over all rows, and the moments of its values in labelled rows."""
 

@@ -6,7 +6,6 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 
@@ -59,5 +58,4 @@ def unpivot_numbers(
 ) -> DataFrame:
     """One row per input row and numeric column: its ``name`` and its ``value`` as a double."""
     numbers = [f"CAST({quoted(column)} AS DOUBLE) AS {quoted(column)}" for column in columns]
-    narrow = rows.select(*keep, *map(F.expr, numbers))
-    return narrow.unpivot(list(keep), None, name, "value")
+    return rows.selectExpr(*map(quoted, keep), *numbers).unpivot(list(keep), None, name, "value")

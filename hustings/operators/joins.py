@@ -16,6 +16,14 @@ TILE_ROWS = 1_000
 N_HEAVY_KEYS = 10_000
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A copy of the table marked for broadcast if it measures small; otherwise the table itself."""
+    head = table.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
 def attach_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -31,10 +39,8 @@ def attach_summary(
     only its rows for the heaviest keys are, and the light keys that remain take a shuffle join.
     """
     keys = list(keys)
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-        whole = rows.sparkSession.createDataFrame(head, summary.schema)
-        return rows.join(F.broadcast(whole), keys, how)
+    if (small := broadcast_if_small(summary, max_rows)) is not summary:
+        return rows.join(small, keys, how)
 
     summary = materialize(summary)
     by_size = rows.groupBy(*keys).count().orderBy(F.desc("count")).select(*keys)

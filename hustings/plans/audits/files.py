@@ -7,6 +7,7 @@ from hustings.operators.blocks import block_columns
 from hustings.operators.columns import columns_of_type, unpivot_numbers
 from hustings.operators.profiling import column_census
 from hustings.plans.elections.candidates import votes_of_row
+from hustings.runtime import small_table
 from hustings.sources.delimited import TitledFiles, read_inferred
 from hustings.sources.inputs import result_sheet
 from hustings.sources.schemas import Schema, SchemaError
@@ -34,13 +35,12 @@ def inferred_columns(spark: SparkSession, path: str) -> DataFrame:
     Every column gets its guessed type and its counts; the numeric ones also their range and mean.
     """
     rows = read_inferred(spark, path)
-    numbers = (
-        unpivot_numbers(rows, [], columns_of_type(rows), "column_name")
-        .groupBy("column_name")
-        .agg(
-            F.min("value").alias("min_value"),
-            F.avg("value").alias("mean_value"),
-            F.max("value").alias("max_value"),
-        )
+    values = small_table(spark, [], "column_name string, value double")
+    if numeric := columns_of_type(rows):
+        values = unpivot_numbers(rows, [], numeric, "column_name")
+    numbers = values.groupBy("column_name").agg(
+        F.min("value").alias("min_value"),
+        F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"),
     )
     return column_census(rows).join(numbers, "column_name", "left")

@@ -1,6 +1,6 @@
 """The candidates on a result sheet, and the party and political bloc of each."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.choices import key_of_greatest
@@ -8,6 +8,9 @@ from hustings.functions.numbers import percent, to_hundredths, total, totals
 from hustings.functions.text import fold_name
 from hustings.operators.blocks import sum_blocks, unfold_blocks
 from hustings.operators.columns import stack_tables
+from hustings.operators.joins import broadcast_if_small
+from hustings.operators.ranking import last_rows
+from hustings.runtime import concurrently
 from hustings.sources.inputs import Inputs
 
 # In alphabetical order, which is also the order in which ties are settled.
@@ -29,28 +32,36 @@ def votes_of_row(sheet: DataFrame) -> Column:
     return sum_blocks(sheet, "voix", where_present="nom")
 
 
+def party_directory(entries: DataFrame) -> DataFrame:
+    """One row per listed spelling. Of those that fold alike, the last one ``decides`` the party."""
+    is_last = F.col("row_id") == F.max("row_id").over(Window.partitionBy("nom_norm"))
+    folded = entries.withColumn("nom_norm", fold_name("nom")).withColumn("decides", is_last)
+    return last_rows(folded, ["nom_norm", "nom"], "row_id")
+
+
 def with_party(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """Add ``nom_norm`` and ``parti`` to rows with a candidate's ``nom`` in any spelling.
 
-    Of list entries that fold to the same name, the last one counts. Folding costs more than a
-    lookup, so a spelling that is listed as it is takes the list's folded name. Spark broadcasts
-    the list as long as its file is small.
+    Folding a name costs more than looking it up, so a spelling that is listed as it is takes the
+    list's folded name.
     """
-    listed = inputs.candidate_parties().withColumn("nom_norm", fold_name("nom"))
-    spellings = listed.select("nom", "nom_norm").distinct()
-    parties = listed.groupBy("nom_norm").agg(F.max_by("parti", "row_id").alias("parti"))
+    directory = broadcast_if_small(party_directory(inputs.candidate_parties()))
     return (
-        rows.join(spellings, "nom", "left")
+        rows.join(directory.select("nom", "nom_norm"), "nom", "left")
         .withColumn("nom_norm", F.coalesce("nom_norm", fold_name("nom")))
-        .join(parties, "nom_norm", "left")
+        .join(directory.where("decides").select("nom_norm", "parti"), "nom_norm", "left")
         .fillna(UNAFFILIATED, ["parti"])
     )
 
 
 def with_bloc(rows: DataFrame, inputs: Inputs) -> DataFrame:
     """As :func:`with_party`, with the party's ``bloc`` too."""
-    affiliated = with_party(rows, inputs).join(inputs.party_blocs(), "parti", "left")
-    return affiliated.fillna(UNAFFILIATED, ["bloc"])
+    affiliated, blocs = concurrently(
+        inputs.spark,
+        lambda: with_party(rows, inputs),
+        lambda: broadcast_if_small(inputs.party_blocs()),
+    )
+    return affiliated.join(blocs, "parti", "left").fillna(UNAFFILIATED, ["bloc"])
 
 
 def bloc_vote_totals() -> list[Column]:
