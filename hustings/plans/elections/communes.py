@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.choices import lookup
@@ -12,7 +12,7 @@ from hustings.functions.text import zero_pad
 from hustings.operators.blocks import block_columns
 from hustings.operators.columns import stack_tables
 from hustings.operators.profiling import null_cells
-from hustings.operators.ranking import first_rows
+from hustings.operators.ranking import first_rows, top_n
 from hustings.plans.elections.candidates import (
     BLOC_SHARES,
     BLOC_VOTES,
@@ -84,36 +84,37 @@ def voting_communes(sheets: Mapping[int, DataFrame]) -> DataFrame:
     return stack_tables(tables)
 
 
+def sum_blocs(candidates: DataFrame) -> DataFrame:
+    """Per commune of candidates with their ``bloc``: name, turnout, votes, shares and winner."""
+    own = [F.any_value(name).alias(name) for name in ("libelle_commune", *TURNOUT)]
+    return with_bloc_shares(candidates.groupBy(*COMMUNE_KEY).agg(*own, *bloc_vote_totals()))
+
+
+def pivot_leaders(candidates: DataFrame) -> DataFrame:
+    """Per commune of candidates with their ``bloc``: name, votes and bloc of the five leaders."""
+    by_rank = [
+        F.expr(f"max(if(rang = {rank}, {field}, NULL)) AS {field}_cand{rank}")
+        for field in ("nom", "voix", "bloc")
+        for rank in RANKS
+    ]
+    leaders = top_n(candidates, COMMUNE_KEY, [F.desc("voix"), "nom"], len(RANKS))
+    return leaders.groupBy(*COMMUNE_KEY).agg(*by_rank)
+
+
 def commune_blocs(inputs: Inputs, years: Iterable[int] = ELECTION_YEARS) -> DataFrame:
-    """One row per election and commune: turnout, votes and shares by bloc, and the winner."""
-    candidates = with_bloc(commune_candidates(inputs.elections(years)), inputs)
-    return with_bloc_shares(candidates.groupBy(*COMMUNE_KEY, *TURNOUT).agg(*bloc_vote_totals()))
+    """:func:`sum_blocs` of the given elections, straight from the sheets."""
+    return sum_blocs(with_bloc(commune_candidates(inputs.elections(years)), inputs))
 
 
 def widen(candidates: DataFrame, inputs: Inputs) -> DataFrame:
-    """Turn :func:`commune_candidates` into the wide election table.
-
-    Ranking, the five leaders and the bloc totals share one shuffle. By then a commune has one
-    row per name on its ballots, whatever its size. The columns never depend on the data.
-    """
-    most_votes_first = Window.partitionBy(*COMMUNE_KEY).orderBy(F.desc("voix"), "nom")
-    leaders = [
-        F.expr(f"max(if(rang = {rank}, {field}, NULL)) AS {name}")
-        for field, names in (("nom", LEADER_NAMES), ("pct", LEADER_SHARES), ("bloc", LEADER_BLOCS))
-        for rank, name in zip(RANKS, names)
+    """Turn :func:`commune_candidates` into the wide election table, whose columns never vary."""
+    affiliated = with_bloc(candidates, inputs)
+    communes = sum_blocs(affiliated).join(pivot_leaders(affiliated), list(COMMUNE_KEY))
+    leader_shares = [
+        to_hundredths(percent(f"voix_cand{rank}", "exprimes")).alias(name)
+        for rank, name in zip(RANKS, LEADER_SHARES)
     ]
-    communes = (
-        with_bloc(candidates, inputs)
-        .withColumn("rang", F.row_number().over(most_votes_first))
-        .withColumn("pct", to_hundredths(percent("voix", "exprimes")))
-        .groupBy(*COMMUNE_KEY)
-        .agg(
-            *(F.any_value(name).alias(name) for name in ("libelle_commune", *TURNOUT)),
-            *leaders,
-            *bloc_vote_totals(),
-        )
-    )
-    return with_bloc_shares(communes).select(
+    return communes.select(
         "code_geo",
         zero_pad(commune_of("code_geo"), GEO_WIDTH).alias("code_commune"),
         "libelle_commune",
@@ -121,7 +122,7 @@ def widen(candidates: DataFrame, inputs: Inputs) -> DataFrame:
         *TURNOUT,
         to_hundredths(percent("abstentions", "inscrits")).alias("pct_abstention"),
         *LEADER_NAMES,
-        *LEADER_SHARES,
+        *leader_shares,
         *LEADER_BLOCS,
         *BLOC_SHARES.values(),
         "bloc_vainqueur",

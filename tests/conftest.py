@@ -38,7 +38,7 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    """About 400 communes, and enough labelled ones to judge a model by."""
+    """About 400 communes, and enough labelled ones to measure a model by."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from hustings.plans.audits.raw import ballot_count_audit
 from hustings.plans.datasets.model_dataset import elections_with_indicators
-from hustings.plans.elections.communes import commune_candidates
+from hustings.plans.elections.communes import commune_candidates, wide_elections
 from hustings.plans.elections.curated import curate_votes
 from hustings.plans.elections.stations import constituency_top5, station_votes_long
 from hustings.plans.indicators.crime import crime_hotspots
@@ -52,6 +52,13 @@ def test_summing_votes_reads_only_names_and_votes_of_each_block(inputs, plan_of)
     assert "pct_" not in read and "partial_sum" in plan
 
 
+def test_the_wide_table_reads_the_stations_votes_once_and_their_turnout_once(inputs, plan_of):
+    wide = wide_elections(inputs, [2022])
+    wide.collect()
+    executed = plan_of(wide).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 2
+
+
 def test_employment_filters_reach_the_scan_and_one_shuffle_pairs_the_sides(inputs, plan_of):
     plan = plan_of(first_unemployment_rates(inputs.employment(), [2016, 2022]))
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan)
