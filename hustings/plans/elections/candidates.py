@@ -21,6 +21,36 @@ BLOC_VOTES = {bloc: f"voix_{bloc.lower()}" for bloc in BLOCS}
 BLOC_SHARES = {bloc: f"pct_{bloc.lower()}" for bloc in BLOCS}
 
 
+class PartyLists:
+    """Who belongs to which party and bloc. The lists are read once, and broadcast if small."""
+
+    def __init__(self, inputs: Inputs):
+        self._spellings, self._blocs = concurrently(
+            inputs.spark,
+            lambda: broadcast_if_small(_listed_spellings(inputs.candidate_parties())),
+            lambda: broadcast_if_small(inputs.party_blocs()),
+        )
+
+    def with_party(self, rows: DataFrame) -> DataFrame:
+        """Add ``nom_norm`` and ``parti`` to rows with a candidate's ``nom`` in any spelling.
+
+        Folding a name costs more than looking it up, so a spelling that is listed as it is takes
+        the list's folded name.
+        """
+        parties = self._spellings.where("decides").select("nom_norm", "parti")
+        return (
+            rows.join(self._spellings.select("nom", "nom_norm"), "nom", "left")
+            .withColumn("nom_norm", F.coalesce("nom_norm", fold_name("nom")))
+            .join(parties, "nom_norm", "left")
+            .fillna(UNAFFILIATED, ["parti"])
+        )
+
+    def with_bloc(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`with_party`, with the party's ``bloc`` too."""
+        affiliated = self.with_party(rows).join(self._blocs, "parti", "left")
+        return affiliated.fillna(UNAFFILIATED, ["bloc"])
+
+
 def candidate_lines(sheet: DataFrame, *fields: str) -> DataFrame:
     """One row per sheet row and candidate, with ``nom`` and the given fields of the block."""
     others = [field for field in fields if field != "nom"]
@@ -32,38 +62,6 @@ def votes_of_row(sheet: DataFrame) -> Column:
     return sum_blocks(sheet, "voix", where_present="nom")
 
 
-def party_directory(entries: DataFrame) -> DataFrame:
-    """One row per listed spelling. Of those that fold alike, the last one ``decides`` the party."""
-    is_last = F.col("row_id") == F.max("row_id").over(Window.partitionBy("nom_norm"))
-    folded = entries.withColumn("nom_norm", fold_name("nom")).withColumn("decides", is_last)
-    return last_rows(folded, ["nom_norm", "nom"], "row_id")
-
-
-def with_party(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``nom_norm`` and ``parti`` to rows with a candidate's ``nom`` in any spelling.
-
-    Folding a name costs more than looking it up, so a spelling that is listed as it is takes the
-    list's folded name.
-    """
-    directory = broadcast_if_small(party_directory(inputs.candidate_parties()))
-    return (
-        rows.join(directory.select("nom", "nom_norm"), "nom", "left")
-        .withColumn("nom_norm", F.coalesce("nom_norm", fold_name("nom")))
-        .join(directory.where("decides").select("nom_norm", "parti"), "nom_norm", "left")
-        .fillna(UNAFFILIATED, ["parti"])
-    )
-
-
-def with_bloc(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    """As :func:`with_party`, with the party's ``bloc`` too."""
-    affiliated, blocs = concurrently(
-        inputs.spark,
-        lambda: with_party(rows, inputs),
-        lambda: broadcast_if_small(inputs.party_blocs()),
-    )
-    return affiliated.join(blocs, "parti", "left").fillna(UNAFFILIATED, ["bloc"])
-
-
 def bloc_vote_totals() -> list[Column]:
     """Aggregates over rows with ``bloc`` and ``voix``: a ``voix_<bloc>`` for each bloc."""
     return [
@@ -92,13 +90,13 @@ def candidate_bloc_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sheets = inputs.elections().values()
     spellings = stack_tables(candidate_lines(sheet).select("nom") for sheet in sheets).distinct()
-    return with_bloc(spellings, inputs).select("nom", "nom_norm", "parti", "bloc")
+    return PartyLists(inputs).with_bloc(spellings).select("nom", "nom_norm", "parti", "bloc")
 
 
-def names_without_party(votes: DataFrame, inputs: Inputs) -> DataFrame:
+def names_without_party(votes: DataFrame, lists: PartyLists) -> DataFrame:
     """Of rows with ``annee``, ``nom`` and ``voix``, the totals of names that no party lists."""
     names = votes.groupBy("annee", "nom").agg(F.count("*").alias("n_blocks"), *totals("voix"))
-    return with_party(names, inputs).where(F.col("parti") == UNAFFILIATED).select(*names.columns)
+    return lists.with_party(names).where(F.col("parti") == UNAFFILIATED).select(*names.columns)
 
 
 def unmapped_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +106,11 @@ def unmapped_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         candidate_lines(sheet, "voix").select(F.lit(year).alias("annee"), "nom", "voix")
         for year, sheet in inputs.elections().items()
     )
-    return names_without_party(lines, inputs)
+    return names_without_party(lines, PartyLists(inputs))
+
+
+def _listed_spellings(entries: DataFrame) -> DataFrame:
+    """One row per listed spelling. Of those that fold alike, the last one ``decides`` the party."""
+    is_last = F.col("row_id") == F.max("row_id").over(Window.partitionBy("nom_norm"))
+    folded = entries.withColumn("nom_norm", fold_name("nom")).withColumn("decides", is_last)
+    return last_rows(folded, ["nom_norm", "nom"], "row_id")

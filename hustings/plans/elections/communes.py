@@ -17,11 +17,11 @@ from hustings.plans.elections.candidates import (
     BLOC_SHARES,
     BLOC_VOTES,
     BLOCS,
+    PartyLists,
     bloc_vote_totals,
     bloc_with_most_votes,
     candidate_lines,
     names_without_party,
-    with_bloc,
     with_bloc_shares,
 )
 from hustings.runtime import concurrently, materialize
@@ -101,14 +101,25 @@ def pivot_leaders(candidates: DataFrame) -> DataFrame:
     return leaders.groupBy(*COMMUNE_KEY).agg(*by_rank)
 
 
+def candidates_and_lists(inputs: Inputs, years: Iterable[int]) -> tuple[DataFrame, PartyLists]:
+    """The :func:`commune_candidates` of the given elections, and the party lists."""
+    candidates, lists = concurrently(
+        inputs.spark,
+        lambda: commune_candidates(inputs.elections(years)),
+        lambda: PartyLists(inputs),
+    )
+    return candidates, lists
+
+
 def commune_blocs(inputs: Inputs, years: Iterable[int] = ELECTION_YEARS) -> DataFrame:
     """:func:`sum_blocs` of the given elections, straight from the sheets."""
-    return sum_blocs(with_bloc(commune_candidates(inputs.elections(years)), inputs))
+    candidates, lists = candidates_and_lists(inputs, years)
+    return sum_blocs(lists.with_bloc(candidates))
 
 
-def widen(candidates: DataFrame, inputs: Inputs) -> DataFrame:
+def widen(candidates: DataFrame, lists: PartyLists) -> DataFrame:
     """Turn :func:`commune_candidates` into the wide election table, whose columns never vary."""
-    affiliated = with_bloc(candidates, inputs)
+    affiliated = lists.with_bloc(candidates)
     communes = sum_blocs(affiliated).join(pivot_leaders(affiliated), list(COMMUNE_KEY))
     leader_shares = [
         to_hundredths(percent(f"voix_cand{rank}", "exprimes")).alias(name)
@@ -131,7 +142,7 @@ def widen(candidates: DataFrame, inputs: Inputs) -> DataFrame:
 
 def wide_elections(inputs: Inputs, years: Iterable[int] = MODEL_YEARS) -> DataFrame:
     """The wide election table of the given years, straight from the sheets."""
-    return widen(commune_candidates(inputs.elections(years)), inputs)
+    return widen(*candidates_and_lists(inputs, years))
 
 
 def summarize_elections(wide: DataFrame) -> DataFrame:
@@ -166,11 +177,12 @@ def pivot_elections(
 ) -> DataFrame:
     """Store the wide election table: turnout, five leaders, bloc shares and winner per commune."""
     inputs, warehouse = Inputs(spark, data_dir, department), Warehouse(spark, out_dir)
-    candidates = materialize(commune_candidates(inputs.elections(MODEL_YEARS)))
-    unlisted = names_without_party(candidates, inputs).withColumnRenamed("n_blocks", "n_communes")
+    summed, lists = candidates_and_lists(inputs, MODEL_YEARS)
+    candidates = materialize(summed)
+    unlisted = names_without_party(candidates, lists).withColumnRenamed("n_blocks", "n_communes")
     stored, n_unlisted = concurrently(
         spark,
-        lambda: warehouse.write(ELECTIONS_TABLE, widen(candidates, inputs), BY_YEAR),
+        lambda: warehouse.write(ELECTIONS_TABLE, widen(candidates, lists), BY_YEAR),
         lambda: warehouse.report_rows("names_without_party", unlisted),
     )
     summary = figures_by_year(summarize_elections(stored))

@@ -8,6 +8,7 @@ from hustings.operators.joins import attach_summary
 from hustings.operators.ranking import first_rows, last_rows
 from hustings.plans.elections.candidates import (
     BLOC_VOTES,
+    PartyLists,
     bloc_vote_totals,
     bloc_with_most_votes,
     votes_of_row,
@@ -19,6 +20,7 @@ from hustings.sources.warehouse import Warehouse
 
 STATION_KEY = ("code_geo", "code_bureau")
 STATIONS_TABLE = "current/stations"
+STATION_VOTES_TABLE = "current/station_votes"
 COMMUNE_TOTALS_TABLE = "current/commune_totals"
 
 BASE, UPDATED, INSERTED = "base", "updated", "inserted"
@@ -62,10 +64,10 @@ def merge_recounts(stations: KeyedTable, recounts: DataFrame) -> DataFrame:
     return stations.merge(changes.selectExpr(*stations.schema.names))
 
 
-def commune_totals(stations: DataFrame, inputs: Inputs) -> DataFrame:
+def commune_totals(stations: DataFrame, lists: PartyLists) -> DataFrame:
     """Per commune of a station table: stations, recounted ones, votes by bloc and the winner."""
     return (
-        bloc_lines(stations, ["code_geo", "origin"], inputs)
+        bloc_lines(stations, ["code_geo", "origin"], lists)
         .groupBy("code_geo")
         .agg(
             count_stations().alias("n_stations"),
@@ -81,14 +83,18 @@ def station_results_upsert(
 ) -> DataFrame:
     """Merge recounts and new stations into the stored station table; return its current rows."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    recounts = inputs.recounts()
-    stations = load_stations(inputs.votes(STATION_YEAR), warehouse)
+    sheet, recounts = concurrently(spark, lambda: inputs.votes(STATION_YEAR), inputs.recounts)
+    stations, n_skipped_counts, n_skipped_recounts = concurrently(
+        spark,
+        lambda: load_stations(sheet, warehouse),
+        *(rows.where(f"NOT ({IS_STATION})").count for rows in (sheet, recounts)),
+    )
     changed = dict(merge_recounts(stations, recounts).groupBy("origin").count().collect())
     warehouse.report(
         "recounts",
         n_updated=changed.get(UPDATED, 0),
         n_inserted=changed.get(INSERTED, 0),
-        n_skipped=recounts.where(f"NOT ({IS_STATION})").count(),
+        n_skipped={"first_counts": n_skipped_counts, "recounts": n_skipped_recounts},
     )
     current = stations.read()
     return current.select(
@@ -107,12 +113,12 @@ def commune_totals_refresh(
     by the first counts, however often the job runs.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    sheet = inputs.votes(STATION_YEAR)
+    sheet, lists = inputs.votes(STATION_YEAR), PartyLists(inputs)
     needed = ["saisi_le", "code_departement", "code_commune", *STATION_KEY]
     needed += block_columns(sheet, ["nom", "voix"])
-    stations = load_stations(sheet.select("row_id", *needed), warehouse, "current/station_votes")
+    stations = load_stations(sheet.select("row_id", *needed), warehouse, STATION_VOTES_TABLE)
 
-    first_totals = commune_totals(stations.read(), inputs)
+    first_totals = commune_totals(stations.read(), lists)
     first_totals = first_totals.withColumn("winner_before", F.col("winner_after"))
     totals = KeyedTable(warehouse.folder / COMMUNE_TOTALS_TABLE, ["code_geo"], first_totals.schema)
     if totals.latest_revision() is None:
@@ -122,7 +128,7 @@ def commune_totals_refresh(
     merge_recounts(stations, inputs.recounts().select("update_id", *needed))
     touched = stations.keys_changed_after(totals.latest_revision()).select("code_geo").distinct()
     recounted = attach_summary(stations.read(), touched, ["code_geo"], "inner")
-    refreshed = commune_totals(recounted, inputs)
+    refreshed = commune_totals(recounted, lists)
     first_winners = totals.read().select("code_geo", "winner_before")
     totals.merge(refreshed.join(first_winners, "code_geo", "left"), stations.latest_revision())
     return totals.read().select(

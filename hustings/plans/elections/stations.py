@@ -12,9 +12,9 @@ from hustings.operators.blocks import BLOCK_NUMBER, block_numbers, unfold_blocks
 from hustings.operators.ranking import top_n
 from hustings.plans.elections.candidates import (
     BLOC_SHARES,
+    PartyLists,
     bloc_vote_totals,
     candidate_lines,
-    with_bloc,
     with_bloc_shares,
 )
 from hustings.sources.inputs import STATION_YEAR, Inputs
@@ -34,19 +34,19 @@ def station_bloc_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = inputs.votes(STATION_YEAR)
     station = ["row_id", "code_geo", "code_bureau", "nom_cand1"]
     led = sheet.withColumn("nom_cand1", _leading_name(sheet))
-    lines = bloc_lines(led, [*station, "exprimes"], inputs)
+    lines = bloc_lines(led, [*station, "exprimes"], PartyLists(inputs))
     votes = lines.groupBy(*station, "exprimes").agg(*bloc_vote_totals())
     return with_bloc_shares(votes).select(*station, *BLOC_SHARES.values(), "bloc_vainqueur")
 
 
-def bloc_lines(sheet: DataFrame, keep: Sequence[str], inputs: Inputs) -> DataFrame:
+def bloc_lines(sheet: DataFrame, keep: Sequence[str], lists: PartyLists) -> DataFrame:
     """One row per sheet row and block: the ``keep`` columns, ``bloc`` and ``voix``.
 
     Empty blocks stay, without votes, so that a station without candidates is not lost.
     """
     named_votes = F.when(F.col("nom").isNotNull(), F.col("voix")).alias("voix")
     blocks = unfold_blocks(sheet, ["nom", "voix"]).select(*keep, BLOCK_NUMBER, "nom", named_votes)
-    return with_bloc(blocks, inputs)
+    return lists.with_bloc(blocks)
 
 
 def count_stations(condition: Column | None = None) -> Column:

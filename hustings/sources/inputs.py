@@ -22,7 +22,7 @@ from hustings.functions.codes import (
 from hustings.operators.blocks import block_numbers, name_blocks
 from hustings.operators.columns import find_column
 from hustings.runtime import concurrently, materialize
-from hustings.sources import published, schemas
+from hustings.sources import parties, published, schemas
 from hustings.sources.schemas import RESULT_SHEETS, Schema, SchemaError, conform
 from hustings.sources.warehouse import Warehouse
 
@@ -80,13 +80,17 @@ class Inputs:
         )
 
     def candidate_parties(self) -> DataFrame:
-        """The party of each listed candidate name."""
+        """The party of each listed candidate name; the standard list if the folder has none."""
+        if not self.has("candidate_parties"):
+            return parties.standard_candidate_parties(self.spark)
         return self._declared(
             "candidate_parties", schemas.CANDIDATE_PARTIES, published.read_candidate_parties
         )
 
     def party_blocs(self) -> DataFrame:
-        """The political bloc of each listed party."""
+        """The political bloc of each listed party; the standard list if the folder has none."""
+        if not self.has("party_blocs"):
+            return parties.standard_party_blocs(self.spark)
         return self._declared("party_blocs", schemas.PARTY_BLOCS, published.read_party_blocs)
 
     def labelled_communes(self) -> DataFrame:
@@ -95,22 +99,26 @@ class Inputs:
         An output folder has none of its own, and offers the model dataset that was built in it.
         """
         name, warehouse = "labelled_communes", Warehouse(self.spark, self.folder)
-        if not self.path(name).exists() and warehouse.has(DATASET_TABLE):
+        if not self.has(name) and warehouse.has(DATASET_TABLE):
             dataset = warehouse.read(DATASET_TABLE)
             numbered = dataset.select(F.monotonically_increasing_id().alias("row_id"), "*")
             return labelled_rows(materialize(numbered))
         return labelled_rows(self.raw(name, published.read_labelled_communes))
 
-    def path(self, name: str) -> FilePath:
-        """Where a source's Parquet form lies."""
-        return FilePath(self.spark, str(self.folder)) / f"{name}.parquet"
+    def path(self, name: str, form: str = "parquet") -> FilePath:
+        """Where a source lies in one of its forms."""
+        return FilePath(self.spark, str(self.folder)) / f"{name}.{form}"
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has a source in either form."""
+        return self.path(name).exists() or self.path(name, "csv").exists()
 
     def raw(
         self, name: str, read_text: Callable[[SparkSession, str], DataFrame] | None = None
     ) -> DataFrame:
         """A source as it is stored, unchecked. Its files are listed only once."""
         if name not in self._opened:
-            text = FilePath(self.spark, str(self.folder)) / f"{name}.csv"
+            text = self.path(name, "csv")
             if read_text and not self.path(name).exists() and text.exists():
                 self._opened[name] = read_text(self.spark, str(text))
             else:

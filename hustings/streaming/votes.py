@@ -13,6 +13,7 @@ from hustings.functions.numbers import percent, totals
 from hustings.operators.blocks import block_columns
 from hustings.plans.elections.candidates import (
     BLOC_VOTES,
+    PartyLists,
     bloc_vote_totals,
     bloc_with_most_votes,
     candidate_lines,
@@ -43,11 +44,13 @@ def track_commune_votes(stations: DataFrame, warehouse: Warehouse) -> DataFrame:
     return keep_current(votes, ["code_geo", "nom"], warehouse, "commune_votes")
 
 
-def track_department_leader(stations: DataFrame, inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+def track_department_leader(
+    stations: DataFrame, lists: PartyLists, warehouse: Warehouse
+) -> DataFrame:
     """The leading bloc per department, from stations with ``departement`` and their blocks."""
     by_bloc = {bloc: F.col(name) for bloc, name in BLOC_VOTES.items()}
     leaders = (
-        bloc_lines(stations, ["departement"], inputs)
+        bloc_lines(stations, ["departement"], lists)
         .groupBy("departement")
         .agg(count_stations().alias("n_rows"), *bloc_vote_totals())
         .withColumns({"leader": bloc_with_most_votes(), "lead_votes": lead_of_greatest(by_bloc)})
@@ -108,7 +111,7 @@ def stream_department_leader(
 
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     stations = feed(inputs, STATIONS, rows_of, warehouse, "department_leader")
-    return track_department_leader(stations, inputs, warehouse)
+    return track_department_leader(stations, PartyLists(inputs), warehouse)
 
 
 def stream_count_progress(
