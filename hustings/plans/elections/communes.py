@@ -50,27 +50,30 @@ def commune_candidates(sheets: Mapping[int, DataFrame]) -> DataFrame:
 
     A sheet by commune counts each commune's first row; a sheet by station counts every row.
     """
-    tables = []
+    by_commune, by_station = [], []
     for year, sheet in sheets.items():
-        sum_up = _sum_stations if RESULT_SHEETS[year].by_station else _sum_first_rows
-        tables.append(sum_up(located(sheet)).withColumn("annee", F.lit(year)))
-    return stack_tables(tables).select(*COMMUNE_KEY, "libelle_commune", "nom", "voix", *TURNOUT)
+        needed = ["row_id", "code_geo", "libelle_commune", *TURNOUT]
+        needed += block_columns(sheet, ["nom", "voix"])
+        rows = located(sheet).selectExpr(f"{year} AS annee", *needed)
+        (by_station if RESULT_SHEETS[year].by_station else by_commune).append(rows)
+    grains = ((_sum_first_rows, by_commune), (_sum_stations, by_station))
+    summed = stack_tables(sum_up(stack_tables(tables)) for sum_up, tables in grains if tables)
+    return summed.select(*COMMUNE_KEY, "libelle_commune", "nom", "voix", *TURNOUT)
 
 
-def _sum_first_rows(sheet: DataFrame) -> DataFrame:
-    commune = ["code_geo", "libelle_commune", *TURNOUT]
-    needed = sheet.select("row_id", *commune, *block_columns(sheet, ["nom", "voix"]))
-    counted = first_rows(needed, ["code_geo"]).fillna(0, list(TURNOUT))
-    return candidate_lines(counted, "voix").groupBy(*commune, "nom").agg(*totals("voix"))
+def _sum_first_rows(rows: DataFrame) -> DataFrame:
+    counted = first_rows(rows, COMMUNE_KEY).fillna(0, list(TURNOUT))
+    lines = candidate_lines(counted, "voix")
+    return lines.groupBy(*COMMUNE_KEY, "libelle_commune", *TURNOUT, "nom").agg(*totals("voix"))
 
 
-def _sum_stations(sheet: DataFrame) -> DataFrame:
+def _sum_stations(rows: DataFrame) -> DataFrame:
     """Both sums start within each task, so a commune's number of stations skews neither."""
-    votes = candidate_lines(sheet, "voix").groupBy("code_geo", "nom").agg(*totals("voix"))
-    turnout = sheet.groupBy("code_geo").agg(
+    votes = candidate_lines(rows, "voix").groupBy(*COMMUNE_KEY, "nom").agg(*totals("voix"))
+    turnout = rows.groupBy(*COMMUNE_KEY).agg(
         F.min_by("libelle_commune", "row_id").alias("libelle_commune"), *totals(*TURNOUT)
     )
-    return votes.join(turnout, "code_geo", "left")
+    return votes.join(turnout, list(COMMUNE_KEY), "left")
 
 
 def voting_communes(sheets: Mapping[int, DataFrame]) -> DataFrame:

@@ -19,7 +19,9 @@ def feed(
     warehouse: Warehouse,
     name: str,
 ) -> DataFrame:
-    """Stream ``rows_of`` a source in several batches; ``rows_of`` must work row by row.
+    """Stream ``rows_of`` a source in several batches.
+
+    ``rows_of`` holds the raw rows to their declared schema and may filter them, row by row.
 
     A source that is a folder is streamed where it lies, and files that land in it later are picked
     up by the next run. A source that is a single file is first cut into pieces, under
@@ -28,11 +30,11 @@ def feed(
     table, pieces = inputs.raw(source), warehouse.folder / "feeds" / name
     if inputs.path(source).is_folder():
         return rows_of(_stream_files(table, str(inputs.path(source))))
+    rows = rows_of(table)
     if not pieces.is_committed():
         piece_rows = max(1, math.ceil(table.count() / MIN_BATCHES))
-        writer = rows_of(table).write.option("maxRecordsPerFile", piece_rows)
-        writer.parquet(str(pieces), mode="overwrite")
-    return _stream_files(inputs.spark.read.parquet(str(pieces)), str(pieces))
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(str(pieces), mode="overwrite")
+    return _stream_files(inputs.spark.read.schema(rows.schema).parquet(str(pieces)), str(pieces))
 
 
 def _stream_files(table: DataFrame, folder: str) -> DataFrame:
