@@ -1,6 +1,6 @@
 """Results per commune: votes by candidate, bloc shares, and the wide election table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +104,7 @@ def pivot_leaders(candidates: DataFrame) -> DataFrame:
     return leaders.groupBy(*COMMUNE_KEY).agg(*by_rank)
 
 
-def candidates_and_lists(inputs: Inputs, years: Iterable[int]) -> tuple[DataFrame, PartyLists]:
+def candidates_and_lists(inputs: Inputs, years: Collection[int]) -> tuple[DataFrame, PartyLists]:
     """The :func:`commune_candidates` of the given elections, and the party lists."""
     candidates, lists = concurrently(
         inputs.spark,
@@ -114,7 +114,7 @@ def candidates_and_lists(inputs: Inputs, years: Iterable[int]) -> tuple[DataFram
     return candidates, lists
 
 
-def commune_blocs(inputs: Inputs, years: Iterable[int] = ELECTION_YEARS) -> DataFrame:
+def commune_blocs(inputs: Inputs, years: Collection[int] = ELECTION_YEARS) -> DataFrame:
     """:func:`sum_blocs` of the given elections, straight from the sheets."""
     candidates, lists = candidates_and_lists(inputs, years)
     return sum_blocs(lists.with_bloc(candidates))
@@ -143,7 +143,7 @@ def widen(candidates: DataFrame, lists: PartyLists) -> DataFrame:
     )
 
 
-def wide_elections(inputs: Inputs, years: Iterable[int] = MODEL_YEARS) -> DataFrame:
+def wide_elections(inputs: Inputs, years: Collection[int] = MODEL_YEARS) -> DataFrame:
     """The wide election table of the given years, straight from the sheets."""
     return widen(*candidates_and_lists(inputs, years))
 

@@ -1,7 +1,7 @@
 """Recorded offences per commune: totals, rates by kind of offence, trends and hotspots."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ PUBLISHED = "diff"
 MAX_KINDS_OF_OFFENCE = 10_000
 
 
-def in_scope(years: Iterable[int] | None) -> Column:
+def in_scope(years: Collection[int] | None) -> Column:
     """Whether a row has a commune code and one of the years; any year if ``years`` is ``None``."""
     year = F.col("annee")
     wanted = year.isNotNull() if years is None else year.isin(list(years))
@@ -54,7 +54,7 @@ def keep_published(rows: DataFrame) -> DataFrame:
     return rows if unflagged else rows.where(is_published())
 
 
-def usable_rows(observations: DataFrame, years: Iterable[int] | None = CRIME_YEARS) -> DataFrame:
+def usable_rows(observations: DataFrame, years: Collection[int] | None = CRIME_YEARS) -> DataFrame:
     """The observations that enter the totals: in scope, with figures, and published."""
     return keep_published(observations.where(in_scope(years) & has_figures()))
 
@@ -95,7 +95,7 @@ def rates_by_kind(rows: DataFrame) -> DataFrame:
     return groups.where(F.col("population") != 0).withColumn("taux", rate)
 
 
-def crime_step_counts(observations: DataFrame, years: Iterable[int] = CRIME_YEARS) -> DataFrame:
+def crime_step_counts(observations: DataFrame, years: Collection[int] = CRIME_YEARS) -> DataFrame:
     """One row: the observations, and those left after each filter of :func:`usable_rows`."""
     with_figures = in_scope(years) & has_figures()
     flagged = F.bool_or(with_figures & F.col("est_diffuse").isNotNull())

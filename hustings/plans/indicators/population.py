@@ -6,7 +6,7 @@ no sheet is ever gathered in one place.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -147,12 +147,12 @@ def compact_population(
     )
 
 
-def census_sheets(inputs: Inputs, years: Iterable[int]) -> DataFrame:
+def census_sheets(inputs: Inputs, years: Collection[int]) -> DataFrame:
     """The sheet rows of the given census years."""
     return inputs.population_sheets().where(F.col("annee").isin(list(years)))
 
 
-def populations(inputs: Inputs, years: Iterable[int] = CENSUS_YEARS) -> DataFrame:
+def populations(inputs: Inputs, years: Collection[int] = CENSUS_YEARS) -> DataFrame:
     """The curated rows of any census years in one shape, repeated communes included."""
     detailed_years = [year for year in years if year in DETAILED_YEARS]
     compact_years = [year for year in years if year not in DETAILED_YEARS]
@@ -178,12 +178,15 @@ def populations(inputs: Inputs, years: Iterable[int] = CENSUS_YEARS) -> DataFram
 def sheet_header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the header of each 2011 and 2016 census sheet is, and which column names it has."""
     sheets = census_sheets(Inputs(spark, data_dir), DETAILED_YEARS)
-    headers = find_headers(sheets).withColumn("names", F.array_join("names", "|"))
+    headers = materialize(find_headers(sheets).withColumn("names", F.array_join("names", "|")))
     return (
-        attach_summary(sheets, headers, SHEET_KEY)
-        .fillna({"header_ligne": USUAL_HEADER_LINE, "found": False})
-        .groupBy(*headers.columns)
+        attach_summary(sheets, headers.select(*SHEET_KEY, "header_ligne"), SHEET_KEY)
+        .fillna({"header_ligne": USUAL_HEADER_LINE})
+        .groupBy(*SHEET_KEY, "header_ligne")
         .agg(F.count_if(F.col("ligne") > F.col("header_ligne")).alias("n_rows_below"))
+        .join(headers.drop("header_ligne"), list(SHEET_KEY), "left")
+        .fillna({"found": False})
+        .select(*headers.columns, "n_rows_below")
     )
 
 
@@ -195,28 +198,30 @@ def clean_population_2011_2016(
     The years are independent: one that fails or has no rows is reported and gets no table, and
     the other goes on. The two-year table needs both. The job fails only if both years do.
     """
-    inputs, warehouse = Inputs(spark, data_dir, department), Warehouse(spark, out_dir)
-    sheets = census_sheets(inputs, DETAILED_YEARS)
+    sheets = census_sheets(Inputs(spark, data_dir), DETAILED_YEARS)
+    warehouse = Warehouse(spark, out_dir)
+    required = {name: DETAILED_TITLES[name] for name in DETAILED_REQUIRED}
+    n_rejected: dict[int, int] = {}
     failures: dict[int, Exception] = {}
 
     def store_year(year: int) -> DataFrame | None:
+        own = sheets.where(F.col("annee") == year)
         try:
-            rows = detailed_population(census_sheets(inputs, [year]), department).drop("row_id")
+            rejected = _rejected_sheets(own, detailed_layouts(own), required)
+            n_rejected[year], rows = concurrently(
+                spark,
+                lambda: warehouse.report_rows(f"rejected_sheets_{year}", rejected),
+                lambda: detailed_population(own, department).drop("row_id"),
+            )
             return None if rows.isEmpty() else warehouse.write(population_table(year), rows)
         except Exception as error:
             logger.exception("the census of %s could not be curated", year)
             failures[year] = error
             return None
 
-    required = {name: DETAILED_TITLES[name] for name in DETAILED_REQUIRED}
-    rejected = _rejected_sheets(sheets, detailed_layouts(sheets), required)
-    n_rejected, *by_year = concurrently(
-        spark,
-        lambda: warehouse.report_rows("rejected_sheets_2011_2016", rejected),
-        *(partial(store_year, year) for year in DETAILED_YEARS),
-    )
+    by_year = concurrently(spark, *(partial(store_year, year) for year in DETAILED_YEARS))
     if len(failures) == len(DETAILED_YEARS):
-        raise failures[DETAILED_YEARS[0]]
+        raise ExceptionGroup("no census year could be curated", list(failures.values()))
 
     stored = [rows for rows in by_year if rows is not None]
     result = stack_tables(stored or [detailed_population(sheets.limit(0)).drop("row_id")])

@@ -1,6 +1,6 @@
 """Unemployment rates from the weighted head counts of the employment source."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ _COUNT_OF_STATUS = {UNEMPLOYED: "nb_chomeurs", ACTIVE: "nb_actifs"}
 
 
 def unemployment_rates(
-    observations: DataFrame, years: Iterable[int] = UNEMPLOYMENT_YEARS
+    observations: DataFrame, years: Collection[int] = UNEMPLOYMENT_YEARS
 ) -> DataFrame:
     """A rate for each pairing of a commune's unemployed row with its active row of that year.
 
@@ -45,13 +45,13 @@ def unemployment_rates(
     return _with_rate(tiled_join(unemployed, active, ["code_geo", "annee"]))
 
 
-def first_unemployment_rates(observations: DataFrame, years: Iterable[int]) -> DataFrame:
+def first_unemployment_rates(observations: DataFrame, years: Collection[int]) -> DataFrame:
     """One rate per commune and year, from its first unemployed and its first active row."""
     return _with_rate(_first_counts(observations.where(_is_headline(years))))
 
 
 def unemployment_step_counts(
-    observations: DataFrame, years: Iterable[int] = UNEMPLOYMENT_YEARS
+    observations: DataFrame, years: Collection[int] = UNEMPLOYMENT_YEARS
 ) -> DataFrame:
     """One row: the observations, those that pass the filter, and those on each side."""
     kept, status = _is_headline(years), F.col("empsta_enq")
@@ -64,7 +64,7 @@ def unemployment_step_counts(
 
 
 def count_unemployment_rates(
-    observations: DataFrame, years: Iterable[int] = UNEMPLOYMENT_YEARS
+    observations: DataFrame, years: Collection[int] = UNEMPLOYMENT_YEARS
 ) -> DataFrame:
     """One row: how many rows :func:`unemployment_rates` has, without building them."""
     unemployed, active = (F.count_if(F.col("empsta_enq") == status) for status in _COUNT_OF_STATUS)
@@ -142,7 +142,7 @@ def _is_whole_commune() -> Column:
     )
 
 
-def _is_headline(years: Iterable[int]) -> Column:
+def _is_headline(years: Collection[int]) -> Column:
     """Whether a row counts a commune's whole working-age population in one of the years."""
     in_years = F.col("time_period").isin(list(years))
     return _is_whole_commune() & (F.col("age") == WORKING_AGE) & in_years

@@ -73,8 +73,10 @@ def raw_to_predictions(
     All sources are checked before any work starts. Every stage's table is stored, and a run on
     the same ``out_dir`` reuses the stages that are finished.
     """
+    pairing = {year: SOURCE_YEARS[year] for year in (train_year, test_year) if year in SOURCE_YEARS}
+    if len(pairing) != 2:
+        raise ValueError(f"the training and the test year must be two of {list(SOURCE_YEARS)}")
     warehouse = Warehouse(spark, out_dir)
-    pairing = {year: SOURCE_YEARS[year] for year in (train_year, test_year)}
     stages = dataset_stages(Inputs(spark, data_dir, department), pairing, vote_years=())
     settings = {"data": str(data_dir), "department": department, "pairing": pairing}
     finished, rows_in = concurrently(

@@ -4,7 +4,7 @@ A source called ``name`` is the Parquet file or folder ``name.parquet``. Where t
 publisher's ';'-separated files are read from the file or folder ``name.csv``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -50,7 +50,7 @@ class Inputs:
         wanted = in_department(department_code("code_departement"), self.department)
         return result_sheet(raw, year).where(wanted)
 
-    def elections(self, years: Iterable[int] = ELECTION_YEARS) -> dict[int, DataFrame]:
+    def elections(self, years: Collection[int] = ELECTION_YEARS) -> dict[int, DataFrame]:
         """The result sheets of several elections, by year."""
         openers = {year: partial(self.votes, year) for year in years}
         return dict(zip(openers, concurrently(self.spark, *openers.values())))

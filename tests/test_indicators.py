@@ -59,7 +59,7 @@ def test_both_census_years_are_stored_apart_and_together(spark, tmp_path, out_di
         (2016, "59001", 461.0, None),
     ]
     assert stored_tables(out_dir) == ["population_2011", "population_2011_2016", "population_2016"]
-    (rejected,) = spark.read.parquet(f"{out_dir}/reports/rejected_sheets_2011_2016").collect()
+    (rejected,) = spark.read.parquet(f"{out_dir}/reports/rejected_sheets_2016").collect()
     assert (rejected.departement, rejected.names) == ("02", ["Code région", "Habitants"])
     assert report(out_dir, "population_2011_2016")["years"]["2011"] == {
         "n_rows": 2,
