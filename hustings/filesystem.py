@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Writer options for every folder whose ``is_committed`` matters; some clusters turn the marker off.
+MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class FilePath:

@@ -1,6 +1,6 @@
 """What the iterative models share: cached blocks of rows, and passes that sum over them.
 
-These models go over the same rows up to 150 times. The rows are therefore kept as an RDD of
+These models go over the same rows many times. The rows are therefore kept as an RDD of
 NumPy blocks: a pass needs no query planning and no conversion, and only sums of a fixed size
 leave the executors. A lost block is read back from its checkpoint.
 """

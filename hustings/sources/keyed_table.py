@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hustings.filesystem import FilePath
+from hustings.filesystem import MARK_COMMIT, FilePath
 from hustings.operators.ranking import last_rows
 
 _CHANGES = "changes"
@@ -77,7 +77,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, revision: int) -> None:
         stamped = rows.withColumn(_REVISION, F.lit(revision).cast("bigint"))
-        stamped.write.parquet(str(self.folder / kind / str(revision)), mode="overwrite")
+        folder = self.folder / kind / str(revision)
+        stamped.write.options(**MARK_COMMIT).parquet(str(folder), mode="overwrite")
 
     def _read(self, kind: str, revisions: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_REVISION, "long")

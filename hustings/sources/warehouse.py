@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hustings.filesystem import FilePath
+from hustings.filesystem import MARK_COMMIT, FilePath
 from hustings.operators.columns import quoted
 from hustings.runtime import new_folder
 from hustings.sources.delimited import COMMAS, Dialect, write_delimited
@@ -82,8 +82,8 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: Sequence[str], overwrite: str
     ) -> DataFrame:
         table = self._replaceable(name)
-        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
-        writer.parquet(str(table), mode="overwrite")
+        writer = rows.write.options(**MARK_COMMIT, partitionOverwriteMode=overwrite)
+        writer.partitionBy(*partition_by).parquet(str(table), mode="overwrite")
         if (table / _SCHEMA_FILE).read_json() is None:
             (table / _SCHEMA_FILE).write_json(rows.schema.jsonValue())
         return self._open(name, rows.schema)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hustings.filesystem import MARK_COMMIT
 from hustings.sources.inputs import Inputs
 from hustings.sources.warehouse import Warehouse
 
@@ -32,8 +33,9 @@ def feed(
         return rows_of(_stream_files(table, str(inputs.path(source))))
     rows = rows_of(table)
     if not pieces.is_committed():
-        piece_rows = max(1, math.ceil(table.count() / MIN_BATCHES))
-        rows.write.option("maxRecordsPerFile", piece_rows).parquet(str(pieces), mode="overwrite")
+        piece_rows = max(1, math.ceil(rows.count() / MIN_BATCHES))
+        writer = rows.write.options(**MARK_COMMIT, maxRecordsPerFile=piece_rows)
+        writer.parquet(str(pieces), mode="overwrite")
     return _stream_files(inputs.spark.read.schema(rows.schema).parquet(str(pieces)), str(pieces))
 
 

@@ -4,10 +4,12 @@ and the garbled names and damaged lines are so on purpose."""
 import math
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
+from hustings.plans.elections.candidates import BLOC_SHARES, BLOCS
 from hustings.plans.indicators.population import DETAILED_TITLES
-from hustings.sources.schemas import MODEL_FEATURES
+from hustings.sources.schemas import LABEL, MODEL_FEATURES
 from tests.tables import (
     CANDIDATE_PARTIES,
     N_BLOCKS,
@@ -55,6 +57,35 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     )
 
 
+def write_learnable_communes(folder: Path, seed: int = 7) -> str:
+    """Write labelled communes whose winner has the greatest share, with odd rows among them.
+
+    One feature is constant and one empty; there are gaps, repeats, rows without a label, many
+    equal empty communes, a giant one, and a test label that training never saw.
+    """
+    rng = random.Random(seed)
+    rows = []
+    for year, number in product((2017, 2022), range(560)):
+        shares = {bloc: rng.uniform(5, 30) for bloc in BLOCS}
+        shares[rng.choices(BLOCS, weights=[3, 1, 4, 3])[0]] += 25
+        size = int(rng.lognormvariate(7, 1))
+        features = {
+            **{BLOC_SHARES[bloc]: share for bloc, share in shares.items()},
+            **dict.fromkeys(["inscrits", "abstentions", "votants", "exprimes"], size),
+            "population_mun": 1.4 * size,
+            "pct_cand1": max(shares.values()),
+            "pct_cand5": 0.5,
+            "taux_chomage": rng.choice([rng.uniform(5, 20), rng.uniform(5, 20), math.nan, None]),
+        }
+        winner = max(shares, key=shares.get) if number % 50 else None
+        rows.append({"annee": year, "code_geo": str(number), LABEL: winner, **features})
+    empty = {LABEL: "CENTRE", "inscrits": 0, **dict.fromkeys(BLOC_SHARES.values(), 0.0)}
+    rows += [{"annee": 2017 + 5 * (n % 2), "code_geo": f"empty {n}", **empty} for n in range(60)]
+    rows += [rows[1] | {"code_geo": None, "inscrits": 10**7}]
+    rows += [rows[601] | {"code_geo": "new", LABEL: "autre"}]
+    return write_tables(folder, labelled_communes=_with_repeats(rng, rows, share=0.05))
+
+
 def _with_repeats(rng: random.Random, rows: list[dict], share: float = 0.2) -> list[dict]:
     rows = rows + rng.sample(rows, int(share * len(rows)))
     return rng.sample(rows, len(rows))

@@ -14,6 +14,7 @@ from hustings.plans.models.forecasts import TEST_SCORES_TABLE, raw_to_prediction
 from hustings.runtime import small_table
 from hustings.sources.schemas import LABEL, SchemaError
 from hustings.statements import statement
+from tests.awkward import write_learnable_communes
 from tests.comparison import run_sql
 from tests.tables import SCHEMAS, report, source_table, tuples, write_tables
 
@@ -21,9 +22,14 @@ PREDICTIONS = f"model string, split int, {LABEL} string, prediction string"
 
 
 @pytest.fixture(scope="module")
-def all_predictions(spark, medium_data):
+def communes(tmp_path_factory):
+    return write_learnable_communes(tmp_path_factory.mktemp("learnable"))
+
+
+@pytest.fixture(scope="module")
+def all_predictions(spark, communes):
     """Every model's answers on the test rows and on every fold."""
-    return evaluation.predict_with(learning_set(spark, medium_data), holdouts=(TEST, *FOLDS))
+    return evaluation.predict_with(learning_set(spark, communes), holdouts=(TEST, *FOLDS))
 
 
 @pytest.fixture
@@ -67,8 +73,8 @@ def test_every_model_answers_once_for_every_row_and_does_well(answers):
     assert answers.groupby(["model", "split"]).correct.mean().min() >= 0.8
 
 
-def test_models_are_compared_and_ranked(spark, medium_data, out_dir, answers):
-    scores = comparison.model_comparison(spark, medium_data, out_dir).orderBy("rang").collect()
+def test_models_are_compared_and_ranked(spark, communes, out_dir, answers):
+    scores = comparison.model_comparison(spark, communes, out_dir).orderBy("rang").collect()
     accuracy = answers.groupby(["model", "split"]).correct.mean()
     assert [row.rang for row in scores] == [1, 2, 3, 4, 5]
     assert [row.test_accuracy for row in scores] == sorted(accuracy[:, TEST], reverse=True)
@@ -82,35 +88,35 @@ def test_models_are_compared_and_ranked(spark, medium_data, out_dir, answers):
     n_errors = (~answers.query(f"model == @best.model and split == {TEST}").correct).sum()
     about_data = (best.n_train, best.n_test, 17, "CENTRE,DIVERS,DROITE,GAUCHE")
     about_model = (best.model, best.cv_mean, best.test_accuracy, best.test_f1, n_errors)
-    (synthesis,) = tuples(comparison.model_synthesis(spark, medium_data))
+    (synthesis,) = tuples(comparison.model_synthesis(spark, communes))
     assert synthesis == pytest.approx((*about_data, *about_model))
 
 
-def test_folds_are_scored_one_by_one(spark, medium_data, answers):
+def test_folds_are_scored_one_by_one(spark, communes, answers):
     validated = answers[answers["split"] != TEST]
     counts = validated.groupby(["model", "split"]).correct.agg(["size", "sum", "mean"])
     n_train = validated.row_id.nunique()
     expected = [(*key, *values, n_train) for key, *values in counts.itertuples()]
-    assert tuples(comparison.cross_validation_scores(spark, medium_data)) == expected
+    assert tuples(comparison.cross_validation_scores(spark, communes)) == expected
 
 
-def test_confusion_matrices_and_class_reports_count_the_test_answers(spark, medium_data, answers):
+def test_confusion_matrices_and_class_reports_count_the_test_answers(spark, communes, answers):
     tested = answers[answers["split"] == TEST]
     cells = tested.groupby(["model", LABEL, "prediction"]).size()
-    matrices = tuples(comparison.confusion_matrices(spark, medium_data))
-    assert len(matrices) == 5 * 4 * 4
+    matrices = tuples(comparison.confusion_matrices(spark, communes))
+    assert len(matrices) == 5 * 5 * 5
     for model, truth, prediction, n_communes, support in matrices:
         assert n_communes == cells.get((model, truth, prediction), 0)
         assert support == cells[model, truth].sum()
 
-    scores = comparison.class_report(spark, medium_data).collect()
-    assert len(scores) == 5 * 6
+    scores = comparison.class_report(spark, communes).collect()
+    assert len(scores) == 5 * 7
     recall = {row.model: row.recall for row in scores if row.label == "weighted avg"}
     assert recall == pytest.approx(tested.groupby("model").correct.mean().to_dict())
 
 
-def test_the_best_models_errors_are_listed(spark, medium_data, out_dir, answers):
-    rows = comparison.best_model_errors(spark, medium_data, out_dir).toArrow().to_pandas()
+def test_the_best_models_errors_are_listed(spark, communes, out_dir, answers):
+    rows = comparison.best_model_errors(spark, communes, out_dir).toArrow().to_pandas()
     tested = answers[answers["split"] == TEST]
     assert rows.correct.mean() == tested.groupby("model").correct.mean().max()
     assert len(rows.merge(tested)) == len(rows) == tested.row_id.nunique()
@@ -138,13 +144,15 @@ def test_all_models_cope_with_next_to_nothing(spark, tmp_path, labels, values):
     assert tuples(empty_fold, "n_rows", "n_correct", "accuracy") == [(0, 0, None)] * 5
 
 
-def test_the_bloc_shares_matter_most_to_the_trees(spark, medium_data):
-    ranked = feature_importances(spark, medium_data).orderBy("rang").toArrow().to_pandas()
+def test_the_bloc_shares_matter_most_to_the_trees(spark, communes):
+    ranked = feature_importances(spark, communes).orderBy("rang").toArrow().to_pandas()
     assert set(ranked.model) == {"Random Forest", "Gradient Boosting"}
     for _, rows in ranked.groupby("model"):
         assert list(rows.rang) == list(range(1, 16))
         assert rows.feature.is_unique and rows.importance.is_monotonic_decreasing
-        assert 0.95 < rows.importance.sum() <= 1 + 1e-9
+        assert rows.importance.sum() == pytest.approx(1)
+        without_effect = rows[rows.feature.isin(["pct_abstention", "pct_cand2", "pct_cand5"])]
+        assert set(without_effect.importance) == {0}
         assert set(rows.feature[:3]) < set(BLOC_SHARES.values())
 
 
@@ -164,6 +172,15 @@ def test_raw_sources_lead_to_predictions(spark, medium_data, out_dir):
     assert all(0 < stage["rows_in"] and 0 < stage["rows_out"] for stage in stages.values())
 
 
+def test_one_department_of_awkward_sources_is_predicted_for_other_years(spark, awkward_data):
+    years = {"train_year": 2012, "test_year": 2017}
+    found = raw_to_predictions(spark, awkward_data, department="59", **years)
+    shares = run_sql(statement("commune_bloc_shares"), awkward_data).to_pandas()
+    winners = shares[shares.code_geo.str[:-3] == "59"].set_index(["annee", "code_geo"])[LABEL]
+    assert tuples(found, "code_geo", LABEL) == sorted(winners[2017].items())
+    assert {label for (label,) in tuples(found, "prediction")} <= set(winners[2012])
+
+
 def test_a_wrong_input_type_stops_the_run_before_anything_is_stored(spark, tmp_path):
     data = write_tables(tmp_path / "data", **dict.fromkeys(SCHEMAS, []))
     swapped = {"nombre": "est_diffuse", "est_diffuse": "nombre"}
@@ -171,4 +188,6 @@ def test_a_wrong_input_type_stops_the_run_before_anything_is_stored(spark, tmp_p
     pq.write_table(mistyped, f"{data}/crime_obs.parquet")
     with pytest.raises(SchemaError, match="nombre is string, not double"):
         raw_to_predictions(spark, data, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="must be two of"):
+        raw_to_predictions(spark, data, str(tmp_path / "out"), train_year=2022)
     assert not (tmp_path / "out").exists()
