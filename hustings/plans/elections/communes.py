@@ -50,30 +50,33 @@ def commune_candidates(sheets: Mapping[int, DataFrame]) -> DataFrame:
 
     A sheet by commune counts each commune's first row; a sheet by station counts every row.
     """
-    by_commune, by_station = [], []
-    for year, sheet in sheets.items():
-        needed = ["row_id", "code_geo", "libelle_commune", *TURNOUT]
-        needed += block_columns(sheet, ["nom", "voix"])
-        rows = located(sheet).selectExpr(f"{year} AS annee", *needed)
-        (by_station if RESULT_SHEETS[year].by_station else by_commune).append(rows)
-    grains = ((_sum_first_rows, by_commune), (_sum_stations, by_station))
-    summed = stack_tables(sum_up(stack_tables(tables)) for sum_up, tables in grains if tables)
-    return summed.select(*COMMUNE_KEY, "libelle_commune", "nom", "voix", *TURNOUT)
-
-
-def _sum_first_rows(rows: DataFrame) -> DataFrame:
+    by_station = [year for year in sheets if RESULT_SHEETS[year].by_station]
+    tables = [_sum_stations(sheets[year], year) for year in by_station]
+    if by_commune := {year: sheet for year, sheet in sheets.items() if year not in by_station}:
+        tables.append(_sum_first_rows(by_commune))
+    return stack_tables(tables).select(*COMMUNE_KEY, "libelle_commune", "nom", "voix", *TURNOUT)
+
+
+def _sum_first_rows(sheets: Mapping[int, DataFrame]) -> DataFrame:
+    commune = [*COMMUNE_KEY, "libelle_commune", *TURNOUT]
+    rows = stack_tables(
+        located(sheet)
+        .withColumn("annee", F.lit(year))
+        .selectExpr("row_id", *commune, *block_columns(sheet, ["nom", "voix"]))
+        for year, sheet in sheets.items()
+    )
     counted = first_rows(rows, COMMUNE_KEY).fillna(0, list(TURNOUT))
-    lines = candidate_lines(counted, "voix")
-    return lines.groupBy(*COMMUNE_KEY, "libelle_commune", *TURNOUT, "nom").agg(*totals("voix"))
+    return candidate_lines(counted, "voix").groupBy(*commune, "nom").agg(*totals("voix"))
 
 
-def _sum_stations(rows: DataFrame) -> DataFrame:
+def _sum_stations(sheet: DataFrame, year: int) -> DataFrame:
     """Both sums start within each task, so a commune's number of stations skews neither."""
-    votes = candidate_lines(rows, "voix").groupBy(*COMMUNE_KEY, "nom").agg(*totals("voix"))
-    turnout = rows.groupBy(*COMMUNE_KEY).agg(
+    rows = located(sheet)
+    votes = candidate_lines(rows, "voix").groupBy("code_geo", "nom").agg(*totals("voix"))
+    turnout = rows.groupBy("code_geo").agg(
         F.min_by("libelle_commune", "row_id").alias("libelle_commune"), *totals(*TURNOUT)
     )
-    return votes.join(turnout, list(COMMUNE_KEY), "left")
+    return votes.join(turnout, "code_geo", "left").withColumn("annee", F.lit(year))
 
 
 def voting_communes(sheets: Mapping[int, DataFrame]) -> DataFrame:

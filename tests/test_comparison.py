@@ -16,6 +16,7 @@ from hustings.sources.schemas import LABEL, SchemaError
 from hustings.statements import statement
 from tests.awkward import write_learnable_communes
 from tests.comparison import run_sql
+from tests.learning_checks import standardized
 from tests.tables import SCHEMAS, report, source_table, tuples, write_tables
 
 PREDICTIONS = f"model string, split int, {LABEL} string, prediction string"
@@ -86,7 +87,8 @@ def test_models_are_compared_and_ranked(spark, communes, out_dir, answers):
     assert "taux_chomage" in {row["column_name"] for row in report(out_dir, "nulls")["columns"]}
 
     n_errors = (~answers.query(f"model == @best.model and split == {TEST}").correct).sum()
-    about_data = (best.n_train, best.n_test, 17, "CENTRE,DIVERS,DROITE,GAUCHE")
+    _, _, features = standardized(communes)
+    about_data = (best.n_train, best.n_test, len(features), "CENTRE,DIVERS,DROITE,GAUCHE")
     about_model = (best.model, best.cv_mean, best.test_accuracy, best.test_f1, n_errors)
     (synthesis,) = tuples(comparison.model_synthesis(spark, communes))
     assert synthesis == pytest.approx((*about_data, *about_model))
