@@ -58,20 +58,19 @@ class PrefixTree:
             words, span, label = self._edge(self._paths[first], above, ahead)
             passed = probes.bits[walkers, words]
             overlap = overlap + _count(passed & label)
-            reachable = overlap
-            if ahead:
-                left = left - _count(passed & span)
-                longest = max(self._lengths[first:end]) - (self._paths[first] >> ahead).bit_count()
-                reachable = overlap + np.minimum(left, longest)
-            go_on = reachable * (p + q) >= p * (probes.sizes[walkers] + min(self._sizes[first:end]))
-            if not go_on.any():
-                continue
+            owed = p * probes.sizes[walkers] - overlap * (p + q)
             if not ahead:
-                yield from ((row, walkers[go_on]) for row in self._rows[first:end])
+                for leaf in range(first, end):
+                    if (similar := owed + p * self._sizes[leaf] <= 0).any():
+                        yield self._rows[leaf], walkers[similar]
                 continue
-            state = (walkers[go_on], overlap[go_on], left[go_on])
-            fork = self._partings.index(ahead, first) + 1
-            waiting += [(first, fork, ahead, *state), (fork, end, ahead, *state)]
+            left = left - _count(passed & span)
+            longest = max(self._lengths[first:end]) - (self._paths[first] >> ahead).bit_count()
+            go_on = np.minimum(left, longest) * (p + q) >= owed + p * min(self._sizes[first:end])
+            if go_on.any():
+                state = (walkers[go_on], overlap[go_on], left[go_on])
+                fork = self._partings.index(ahead, first) + 1
+                waiting += [(first, fork, ahead, *state), (fork, end, ahead, *state)]
 
     def _edge(self, path: int, above: int, ahead: int) -> tuple[slice, np.ndarray, np.ndarray]:
         """The words that an edge touches, the bits of them that it spans, and those it holds."""
