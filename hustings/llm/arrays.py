@@ -63,6 +63,13 @@ def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> shift, (packed & ((1 << shift) - 1)).view(np.int64)
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's number among them; fast where most repeat."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, numbers = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, numbers[encoded.indices.to_numpy()]
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted key, or -1."""
     if not len(sorted_keys):

@@ -3,12 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.llm import nearest, search
 from hustings.llm.jaccard import similar_documents
 from hustings.llm.language import fit_languages, identify_languages
 from hustings.llm.packing import pack
 from hustings.llm.repeats import remove_repeats
+from hustings.llm.scoring import score_documents
+from hustings.llm.sentence_pieces import PieceModel, encode_documents
 from hustings.llm.storage import read_table
+from hustings.llm.token_files import read_documents, write_token_files
 from hustings.llm.tokenizing import vocabulary_file
+from hustings.llm.warc import payload_summary, read_records, write_archives
+from hustings.runtime import new_folder
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is by models learnt from six sevenths of them."""
+    return score_documents(read_table(spark, data_dir, "documents"), ~_in_fold(2, of=7))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +35,31 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its links by a Jaccard similarity of 0.8 on 5-word shingles, and its group."""
-    docs = read_table(spark, data_dir, "documents")
-    return similar_documents(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth, and the recall measured on a sample."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    index = nearest.build_index(vectors)
+    probing = nearest.tune_probing(index, queries, k=5)
+    found = nearest.search(index, queries, 5, probing)
+    return found.withColumn("sample_recall", F.lit(probing.measured_recall).cast("double"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, and tell from these how each page is stored."""
+    folder = _scratch_folder(spark, "archives")
+    index = write_archives(read_table(spark, data_dir, "pages"), folder)
+    return payload_summary(read_records(index, folder))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    model = PieceModel.load(vocabulary_file("piece_bpe_32k.model"))
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), model, verify=True)
+    return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "round_trip", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +68,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(docs, vocabulary_file("word_bpe_49k.json"), end_id=1).drop("ids")
 
 
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token files, and tell from these where each one lies."""
+    folder = _scratch_folder(spark, "tokens")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, vocabulary_file("byte_bpe_50k.json"), end_id=0)
+    return read_documents(spark, folder, with_ids=False)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main language of every document and its share, learnt from two thirds of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -45,6 +87,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With every hundredth document's whole text as a query, the ten best documents by BM25."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), queries, k=10)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id leaves this remainder; never so for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder on shared storage that goes away when the application ends."""
+    folder = new_folder(spark, purpose)
+    (folder / "_about.json").write_json({"purpose": purpose})
+    folder.discard_on_exit()
+    return str(folder)

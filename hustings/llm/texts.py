@@ -64,9 +64,8 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: where each lies, its hash, and how many each text has."""
+    """The words of some texts: a 64-bit hash of each, and how many each text has."""
 
-    starts: np.ndarray
     hashes: np.ndarray
     per_text: np.ndarray
 
@@ -129,7 +128,7 @@ class Texts:
         starts = np.flatnonzero(inside & ~joined[:-1])
         lengths = np.flatnonzero(inside & ~joined[1:]) + 1 - starts
         per_text = np.diff(np.searchsorted(starts, self.offsets))
-        return Words(starts, self._hashes(starts, lengths), per_text)
+        return Words(self._hashes(starts, lengths), per_text)
 
     def _hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Sum the hashes of a range's 8-byte chunks, each salted by its distance from the end."""

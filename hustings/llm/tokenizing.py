@@ -2,18 +2,19 @@
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hustings.llm.arrays import offsets_of, ranges
 from hustings.llm.texts import WHITE_SPACE, Texts
 
-BATCH_BYTES = 4 << 20
-CACHE_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 140
+BATCH_BYTES = 2 << 20
+CACHE_BYTES = 32 << 20
+_WORDS_PER_CALL = 200
 # No white space lies beyond the ideographic space.
 _LAST_SPACE = 0x3000
 _PROBE = "It's 42, isn't it.\n\n  Très  bien,\tmerci... a.b  c,d 語 語 "
@@ -30,36 +31,39 @@ class WordCache:
     ``encode_words`` takes words to their ids, end to end, and the number of ids of each.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+    def __init__(self, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> None:
         self._encode_words = encode_words
         self._forget()
 
     def encode(self, texts: Texts, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and offsets of texts that may be cut before every byte marked in ``word_starts``."""
-        if self._size > CACHE_BYTES:
+        if self._known.nbytes + self._ids.nbytes + self._offsets.nbytes > CACHE_BYTES:
             self._forget()
         is_cut = np.append(word_starts, True)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
+        entries, numbers = self._entries(words.dictionary), words.indices.to_numpy()
+        starts = self._offsets[entries]
+        counts = (self._offsets[entries + 1] - starts).take(numbers)
+        ids = self._ids.take(ranges(starts.take(numbers), counts))
         return ids, offsets_of(counts)[np.searchsorted(cuts, texts.offsets)]
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
-        words, known = distinct.to_numpy(zero_copy_only=False), self._known
-        entries = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        if len(new := words[entries >= len(self._counts)]):
-            ids, counts = self._encode_words([word.decode() for word in new])
+        # Known words are looked up among the batch's, whose table is the smaller one.
+        entries = np.full(len(distinct) + 1, -1)
+        entries[pc.index_in(self._known, distinct).fill_null(-1)] = np.arange(len(self._known))
+        if len(new := np.flatnonzero(entries[:-1] < 0)):
+            entries[new] = len(self._known) + np.arange(len(new))
+            ids, counts = self._encode_words(distinct.take(new).cast(pa.string()))
+            self._known = pa.concat_arrays([self._known, distinct.take(new)])
             self._ids = np.concatenate((self._ids, ids), dtype=np.int32)
-            self._counts = np.concatenate((self._counts, counts))
-            self._size += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + 4 * len(ids)
+            self._offsets = np.concatenate((self._offsets, self._offsets[-1] + np.cumsum(counts)))
         return entries
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
-        self._ids, self._counts, self._size = np.empty(0, np.int32), np.empty(0, np.int64), 0
+        self._known = pa.array([], pa.binary())
+        self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
 
 
 class DocumentEncoder:
@@ -74,12 +78,14 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache = WordCache(self._encode_each)
+        self._cache = WordCache(self._encode_words)
         spaces = (chr(code).encode() for code in range(128, _LAST_SPACE + 1) if chr(code).isspace())
         self._space_endings = [int.from_bytes(space[-2:]) for space in spaces]
         probe = Texts.of(pa.array([_PROBE]))
         in_words = self._cache.encode(probe, self._word_starts(probe.data))[0]
         self._by_words = np.array_equal(in_words, self._encode_each([_PROBE])[0])
+        if not self._by_words:
+            self._cache = WordCache(lambda texts: self._encode_each(texts.to_pylist()))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
@@ -99,7 +105,25 @@ class DocumentEncoder:
         starts[1:] |= after_letter & ((here == ord(".")) | (here == ord(",")))
         return starts
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        is_plain = pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+        words = words.to_numpy(zero_copy_only=False)
+        encoded = zip(self._encode_each(words[~is_plain]), self._encode_joined(words[is_plain]))
+        ids, counts = map(np.concatenate, encoded)
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return ids.take(ranges(offsets_of(counts)[places], counts[places])), counts[places]
+
+    def _encode_joined(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs more than a word, so words of letters go many at a time, set off by a digit."""
+        lines = ["0".join(some) + "0" for some in batched(words, _WORDS_PER_CALL)]
+        ids, _ = self._encode_each(lines)
+        ends = np.flatnonzero(ids == ids[-1:])
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in texts]
+        # One text a call keeps the tokenizer on the task's own core.
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
