@@ -6,12 +6,29 @@ import numpy as np
 
 GRAPH_DEGREE = 12
 _SPLIT_STEPS = 8
+_BALANCE_STEPS = 6
 _ROWS_AT_ONCE = 256
 # Added to distances before they are compared by ratio, for points that lie on a centroid.
 NEAR_ZERO = 1e-3
 
 
 def balanced_centroids(points: np.ndarray, n_lists: int) -> np.ndarray:
+    """Centroids that are each the nearest for about equally many of the points.
+
+    They have one coordinate more than the points, where those are 0. A centroid that draws too many
+    rises in it, and so moves away from all points alike.
+    """
+    centroids, target = _lifted(_split_evenly(points, n_lists)), len(points) / n_lists
+    for _ in range(_BALANCE_STEPS):
+        lists, distances = _nearest(_lifted(points), centroids, 2)
+        sizes = np.bincount(lists[:, 0], minlength=n_lists)
+        margin = np.mean(distances[:, -1] ** 2 - distances[:, 0] ** 2)
+        handicaps = centroids[:, -1] ** 2 + margin / 2 * np.log((sizes + 1) / (target + 1))
+        centroids[:, -1] = np.sqrt(handicaps - handicaps.min())
+    return centroids
+
+
+def _split_evenly(points: np.ndarray, n_lists: int) -> np.ndarray:
     """Means of ``n_lists`` clusters of equal size, by splitting with 2-means again and again."""
     if n_lists == 1:
         return points.mean(axis=0, keepdims=True)
@@ -22,19 +39,19 @@ def balanced_centroids(points: np.ndarray, n_lists: int) -> np.ndarray:
     for _ in range(_SPLIT_STEPS):
         left, right = np.split(points[np.argsort(points @ direction, kind="stable")], [cut])
         direction = right.mean(axis=0) - left.mean(axis=0)
-    return np.vstack((balanced_centroids(left, n_left), balanced_centroids(right, n_lists - n_left)))
+    return np.vstack((_split_evenly(left, n_left), _split_evenly(right, n_lists - n_left)))
 
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, each linked to its nearest and, for long jumps, to some further along the splits."""
+    """Centroids, each linked to its nearest and, for long jumps, to some further down the row."""
 
     centroids: np.ndarray
     links: np.ndarray
 
     @staticmethod
     def of(centroids: np.ndarray) -> "CentroidGraph":
-        """Link centroids. The jump to the next one makes sure that all can be reached."""
+        """Link balanced centroids. The jump to the next one makes sure that all can be reached."""
         nearest, _ = _nearest(centroids, centroids, GRAPH_DEGREE + 1)
         strides = 4 ** np.arange((len(centroids).bit_length() + 1) // 2)
         jumps = (np.arange(len(centroids))[:, None] + strides) % len(centroids)
@@ -46,11 +63,13 @@ class CentroidGraph:
         Beside its nearest, a point joins centroids up to ``ratio`` times as far, unless they are
         nearer to one that it has joined than to itself: those lists tend to be read together.
         """
-        lists, distances = _nearest(points, self.centroids, copies)
+        lists, distances = _nearest(_lifted(points), self.centroids, copies)
         joins = distances <= ratio * distances[:, :1]
+        directions = self.centroids[lists, :-1]
+        directions /= np.linalg.norm(directions, axis=2, keepdims=True) + NEAR_ZERO
         for later in range(1, lists.shape[1]):
             for earlier in range(later):
-                gaps = _unit(self.centroids[lists[:, later]]) - _unit(self.centroids[lists[:, earlier]])
+                gaps = directions[:, later] - directions[:, earlier]
                 shadowed = np.linalg.norm(gaps, axis=1) < distances[:, later]
                 joins[:, later] &= ~(joins[:, earlier] & shadowed)
         return np.nonzero(joins)[0], lists[joins]
@@ -58,7 +77,7 @@ class CentroidGraph:
     def search(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest centroids that a walk finds, and their distances over the least."""
         starts = range(0, len(points), _ROWS_AT_ONCE)
-        walks = (self._walk(points[at : at + _ROWS_AT_ONCE], beam) for at in starts)
+        walks = (self._walk(_lifted(points[at : at + _ROWS_AT_ONCE]), beam) for at in starts)
         lists, distances = map(np.vstack, zip(*walks))
         return lists, (distances + NEAR_ZERO) / (distances[:, :1] + NEAR_ZERO)
 
@@ -84,8 +103,8 @@ class CentroidGraph:
         return nodes, distances
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + NEAR_ZERO)
+def _lifted(points: np.ndarray) -> np.ndarray:
+    return np.column_stack((points, np.zeros(len(points))))
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

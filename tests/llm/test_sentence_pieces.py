@@ -1,5 +1,6 @@
 """The Viterbi search against the ``sentencepiece`` package, and decoding against the text."""
 
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,8 +48,10 @@ def test_every_piece_beside_another(model):
 
 
 def test_unigram_ids(tmp_path):
-    # The same pieces and scores, with the field for the kind of model set from 2 to 1.
+    # A made-up model: the field for its kind is set from 2 to 1, and the scores of spaces from
+    # minus a billion, beside which no other would count, to a size like the rest.
     stored = Path(vocabulary_file(MODEL)).read_bytes()
+    stored = stored.replace(struct.pack("<f", -1e9), struct.pack("<f", -3e4))
     head, _, tail = stored.rpartition(b"\x18\x02\x20")
     (tmp_path / "unigram.model").write_bytes(head + b"\x18\x01\x20" + tail)
     model = PieceModel.load(str(tmp_path / "unigram.model"))
