@@ -106,8 +106,9 @@ def test_few_lists_give_the_recall_on_clusters_with_a_crowd(spark):
 def test_the_graph_leads_to_the_nearest_of_balanced_centroids():
     points = np.random.default_rng(3).normal(size=(8_000, 6))
     graph = CentroidGraph.of(balanced_centroids(points, 200))
-    truth = np.linalg.norm(points[:, None] - graph.centroids, axis=2).argmin(axis=1)
-    assert np.bincount(truth).max() < 2 * 40
+    lifted = np.pad(points, ((0, 0), (0, 1)))
+    truth = np.linalg.norm(lifted[:, None] - graph.centroids, axis=2).argmin(axis=1)
+    assert np.bincount(truth).max() < 1.5 * 40
     assert np.mean(graph.search(points[:500], beam=8)[0][:, 0] == truth[:500]) > 0.98
     assert sorted(graph.search(points[:1], beam=500)[0][0]) == list(range(200))
 
