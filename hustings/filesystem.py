@@ -74,6 +74,12 @@ class FilePath:
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 
+    def discard(self) -> None:
+        """Remove a scratch folder now that would go when the application ends; no other path."""
+        file_system, path = self._resolve()
+        if file_system.cancelDeleteOnExit(path):
+            file_system.delete(path, True)
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

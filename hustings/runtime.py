@@ -3,8 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -17,12 +20,14 @@ from hustings.filesystem import FilePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_noted_tables: ContextVar[list[FilePath]] = ContextVar("noted_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a single-machine session may leave it
-    unset, and then gets a temporary folder.
+    unset, and then gets a temporary folder that goes away when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -30,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hustings-"))
+    own = FilePath(spark, Path(tempfile.mkdtemp(prefix="hustings-")).as_uri())
+    own.discard_on_exit()
+    context.setCheckpointDir(str(own))
     return context.getCheckpointDir()
 
 
@@ -53,9 +60,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(str(folder))
     folder.discard_on_exit()
+    _noted_tables.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
+@contextmanager
+def noting_scratch_tables() -> Iterator[list[FilePath]]:
+    """List the intermediate tables that are made within, so that they can be discarded early."""
+    made, outer = [], _noted_tables.get([])
+    token = _noted_tables.set(made)
+    try:
+        yield made
+    finally:
+        _noted_tables.reset(token)
+        outer += made
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables made within when it ends, for sessions that run many jobs.
+
+    Results have to be stored or collected inside, since they may read those tables.
+    """
+    with noting_scratch_tables() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.discard()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as names or model scores, as a table that needs no Python worker."""
     struct = StructType.fromDDL(schema)
@@ -68,5 +102,6 @@ def concurrently(
 ) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(max_workers=at_most or max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from hustings.cli import find_jobs, main
-from hustings.runtime import concurrently, materialize, shared_folder
+from hustings.filesystem import FilePath
+from hustings.runtime import concurrently, materialize, scratch_scope, shared_folder
 from tests.tables import head_count, report, tuples, write_tables
 
 
@@ -27,6 +28,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    earlier = materialize(spark.range(2))
+    with scratch_scope():
+        (files,) = concurrently(spark, lambda: materialize(spark.range(3)).inputFiles())
+    FilePath(spark, str(tmp_path)).discard()
+    assert not FilePath(spark, files[0]).exists()
+    assert earlier.count() == 2 and tmp_path.exists()
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
