@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hustings.functions import ColumnOrName
-from hustings.functions.text import trim, zero_pad
+from hustings.functions.text import WHITE_SPACE, trim, zero_pad
 
 DEPARTMENT_WIDTH = 2
 COMMUNE_WIDTH = 3
@@ -48,3 +48,10 @@ def commune_of(code_geo: ColumnOrName) -> Column:
 def in_department(code: Column, department: str | None) -> Column:
     """Whether a padded department code is the wanted one; always true if none is wanted."""
     return F.lit(True) if department is None else code == department_code(F.lit(department))
+
+
+def may_be_in_department(raw_code: str, department: str | None) -> Column:
+    """A looser :func:`in_department` on a column as it is stored, which a file scan can apply."""
+    if department is None:
+        return F.lit(True)
+    return F.col(raw_code).contains(department.strip(WHITE_SPACE).lstrip("0"))

@@ -55,11 +55,13 @@ def parse_decimal(text: ColumnOrName) -> Column:
 
 
 def parse_head_count(text: ColumnOrName) -> Column:
-    """Read a number with thousands separators, such as '4 203', dropping any fraction.
+    """As :func:`parse_whole`, for a number with thousands separators, such as '4 203'."""
+    return parse_whole(F.translate(text, _THOUSANDS_SEPARATORS, ""))
 
-    Text that is no decimal number, or one beyond 64 bits, is null.
-    """
-    digits = trim(F.translate(text, _THOUSANDS_SEPARATORS, ""))
+
+def parse_whole(text: ColumnOrName) -> Column:
+    """Read a decimal number, dropping any fraction. Other text, or over 64 bits, gives null."""
+    digits = trim(text)
     number = digits.try_cast("double")
     truncated = F.when(F.abs(number) < 2.0**63, number.try_cast("bigint"))
     return F.when(digits.rlike(_DECIMAL_NUMBER), F.coalesce(digits.try_cast("bigint"), truncated))

@@ -50,7 +50,10 @@ def fold_name(name: ColumnOrName) -> Column:
     Accented letters keep their base letter; characters without one, such as 'œ', vanish.
     """
     capitals = F.translate(name, "".join(_ASCII_CAPITALS), "".join(_ASCII_CAPITALS.values()))
-    return trim(F.regexp_replace(capitals, r"[^\x00-\x7F]+", ""))
+    folded = trim(F.regexp_replace(capitals, r"[^\x00-\x7F]+", ""))
+    # Most names are folded already, and telling so is much cheaper than folding them.
+    is_folded = F.regexp_like(name, F.lit(r"\A[A-Z]++(?:[ -][A-Z]++)*+\z"))
+    return F.when(is_folded, F.col(name) if isinstance(name, str) else name).otherwise(folded)
 
 
 def contains_all(text: Column, keywords: Iterable[str]) -> Column:

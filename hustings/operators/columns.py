@@ -1,13 +1,17 @@
 """Finding, naming and lining up columns. Nothing here reads any data."""
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from hustings.functions import ColumnOrName
+
 
 def quoted(name: str) -> str:
     """A column name as SQL text, safe for dots, spaces and backticks."""
@@ -23,24 +27,15 @@ def find_column(names: Sequence[str], fragments: Sequence[str]) -> str:
     return matches[0]
 
 
-def snake_name(label: str) -> str:
+def snake_name(label: ColumnOrName) -> Column:
     """A label as an identifier: its runs of ASCII letters and digits, joined by underscores."""
-    return "_".join(re.findall("[a-z0-9]+", label.lower()))
+    return F.btrim(F.regexp_replace(F.lower(label), "[^a-z0-9]+", "_"), F.lit("_"))
 
 
 def distinct_names(wanted: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
-    """The wanted names, with a number after each that is already in use."""
-    used = set(taken)
-    reserved = used | set(wanted)
-    names = []
-    for name in wanted:
-        if name in used:
-            numbered = (f"{name}_{number}" for number in count(2))
-            name = next(other for other in numbered if other not in reserved)
-        used.add(name)
-        reserved.add(name)
-        names.append(name)
-    return names
+    """Identifiers in order. Those that are empty, taken or shared are numbered ``__1``, ``__2``."""
+    uses, places = Counter([*wanted, *taken, ""]), defaultdict(lambda: count(1))
+    return [f"{name}__{next(places[name])}" if uses[name] > 1 else name for name in wanted]
 
 
 def columns_of_type(rows: DataFrame, kind: type[DataType] = NumericType) -> list[str]:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hustings.operators.columns import stack_tables
+from hustings.operators.columns import quoted, stack_tables
 from hustings.runtime import materialize
 
 MAX_BROADCAST_ROWS = 100_000
@@ -18,10 +19,14 @@ N_HEAVY_KEYS = 10_000
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A copy of the table marked for broadcast if it measures small; otherwise the table itself."""
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    head = _with_running_bytes(table.limit(max_rows + 1))
+    is_small = (F.count("*").over(_whole_table()) <= max_rows) & (F.col("_bytes") <= MAX_BROADCAST_BYTES)
+    # Rows leave the executors only if all of them together are within both limits.
+    copy = head.select(F.when(is_small, F.struct(*map(quoted, table.columns)))).toArrow()[0]
+    if copy.null_count:
         return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    columns = pa.table(copy.flatten(), table.columns)
+    return F.broadcast(table.sparkSession.createDataFrame(columns, table.schema))
 
 
 def attach_summary(
@@ -36,15 +41,18 @@ def attach_summary(
 
     Spark cannot know the size of an aggregate beforehand, and would shuffle all rows by a key
     with few values. So the summary is measured first, and broadcast if it is small. Otherwise
-    only its rows for the heaviest keys are, and the light keys that remain take a shuffle join.
+    only its rows for the heaviest keys are, within the same limits, and the light keys that remain
+    take a shuffle join.
     """
     keys = list(keys)
     if (small := broadcast_if_small(summary, max_rows)) is not summary:
         return rows.join(small, keys, how)
 
     summary = materialize(summary)
-    by_size = rows.groupBy(*keys).count().orderBy(F.desc("count")).select(*keys)
-    heaviest = F.broadcast(materialize(by_size.limit(min(max_rows, N_HEAVY_KEYS))))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    largest = sizes.orderBy(F.desc("_size")).limit(min(max_rows, N_HEAVY_KEYS)).join(summary, keys, "left")
+    fitting = _with_running_bytes(largest, F.desc("_size")).where(F.col("_bytes") <= MAX_BROADCAST_BYTES)
+    heaviest = F.broadcast(materialize(fitting.select(*keys)))
     heavy_summary = F.broadcast(summary.join(heaviest, keys, "left_semi"))
     heavy = rows.join(heaviest, keys, "left_semi").join(heavy_summary, keys, how)
     return heavy.unionByName(rows.join(heaviest, keys, "left_anti").join(summary, keys, how))
@@ -111,3 +119,14 @@ def tiled_join(
     tile = [*keys, "_left", "_right"]
     tiles = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), tile)
     return tiles.drop("_left", "_right")
+
+
+def _with_running_bytes(few_rows: DataFrame, *order: Column) -> DataFrame:
+    """Add ``_bytes``: the size as JSON of the rows up to each, or of all if there is no order."""
+    so_far = _whole_table().orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return few_rows.withColumn("_bytes", size.over(so_far if order else _whole_table()))
+
+
+def _whole_table() -> WindowSpec:
+    return Window.partitionBy(F.struct())

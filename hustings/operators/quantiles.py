@@ -19,6 +19,9 @@ from hustings.runtime import materialize
 MAX_GROUP_VALUES = 500_000
 HISTOGRAM_BARS = 4_096
 
+# A crowded group is expected this often in the probe, and all but certain to be half as often.
+_PROBED_ROWS = 200
+
 
 def aggregate_with_quantiles(
     rows: DataFrame,
@@ -56,7 +59,7 @@ def aggregate_with_quantiles(
     )
 
     inputs = dict.fromkeys(quantiles, number)
-    any_crowded = not crowded.isEmpty()
+    any_crowded = _may_be_crowded(rows, keys, max_values) and not crowded.isEmpty()
     if any_crowded:
         crowded = materialize(crowded)
         for name, fraction in quantiles.items():
@@ -81,6 +84,13 @@ def aggregate_with_quantiles(
     return rows.groupBy(*keys).agg(*aggregates, *counts, *exact)
 
 
+def _may_be_crowded(rows: DataFrame, keys: Sequence[str], max_values: int) -> bool:
+    """Probe for large groups while shuffling few keys. This chooses a plan, never a result."""
+    share = min(1.0, _PROBED_ROWS / max_values)
+    probed = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    return not probed.where(F.col("count") > share * max_values / 2).isEmpty()
+
+
 def _half_distance(value: Column) -> Column:
     """Half the way from the bracket's low end to a value; the whole way could overflow."""
     return value / 2 - F.col("low") / 2

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions import ColumnOrName
 from hustings.operators.columns import quoted
+from hustings.runtime import materialize
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: ColumnOrName = "row_id") -> DataFrame:
@@ -24,6 +25,17 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> Data
     return rows.groupBy(*keys).agg(last.alias("picked")).select(*keys, "picked.*")
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], row_id: str = "row_id") -> DataFrame:
+    """As :func:`first_rows`, for wide rows whose keys are not null and seldom repeat.
+
+    The surplus rows are found on the keys alone. While they are few, the rest is never shuffled.
+    """
+    firsts = rows.groupBy(*keys).agg(F.min(row_id).alias("_first"), F.count("*").alias("_size"))
+    repeated = rows.join(firsts.where(F.col("_size") > 1), list(keys))
+    surplus = materialize(repeated.where(F.col(row_id) > F.col("_first")).select(row_id))
+    return rows.join(surplus, row_id, "left_anti").selectExpr(*map(quoted, rows.columns))
+
+
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their position ``rang`` from 1.
 
@@ -58,6 +70,14 @@ def with_position(
     )
 
 
+def with_sorted_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """As :func:`with_position`, with stretches that Spark finds by partitioning into ranges."""
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    return with_position(materialize(ranged), keys, order, F.col("_range")).drop("_range")
+
+
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     others = [quoted(name) for name in rows.columns if name not in keys]
     return F.expr(f"struct({', '.join(others)})")

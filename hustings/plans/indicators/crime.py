@@ -1,18 +1,18 @@
 """Recorded offences per commune: totals, rates by kind of offence, trends and hotspots."""
 
-from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.codes import department_of
 from hustings.functions.numbers import per_thousand, to_hundredths, total, totals
 from hustings.functions.text import equals_ignoring_case
 from hustings.operators.columns import distinct_names, snake_name
+from hustings.operators.joins import attach_summary
 from hustings.operators.quantiles import aggregate_with_quantiles
-from hustings.operators.ranking import top_n
-from hustings.runtime import concurrently, small_table
+from hustings.operators.ranking import top_n, with_sorted_position
+from hustings.runtime import concurrently, materialize, small_table
 from hustings.sources.inputs import Inputs
 from hustings.sources.warehouse import BY_YEAR, Warehouse, figures_by_year
 
@@ -25,8 +25,6 @@ WIDE_RATES_TABLE = "curated/crime_by_kind_wide"
 # The publisher's flag on figures that may be published.
 PUBLISHED = "diff"
 
-MAX_KINDS_OF_OFFENCE = 10_000
-
 
 def in_scope(years: Collection[int] | None) -> Column:
     """Whether a row has a commune code and one of the years; any year if ``years`` is ``None``."""
@@ -147,23 +145,32 @@ def crime_indicator_pivot(
     """
     observations, warehouse = Inputs(spark, data_dir, department).crime(), Warehouse(spark, out_dir)
     rates = warehouse.write(RATES_BY_KIND_TABLE, rates_by_kind(usable_rows(observations)))
-    found = rates.select("indicateur").distinct().take(MAX_KINDS_OF_OFFENCE + 1)
-    if len(found) > MAX_KINDS_OF_OFFENCE:
-        raise ValueError(f"over {MAX_KINDS_OF_OFFENCE} kinds of offence cannot each be a column")
-
-    wanted = {label: snake_name(label) for (label,) in sorted(found)}
-    names = distinct_names([name or "indicateur" for name in wanted.values()], taken=CRIME_KEY)
-    naming = small_table(
-        spark, zip(wanted, wanted.values(), names), "indicateur string, colonne string, name string"
-    )
-    named = rates.join(F.broadcast(naming), "indicateur")
-    wide = named.groupBy(*CRIME_KEY).pivot("name", names).agg(F.max("taux"))
-    warehouse.write(WIDE_RATES_TABLE, wide, BY_YEAR)
+    _store_wide(rates, warehouse)
+    return rates.select(*CRIME_KEY, "indicateur", snake_name("indicateur").alias("colonne"), "taux")
 
-    columns, uses = dict(zip(wanted, names)), Counter([*wanted.values(), *CRIME_KEY])
-    clashes = {label: columns[label] for label, name in wanted.items() if uses[name] > 1}
-    warehouse.report("crime_by_kind", columns=columns, clashing_labels=clashes)
-    return named.select(*CRIME_KEY, "indicateur", "colonne", "taux")
+
+def crime_rates_wide(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    department: str | None = None,
+    *,
+    as_columns: bool = False,
+) -> DataFrame:
+    """Store and return crime rates with a row per commune and year, and a rate per kind of offence.
+
+    As the kinds depend on the data, their names and rates come as two lists, ``colonnes`` and
+    ``taux``, in the order of their labels. With ``as_columns``, each rate is a column of its own.
+    """
+    observations, warehouse = Inputs(spark, data_dir, department).crime(), Warehouse(spark, out_dir)
+    rates = warehouse.write(RATES_BY_KIND_TABLE, rates_by_kind(usable_rows(observations)))
+    wide = _store_wide(rates, warehouse)
+    names = wide.drop(*CRIME_KEY).columns
+    as_lists = {
+        "colonnes": F.lit(names).cast("array<string>"),
+        "taux": F.array(*names).cast("array<double>"),
+    }
+    return wide if as_columns else wide.withColumns(as_lists).select(*CRIME_KEY, *as_lists)
 
 
 def crime_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +212,7 @@ def crime_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each label, unit and flag occurs in the crime source, and its missing figures."""
     rows = Inputs(spark, data_dir).crime().where(in_scope(CRIME_YEARS))
     profiled = ["indicateur", "est_diffuse", "unite_de_compte"]
-    commonest_first = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "value")
-    return (
+    counts = materialize(
         rows.unpivot(["nombre", "taux_pour_mille"], profiled, "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
@@ -215,5 +221,21 @@ def crime_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.isnull("nombre")).alias("n_null_nombre"),
             F.count_if(F.isnull("taux_pour_mille")).alias("n_null_taux"),
         )
-        .withColumn("rang", F.row_number().over(commonest_first))
     )
+    ranked = with_sorted_position(counts, ["column_name"], [F.desc("n_rows"), "value"])
+    return ranked.select(*counts.columns, (F.col("position") + 1).cast("int").alias("rang"))
+
+
+def _store_wide(rates: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store a column for every label, however many: only what names the columns is collected."""
+    labels = rates.select("indicateur").distinct()
+    wanted = dict(sorted(labels.select("*", snake_name("indicateur")).collect()))
+    columns = dict(zip(wanted, distinct_names(list(wanted.values()), taken=CRIME_KEY)))
+    clashes = {label: name for label, name in columns.items() if name != wanted[label]}
+    warehouse.report("crime_by_kind", columns=columns, clashing_labels=clashes)
+
+    places = small_table(warehouse.spark, enumerate(columns), "place int, indicateur string")
+    cells = F.map_from_entries(F.collect_list(F.struct("place", "taux"))).alias("cells")
+    by_commune = attach_summary(rates, places, ["indicateur"]).groupBy(*CRIME_KEY).agg(cells)
+    spread = [f"cells[{place}] AS `{name}`" for place, name in enumerate(columns.values())]
+    return warehouse.write(WIDE_RATES_TABLE, by_commune.selectExpr(*CRIME_KEY, *spread), BY_YEAR)

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hustings.plans.indicators import population
-from hustings.plans.indicators.crime import WIDE_RATES_TABLE, clean_crime, crime_indicator_pivot
+from hustings.plans.indicators.crime import (
+    WIDE_RATES_TABLE,
+    clean_crime,
+    crime_indicator_pivot,
+    crime_rates_wide,
+)
 from hustings.plans.indicators.crime_delivery import (
     CURRENT_CRIME_TABLE,
     DELIVERED_LINES_TABLE,
@@ -185,14 +190,20 @@ def test_labels_with_one_column_name_are_kept_apart(spark, tmp_path, out_dir):
     data = write_tables(tmp_path, crime_obs=rows)
     crime_indicator_pivot(spark, data, out_dir)
     wide = spark.read.parquet(f"{out_dir}/{WIDE_RATES_TABLE}")
-    assert tuples(wide, "code_geo", "annee", "vols_nuit_2", "vols_nuit", "annee_2") == [
+    assert tuples(wide, "code_geo", "annee", "vols_nuit__2", "vols_nuit__1", "annee__1") == [
         ("59001", 2016, 1.0, 2.0, 3.0),
         ("59002", 2016, None, None, 4.0),
     ]
-    clashes = {"Annee": "annee_2", "VOLS NUIT": "vols_nuit", "Vols (nuit)": "vols_nuit_2"}
+    clashes = {"Annee": "annee__1", "VOLS NUIT": "vols_nuit__1", "Vols (nuit)": "vols_nuit__2"}
     assert report(out_dir, "crime_by_kind")["clashing_labels"] == clashes
 
 
+def test_there_is_a_column_for_every_kind_of_offence_however_many(spark, tmp_path):
+    rows = [offences("59001", 1.0, 1000.0, indicateur=f"Kind {n:05d}") for n in range(10_001)]
+    wide = crime_rates_wide(spark, write_tables(tmp_path, crime_obs=rows), as_columns=True)
+    assert wide.columns == ["code_geo", "annee", *(f"kind_{n:05d}" for n in range(10_001))]
+
+
 def test_damaged_lines_are_set_aside_with_their_reason(spark, tmp_path, out_dir):
     # The damage is made up for the test.
     damaged = ['2022;"1;x', "2022;1", "soon;1;x"]

@@ -17,7 +17,13 @@ from hustings.operators.columns import (
     snake_name,
     stack_tables,
 )
-from hustings.operators.joins import attach_summary, enrich, merge_by_key, tiled_join
+from hustings.operators.joins import (
+    attach_summary,
+    broadcast_if_small,
+    enrich,
+    merge_by_key,
+    tiled_join,
+)
 from hustings.operators.quantiles import aggregate_with_quantiles
 from hustings.operators.ranking import first_rows, last_rows, top_n, with_position
 from hustings.runtime import small_table
@@ -30,9 +36,11 @@ def test_a_column_is_found_by_a_fragment_of_its_name():
         find_column(["annee", "zone"], ["codgeo"])
 
 
-def test_labels_become_distinct_identifiers():
-    assert snake_name(' Dépôts "sauvages"__2 ') == "d_p_ts_sauvages_2"
-    assert distinct_names(["a", "a", "a_2", "key"], taken=["key"]) == ["a", "a_3", "a_2", "key_2"]
+def test_labels_become_distinct_identifiers(spark):
+    label = F.lit(' Dépôts "sauvages"__2 ')
+    assert spark.range(1).select(snake_name(label)).first()[0] == "d_p_ts_sauvages_2"
+    names = distinct_names(["a", "a_2", "a", "key", ""], taken=["key"])
+    assert names == ["a__1", "a_2", "a__2", "key__1", "__1"]
 
 
 def test_stacked_tables_are_matched_by_name(spark):
@@ -86,6 +94,16 @@ def test_a_summary_is_attached_whole_whether_or_not_it_is_broadcast(spark, max_r
     assert tuples(attached) == [("a", 1), ("a", 1), ("b", 2), ("c", 3), ("d", None)]
 
 
+def test_wide_rows_are_not_broadcast_however_few(spark, monkeypatch):
+    monkeypatch.setattr("hustings.operators.joins.MAX_BROADCAST_BYTES", 1_500)
+    summary = small_table(spark, [(key, str(key) * 1_000) for key in range(3)], "key int, x string")
+    one = summary.limit(1)
+    assert broadcast_if_small(summary) is summary and broadcast_if_small(one) is not one
+    rows = small_table(spark, zip([0, 1, 1, 1, 2, 3]), "key int")
+    attached = attach_summary(rows, summary, ["key"]).select("key", F.substring("x", 1, 1))
+    assert tuples(attached) == [(0, "0"), *[(1, "1")] * 3, (2, "2"), (3, None)]
+
+
 def test_enrich_tells_shared_columns_apart(spark):
     left = small_table(spark, [(1, "l"), (2, "m")], "key int, name string")
     right = small_table(spark, [(1, "r", 9)], "key int, name string, n int")
