@@ -7,12 +7,10 @@ and cross-validation are one operation, and a model can serve several holdouts i
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.choices import lookup
 from hustings.learning import SEED
 from hustings.learning.preparation import LearningSet
 from hustings.operators.ranking import with_position
@@ -34,7 +32,7 @@ class Experiment:
     """A learning set with the splits to hold out; ``rows`` are all its rows with their split."""
 
     def __init__(self, data: LearningSet, holdouts: Sequence[int] = (TEST,)):
-        if not data.n_train:
+        if not data.classes:
             raise ValueError(f"there are no labelled rows of {data.train_year} to learn from")
         self.data = data
         self.holdouts = tuple(holdouts)
@@ -77,12 +75,6 @@ def with_folds(data: LearningSet, n_folds: int = N_FOLDS, seed: int = SEED) -> D
     """
     shuffled = F.xxhash64(F.lit(seed), data.key)
     stretch_bits = max(4, (data.n_train // MAX_ROWS_PER_TASK).bit_length())
-    lined_up = with_position(
-        data.rows.where(data.is_training),
-        [LABEL],
-        [shuffled, data.key],
-        F.shiftright(shuffled, 64 - stretch_bits),
-    )
-    class_starts = dict(zip(data.classes, accumulate(data.class_sizes.values(), initial=0)))
-    turn = lookup(F.col(LABEL), class_starts, 0) + F.col("position")
-    return lined_up.withColumn("fold", (turn % n_folds).cast("int")).drop("position")
+    stretch = F.struct(LABEL, F.shiftright(shuffled, 64 - stretch_bits))
+    lined_up = with_position(data.rows.where(data.is_training), [], [shuffled, data.key], stretch)
+    return lined_up.withColumn("fold", (F.col("position") % n_folds).cast("int")).drop("position")

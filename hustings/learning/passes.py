@@ -32,6 +32,10 @@ class Block(NamedTuple):
     class_index: np.ndarray
     split: np.ndarray
 
+    def where(self, kept: np.ndarray) -> Block:
+        """Some of the rows."""
+        return Block(*(column[kept] for column in self))
+
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix with a row for each."""
@@ -60,7 +64,7 @@ def cached_blocks(examples: DataFrame) -> Iterator[RDD]:
     def unpack(row: tuple[int, bytes]) -> Block:
         n_rows, cells = row
         matrix = np.frombuffer(cells).reshape(n_rows, -1)
-        return Block(matrix[:, 2:], matrix[:, 0].astype(np.int16), matrix[:, 1].astype(np.int8))
+        return Block(matrix[:, 2:], matrix[:, 0].astype(np.int32), matrix[:, 1].astype(np.int16))
 
     numbers = examples.select(F.concat(F.array("class_index", "split"), "features"))
     blocks = numbers.mapInArrow(pack, "n_rows bigint, cells binary").rdd.map(unpack)
@@ -78,17 +82,18 @@ def sum_over(blocks: RDD, contribution: Callable[[Any], np.ndarray]) -> np.ndarr
     return parts.treeReduce(np.add, depth) if depth > 1 else parts.reduce(np.add)
 
 
-def draw(examples: DataFrame, n_rows: int, size: int) -> DataFrame:
-    """About ``size`` of the ``n_rows`` examples, picked by a seeded hash of their id.
+def is_drawn(share: float | Column) -> Column:
+    """Whether an example is among a share of them, picked by a seeded hash of their id.
 
-    This only places landmarks, such as bin edges; models are always fitted on all rows.
+    This only places landmarks and borders; models are always fitted on all rows.
     """
-    return examples.where(_ticket() <= (2 * size / n_rows - 1) * 2.0**63)
+    return _ticket() <= (2 * share - 1) * 2.0**63
 
 
 def draw_points(examples: DataFrame, n_rows: int, size: int) -> np.ndarray:
-    """The distinct feature vectors among ``size`` drawn examples."""
-    drawn = draw(examples, n_rows, 2 * size + 100).orderBy(_ticket()).select("features").take(size)
+    """The distinct feature vectors among ``size`` examples, drawn from about ``n_rows``."""
+    likely = examples.where(is_drawn((2 * size + 100) / n_rows))
+    drawn = likely.orderBy(_ticket()).select("features").take(size)
     return np.unique(np.array([row["features"] for row in drawn]), axis=0)
 
 

@@ -1,20 +1,19 @@
 """From labelled communes to model inputs. Every statistic comes from the training year alone."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.columns import unpivot_numbers
-from hustings.operators.ranking import first_rows
+from hustings.operators.ranking import first_rows, with_sorted_position
 from hustings.runtime import concurrently, materialize
 from hustings.sources.schemas import LABEL, MODEL_FEATURES
 
 TRAIN_YEAR = 2017
 TEST_YEAR = 2022
-MAX_CLASSES = 1_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +39,6 @@ class LearningSet:
     """Prepared training and test rows, identified by ``key``.
 
     ``scales`` covers those ``features`` that have training values, and the models use only those.
-    ``class_sizes`` counts the training rows by label, in code point order.
     """
 
     rows: DataFrame
@@ -48,18 +46,22 @@ class LearningSet:
     train_year: int
     features: tuple[str, ...]
     scales: dict[str, FeatureScale]
-    class_sizes: dict[str, int]
+    n_train: int
     n_test: int
 
-    @property
-    def classes(self) -> list[str]:
-        """The training labels; a label's place here is its class index."""
-        return list(self.class_sizes)
+    def class_sizes(self) -> DataFrame:
+        """Each training label with its ``count`` of rows."""
+        return self.rows.where(self.is_training).groupBy(LABEL).count()
 
-    @property
-    def n_train(self) -> int:
-        """The number of training rows."""
-        return sum(self.class_sizes.values())
+    def class_table(self) -> DataFrame:
+        """Each training label with its ``class_index``, its place in code point order."""
+        numbered = with_sorted_position(self.class_sizes(), [], [LABEL])
+        return numbered.select(LABEL, F.col("position").cast("int").alias("class_index"))
+
+    @cached_property
+    def classes(self) -> list[str]:
+        """The training labels by class index, for models, which have parameters for each anyway."""
+        return sorted(label for label, _ in self.class_sizes().collect())
 
     @property
     def is_training(self) -> Column:
@@ -105,23 +107,15 @@ def prepare(
     kept = materialize(distinct_communes(communes, key, (train_year, test_year)))
     is_training, labelled = F.col("annee") == train_year, F.col(LABEL).isNotNull()
 
-    training = kept.where(is_training).withColumn("labelled", labelled)
-    by_class = kept.where(labelled).groupBy(F.when(is_training, F.col(LABEL))).count()
-    statistics, sizes = concurrently(
-        communes.sparkSession,
-        _feature_statistics(training, present).collect,
-        lambda: dict(by_class.take(MAX_CLASSES + 2)),
+    sizes = kept.where(labelled).agg(F.count_if(is_training), F.count_if(~is_training))
+    statistics, (n_train, n_test) = concurrently(
+        communes.sparkSession, feature_scales(kept.where(is_training), present).collect, sizes.first
     )
-    n_test = sizes.pop(None, 0)
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{LABEL} has over {MAX_CLASSES} values, which is no set of classes")
-
-    found = {row["feature"]: _feature_scale(row) for row in statistics if row["fill"] is not None}
-    scales = {name: found[name] for name in present if name in found}
+    found = {row.feature: FeatureScale(row.fill, row.mean, row.deviation) for row in statistics}
+    scales = {name: found[name] for name in present if name in found and found[name].fill is not None}
     rows = kept.where(labelled).withColumns({name: F.expr(f"double({name})") for name in present})
     filled = rows.fillna({name: scale.fill for name, scale in scales.items()}) if scales else rows
-    class_sizes = dict(sorted(sizes.items()))
-    return LearningSet(filled, key, train_year, present, scales, class_sizes, n_test)
+    return LearningSet(filled, key, train_year, present, scales, n_train, n_test)
 
 
 def distinct_communes(
@@ -137,33 +131,29 @@ def sql_double(value: float) -> str:
     return f"double('{value!r}')"
 
 
-def _feature_statistics(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: its mean over all rows, and the moments of its values in labelled rows."""
+def feature_scales(training: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``feature``: the fields of :class:`FeatureScale`, and the labelled ``n_train``.
+
+    The fill value is the mean over all rows. The moments are those of the labelled rows once
+    filled, pooled from the moments of their given values and the fill value.
+    """
 
     def exact_mean(value: Column) -> Column:
         """A mean that is the value itself for a constant, so that it stays one once filled."""
         return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
-    given = F.when(F.col("labelled"), F.col("value"))
+    given = F.when(F.col(LABEL).isNotNull(), F.col("value"))
+    fill = exact_mean(F.col("value"))
+    given_mean = F.coalesce(exact_mean(given), fill)
+    given_variance = F.when(F.min(given) < F.max(given), F.var_pop(given)).otherwise(0.0)
+    share, gap = F.zeroifnull(F.try_divide(F.count(given), F.count(LABEL))), fill - given_mean
     return (
-        unpivot_numbers(training, ["labelled"], features, "feature")
-        .groupBy("feature")
+        unpivot_numbers(training, [*by, LABEL], features, "feature")
+        .groupBy(*by, "feature")
         .agg(
-            exact_mean(F.col("value")).alias("fill"),
-            F.count_if("labelled").alias("n_labelled"),
-            F.count(given).alias("n_given"),
-            exact_mean(given).alias("mean"),
-            F.when(F.min(given) < F.max(given), F.var_pop(given)).otherwise(0.0).alias("variance"),
+            fill.alias("fill"),
+            (given_mean + (1 - share) * gap).alias("mean"),
+            F.sqrt(share * (given_variance + (1 - share) * gap * gap)).alias("deviation"),
+            F.count(LABEL).alias("n_train"),
         )
     )
-
-
-def _feature_scale(statistics: Row) -> FeatureScale:
-    """The moments after filling, pooled from those of the given values and the fill value."""
-    fill = statistics["fill"]
-    if not statistics["n_given"]:
-        return FeatureScale(fill, fill, 0.0)
-    given_share = statistics["n_given"] / statistics["n_labelled"]
-    gap = fill - statistics["mean"]
-    variance = given_share * (statistics["variance"] + (1 - given_share) * gap * gap)
-    return FeatureScale(fill, statistics["mean"] + (1 - given_share) * gap, math.sqrt(variance))

@@ -96,18 +96,17 @@ def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None
     A test label unseen in training gets no index, and is reported.
     """
     data, warehouse = learning_set(spark, data_dir), Warehouse(spark, out_dir)
-    index = data.class_index(F.col(LABEL))
-    unseen = data.rows.where(index.isNull()).groupBy(LABEL).agg(F.count("*").alias("n_rows"))
-    n_unseen = warehouse.report_rows("unseen_labels", unseen)
-    warehouse.report("labels", classes=data.classes, n_unseen_labels=n_unseen)
-    return data.rows.select(
-        "row_id",
-        "annee",
-        LABEL,
-        index.alias("class_index"),
-        data.class_name(index).alias("decoded"),
-        lookup(F.col(LABEL), BLOC_CODES).alias("bloc_code"),
+    classes = data.class_table()
+    encoded = attach_summary(data.rows, classes.withColumn("decoded", F.col(LABEL)), [LABEL])
+    unseen = encoded.where(F.isnull("class_index")).groupBy(LABEL).agg(F.count("*").alias("n_rows"))
+    n_classes, n_unseen = concurrently(
+        spark,
+        lambda: warehouse.report_rows("classes", classes),
+        lambda: warehouse.report_rows("unseen_labels", unseen),
     )
+    warehouse.report("labels", n_classes=n_classes, n_unseen_labels=n_unseen)
+    bloc_code = lookup(F.col(LABEL), BLOC_CODES).alias("bloc_code")
+    return encoded.select("row_id", "annee", LABEL, "class_index", "decoded", bloc_code)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

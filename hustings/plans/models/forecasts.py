@@ -4,6 +4,8 @@ The label is the bloc with the greatest share, so models that see the shares mos
 The two forecasts here show how much can be told beforehand.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import LABEL
 from hustings.sources.warehouse import Warehouse
 
+PREPARED_TABLE = "models/prepared"
 TEST_SCORES_TABLE = "models/test_scores"
 PREDICTIONS_TABLE = "models/predictions"
 
@@ -33,7 +36,8 @@ def indicator_only_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = prepare(Inputs(spark, data_dir).labelled_communes(), features=HEADLINE_MEASURES)
     predicted = logistic.predict(Experiment(data))
-    baseline = F.lit(max(data.classes, key=data.class_sizes.get)).alias("baseline")
+    commonest = data.class_sizes().orderBy(F.desc("count"), LABEL).first()
+    baseline = F.lit(commonest[LABEL]).alias("baseline")
     return predicted.select("row_id", "code_geo", LABEL, "prediction", baseline)
 
 
@@ -71,7 +75,7 @@ def raw_to_predictions(
     """From the raw sources to the best model's predicted winner of every commune.
 
     All sources are checked before any work starts. Every stage's table is stored, and a run on
-    the same ``out_dir`` reuses the stages that are finished.
+    the same ``out_dir`` reuses the finished stages whose source files have not changed since.
     """
     pairing = {year: SOURCE_YEARS[year] for year in (train_year, test_year) if year in SOURCE_YEARS}
     if len(pairing) != 2:
@@ -87,6 +91,7 @@ def raw_to_predictions(
 
     dataset = finished[DATASET_STAGE]
     data = prepare(dataset.rows, key="code_geo", train_year=train_year, test_year=test_year)
+    data = replace(data, rows=warehouse.write(PREPARED_TABLE, data.rows))
     predictions = predict_with(data)
     ranking = rank_models(predictions, data.classes)
     scores = "model string, test_accuracy double, test_f1 double, n_errors bigint"

@@ -13,8 +13,10 @@ from hustings.learning import boosting, forest, logistic, neighbours, svm
 from hustings.learning.experiment import FOLDS, TEST, Experiment, with_folds
 from hustings.learning.passes import cached_blocks, sum_over
 from hustings.learning.preparation import prepare
+from hustings.learning.space import principal_axes
 from hustings.plans.indicators.socio import HEADLINE_MEASURES
 from hustings.plans.models import classifiers
+from hustings.plans.models.comparison import error_pairs
 from hustings.plans.models.features import (
     encode_labels,
     learning_set,
@@ -139,6 +141,34 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, medium_data, cel
     assert (found.distance <= found.id.map(seventh) + 1e-9).mean() >= 0.97
 
 
+def test_ten_times_the_rows_cost_at_most_twice_the_approximate_comparisons():
+    def comparisons(n_rows):
+        points = rng.normal(size=(n_rows + 200, 7)) @ mixing
+        cell = neighbours.Cell(points[200:], np.zeros(n_rows), principal_axes(points))
+        asked = (points[:200], np.ones(200))
+        hits = cell.nearest(*asked, np.full(200, np.inf), 7, neighbours.APPROXIMATE_REACH)
+        n_compared = cell.n_compared
+        cell.nearest(*asked, seventh := np.full(200, np.inf), 7, reach=1)
+        assert (hits.distance <= seventh[hits.query]).mean() >= 0.9
+        return n_compared
+
+    mixing = (rng := np.random.default_rng(3)).normal(size=(7, 17))
+    assert comparisons(200_000) <= 2 * comparisons(20_000)
+
+
+def test_mistakes_are_ranked_by_number_and_then_by_name(spark, tmp_path, out_dir):
+    places = {"GAUCHE": 0, "DROITE": 100}
+    rows = [labelled(2017, f"{b}{n}", b, inscrits=places[b]) for b in places for n in range(7)]
+    tested = [("GAUCHE", 99), ("DROITE", 1), ("NEW", 2), ("NEW", 3), ("GAUCHE", 4)]
+    rows += [labelled(2022, str(place), label, inscrits=place) for label, place in tested]
+    assert tuples(error_pairs(spark, write_tables(tmp_path, labelled_communes=rows), out_dir)) == [
+        ("DROITE", "GAUCHE", 1, 2),
+        ("GAUCHE", "DROITE", 1, 3),
+        ("NEW", "GAUCHE", 2, 1),
+    ]
+    assert report(out_dir, "error_pairs") == {"n_test": 5, "n_errors": 4, "pct_errors": 80}
+
+
 def test_all_training_rows_are_neighbours_when_there_are_few(spark, tmp_path):
     rows = [labelled(2017, "a", "GAUCHE", inscrits=0), labelled(2017, "b", "DROITE", inscrits=2)]
     data = write_tables(tmp_path, labelled_communes=[*rows, labelled(2022, "a", "X", inscrits=1)])
@@ -247,7 +277,7 @@ def test_the_hinge_loss_is_minimised_closely(spark, small_data):
     train, _, features = standardized(small_data)
     lift = svm.KernelFeatures.around(train[features].to_numpy(), 1 / 17)
     with cached_blocks(experiment.arrange(experiment.examples(scaled=True))) as blocks:
-        (weights,) = svm.minimise_hinge_loss(blocks, lift, [(TEST, 0)]).values()
+        (weights,) = svm.minimise_hinge_loss(blocks, {TEST: lift}, [(TEST, 0)])[0].values()
     rows = lift(train[features].to_numpy())
     side = np.where(train[LABEL] == experiment.data.classes[0], 1, -1)
     reached = np.maximum(1 - side * (rows @ weights), 0).sum() + (weights[:-1] ** 2).sum() / 2
@@ -266,11 +296,71 @@ def test_the_hinge_loss_is_minimised_closely(spark, small_data):
     assert 1 <= reached / (side @ dual - dual @ kernel @ dual / 2) <= 1.03
 
 
-def test_boosted_trees_of_a_holdout_ignore_its_labels_and_the_other_holdouts(spark, small_data):
+@pytest.fixture(scope="module")
+def same_but_for_the_holdout(spark, small_data):
+    """One experiment, and another in which the held-out fold has other features and labels."""
     data = learning_set(spark, small_data)
     together, alone = Experiment(data, (TEST, 3)), Experiment(data, (3,))
-    relabelled = F.when(F.col("split") == 3, "DIVERS").otherwise(F.col(LABEL))
-    alone.rows = alone.rows.withColumn(LABEL, relabelled)
+    changed = {name: 7 - 3 * F.col(name) for name in data.features} | {LABEL: F.lit("DIVERS")}
+    alone.rows = alone.rows.withColumns(
+        {name: F.when(F.col("split") == 3, new).otherwise(F.col(name)) for name, new in changed.items()}
+    )
+    return data, together, alone
+
+
+def test_a_holdouts_support_vector_classifier_ignores_its_rows(same_but_for_the_holdout):
+    _, together, alone = same_but_for_the_holdout
+    shared, own = svm.fit(together)[1], svm.fit(alone)[0]
+    np.testing.assert_array_equal(shared.lift.landmarks, own.lift.landmarks)
+    np.testing.assert_allclose(shared.weights, own.weights, atol=1e-9)
+    assert shared.n_passes == own.n_passes > 2
+
+
+def test_bin_edges_are_exact_quantiles_of_all_fitted_rows(spark, tmp_path):
+    values = np.random.default_rng(1).standard_cauchy(60_000).astype(np.float32)
+    rows = [labelled(2017, str(n), "GAUCHE", pct_cand1=x) for n, x in enumerate(values.tolist())]
+    data = learning_set(spark, write_tables(tmp_path, labelled_communes=rows))
+    expected = np.quantile(values, np.arange(1, 32) / 32, method="inverted_cdf")
+    np.testing.assert_array_equal(boosting.fit(Experiment(data), 0).bin_edges[0, 0], expected)
+
+
+def test_there_may_be_any_number_of_labels(spark, tmp_path):
+    rows = [labelled(2017, str(n), f"L{n:04d}", inscrits=n) for n in reversed(range(1_201))]
+    data = write_tables(tmp_path, labelled_communes=rows)
+    encoded = tuples(encode_labels(spark, data), "class_index", "decoded")
+    assert encoded == [(n, f"L{n:04d}") for n in range(1_201)]
+    assert sorted(Counter(tuples(stratified_folds(spark, data), "fold")).values()) == [240] * 4 + [241]
+    model = boosting.fit(Experiment(learning_set(spark, data)), n_iterations=1)
+    assert model.classify(0, np.array([[0.0], [1_200.0]])) == pytest.approx([0, 1_200], abs=40)
+
+
+def test_the_logistic_minimum_is_reached_without_the_whole_hessian():
+    rng = np.random.default_rng(2)
+    classes = np.arange(600) % 30
+    train = pd.DataFrame(rng.normal(size=(30, 3))[classes] + rng.normal(size=(600, 3)) / 2)
+    exact = ExactLogistic(train.assign(**{LABEL: classes}), [0, 1, 2])
+    solved = logistic.minimise_log_loss(
+        lambda trials: logistic.loss_terms(trials[0], train.to_numpy(), classes), {0: (30, 4)}
+    )
+    assert exact.objective(solved[0]) == pytest.approx(exact.objective(exact.weights), rel=1e-6)
+
+
+def test_forest_importances_are_mean_shares_of_each_trees_weighted_gains(spark, small_data):
+    def gains(node, found):
+        if node.numDescendants():
+            found[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            gains(node.rightChild(), gains(node.leftChild(), found))
+        return found
+
+    data = learning_set(spark, small_data)
+    trees = forest._grow(forest._labelled_vectors(Experiment(data)))._java_obj.trees()
+    by_tree = [gains(tree.rootNode(), np.zeros(len(data.scales))) for tree in trees]
+    expected = np.mean([own / own.sum() for own in by_tree if own.any()], axis=0)
+    np.testing.assert_allclose(list(forest.importances(data).values()), expected)
+
+
+def test_boosted_trees_of_a_holdout_ignore_its_rows_and_other_holdouts(same_but_for_the_holdout):
+    data, together, alone = same_but_for_the_holdout
     first, second = (boosting.fit(experiment, n_iterations=12) for experiment in (together, alone))
     assert [trees.depth for trees in first.iterations] == [boosting.MAX_DEPTH] * 12
     for shared, own in zip(first.iterations, second.iterations, strict=True):
@@ -289,7 +379,7 @@ def test_boosted_leaves_are_newton_steps_on_the_loss_left_by_all_earlier_trees(s
         node = 0
         while node < trees.feature.shape[1]:
             feature = trees.feature[tree, node]
-            n_edges_below = (model.bin_edges[feature] < point[feature]).sum()
+            n_edges_below = (model.bin_edges[0, feature] < np.float32(point[feature])).sum()
             node = 2 * node + (2 if n_edges_below > trees.threshold[tree, node] else 1)
         return node - trees.feature.shape[1]
 

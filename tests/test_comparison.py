@@ -171,6 +171,7 @@ def test_raw_sources_lead_to_predictions(spark, medium_data, out_dir):
     assert rows.correct.mean() == scores[model] == max(scores.values()) >= 0.85
     stages = report(out_dir, "raw_to_predictions")["stages"]
     assert stages["build_model_dataset"]["rows_out"] == len(dataset)
+    assert spark.read.parquet(f"{out_dir}/models/prepared").count() == stages["prepare"]["rows_out"]
     assert all(0 < stage["rows_in"] and 0 < stage["rows_out"] for stage in stages.values())
 
 
