@@ -175,6 +175,19 @@ def populations(inputs: Inputs, years: Collection[int] = CENSUS_YEARS) -> DataFr
     )
 
 
+def census_rows_of(inputs: Inputs, years: Collection[int], department: str) -> DataFrame:
+    """Every row of the census source, and whether it is ``kept`` for these years and department.
+
+    A detailed sheet names the department in each row, a compact one once for all.
+    """
+    layouts = detailed_layouts(census_sheets(inputs, set(years) & set(DETAILED_YEARS)))
+    places = layouts.select(*SHEET_KEY, F.col("place.code_departement").cast("int").alias("place"))
+    in_cell = F.when(F.col("annee").isin(*DETAILED_YEARS), F.get("cellules", F.col("place") - 1))
+    kept = in_department(department_code(in_cell.otherwise(F.col("departement"))), department)
+    rows = attach_summary(inputs.population_sheets(), places, SHEET_KEY)
+    return rows.select((F.col("annee").isin(list(years)) & kept).alias("kept"))
+
+
 def sheet_header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the header of each 2011 and 2016 census sheet is, and which column names it has."""
     sheets = census_sheets(Inputs(spark, data_dir), DETAILED_YEARS)
@@ -230,6 +243,7 @@ def clean_population_2011_2016(
     warehouse.report(
         "population_2011_2016",
         n_rejected_sheets=n_rejected,
+        n_broken_lines=_report_broken_lines(sheets, warehouse, "2011_2016"),
         failed_years={year: str(error) for year, error in failures.items()},
         years=figures_by_year(result.groupBy("annee").agg(*_key_figures(result, "code_commune"))),
     )
@@ -267,7 +281,10 @@ def clean_population_2021(
         F.try_sum("population_municipale").alias("total_population"),
     )
     warehouse.report(
-        f"population_{year}", n_rejected_sheets=n_rejected, years=figures_by_year(summary)
+        f"population_{year}",
+        n_rejected_sheets=n_rejected,
+        n_broken_lines=_report_broken_lines(sheets, warehouse, str(year)),
+        years=figures_by_year(summary),
     )
     return stored
 
@@ -320,6 +337,15 @@ def _rejected_sheets(sheets: DataFrame, layouts: DataFrame, required: dict[str,
     )
 
 
+def _report_broken_lines(sheets: DataFrame, warehouse: Warehouse, years: str) -> int:
+    """Set aside the lines of text exports that could not be split into cells, and count them."""
+    broken, name = sheets.where(F.col("cellules").isNull()), f"broken_lines_{years}"
+    if broken.isEmpty() and not warehouse.has(f"reports/{name}"):
+        return 0
+    reason = F.lit("broken_quoting").alias("reason")
+    return warehouse.report_rows(name, broken.select(*SHEET_KEY, "ligne", reason))
+
+
 def _key_figures(rows: DataFrame, code: str) -> list[Column]:
     return [
         F.count("*").alias("n_rows"),

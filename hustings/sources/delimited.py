@@ -8,11 +8,11 @@ import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hustings.sources.lines import join_quoted_lines, read_lines
+from hustings.sources.lines import join_quoted_lines, read_lines, without_return
 from hustings.sources.schemas import Schema, SchemaError, conform, to_ddl
 
 # A file whose values may hold line breaks is read by one task, so exports keep files short.
@@ -131,7 +131,7 @@ class TitledFiles:
 
     def header(self) -> list[str]:
         """The column names, which all files must share; none if the files are empty."""
-        found = self._headers.select(_without_return(F.col("text"))).distinct().take(2)
+        found = self._headers.select(without_return(F.col("text"))).distinct().take(2)
         if len(found) > 1:
             raise SchemaError(f"{self._path}: headers differ: {found[0][0]!r}, {found[1][0]!r}")
         names = found[0][0].split(self._dialect.separator) if found else []
@@ -142,12 +142,8 @@ class TitledFiles:
 
         A schema without ``row_id`` gets that column added, rising in file order.
         """
-        record = _without_return(F.col("text"))
+        record = without_return(F.col("text"))
         fields = F.from_csv(record, F.lit(to_ddl(schema)), self._dialect.reader_options())
-        parsed = join_quoted_lines(self._body).select("row_id", fields.alias("fields"))
+        records = join_quoted_lines(self._body, self._dialect.separator)
+        parsed = records.select("row_id", fields.alias("fields"))
         return parsed.select(*([] if "row_id" in schema else ["row_id"]), "fields.*")
-
-
-def _without_return(record: Column) -> Column:
-    """A record without the carriage return of a two-character line end."""
-    return F.regexp_replace(record, r"\r\z", "")

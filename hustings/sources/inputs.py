@@ -8,7 +8,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.filesystem import FilePath
@@ -18,9 +18,10 @@ from hustings.functions.codes import (
     full_code,
     geo_code,
     in_department,
+    may_be_in_department,
 )
 from hustings.operators.blocks import block_numbers, name_blocks
-from hustings.operators.columns import find_column
+from hustings.operators.columns import find_column, quoted
 from hustings.runtime import concurrently, materialize
 from hustings.sources import parties, published, schemas
 from hustings.sources.schemas import RESULT_SHEETS, Schema, SchemaError, conform
@@ -47,8 +48,7 @@ class Inputs:
         raw = self.raw(
             f"votes_{year}", lambda spark, path: published.read_result_sheet(spark, path, year)
         )
-        wanted = in_department(department_code("code_departement"), self.department)
-        return result_sheet(raw, year).where(wanted)
+        return result_sheet(raw, year).where(result_in_department(self.department))
 
     def elections(self, years: Collection[int] = ELECTION_YEARS) -> dict[int, DataFrame]:
         """The result sheets of several elections, by year."""
@@ -57,17 +57,25 @@ class Inputs:
 
     def recounts(self) -> DataFrame:
         """Polling-station rows issued again, as :func:`recount_sheet` returns them."""
-        wanted = in_department(department_code("code_departement"), self.department)
-        return recount_sheet(self.raw(f"votes_{STATION_YEAR}_updates")).where(wanted)
+        sheet = recount_sheet(self.raw(f"votes_{STATION_YEAR}_updates"))
+        return sheet.where(result_in_department(self.department))
 
     def employment(self) -> DataFrame:
         """Weighted head counts by area, year and category, with the area's ``code_geo``."""
         rows = self._declared("employment_obs", schemas.EMPLOYMENT, published.read_employment)
-        return self._restricted(rows.withColumn("code_geo", full_code("geo")))
+        rows = rows.where(may_be_in_department("geo", self.department))
+        return rows.withColumn("code_geo", full_code("geo")).where(area_in_department(self.department))
 
     def crime(self) -> DataFrame:
         """Recorded offences, as :func:`crime_observations` returns them."""
-        return self._restricted(crime_observations(self.raw("crime_obs", published.read_crime)))
+        raw = self.raw("crime_obs", published.read_crime)
+        code = find_column(raw.columns, schemas.CRIME_CODE_FRAGMENTS)
+        rows = crime_observations(raw.where(may_be_in_department(quoted(code), self.department)))
+        return rows.where(area_in_department(self.department))
+
+    def curated_lines(self) -> DataFrame:
+        """Curated tables from elsewhere, one row per line of their comma-separated files."""
+        return self._declared("curated_lines", schemas.CURATED_LINES, published.read_curated_lines)
 
     def crime_lines(self) -> DataFrame:
         """A delivery of crime files, one row per undecoded line."""
@@ -113,6 +121,13 @@ class Inputs:
         """Whether the folder has a source in either form."""
         return self.path(name).exists() or self.path(name, "csv").exists()
 
+    def version(self, *names: str) -> str:
+        """A mark that changes when any file of these sources is added, removed or rewritten."""
+        paths = [self.path(name, form) for name in names for form in ("parquet", "csv")]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([str(path) for path in paths if path.exists()])
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
     def raw(
         self, name: str, read_text: Callable[[SparkSession, str], DataFrame] | None = None
     ) -> DataFrame:
@@ -130,8 +145,16 @@ class Inputs:
     ) -> DataFrame:
         return conform(self.raw(name, read_text), schema, name).select(*schema)
 
-    def _restricted(self, rows: DataFrame) -> DataFrame:
-        return rows.where(in_department(department_of("code_geo"), self.department))
+
+def result_in_department(department: str | None) -> Column:
+    """Whether a row of a result sheet is of the department; always true if none is given."""
+    exactly = in_department(department_code("code_departement"), department)
+    return may_be_in_department("code_departement", department) & exactly
+
+
+def area_in_department(department: str | None) -> Column:
+    """Whether a row's ``code_geo`` is of the department; always true if none is given."""
+    return in_department(department_of("code_geo"), department)
 
 
 def result_sheet(raw: DataFrame, year: int, identity: Schema = schemas.ROW_ID) -> DataFrame:

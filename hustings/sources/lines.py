@@ -3,8 +3,12 @@
 Spark's CSV reader needs the header on a file's first line, and the same one in every file. Files
 with title lines or a header of their own are read through this module instead. Large files are
 still split between tasks.
+
+All quantifiers here are possessive, so that a line of any length matches without backtracking.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,54 +16,66 @@ from hustings.operators.joins import attach_summary
 from hustings.operators.ranking import with_position
 from hustings.runtime import materialize
 
+# Quotes further apart are taken for two stray ones, and the lines between for records of their own.
+MAX_RECORD_LINES = 64
+
 _LINES_PER_STRETCH = 1_000_000
+_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the files: ``row_id``, ``fichier``, ``ligne`` from 0, and ``octets``.
+def in_file_order(scan: DataFrame) -> DataFrame:
+    """Give the rows of a file scan their ``fichier``, their ``ligne`` in it, and a ``row_id``.
 
-    The sizes of a file's splits tell at which line each of them starts. The lines are stored
-    first, because a second scan might split the files differently. ``row_id`` is unique, and rises
-    within each file.
+    Both count from 0, and ``row_id`` runs on through the files in the order of their paths. The
+    sizes of the splits tell at which number each of them starts. The rows are stored first,
+    because a second scan might split the files differently.
     """
-    split = ["fichier", "start"]
-    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("fichier"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").cast("binary").alias("octets"),
-    )
-    lines, size = materialize(scanned), F.col("size")
-    in_file = Window.partitionBy("fichier").orderBy("start")
-    offsets = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-        .select(*split, (F.sum(size).over(in_file) - size - F.col("first")).alias("shift"))
+    split = ["fichier", "_start"]
+    rows = materialize(
+        scan.withColumns(
+            {
+                "fichier": F.col("_metadata.file_path"),
+                "_start": F.col("_metadata.file_block_start"),
+                "_serial": F.monotonically_increasing_id(),
+            }
+        )
     )
-    return attach_summary(lines, offsets, split).select(
-        F.col("serial").alias("row_id"),
-        "fichier",
-        (F.col("serial") + F.col("shift")).alias("ligne"),
-        "octets",
+    counters = {
+        "row_id": Window.partitionBy(F.struct()).orderBy(*split),
+        "ligne": Window.partitionBy("fichier").orderBy("_start"),
+    }
+    shifts = [
+        (F.sum("size").over(window) - F.col("size") - F.col("first")).alias(name)
+        for name, window in counters.items()
+    ]
+    splits = rows.groupBy(*split).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    return (
+        attach_summary(rows, splits.select(*split, F.struct(*shifts).alias("_shift")), split)
+        .withColumns({name: F.col("_serial") + F.col("_shift")[name] for name in counters})
+        .drop("_start", "_serial", "_shift")
     )
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the files, as ``octets``, numbered by :func:`in_file_order`."""
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = in_file_order(scan.select(F.col("value").cast("binary").alias("octets")))
+    return lines.select("row_id", "fichier", "ligne", "octets")
+
+
+def join_quoted_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
     """Turn lines (``row_id``, ``fichier``, ``ligne``, ``text``) into records of the same shape.
 
-    A quoted value may hold line breaks. Its record then starts and ends on a line with an odd
-    number of quotes, so those lines pair up. Only the lines of such records are regrouped.
+    A quoted value may hold line breaks. Its record starts on a line that ends within a field that
+    began with a quote, and ends on the next line with an odd number of quotes, if that one closes
+    the field. Only the lines of such records are regrouped; a stray quote affects no other line.
     """
     quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    unbalanced = lines.where(quotes % 2 == 1).select("fichier", "ligne")
+    unbalanced = lines.where(quotes % 2 == 1)
     if unbalanced.isEmpty():
         return lines
-    stretch = F.floor(F.col("ligne") / _LINES_PER_STRETCH)
-    spans = (
-        with_position(unbalanced, ["fichier"], ["ligne"], stretch)
-        .groupBy("fichier", F.floor(F.col("position") / 2).alias("record"))
-        .agg(F.sequence(F.min("ligne"), F.max("ligne")).alias("lignes"))
-        .select("fichier", "record", F.explode("lignes").alias("ligne"))
+    spans = _record_spans(unbalanced, separator).select(
+        "fichier", F.col("ligne").alias("record"), F.explode(F.sequence("ligne", "end")).alias("ligne")
     )
     marked = attach_summary(lines, spans, ["fichier", "ligne"])
     in_order = F.sort_array(F.collect_list(F.struct("ligne", "text")))
@@ -75,17 +91,17 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     return marked.where(F.col("record").isNull()).unionByName(joined).select(*lines.columns)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a ';'-separated record, quotes still on; null if its quoting is broken.
+def split_fields(record: Column, separator: str = ";", *, inner_quotes: bool = False) -> Column:
+    """The fields of a record, quotes still on; null if its quoting is broken.
 
-    A field has no double quote, or is wholly enclosed in them with inner ones doubled. The
-    quantifiers are possessive so that a line of any length matches without backtracking.
+    A field is wholly enclosed in double quotes, with inner ones doubled, or has none. With
+    ``inner_quotes``, it may have some as plain text, as long as it does not begin with one.
     """
-    field = r'"[^"]*+(?:""[^"]*+)*+"|[^";]*+'
-    closed = F.concat(record, F.lit(";"))
+    field, between = _field(separator, inner_quotes), re.escape(separator)
+    closed = F.concat(record, F.lit(separator))
     return F.when(
-        closed.rlike(rf"\A(?:(?:{field});)*+\z"),
-        F.regexp_extract_all(closed, F.lit(f"({field});"), 1),
+        closed.rlike(rf"\A(?:{field}{between})*+\z"),
+        F.regexp_extract_all(closed, F.lit(f"({field}){between}"), 1),
     )
 
 
@@ -93,3 +109,42 @@ def unquote(field: Column) -> Column:
     """The text of a field from :func:`split_fields`."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def without_return(record: Column) -> Column:
+    """A record without the carriage return of a two-character line end."""
+    return F.regexp_replace(record, r"\r\z", "")
+
+
+def _field(separator: str, inner_quotes: bool) -> str:
+    between = re.escape(separator)
+    bare = f'(?!")[^{between}]*+' if inner_quotes else f'[^"{between}]*+'
+    return f'(?:"{_WITHIN_QUOTES}"|{bare})'
+
+
+def _record_spans(unbalanced: DataFrame, separator: str) -> DataFrame:
+    """The first ``ligne`` and the ``end`` of each record that has several lines."""
+    field, between = _field(separator, inner_quotes=True), re.escape(separator)
+    roles = unbalanced.select(
+        "fichier",
+        "ligne",
+        F.floor(F.col("ligne") / _LINES_PER_STRETCH).alias("stretch"),
+        F.col("text").rlike(rf'\A(?:{field}{between})*+"{_WITHIN_QUOTES}\z').alias("opens"),
+        F.col("text").rlike(rf'\A{_WITHIN_QUOTES}"(?:{between}{field})*+\r?\z').alias("closes"),
+    )
+    numbered = materialize(with_position(roles, ["fichier"], ["ligne"], F.col("stretch")))
+    following = numbered.selectExpr("fichier", "position - 1 AS position", "ligne AS end", "closes")
+    pairs = numbered.drop("closes").join(following, ["fichier", "position"])
+    fits = F.col("opens") & F.col("closes") & (F.col("end") - F.col("ligne") < MAX_RECORD_LINES)
+
+    # A line may look like both an end and a start. Of fitting pairs in a row, every other counts.
+    misfit = F.when(~fits, F.col("position"))
+    earlier = Window.partitionBy("fichier").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pairs.groupBy("fichier", "stretch").agg(F.max(misfit).alias("carried"))
+    carried = carried.withColumn("carried", F.max("carried").over(earlier))
+    within = F.max(misfit).over(Window.partitionBy("fichier", "stretch").orderBy("position"))
+    return (
+        pairs.join(carried, ["fichier", "stretch"])
+        .withColumn("turn", F.col("position") - F.coalesce(within, "carried", F.lit(-1)))
+        .where(fits & (F.col("turn") % 2 == 1))
+    )

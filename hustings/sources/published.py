@@ -1,6 +1,7 @@
 """The sources as their publishers issue them: ';'-separated files and spreadsheet exports.
 
 Each reader returns the table that the source's Parquet form would hold, ``row_id`` included.
+Several files count in the order of their paths.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 from hustings.operators.columns import quoted
 from hustings.sources import schemas
 from hustings.sources.delimited import COMMAS, Dialect, TitledFiles, read_delimited, read_header
-from hustings.sources.lines import join_quoted_lines, read_lines, split_fields, unquote
+from hustings.sources.lines import (
+    in_file_order,
+    join_quoted_lines,
+    read_lines,
+    split_fields,
+    unquote,
+    without_return,
+)
 from hustings.sources.schemas import RESULT_SHEETS, Schema, SchemaError
 
 # No record of these files spans lines, so a large file can be split between tasks.
@@ -38,9 +46,12 @@ def read_result_sheet(spark: SparkSession, path: str, year: int) -> DataFrame:
 
 
 def read_population_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Exports of census sheets, one file per year and department; an empty cell is null."""
+    """Exports of census sheets, one file per year and department; an empty cell is null.
+
+    A row whose quoting is broken has null ``cellules``, and the jobs report it.
+    """
     lines = read_lines(spark, path).withColumn("text", F.decode("octets", "UTF-8")).drop("octets")
-    fields = split_fields(F.regexp_replace("text", r"\r\z", ""))
+    fields = split_fields(without_return(F.col("text")), inner_quotes=True)
     well_named = F.col("fichier").rlike(_CENSUS_FILE_NAME)
     complaint = F.concat(F.lit("a census file must be named <year>_<department>: "), "fichier")
     year = F.when(well_named, F.regexp_extract("fichier", _CENSUS_FILE_NAME, 1))
@@ -70,6 +81,13 @@ def read_crime_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumn("octets", bare.otherwise(line))
 
 
+def read_curated_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of UTF-8 curated files, which lie in a folder per table."""
+    text = F.regexp_replace(F.decode("octets", "UTF-8"), r"\A\x{FEFF}", "")
+    table = F.split_part("fichier", F.lit("/"), F.lit(-2))
+    return read_lines(spark, path).withColumns({"dossier": table, "texte": without_return(text)})
+
+
 def read_candidate_parties(spark: SparkSession, path: str) -> DataFrame:
     """A list of candidate names with their parties."""
     return _read_by_name(spark, path, schemas.CANDIDATE_PARTIES, PLAIN_FILES)
@@ -90,6 +108,7 @@ def _read_by_name(spark: SparkSession, path: str, declared: Schema, dialect: Dia
     names = [name.lower() for name in read_header(spark, path, dialect)]
     schema = {name: declared.get(name, "string") for name in names}
     rows = read_delimited(spark, path, schema, dialect)
+    if "row_id" in declared and "row_id" not in names:
+        rows = in_file_order(rows).select("row_id", *map(quoted, names))
     text = [name for name, kind in schema.items() if kind == "string"]
-    rows = rows.withColumns({name: F.nullif(F.col(quoted(name)), F.lit("")) for name in text})
-    return rows if "row_id" in names else rows.withColumn("row_id", F.monotonically_increasing_id())
+    return rows.withColumns({name: F.nullif(F.col(quoted(name)), F.lit("")) for name in text})

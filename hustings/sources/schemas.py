@@ -68,6 +68,16 @@ ROW_ID = parse("row_id bigint")
 UPDATE_ID = parse("update_id bigint")
 ENTRY_TIME = parse("saisi_le timestamp")
 
+# Streams need the station sheet's columns by name. Only its first candidate block has names, and
+# the columns of the other eleven are called after their place in the sheet.
+_NAMED = {**RESULT_SHEETS[2022].fixed, **RESULT_SHEETS[2022].block}
+_UNNAMED = {
+    f"unnamed_{place}": kind
+    for place, kind in enumerate([*RESULT_SHEETS[2022].block.values()] * 11, len(_NAMED))
+}
+STATION_FEED = ROW_ID | ENTRY_TIME | _NAMED | _UNNAMED
+RECOUNT_FEED = UPDATE_ID | ENTRY_TIME | _NAMED | _UNNAMED
+
 CANDIDATE_PARTIES = ROW_ID | parse("nom string, parti string")
 PARTY_BLOCS = parse("parti string, bloc string")
 POPULATION_SHEETS = ROW_ID | parse(
@@ -82,6 +92,7 @@ CRIME_FIGURES = parse(
     "taux_pour_mille string, est_diffuse string, insee_pop double"
 )
 CRIME_LINES = ROW_ID | parse("fichier string, ligne int, octets binary")
+CURATED_LINES = ROW_ID | parse("dossier string, fichier string, ligne int, texte string")
 
 # The name of a crime file's commune column changes by edition, but contains one of these.
 CRIME_CODE_FRAGMENTS = ("codgeo", "cod_geo")

@@ -10,20 +10,21 @@ from hustings.plans.audits.files import inferred_columns
 from hustings.plans.elections.curated import clean_votes_2017
 from hustings.plans.indicators.crime import clean_crime
 from hustings.plans.indicators.crime_delivery import crime_file_check
-from hustings.plans.indicators.population import clean_population_2021
-from hustings.plans.indicators.unemployment import clean_unemployment
+from hustings.plans.indicators.population import clean_population_2011_2016, clean_population_2021
+from hustings.plans.indicators.unemployment import clean_unemployment, unemployment_by_age
 from hustings.runtime import small_table
 from hustings.sources.delimited import TitledFiles, read_delimited, write_delimited, write_titled
 from hustings.sources.keyed_table import KeyedTable
 from hustings.sources.lines import read_lines, split_fields, unquote
 from hustings.sources.schemas import SchemaError, conform, parse, to_ddl
 from hustings.sources.warehouse import BY_YEAR, Warehouse
-from tests.tables import file_states, tuples
+from tests.tables import file_states, report, tuples
 
 SCHEMA = parse("row_id bigint, text string, number double")
 TEXTS = [
     *("007", " padded\t", "", None, "NA", "null", "#1", "été"),
     *('a;"b",c', '"', "back\\slash\\", "a\nb", "a\r\nb\r", "\n\n", "row_id;text;number", "Title"),
+    *(";\n;", ";\n;", '"\n"'),
 ]
 ROWS = [(number, text, [0.1 + 0.2, None, -1e-300][number % 3]) for number, text in enumerate(TEXTS)]
 
@@ -169,6 +170,36 @@ def test_census_sheets_are_read_from_their_exports(spark, tmp_path):
     assert tuples(curated) == [("2A004", "004", "Val; haut", 4203, None, 2021)]
 
 
+@pytest.mark.parametrize(
+    ("tenth", "ninetieth", "broken"),
+    [('Val "haut', 'Bas"', []), ('"Val', '"Bas', [10, 90]), ('"Val', 'Bas"', [10])],
+)
+def test_stray_quotes_cost_no_other_rows(spark, tmp_path, out_dir, tenth, ninetieth, broken):
+    (folder := tmp_path / "population_sheets.csv").mkdir()
+    names = dict.fromkeys(range(1, 101), "Bourg") | {10: tenth, 90: ninetieth}
+    lines = ["Code département;Code commune;Nom de la commune;Population municipale"]
+    lines += [f"59;{code};{name};5" for code, name in names.items()]
+    (folder / "2016_59.csv").write_text("\n".join(lines))
+    curated = clean_population_2011_2016(spark, str(tmp_path), out_dir)
+    expected = [(f"59{code:03d}", name) for code, name in names.items() if code not in broken]
+    assert tuples(curated, "code_commune", "libelle_commune") == expected
+    assert report(out_dir, "population_2011_2016")["n_broken_lines"] == len(broken)
+    if broken:
+        set_aside = Warehouse(spark, out_dir).read("reports/broken_lines_2011_2016")
+        assert tuples(set_aside) == [(2016, "59", line, "broken_quoting") for line in broken]
+
+
+@pytest.mark.parametrize("larger", ["1_first", "2_revised"])
+def test_files_count_in_the_order_of_their_names(tiny_splits, tmp_path, larger):
+    (folder := tmp_path / "employment_obs.csv").mkdir()
+    for name, unemployed in (("1_first", 10), ("2_revised", 99)):
+        lines = ["geo;geo_object;pcs;age;empsta_enq;time_period;obs_value"]
+        lines += ["59;DEP;_T;Y15T64;2;2016;1"] * 8 * (name == larger)
+        lines += [f"59001;COM;_T;Y15T64;2;2016;{unemployed}", "59001;COM;_T;Y15T64;1T2;2016;100"]
+        (folder / f"{name}.csv").write_text("\n".join(lines))
+    assert tuples(unemployment_by_age(tiny_splits, str(tmp_path)), "taux_chomage") == [(10.0,)]
+
+
 def test_a_stored_table_is_replaced_whole_or_by_year(spark, out_dir):
     warehouse, schema = Warehouse(spark, out_dir), "annee int, x string"
     warehouse.write("t", small_table(spark, [(2011, "gone")], schema), BY_YEAR)
