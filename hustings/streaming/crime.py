@@ -1,43 +1,51 @@
 """The curated crime table, kept current while its source arrives piece by piece.
 
-A median and a distinct count cannot be added up. The stream therefore tallies observations by
-commune, year, kind of offence, population figure and flag; each tally is two numbers, however
-many rows a commune sends. The batch job's own rules then turn the tallies into rates.
+A median and a distinct count cannot be added up, so the stream has no state of its own. Each batch
+stores its observations, and computes the rates of just the communes that it touches anew.
+
+Unflagged rows count only until the first flag is seen anywhere. Their rates are therefore kept
+apart from those of published rows, which take their place from then on.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hustings.operators.columns import find_column
 from hustings.plans.indicators.crime import (
     CRIME_KEY,
     CRIME_YEARS,
     crime_rates,
     has_figures,
     in_scope,
-    keep_published,
+    is_published,
 )
-from hustings.runtime import materialize
+from hustings.sources import schemas
 from hustings.sources.inputs import Inputs, crime_observations
-from hustings.sources.warehouse import BY_YEAR, Warehouse
-from hustings.streaming.feeds import feed
-from hustings.streaming.sinks import keep_current
-
-CURRENT_RATES_TABLE = "current/crime_rates"
+from hustings.sources.keyed_table import KeyedTable
+from hustings.sources.warehouse import Warehouse
+from hustings.streaming.feeds import feed, landed
+from hustings.streaming.sinks import merge_batch, work_off
 
+_FEED = "crime_rates"
 _TALLY_KEY = (*CRIME_KEY, "indicateur", "insee_pop", "est_diffuse")
+_RATES = (
+    "code_geo string, annee int, nb_faits_total double, population_insee double, "
+    "nb_indicateurs bigint, taux_delinquance double"
+)
+
+
+def current_crime_rates(warehouse: Warehouse) -> DataFrame:
+    """The stored rates of all that the stream has taken in; they can be read while it runs."""
+    return _rates_table(warehouse, _has_seen_flag(warehouse)).read()
 
 
 def track_crime_rates(observations: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Tally the observations that have arrived, then store the rates of everything seen so far."""
-    tallies = (
-        observations.groupBy(*_TALLY_KEY)
-        .agg(F.sum("nombre").alias("nombre"), F.count("*").alias("n_rows"))
-        .select(F.struct(*_TALLY_KEY).alias("tally"), "nombre", "n_rows")
-    )
-    stored = keep_current(tallies, ["tally"], warehouse, "crime_tallies")
-    seen = materialize(stored.select("tally.*", "nombre", "n_rows"))
-    rates = crime_rates(keep_published(seen), weight="n_rows")
-    return warehouse.write(CURRENT_RATES_TABLE, rates, BY_YEAR)
+    """Bring the stored rates up to date with every batch that has arrived, and return them."""
+    work_off(observations.writeStream.foreachBatch(partial(_take_in, warehouse)), warehouse, _FEED)
+    return current_crime_rates(warehouse)
 
 
 def stream_crime_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,6 +55,33 @@ def stream_crime_rates(spark: SparkSession, data_dir: str, out_dir: str | None =
         rows = crime_observations(raw).where(in_scope(CRIME_YEARS) & has_figures())
         return rows.select(*_TALLY_KEY, "nombre")
 
-    warehouse = Warehouse(spark, out_dir)
-    observations = feed(Inputs(spark, data_dir), "crime_obs", rows_of, warehouse, "crime_tallies")
-    return track_crime_rates(observations, warehouse)
+    source, warehouse = Inputs(spark, data_dir).path("crime_obs"), Warehouse(spark, out_dir)
+    # Only the name of the commune column is taken from the files, since it changes by edition.
+    names = schemas.CRIME_CODE_FRAGMENTS if (found := landed(source)) is None else found.columns
+    code = {find_column(names, schemas.CRIME_CODE_FRAGMENTS): "string"}
+    declared = schemas.ROW_ID | code | schemas.CRIME_FIGURES
+    return track_crime_rates(feed(source, declared, rows_of, warehouse, _FEED), warehouse)
+
+
+def _take_in(warehouse: Warehouse, observations: DataFrame, batch: int) -> None:
+    """A batch that is run again overwrites its own tallies and rates, and so doubles nothing."""
+    folder = warehouse.folder / "current" / "crime_tallies"
+    tallies = observations.groupBy(*_TALLY_KEY).agg(
+        F.sum("nombre").alias("nombre"), F.count("*").alias("n_rows")
+    )
+    tallies.write.parquet(str(folder / f"batch={batch}"), mode="overwrite")
+    reader = warehouse.spark.read.schema(tallies.schema)
+    new, seen = reader.parquet(str(folder / f"batch={batch}")), reader.parquet(str(folder))
+    flagged = _has_seen_flag(warehouse) or not new.dropna(subset=["est_diffuse"]).isEmpty()
+    touched = seen.join(new.select(*CRIME_KEY).distinct(), list(CRIME_KEY), "left_semi")
+    rates = crime_rates(touched.where(is_published()) if flagged else touched, weight="n_rows")
+    merge_batch(_rates_table(warehouse, flagged), rates, batch)
+
+
+def _has_seen_flag(warehouse: Warehouse) -> bool:
+    return _rates_table(warehouse, flagged=True).latest_revision() is not None
+
+
+def _rates_table(warehouse: Warehouse, flagged: bool) -> KeyedTable:
+    folder = warehouse.folder / "current" / (_FEED if flagged else f"{_FEED}_unflagged")
+    return KeyedTable(folder, CRIME_KEY, StructType.fromDDL(_RATES))

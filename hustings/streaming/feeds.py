@@ -1,45 +1,70 @@
 """Reading a source table as a stream."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hustings.filesystem import MARK_COMMIT
-from hustings.sources.inputs import Inputs
+from hustings.filesystem import MARK_COMMIT, FilePath
+from hustings.operators.columns import stack_tables
+from hustings.sources.schemas import Schema, to_ddl
 from hustings.sources.warehouse import Warehouse
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
+def landed(source: FilePath) -> DataFrame | None:
+    """The files that a source has so far, to check their columns; ``None`` if it has none."""
+    has_files = source.spark.read.schema("unread int").parquet(str(source)).inputFiles()
+    return source.spark.read.parquet(str(source)) if has_files else None
+
+
 def feed(
-    inputs: Inputs,
-    source: str,
+    source: FilePath,
+    schema: Schema,
     rows_of: Callable[[DataFrame], DataFrame],
     warehouse: Warehouse,
     name: str,
 ) -> DataFrame:
-    """Stream ``rows_of`` a source in several batches.
+    """Stream ``rows_of`` a source, read with its declared ``schema``, in several batches.
 
-    ``rows_of`` holds the raw rows to their declared schema and may filter them, row by row.
+    ``rows_of`` checks the raw columns and may filter the rows, one by one.
 
-    A source that is a folder is streamed where it lies, and files that land in it later are picked
-    up by the next run. A source that is a single file is first cut into pieces, under
-    ``feeds/<name>``, which hold only what ``rows_of`` keeps.
+    A folder is streamed where it lies. It may start out empty, and files that land in it later are
+    picked up by the next run. If the first run finds too few files for several batches, as when the
+    source is a single one, those are cut into pieces under ``feeds/<name>``.
     """
-    table, pieces = inputs.raw(source), warehouse.folder / "feeds" / name
-    if inputs.path(source).is_folder():
-        return rows_of(_stream_files(table, str(inputs.path(source))))
-    rows = rows_of(table)
-    if not pieces.is_committed():
-        piece_rows = max(1, math.ceil(rows.count() / MIN_BATCHES))
-        writer = rows.write.options(**MARK_COMMIT, maxRecordsPerFile=piece_rows)
-        writer.parquet(str(pieces), mode="overwrite")
-    return _stream_files(inputs.spark.read.schema(rows.schema).parquet(str(pieces)), str(pieces))
-
-
-def _stream_files(table: DataFrame, folder: str) -> DataFrame:
-    per_batch = min(MAX_FILES_PER_BATCH, math.ceil(len(table.inputFiles()) / MIN_BATCHES))
+    spark, pieces = source.spark, warehouse.folder / "feeds" / name
+    if (found := landed(source)) is not None:
+        rows_of(found)
+    table = spark.read.schema(to_ddl(schema)).parquet(str(source))
+    record = warehouse.folder / "feeds" / f"{name}.json"
+    if (cut_files := record.read_json()) is None:
+        files = table.inputFiles()
+        cut_files = files if len(files) < MIN_BATCHES else []
+        if cut_files:
+            rows = rows_of(table)
+            piece_rows = max(1, math.ceil(rows.count() / MIN_BATCHES))
+            writer = rows.write.options(**MARK_COMMIT, maxRecordsPerFile=piece_rows)
+            writer.parquet(str(pieces), mode="overwrite")
+        record.write_json(cut_files)
+
+    streams = []
+    if cut_files:
+        cut = spark.read.schema(rows_of(table).schema).parquet(str(pieces))
+        streams.append(_stream_files(cut, pieces))
+    if source.is_folder():
+        streams.append(rows_of(_stream_files(table, source, without=cut_files)))
+    return stack_tables(streams)
+
+
+def _stream_files(table: DataFrame, folder: FilePath, without: Sequence[str] = ()) -> DataFrame:
+    per_batch = max(1, min(MAX_FILES_PER_BATCH, math.ceil(len(table.inputFiles()) / MIN_BATCHES)))
     reader = table.sparkSession.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+    rows = reader.option("maxFilesPerTrigger", per_batch).parquet(str(folder))
+    for file in without:
+        # The same location may be spelled with one or three slashes after its scheme.
+        rows = rows.where(~F.col("_metadata.file_path").endswith(file.partition(":")[2].lstrip("/")))
+    return rows

@@ -8,7 +8,7 @@ from hustings.learning.experiment import TEST, Experiment
 from hustings.learning.logistic import LogisticModel
 from hustings.learning.preparation import TEST_YEAR, prepare
 from hustings.sources.inputs import Inputs, labelled_rows
-from hustings.sources.schemas import MODEL_FEATURES
+from hustings.sources.schemas import LABELLED_COMMUNES, MODEL_FEATURES
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming.feeds import feed
 from hustings.streaming.sinks import append
@@ -35,6 +35,7 @@ def stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     if LogisticModel.load(model_file) is None:
         logistic.fit(Experiment(prepare(inputs.labelled_communes())))[TEST].save(model_file)
 
-    communes = feed(inputs, "labelled_communes", labelled_rows, warehouse, "predictions")
+    source = inputs.path("labelled_communes")
+    communes = feed(source, LABELLED_COMMUNES, labelled_rows, warehouse, "predictions")
     arriving = communes.where(F.col("annee") == TEST_YEAR)
     return track_predictions(arriving, LogisticModel.load(model_file), warehouse)

@@ -1,6 +1,7 @@
 """Storing a stream's result so that a restart neither loses nor doubles a row."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,24 +20,27 @@ def keep_current(
     Returns the table's rows once all input that has arrived is in it.
     """
     table = KeyedTable(warehouse.folder / "current" / name, keys, totals.schema)
+    writer = totals.writeStream.outputMode("update").foreachBatch(partial(merge_batch, table))
+    work_off(writer, warehouse, name)
+    return table.read()
 
-    def merge(changed: DataFrame, batch: int) -> None:
-        table.merge(changed, batch)
-        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
-            table.compact()
 
-    _work_off(totals.writeStream.outputMode("update").foreachBatch(merge), warehouse, name)
-    return table.read()
+def merge_batch(table: KeyedTable, changed: DataFrame, batch: int) -> None:
+    """Store the rows that a batch has changed, and now and then a snapshot of all."""
+    table.merge(changed, batch)
+    if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
+        table.compact()
 
 
 def append(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append a stream's rows to a Parquet table, and return it once all arrived input is in it."""
     table = str(warehouse.folder / "current" / name)
-    _work_off(rows.writeStream.format("parquet").option("path", table), warehouse, name)
+    work_off(rows.writeStream.format("parquet").option("path", table), warehouse, name)
     return warehouse.spark.read.schema(rows.schema).parquet(table)
 
 
-def _work_off(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
+def work_off(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
+    """Run a stream from its checkpoint until all input that has arrived is done."""
     checkpoint = str(warehouse.folder / "checkpoints" / name)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:

@@ -4,6 +4,8 @@ No row is ever too late for a count, so there is no watermark. The state is a fe
 row of the result, and every batch is summed within its tasks before it is shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from hustings.plans.elections.communes import located
 from hustings.plans.elections.recounts import IS_STATION, STATION_KEY
 from hustings.plans.elections.stations import bloc_lines, count_stations
 from hustings.sources.inputs import STATION_YEAR, Inputs, recount_sheet, result_sheet
+from hustings.sources.schemas import RECOUNT_FEED, RESULT_SHEETS, STATION_FEED, SchemaError
 from hustings.sources.warehouse import Warehouse
-from hustings.streaming.feeds import feed
+from hustings.streaming.feeds import feed, landed
 from hustings.streaming.sinks import keep_current
 
 STATIONS = f"votes_{STATION_YEAR}"
@@ -70,15 +73,10 @@ def track_count_progress(stations: DataFrame, warehouse: Warehouse) -> DataFrame
 
 
 def track_station_updates(recounts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The latest recount per station. The state remembers each message id, to ignore repeats.
-
-    Repeats are first dropped per input task, so the copies of one message never meet in one place.
-    """
+    """The latest recount per station. The state remembers each message id, to ignore repeats."""
     latest = F.max_by(F.struct(*_RECOUNT), F.struct("saisi_le", "update_id"))
     stations = (
-        recounts.withColumn("input_task", F.spark_partition_id())
-        .dropDuplicates(["update_id", "input_task"])
-        .dropDuplicates(["update_id"])
+        recounts.dropDuplicates(["update_id"])
         .groupBy(*STATION_KEY)
         .agg(latest.alias("latest"), F.count("*").alias("n_updates"))
         .select(*STATION_KEY, "latest.*", "n_updates")
@@ -96,7 +94,7 @@ def stream_commune_votes(
         return sheet.select("code_geo", "exprimes", *block_columns(sheet, ["nom", "voix"]))
 
     warehouse = Warehouse(spark, out_dir)
-    stations = feed(Inputs(spark, data_dir), STATIONS, rows_of, warehouse, "commune_votes")
+    stations = _sheet_feed(Inputs(spark, data_dir), STATIONS, rows_of, warehouse, "commune_votes")
     return track_commune_votes(stations, warehouse)
 
 
@@ -110,7 +108,7 @@ def stream_department_leader(
         return sheet.select("departement", *block_columns(sheet, ["nom", "voix"]))
 
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    stations = feed(inputs, STATIONS, rows_of, warehouse, "department_leader")
+    stations = _sheet_feed(inputs, STATIONS, rows_of, warehouse, "department_leader")
     return track_department_leader(stations, PartyLists(inputs), warehouse)
 
 
@@ -123,7 +121,7 @@ def stream_count_progress(
         return _by_department(raw).select("departement", "saisi_le", "inscrits", "votants")
 
     warehouse = Warehouse(spark, out_dir)
-    stations = feed(Inputs(spark, data_dir), STATIONS, rows_of, warehouse, "count_progress")
+    stations = _sheet_feed(Inputs(spark, data_dir), STATIONS, rows_of, warehouse, "count_progress")
     return track_count_progress(stations, warehouse)
 
 
@@ -136,10 +134,27 @@ def stream_station_updates(
         return recount_sheet(raw).where(IS_STATION).select(*STATION_KEY, *_RECOUNT)
 
     warehouse = Warehouse(spark, out_dir)
-    recounts = feed(Inputs(spark, data_dir), RECOUNTS, rows_of, warehouse, "station_updates")
+    recounts = _sheet_feed(Inputs(spark, data_dir), RECOUNTS, rows_of, warehouse, "station_updates")
     return track_station_updates(recounts, warehouse)
 
 
+def _sheet_feed(
+    inputs: Inputs,
+    source: str,
+    rows_of: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    name: str,
+) -> DataFrame:
+    """Stream station rows. Files with other candidate blocks than the declared ones stop the job."""
+    declared = STATION_FEED if source == STATIONS else RECOUNT_FEED
+    if (found := landed(inputs.path(source))) is not None:
+        missing = [column for column in declared if column not in [*found.columns, "saisi_le"]]
+        further = [column for column in found.columns if column not in declared]
+        if missing or len(further) >= len(RESULT_SHEETS[STATION_YEAR].block):
+            raise SchemaError(f"{source}: columns {missing} are missing and {further} undeclared")
+    return feed(inputs.path(source), declared, rows_of, warehouse, name)
+
+
 def _by_department(raw: DataFrame) -> DataFrame:
     sheet = result_sheet(raw, STATION_YEAR).where(F.col("code_departement").isNotNull())
     return sheet.withColumn("departement", department_code("code_departement"))

@@ -1,6 +1,8 @@
 """Streams that are stopped, restarted and fed more files."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +13,11 @@ from hustings.filesystem import FilePath
 from hustings.learning.logistic import LogisticModel
 from hustings.sources.inputs import Inputs
 from hustings.sources.keyed_table import KeyedTable
-from hustings.sources.schemas import MODEL_FEATURES
+from hustings.sources.schemas import MODEL_FEATURES, SchemaError
+from hustings.sources.warehouse import Warehouse
 from hustings.statements import statement
 from hustings.streaming import sinks, votes
-from hustings.streaming.crime import stream_crime_rates
+from hustings.streaming.crime import current_crime_rates, stream_crime_rates
 from hustings.streaming.scoring import MODEL_FILE, stream_scoring
 from tests.comparison import assert_same_rows, run_sql
 from tests.learning_checks import ExactLogistic, standardized
@@ -46,7 +49,7 @@ class Landing:
         (stream_crime_rates, "crime_obs"),
     ],
 )
-def test_a_stream_resumes_after_a_crash_and_takes_up_new_files(
+def test_a_stream_starts_empty_resumes_after_a_crash_and_takes_up_new_files(
     spark, awkward_data, tmp_path, out_dir, monkeypatch, job, source
 ):
     def crash_after_storing(table, changes, revision):
@@ -55,6 +58,7 @@ def test_a_stream_resumes_after_a_crash_and_takes_up_new_files(
             raise RuntimeError("made-up crash")
 
     landing, merge = Landing(tmp_path / "data", awkward_data, source), KeyedTable.merge
+    assert job(spark, landing.data_dir, out_dir).collect() == []
     landing.land(4, 0, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         patch.setattr(KeyedTable, "merge", crash_after_storing)
@@ -72,6 +76,46 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, small
     assert len(list(Path(out_dir, "checkpoints", "count_progress", "commits").glob("[0-9]"))) == 3
 
 
+def test_a_folders_only_file_takes_several_batches_too(spark, awkward_data, tmp_path, out_dir):
+    landing = Landing(tmp_path / "landing zone é", awkward_data, "votes_2022")
+    landing.land(0)
+    votes.stream_count_progress(spark, landing.data_dir, out_dir)
+    assert len(list(Path(out_dir, "checkpoints", "count_progress", "commits").glob("[0-9]"))) == 3
+    landing.land(1, 2, 3, 4)
+    result = votes.stream_count_progress(spark, landing.data_dir, out_dir)
+    assert_same_rows(result.toArrow(), run_sql(statement("stream_count_progress"), awkward_data))
+
+
+def test_files_that_differ_from_the_declared_sheet_stop_the_stream(spark, tmp_path):
+    renamed = source_table("votes_2022", []).rename_columns({"unnamed_30": "nom_2"})
+    pq.write_table(renamed, tmp_path / "votes_2022.parquet")
+    with pytest.raises(SchemaError, match="unnamed_30"):
+        votes.stream_commune_votes(spark, str(tmp_path))
+
+
+def test_each_batch_brings_the_crime_rates_of_its_communes_up_to_date(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    def merge_and_look(table, changes, revision):
+        changed = merge(table, changes, revision).count()
+        rates = current_crime_rates(Warehouse(spark, out_dir))
+        seen.append((changed, tuples(rates, "code_geo", "taux_delinquance")))
+
+    (folder := tmp_path / "crime_obs.parquet").mkdir()
+    for number, row in enumerate([("59001", 1.0, 100.0), ("59002", 2.0, 100.0), ("59001", 5.0, 300.0)]):
+        pq.write_table(source_table("crime_obs", [offences(*row)]), path := folder / f"{number}.parquet")
+        os.utime(path, (time.time() + number - 10,) * 2)
+    seen, merge = [], KeyedTable.merge
+    monkeypatch.setattr(KeyedTable, "merge", merge_and_look)
+    stream_crime_rates(spark, str(tmp_path), out_dir)
+    assert seen == [
+        (1, [("59001", 10)]),
+        (1, [("59001", 10), ("59002", 20)]),
+        (1, [("59001", 30), ("59002", 20)]),
+    ]
+    assert not Path(out_dir, "checkpoints", "crime_rates", "state").exists()
+
+
 def test_a_late_flag_withdraws_the_unflagged_crime_rows(spark, tmp_path, out_dir):
     def deliver(name, *rows):
         pq.write_table(source_table("crime_obs", rows), folder / f"{name}.parquet")
@@ -97,7 +141,7 @@ def test_arrivals_are_scored_once_by_the_stored_model(spark, awkward_data, tmp_p
     model = LogisticModel.load(FilePath(spark, out_dir) / MODEL_FILE)
     model.save(elsewhere / MODEL_FILE)
     landing = Landing(tmp_path / "data", awkward_data, "labelled_communes")
-    for files in ([0, 1], [2, 3, 4]):
+    for files in ([], [0, 1], [2, 3, 4]):
         landing.land(*files)
         resumed = stream_scoring(spark, landing.data_dir, str(elsewhere))
     at_once = model.score(Inputs(spark, awkward_data).labelled_communes().where("annee = 2022"))
