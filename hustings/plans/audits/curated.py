@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.codes import department_of
-from hustings.functions.numbers import percent
+from hustings.functions.numbers import percent, total
 from hustings.operators.columns import stack_tables, unpivot_numbers
 from hustings.operators.joins import merge_by_key
 from hustings.operators.quantiles import aggregate_with_quantiles
@@ -15,7 +15,7 @@ from hustings.plans.indicators.population import populations
 from hustings.plans.indicators.socio import HEADLINE_MEASURES, commune_indicators
 from hustings.plans.indicators.unemployment import (
     count_unemployment_rates,
-    unemployment_rates,
+    tallied_unemployment_rates,
     unemployment_step_counts,
 )
 from hustings.runtime import concurrently, materialize
@@ -56,26 +56,29 @@ def curated_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main measure of each curated indicator table per year, as a check before publishing."""
     inputs = Inputs(spark, data_dir)
     builders = {
-        "taux_chomage": lambda: unemployment_rates(inputs.employment()),
+        "taux_chomage": lambda: tallied_unemployment_rates(inputs.employment()),
         "taux_delinquance": lambda: crime_rates(usable_rows(inputs.crime())),
         "population_municipale": lambda: populations(inputs),
     }
     tables = concurrently(spark, *builders.values())
     values = stack_tables(
-        unpivot_numbers(table, COMMUNE_KEY, [measure]) for measure, table in zip(builders, tables)
-    )
+        table.withColumns({"measure": F.lit(measure), "value": F.col(measure)})
+        for measure, table in zip(builders, tables)
+    ).select(*COMMUNE_KEY, "measure", "value", F.coalesce("times", F.lit(1)).alias("times"))
+    times, value_sum = F.col("times"), F.sum(F.col("value") * F.col("times"))
     return aggregate_with_quantiles(
         materialize(values),
         ["measure", "annee"],
         "value",
         {"median_value": 0.5},
-        F.count("*").alias("n_rows"),
+        F.sum(times).alias("n_rows"),
         F.count_distinct("code_geo").alias("n_communes"),
-        F.count_if(F.isnull("value")).alias("n_null"),
+        total(F.when(F.isnull("value"), times)).alias("n_null"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.sum("value").alias("sum_value"),
+        (value_sum / F.sum(F.when(F.isnotnull("value"), times))).alias("mean_value"),
+        value_sum.alias("sum_value"),
+        weight="times",
     ).select(
         *("measure", "annee", "n_rows", "n_communes", "n_null"),
         *("min_value", "max_value", "mean_value", "median_value", "sum_value"),

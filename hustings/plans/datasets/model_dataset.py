@@ -1,6 +1,7 @@
 """The training and test sets: wide election rows with their indicators, gaps filled."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.choices import lookup
 from hustings.functions.numbers import percent
-from hustings.operators.columns import unpivot_numbers
+from hustings.operators.columns import stack_tables, unpivot_numbers
 from hustings.operators.profiling import null_cells
 from hustings.operators.quantiles import aggregate_with_quantiles
 from hustings.plans.elections.communes import (
@@ -20,10 +21,10 @@ from hustings.plans.elections.communes import (
     wide_elections,
 )
 from hustings.plans.elections.trends import ABSENT
-from hustings.plans.indicators.population import populations
+from hustings.plans.indicators.population import census_rows_of
 from hustings.plans.indicators.socio import MEASURES, MODEL_PAIRING, Pairing, commune_indicators
 from hustings.runtime import concurrently, materialize
-from hustings.sources.inputs import DATASET_TABLE, Inputs
+from hustings.sources.inputs import DATASET_TABLE, Inputs, area_in_department, result_in_department
 from hustings.sources.schemas import LABEL
 from hustings.sources.warehouse import BY_YEAR, Warehouse, figures
 
@@ -95,6 +96,24 @@ def finish_dataset(joined: DataFrame) -> ModelDataset:
     return ModelDataset(rows, gaps, joined.where(F.col(LABEL).isNull()))
 
 
+def store_dataset(
+    dataset: ModelDataset, warehouse: Warehouse, exported_years: Collection[int] = ()
+) -> DataFrame:
+    """Store a dataset and report its gaps. Given any years, export each of them and the whole."""
+    stored, n_unlabelled = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(DATASET_TABLE, dataset.rows, BY_YEAR),
+        dataset.unlabelled.count,
+    )
+    empty = [[gap["annee"], gap["measure"]] for gap in dataset.gaps if gap["median"] is None]
+    warehouse.report("dataset", n_unlabelled=n_unlabelled, gaps=dataset.gaps, all_null=empty)
+    if exported_years:
+        warehouse.export("dataset", stored)
+    for year in exported_years:
+        warehouse.export(f"dataset_{year}", stored.where(F.col("annee") == year))
+    return stored
+
+
 def build_model_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -111,18 +130,7 @@ def build_model_dataset(
     """
     inputs, warehouse = Inputs(spark, data_dir, department), Warehouse(spark, out_dir)
     dataset = finish_dataset(elections_with_indicators(inputs, pairing))
-    stored, n_unlabelled = concurrently(
-        spark,
-        lambda: warehouse.write(DATASET_TABLE, dataset.rows, BY_YEAR),
-        dataset.unlabelled.count,
-    )
-    empty = [[gap["annee"], gap["measure"]] for gap in dataset.gaps if gap["median"] is None]
-    warehouse.report("dataset", n_unlabelled=n_unlabelled, gaps=dataset.gaps, all_null=empty)
-    if csv:
-        warehouse.export("dataset", stored)
-        for year in pairing:
-            warehouse.export(f"dataset_{year}", stored.where(F.col("annee") == year))
-    return stored
+    return store_dataset(dataset, warehouse, exported_years=pairing if csv else ())
 
 
 def department_dataset(
@@ -135,14 +143,11 @@ def department_dataset(
 ) -> DataFrame:
     """Store the training and test sets of one department, which no other department influences."""
     warehouse = Warehouse(spark, out_dir)
-    everywhere = Inputs(spark, data_dir)
-    stored, before, after = concurrently(
+    stored, counts = concurrently(
         spark,
         lambda: build_model_dataset(spark, data_dir, str(warehouse.folder), department, csv=csv),
-        lambda: _count_sources(everywhere),
-        lambda: _count_sources(replace(everywhere, department=department)),
+        lambda: _count_sources(Inputs(spark, data_dir), department),
     )
-    counts = {source: {"before": before[source], "after": after[source]} for source in before}
     warehouse.report("department", department=department, rows=counts)
     return stored
 
@@ -173,12 +178,20 @@ def dataset_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _count_sources(inputs: Inputs) -> dict[str, int]:
+def _count_sources(inputs: Inputs, department: str) -> dict[str, dict[str, int]]:
+    """Each source's rows before and after the restriction, in one pass over its codes."""
     census_years = [paired.population for paired in MODEL_PAIRING.values()]
-    sources = {
-        **{f"votes_{year}": sheet for year, sheet in inputs.elections(MODEL_PAIRING).items()},
-        "population_sheets": populations(inputs, census_years),
-        "employment_obs": inputs.employment(),
-        "crime_obs": inputs.crime(),
+    result, area = result_in_department(department), area_in_department(department)
+    kept = {
+        **{f"votes_{year}": inputs.votes(year).select(result) for year in MODEL_PAIRING},
+        "population_sheets": census_rows_of(inputs, census_years, department),
+        "employment_obs": inputs.employment().select(area),
+        "crime_obs": inputs.crime().select(area),
     }
-    return {name: rows.count() for name, rows in sources.items()}
+    counts = stack_tables(
+        rows.toDF("kept").agg(
+            F.lit(name).alias("source"), F.count("*").alias("before"), F.count_if("kept").alias("after")
+        )
+        for name, rows in kept.items()
+    )
+    return {row.pop("source"): row for row in figures(counts)}

@@ -1,13 +1,14 @@
 """Building all curated and final tables in order, and resuming after a stop.
 
 A stage is finished once its table is committed and a record of it lies under ``stages/``. A later
-run on the same folder checks finished tables and leaves them alone.
+run on the same folder checks finished tables and leaves them alone, unless the files that one was
+built from have changed.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,10 @@ DATASET_STAGE = "build_model_dataset"
 
 @dataclass(frozen=True)
 class Stage:
-    """How one table is built, from raw ``sources`` and the outputs of the stages it ``needs``."""
+    """How one table is built, from raw ``sources`` and the outputs of the stages it ``needs``.
+
+    ``version`` tells the state of the sources' files.
+    """
 
     name: str
     table: str
@@ -40,6 +44,7 @@ class Stage:
     sources: Sequence[DataFrame]
     needs: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    version: Callable[[], str] = str
 
 
 @dataclass(frozen=True)
@@ -65,9 +70,13 @@ def dataset_stages(
     employment, crime = inputs.employment(), inputs.crime()
     paired = pairing.values()
 
+    def files(*sources: str) -> Callable[[], str]:
+        return cache(partial(inputs.version, *sources))
+
     def vote_stage(year: int) -> Stage:
         build = partial(curate_votes, votes[year], year)
-        return Stage(f"clean_votes_{year}", votes_table(year), build, sources=[votes[year]])
+        source = f"votes_{year}"
+        return Stage(f"clean_{source}", votes_table(year), build, [votes[year]], version=files(source))
 
     def dataset(elections: DataFrame, curated_crime: DataFrame) -> DataFrame:
         indicators = commune_indicators(inputs, pairing, curated_crime)
@@ -80,6 +89,7 @@ def dataset_stages(
             population.DETAILED_TABLE,
             lambda: population.detailed_population(detailed, inputs.department).drop("row_id"),
             sources=[detailed],
+            version=files("population_sheets"),
             partition_by=BY_YEAR,
         ),
         Stage(
@@ -87,12 +97,14 @@ def dataset_stages(
             population.population_table(population.COMPACT_YEAR),
             lambda: population.compact_population(compact, inputs.department).drop("row_id"),
             sources=[compact],
+            version=files("population_sheets"),
         ),
         Stage(
             "clean_unemployment",
             UNEMPLOYMENT_TABLE,
             lambda: unemployment_rates(employment, [years.unemployment for years in paired]),
             sources=[employment],
+            version=files("employment_obs"),
             partition_by=BY_YEAR,
         ),
         Stage(
@@ -100,6 +112,7 @@ def dataset_stages(
             CRIME_TABLE,
             lambda: crime_rates(usable_rows(crime, [years.crime for years in paired])),
             sources=[crime],
+            version=files("crime_obs"),
             partition_by=BY_YEAR,
         ),
         Stage(
@@ -107,6 +120,7 @@ def dataset_stages(
             ELECTIONS_TABLE,
             lambda: wide_elections(inputs, pairing),
             sources=[*(votes[year] for year in pairing), *lookups],
+            version=files(*(f"votes_{year}" for year in pairing), "candidate_parties", "party_blocs"),
             partition_by=BY_YEAR,
         ),
         Stage(
@@ -114,6 +128,7 @@ def dataset_stages(
             DATASET_TABLE,
             dataset,
             sources=[detailed, compact, employment],
+            version=files("population_sheets", "employment_obs"),
             needs=[ELECTIONS_STAGE, CRIME_STAGE],
             partition_by=BY_YEAR,
         ),
@@ -143,13 +158,14 @@ def run_stages(
 
     def finish(stage: Stage) -> None:
         needed = [finished[name] for name in stage.needs]
-        record = records.get(stage.name)
-        if record and all(other.finished_in_run <= record["run"] for other in needed):
+        record, version = records.get(stage.name), stage.version()
+        is_current = record and record.get("version") == version
+        if is_current and all(other.finished_in_run <= record["run"] for other in needed):
             stored = _checked_output(stage, record, warehouse)
         else:
             rows = stage.build(*(other.rows for other in needed))
             stored = warehouse.write(stage.table, rows, stage.partition_by)
-            record = {"run": run, "n_rows": stored.count(), "settings": described}
+            record = {"run": run, "n_rows": stored.count(), "settings": described, "version": version}
             _record_path(stage, warehouse).write_json(record)
         finished[stage.name] = FinishedStage(stored, record["n_rows"], record["run"])
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.choices import lookup
@@ -12,7 +12,7 @@ from hustings.functions.text import zero_pad
 from hustings.operators.blocks import block_columns
 from hustings.operators.columns import stack_tables
 from hustings.operators.profiling import null_cells
-from hustings.operators.ranking import first_rows, top_n
+from hustings.operators.ranking import first_rows
 from hustings.plans.elections.candidates import (
     BLOC_SHARES,
     BLOC_VOTES,
@@ -90,21 +90,11 @@ def voting_communes(sheets: Mapping[int, DataFrame]) -> DataFrame:
     return stack_tables(tables)
 
 
-def sum_blocs(candidates: DataFrame) -> DataFrame:
+def sum_blocs(candidates: DataFrame, *further: Column) -> DataFrame:
     """Per commune of candidates with their ``bloc``: name, turnout, votes, shares and winner."""
     own = [F.any_value(name).alias(name) for name in ("libelle_commune", *TURNOUT)]
-    return with_bloc_shares(candidates.groupBy(*COMMUNE_KEY).agg(*own, *bloc_vote_totals()))
-
-
-def pivot_leaders(candidates: DataFrame) -> DataFrame:
-    """Per commune of candidates with their ``bloc``: name, votes and bloc of the five leaders."""
-    by_rank = [
-        F.expr(f"max(if(rang = {rank}, {field}, NULL)) AS {field}_cand{rank}")
-        for field in ("nom", "voix", "bloc")
-        for rank in RANKS
-    ]
-    leaders = top_n(candidates, COMMUNE_KEY, [F.desc("voix"), "nom"], len(RANKS))
-    return leaders.groupBy(*COMMUNE_KEY).agg(*by_rank)
+    communes = candidates.groupBy(*COMMUNE_KEY).agg(*own, *bloc_vote_totals(), *further)
+    return with_bloc_shares(communes)
 
 
 def candidates_and_lists(inputs: Inputs, years: Collection[int]) -> tuple[DataFrame, PartyLists]:
@@ -125,8 +115,14 @@ def commune_blocs(inputs: Inputs, years: Collection[int] = ELECTION_YEARS) -> Da
 
 def widen(candidates: DataFrame, lists: PartyLists) -> DataFrame:
     """Turn :func:`commune_candidates` into the wide election table, whose columns never vary."""
-    affiliated = lists.with_bloc(candidates)
-    communes = sum_blocs(affiliated).join(pivot_leaders(affiliated), list(COMMUNE_KEY))
+    leaders = [
+        F.expr(f"max(if(rang = {rank}, {field}, NULL)) AS {field}_cand{rank}")
+        for field in ("nom", "voix", "bloc")
+        for rank in RANKS
+    ]
+    by_votes = Window.partitionBy(*COMMUNE_KEY).orderBy(F.desc("voix"), "nom")
+    ranked = lists.with_bloc(candidates).withColumn("rang", F.row_number().over(by_votes))
+    communes = sum_blocs(ranked, *leaders)
     leader_shares = [
         to_hundredths(percent(f"voix_cand{rank}", "exprimes")).alias(name)
         for rank, name in zip(RANKS, LEADER_SHARES)
@@ -166,6 +162,20 @@ def summarize_elections(wide: DataFrame) -> DataFrame:
     )
 
 
+def store_elections(candidates: DataFrame, lists: PartyLists, warehouse: Warehouse) -> DataFrame:
+    """Store the wide table of :func:`commune_candidates`; report it and the names without party."""
+    candidates = materialize(candidates)
+    unlisted = names_without_party(candidates, lists).withColumnRenamed("n_blocks", "n_communes")
+    stored, n_unlisted = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(ELECTIONS_TABLE, widen(candidates, lists), BY_YEAR),
+        lambda: warehouse.report_rows("names_without_party", unlisted),
+    )
+    summary = figures_by_year(summarize_elections(stored))
+    warehouse.report("elections", n_names_without_party=n_unlisted, years=summary)
+    return stored
+
+
 def commune_candidate_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes per commune and candidate in every election, with the commune's turnout."""
     return commune_candidates(Inputs(spark, data_dir).elections())
@@ -183,17 +193,7 @@ def pivot_elections(
 ) -> DataFrame:
     """Store the wide election table: turnout, five leaders, bloc shares and winner per commune."""
     inputs, warehouse = Inputs(spark, data_dir, department), Warehouse(spark, out_dir)
-    summed, lists = candidates_and_lists(inputs, MODEL_YEARS)
-    candidates = materialize(summed)
-    unlisted = names_without_party(candidates, lists).withColumnRenamed("n_blocks", "n_communes")
-    stored, n_unlisted = concurrently(
-        spark,
-        lambda: warehouse.write(ELECTIONS_TABLE, widen(candidates, lists), BY_YEAR),
-        lambda: warehouse.report_rows("names_without_party", unlisted),
-    )
-    summary = figures_by_year(summarize_elections(stored))
-    warehouse.report("elections", n_names_without_party=n_unlisted, years=summary)
-    return stored
+    return store_elections(*candidates_and_lists(inputs, MODEL_YEARS), warehouse)
 
 
 def election_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.blocks import block_columns
 from hustings.operators.joins import attach_summary
-from hustings.operators.ranking import first_rows, last_rows
+from hustings.operators.ranking import last_rows, without_repeats
 from hustings.plans.elections.candidates import (
     BLOC_VOTES,
     PartyLists,
@@ -31,11 +31,11 @@ IS_STATION = "code_departement IS NOT NULL AND code_commune IS NOT NULL AND code
 
 def load_stations(sheet: DataFrame, warehouse: Warehouse, name: str = STATIONS_TABLE) -> KeyedTable:
     """The station table, filled with each station's first row unless it is stored already."""
-    first = first_rows(sheet.where(IS_STATION), STATION_KEY)
-    base = first.withColumnRenamed("row_id", "source_id").withColumn("origin", F.lit(BASE))
-    table = KeyedTable(warehouse.folder / name, STATION_KEY, base.schema)
+    rows = sheet.where(IS_STATION).select(*STATION_KEY, *sheet.drop(*STATION_KEY).columns)
+    rows = rows.withColumnRenamed("row_id", "source_id").withColumn("origin", F.lit(BASE))
+    table = KeyedTable(warehouse.folder / name, STATION_KEY, rows.schema)
     if table.latest_revision() is None:
-        table.merge(base)
+        table.merge(without_repeats(rows, STATION_KEY, "source_id"))
     return table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hustings.functions.codes import department_code
 from hustings.functions.numbers import percent, totals
 from hustings.functions.text import fold_name
-from hustings.operators.blocks import BLOCK_NUMBER, block_numbers, unfold_blocks
+from hustings.operators.blocks import BLOCK_NUMBER, block_columns, block_numbers, unfold_blocks
 from hustings.operators.ranking import top_n
 from hustings.plans.elections.candidates import (
     BLOC_SHARES,
@@ -33,9 +33,8 @@ def station_bloc_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sheet = inputs.votes(STATION_YEAR)
     station = ["row_id", "code_geo", "code_bureau", "nom_cand1"]
-    led = sheet.withColumn("nom_cand1", _leading_name(sheet))
-    lines = bloc_lines(led, [*station, "exprimes"], PartyLists(inputs))
-    votes = lines.groupBy(*station, "exprimes").agg(*bloc_vote_totals())
+    blocks = sheet.select(*station[:-1], "exprimes", *block_columns(sheet, ["nom", "voix"]))
+    votes = PartyLists(inputs).with_bloc_votes(blocks).withColumn("nom_cand1", _leading_name(sheet))
     return with_bloc_shares(votes).select(*station, *BLOC_SHARES.values(), "bloc_vainqueur")
 
 

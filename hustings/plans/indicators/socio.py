@@ -37,6 +37,10 @@ SOURCE_YEARS: Pairing = {
 }
 MODEL_PAIRING: Pairing = {year: SOURCE_YEARS[year] for year in (2017, 2022)}
 
+POPULATION_NAMES = {
+    "population_municipale": "population_mun",
+    "population_totale": "population_tot",
+}
 HEADLINE_MEASURES = ("taux_chomage", "population_mun", "taux_delinquance")
 MEASURES = (
     "taux_chomage",
@@ -64,9 +68,8 @@ def commune_indicators(
         return first_unemployment_rates(inputs.employment(), years("unemployment"))
 
     def population() -> DataFrame:
-        return first_rows(populations(inputs, years("population")), COMMUNE_KEY).withColumnsRenamed(
-            {"population_municipale": "population_mun", "population_totale": "population_tot"}
-        )
+        first = first_rows(populations(inputs, years("population")), COMMUNE_KEY)
+        return first.withColumnsRenamed(POPULATION_NAMES)
 
     def crime() -> DataFrame:
         if curated_crime is not None:
@@ -75,18 +78,19 @@ def commune_indicators(
 
     tables = concurrently(inputs.spark, unemployment, population, crime)
     dated = [
-        _by_election(table, source, pairing) for source, table in zip(SourceYears._fields, tables)
+        by_election(table, source, pairing).dropna(subset=["annee"])
+        for source, table in zip(SourceYears._fields, tables)
     ]
     return merge_by_key(dated, COMMUNE_KEY).select(*COMMUNE_KEY, *MEASURES, "nb_indicateurs")
 
 
-def _by_election(rows: DataFrame, source: str, pairing: Pairing) -> DataFrame:
-    """Replace a source's year by the elections that are paired with it."""
+def by_election(rows: DataFrame, source: str, pairing: Pairing = MODEL_PAIRING) -> DataFrame:
+    """Replace a source's year by the elections that are paired with it; by null if none is."""
     elections = [
         F.when(F.col("annee") == getattr(paired, source), election)
         for election, paired in pairing.items()
     ]
-    return rows.withColumn("annee", F.explode(F.array(*elections))).dropna(subset=["annee"])
+    return rows.withColumn("annee", F.explode_outer(F.array_compact(F.array(*elections))))
 
 
 def socio_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,26 @@ def unemployment_rates(
     return _with_rate(tiled_join(unemployed, active, ["code_geo", "annee"]))
 
 
+def tallied_unemployment_rates(
+    observations: DataFrame, years: Collection[int] = UNEMPLOYMENT_YEARS
+) -> DataFrame:
+    """The distinct rows of :func:`unemployment_rates`, with how many ``times`` each is there."""
+    tallies = (
+        observations.where(_is_headline(years))
+        .groupBy("code_geo", F.col("time_period").alias("annee"), "empsta_enq", "obs_value")
+        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("times"))
+    )
+    unemployed, active = (
+        tallies.where(F.col("empsta_enq") == status).selectExpr(
+            "row_id", "code_geo", "annee", f"obs_value AS {count}", f"times AS times_{count}"
+        )
+        for status, count in _COUNT_OF_STATUS.items()
+    )
+    pairs = _with_rate(tiled_join(unemployed, active, ["code_geo", "annee"]))
+    sides = [f"times_{count}" for count in _COUNT_OF_STATUS.values()]
+    return pairs.withColumn("times", F.expr(" * ".join(sides))).drop(*sides)
+
+
 def first_unemployment_rates(observations: DataFrame, years: Collection[int]) -> DataFrame:
     """One rate per commune and year, from its first unemployed and its first active row."""
     return _with_rate(_first_counts(observations.where(_is_headline(years))))

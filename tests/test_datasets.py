@@ -12,15 +12,25 @@ from pyspark.sql import functions as F
 
 from hustings.plans.datasets.model_dataset import build_model_dataset, department_dataset
 from hustings.plans.datasets.quick_merge import quick_merge_2017
-from hustings.plans.datasets.rebuild import Stage, run_stages
+from hustings.plans.datasets.rebuild import DATASET_STAGE, Stage, dataset_stages, run_stages
 from hustings.plans.indicators.socio import SourceYears
 from hustings.plans.models.features import prepare_features
 from hustings.sources.delimited import COMMAS, read_delimited
+from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import SchemaError
 from hustings.sources.warehouse import Warehouse
 from hustings.statements import statement
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import file_states, head_count, offences, report, result_row, tuples, write_tables
+from tests.tables import (
+    file_states,
+    head_count,
+    offences,
+    report,
+    result_row,
+    source_table,
+    tuples,
+    write_tables,
+)
 
 # What is left of each source in department 59. Census rows of other departments join no commune.
 IN_DEPARTMENT_59 = {
@@ -113,7 +123,7 @@ def test_a_department_is_built_as_if_no_other_existed(spark, request, data, tmp_
     assert_same_rows(dataset.toArrow(), run_sql(statement("build_model_dataset"), tmp_path))
     reported = report(out_dir, "department")["rows"]
     census = reported.pop("population_sheets")
-    assert 0 < census["after"] < census["before"]
+    assert 0 < census["after"] < census["before"] == sizes["population_sheets"]["before"]
     assert reported == {name: sizes[name] for name in reported}
 
 
@@ -147,6 +157,21 @@ def test_an_uncommitted_table_is_rebuilt_with_all_that_needs_it(spark, stages, o
     assert runs_and_rows(run_stages(stages, warehouse)) == {"numbers": (2, 6), "even": (2, 3)}
 
 
+def test_a_changed_source_is_built_again_with_all_that_needs_it(spark, three_communes, out_dir):
+    def run():
+        stages = dataset_stages(Inputs(spark, three_communes), vote_years=())
+        return run_stages(stages, Warehouse(spark, out_dir), side_by_side=True)
+
+    run()
+    corrected = source_table("votes_2022", [result_row(2022, [("ÉTOILE", 9)])])
+    pq.write_table(corrected, f"{three_communes}/votes_2022.parquet")
+    finished = run()
+    rebuilt = {name for name, stage in finished.items() if stage.finished_in_run == 2}
+    assert rebuilt == {"clean_votes_2022", "pivot_elections", DATASET_STAGE}
+    latest = finished[DATASET_STAGE].rows.where("annee = 2022")
+    assert tuples(latest, "code_geo", "bloc_vainqueur") == [("59001", "GAUCHE")]
+
+
 def test_a_finished_table_is_checked_before_it_is_used(spark, stages, out_dir):
     warehouse = Warehouse(spark, out_dir)
     run_stages(stages[:1], warehouse)

@@ -6,13 +6,19 @@ import pytest
 
 from hustings.plans.audits.raw import ballot_count_audit
 from hustings.plans.datasets.model_dataset import elections_with_indicators
-from hustings.plans.elections.communes import commune_candidates, wide_elections
+from hustings.plans.elections.candidates import PartyLists
+from hustings.plans.elections.communes import commune_candidates, wide_elections, widen
 from hustings.plans.elections.curated import curate_votes
-from hustings.plans.elections.stations import constituency_top5, station_votes_long
+from hustings.plans.elections.stations import (
+    constituency_top5,
+    station_bloc_winner,
+    station_votes_long,
+)
 from hustings.plans.indicators.crime import crime_hotspots
 from hustings.plans.indicators.crime_delivery import parse_lines
 from hustings.plans.indicators.population import populations
 from hustings.plans.indicators.unemployment import first_unemployment_rates
+from hustings.runtime import materialize
 from hustings.sources.inputs import Inputs
 
 
@@ -38,6 +44,7 @@ def test_unfolding_parsing_and_row_checks_need_no_shuffle(spark, small_data, inp
     for rows in (
         curate_votes(inputs.votes(2017), 2017),
         station_votes_long(spark, small_data),
+        station_bloc_winner(spark, small_data),
         ballot_count_audit(spark, small_data),
         populations(inputs),
         parse_lines(inputs.crime_lines()),
@@ -74,3 +81,14 @@ def test_leaders_are_picked_before_the_shuffle_too(spark, small_data, plan_of, j
 def test_the_model_dataset_needs_neither_python_nor_a_nested_loop(inputs, plan_of):
     plan = plan_of(elections_with_indicators(inputs))
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_departments_filter_reaches_the_scan_of_every_large_source(spark, small_data, plan_of):
+    inputs = Inputs(spark, small_data, department="01")
+    for rows in (inputs.votes(2022), inputs.employment(), inputs.crime()):
+        assert re.search(r"PushedFilters: .*StringContains\(\w+,1\)", plan_of(rows))
+
+
+def test_candidates_are_ranked_and_summed_in_one_shuffle(inputs, plan_of):
+    candidates = materialize(commune_candidates(inputs.elections([2017])))
+    assert n_shuffles(plan_of(widen(candidates, PartyLists(inputs)))) == 1
