@@ -39,7 +39,7 @@ from hustings.llm.census import SHARD_BYTES, take_census, unfold
 from hustings.llm.components import connected_components
 from hustings.llm.groups import bucket, shuffle_partitions, sorted_groups, with_group_totals
 from hustings.llm.prefix_tree import BitSets, PrefixTree, to_bits
-from hustings.llm.storage import store
+from hustings.llm.storage import store, store_only
 from hustings.llm.texts import Texts, document_id, document_key, text_bytes, total_bytes
 
 # The leading bits of an ordered shingle: the binary logarithm of its number of documents.
@@ -93,10 +93,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     all else, see :func:`similar_documents`.
     """
     key = ["doc_order", "text_hash"]
-    firsts = _grouped(docs, settings, count_links=False).where(
-        (F.col("doc_order") == F.col("first.doc_order"))
-        & (F.col("text_hash") == F.col("first.text_hash"))
-    )
+    is_first = F.struct(*key) == F.col("first").dropFields("doc_id")
+    firsts = store_only(lambda: _grouped(docs, settings, count_links=False).where(is_first).select(*key))
     other_columns = F.to_json(F.col("doc").dropFields("text"))
     return (
         docs.select(F.struct("*").alias("doc"), *document_key())

@@ -49,31 +49,11 @@ def pack(
     if capacity < 1 or classes < 2:
         raise ValueError("packing needs a capacity of at least 1 and at least 2 classes")
     classes = min(classes, capacity)
-    pieces = store(_pieces(docs, Path(tokenizer_file).read_text(), end_id, capacity, classes, slack))
-
-    size_class = F.least(F.expr(f"{capacity} div length"), F.lit(classes))
-    classed = pieces.withColumns(
-        {
-            "size_class": size_class,
-            "claim": F.when(size_class < classes, 1).otherwise(F.col("length")),
-            "lane": bucket(shuffle_partitions(docs), *_PIECE, "serial"),
-        }
-    )
-    # A small piece joins the sequence in which it starts, so room is left for the longest one.
-    room = {k: k for k in range(1, classes)} | {classes: capacity - capacity // classes + 1}
-    order = [*_PIECE, "serial"]
-    numbered = with_total_before(classed, "before", "claim", ["size_class"], "lane", order)
-    last_starts = classed.groupBy("size_class").agg(
-        F.sum("claim") - F.max_by("claim", F.struct("lane", *order))
-    )
-    used = {k: start // room[k] + 1 for k, start in last_starts.collect()}
-    firsts = offsets_of(np.array([used.get(k, 0) for k in room]))[:-1].tolist()
-    place = F.col("size_class").cast("int")
-    placed = numbered.withColumn("room", F.element_at(F.lit(list(room.values())), place)).withColumn(
-        "sequence_id", F.element_at(F.lit(firsts), place) + F.expr("before div room")
-    )
-    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("before"))
-    return placed.select(*_PIECE, "sequence_id", (filled - F.col("length")).alias("offset"), "ids")
+    cut = _pieces(docs, Path(tokenizer_file).read_text("utf-8"), end_id, capacity, classes, slack)
+    pieces = store(cut.withColumn("row", F.monotonically_increasing_id()))
+    # Places are found from the lengths alone, so that the ids are shuffled only once.
+    places = _places(pieces.drop("ids"), capacity, classes)
+    return pieces.join(places, "row").select(*_PIECE, "sequence_id", "offset", "ids")
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -143,3 +123,30 @@ def _pieces(
 
     schema = ", ".join(f"{name} long" for name in [*_PIECE, "serial"]) + ", ids array<int>"
     return docs.select(document_id(), valid_text().alias("text")).mapInArrow(cut, schema)
+
+
+def _places(pieces: DataFrame, capacity: int, classes: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``row``."""
+    size_class = F.least(F.expr(f"{capacity} div length"), F.lit(classes))
+    classed = pieces.withColumns(
+        {
+            "size_class": size_class,
+            "claim": F.when(size_class < classes, 1).otherwise(F.col("length")),
+            "lane": bucket(shuffle_partitions(pieces), *_PIECE, "serial"),
+        }
+    )
+    # A small piece joins the sequence in which it starts, so room is left for the longest one.
+    room = {k: k for k in range(1, classes)} | {classes: capacity - capacity // classes + 1}
+    order = [*_PIECE, "serial"]
+    numbered = with_total_before(classed, "before", "claim", ["size_class"], "lane", order)
+    last_starts = classed.groupBy("size_class").agg(
+        F.sum("claim") - F.max_by("claim", F.struct("lane", *order))
+    )
+    used = {k: start // room[k] + 1 for k, start in last_starts.collect()}
+    firsts = offsets_of(np.array([used.get(k, 0) for k in room]))[:-1].tolist()
+    place = F.col("size_class").cast("int")
+    placed = numbered.withColumn("room", F.element_at(F.lit(list(room.values())), place)).withColumn(
+        "sequence_id", F.element_at(F.lit(firsts), place) + F.expr("before div room")
+    )
+    filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("before"))
+    return placed.select("row", "sequence_id", (filled - F.col("length")).alias("offset"))

@@ -1,6 +1,7 @@
 """Intermediate tables, and files that tasks write and read on the cluster's shared storage."""
 
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.runtime import materialize
+from hustings.runtime import materialize, noting_scratch_tables
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,6 +33,16 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def store_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the intermediate tables that it made on the way."""
+    with noting_scratch_tables() as made:
+        rows = build()
+    stored = store(rows)
+    for folder in made:
+        folder.discard()
+    return stored
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """A folder with its scheme and host, so that Spark and Arrow mean the same place by it."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)

@@ -87,7 +87,7 @@ def write_token_files(
     columns are ignored, and no rows give an empty manifest.
     """
     spark = docs.sparkSession
-    folder, definition = qualified(spark, folder), Path(tokenizer_file).read_text()
+    folder, definition = qualified(spark, folder), Path(tokenizer_file).read_text("utf-8")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = bounded(batches, shard_text_bytes)
