@@ -57,7 +57,9 @@ class CentroidGraph:
         jumps = (np.arange(len(centroids))[:, None] + strides) % len(centroids)
         return CentroidGraph(centroids, np.sort(np.hstack((nearest, jumps)), axis=1))
 
-    def assign(self, points: np.ndarray, ratio: float, copies: int) -> tuple[np.ndarray, np.ndarray]:
+    def assign(
+        self, points: np.ndarray, ratio: float, copies: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The lists that hold each point, as pairs of row and list.
 
         Beside its nearest, a point joins centroids up to ``ratio`` times as far, unless they are

@@ -94,7 +94,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     key = ["doc_order", "text_hash"]
     is_first = F.struct(*key) == F.col("first").dropFields("doc_id")
-    firsts = store_only(lambda: _grouped(docs, settings, count_links=False).where(is_first).select(*key))
+    firsts = store_only(
+        lambda: _grouped(docs, settings, count_links=False).where(is_first).select(*key)
+    )
     other_columns = F.to_json(F.col("doc").dropFields("text"))
     return (
         docs.select(F.struct("*").alias("doc"), *document_key())

@@ -84,7 +84,7 @@ def build_index(
 def tune_probing(
     index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.97, sample_rows: int = 256
 ) -> Probing:
-    """The least probing with which a sample of the queries finds this part of its true neighbours."""
+    """The least probing with which a sample of the queries finds this part of its neighbours."""
     asking = _asking(index, queries)
     sample = _sample(asking, asking.count(), sample_rows)
     if index.graph is None or not len(sample):
@@ -105,8 +105,11 @@ def tune_probing(
     beam = 16
     while wanted:
         lists, ratios = index.graph.search(_directions(sample["vector"]), beam)
-        reaching = ((row_of[query_id], held_in) for query_id, _, held_in in wanted)
-        needed = np.sort([ratios[r, np.isin(lists[r], held)].min(initial=np.inf) for r, held in reaching])
+        reaching = (
+            ratios[row_of[query_id], np.isin(lists[row_of[query_id]], held_in)]
+            for query_id, _, held_in in wanted
+        )
+        needed = np.sort([found.min(initial=np.inf) for found in reaching])
         if np.isfinite(ratio := needed[math.ceil(recall * len(needed)) - 1]):
             return Probing(beam, float(ratio), float(np.mean(needed <= ratio)))
         beam *= 2
@@ -116,11 +119,12 @@ def tune_probing(
 def search(
     index: VectorIndex, queries: DataFrame, k: int, probing: Probing, tile_rows: int = 4096
 ) -> DataFrame:
-    """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and the exact cosine.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Queries are rows like the indexed ones, and take part by the same rules. No query finds its own
-    id, and ties go to the smaller id. Indexed rows that share an id count once, by their best score;
-    of such queries the least vector is asked. An empty index or no queries give no rows.
+    The score is the exact cosine. Queries are rows like the indexed ones, and take part by the same
+    rules. No query finds its own id, and ties go to the smaller id. Indexed rows that share an id
+    count once, by their best score; of such queries the least vector is asked. An empty index or
+    no queries give no rows.
 
     A list with more than ``tile_rows`` vectors or queries is searched in tiles.
     """
@@ -141,7 +145,7 @@ def search(
     among_equals = F.dense_rank().over(Window.partitionBy("list_id", "vector").orderBy("vec_id"))
     members = index.postings.withColumn("place", among_equals).where(F.col("place") <= k + 1)
     members = store(members.select(*visits.columns))
-    sides = visits.select("list_id", F.lit(True).alias("asks")).union(members.select("list_id", F.lit(False)))
+    sides = visits.withColumn("asks", F.lit(True)).union(members.withColumn("asks", F.lit(False)))
     # One row for each centroid, of which the sample allows only so many.
     tiling = F.broadcast(
         sides.groupBy("list_id").agg(
@@ -177,7 +181,7 @@ def _columns(rows: DataFrame) -> str:
 
 
 def _sample(rows: DataFrame, n_rows: int, most: int) -> pa.Table:
-    """At most ``most`` rows, the same however the table is split, and at least one if there is any."""
+    """At most ``most`` rows, the same however the table is split, and none only if it is empty."""
     draw = bucket(1 << 30, "vec_id", "vector")
     drawn = rows.where(draw < 2.0 * most / max(n_rows, 1) * (1 << 30))
     sample = drawn.orderBy(draw, "vec_id").limit(most).toArrow()

@@ -144,9 +144,11 @@ def _places(pieces: DataFrame, capacity: int, classes: int) -> DataFrame:
     )
     used = {k: start // room[k] + 1 for k, start in last_starts.collect()}
     firsts = offsets_of(np.array([used.get(k, 0) for k in room]))[:-1].tolist()
-    place = F.col("size_class").cast("int")
-    placed = numbered.withColumn("room", F.element_at(F.lit(list(room.values())), place)).withColumn(
-        "sequence_id", F.element_at(F.lit(firsts), place) + F.expr("before div room")
+    own_room, own_first = (
+        F.element_at(F.lit(by_class), F.col("size_class").cast("int"))
+        for by_class in (list(room.values()), firsts)
     )
+    placed = numbered.withColumn("room", own_room)
+    placed = placed.withColumn("sequence_id", own_first + F.expr("before div room"))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("before"))
     return placed.select("row", "sequence_id", (filled - F.col("length")).alias("offset"))

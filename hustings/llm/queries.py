@@ -90,7 +90,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """With every hundredth document's whole text as a query, the ten best documents by BM25."""
     docs = read_table(spark, data_dir, "documents")
-    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    queries = docs.where(F.col("doc_id") % 100 == 0).selectExpr("doc_id AS query_id", "text")
     return search.search(search.build_index(docs), queries, k=10)
 
 

@@ -69,7 +69,8 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> SearchIndex:
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, shard_bytes):
             terms, numbers, lengths = _words(batch["text"])
-            pairs, frequencies = np.unique(numbers * len(batch) + owners(lengths), return_counts=True)
+            pairs = numbers * len(batch) + owners(lengths)
+            pairs, frequencies = np.unique(pairs, return_counts=True)
             lists, postings = np.divmod(pairs, len(batch))
             whole = np.array([0, len(terms)])
             yield pa.record_batch(

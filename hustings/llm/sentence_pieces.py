@@ -27,7 +27,7 @@ _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BYTE_PAIR = 2, 3, 1, 2
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A model ready for arrays: its pieces, what each id decodes to, and the ids of single bytes."""
+    """A model as arrays: its pieces, what each id decodes to, and the ids of single bytes."""
 
     processor: SentencePieceProcessor
     table: PieceTable
@@ -133,7 +133,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id`` and ``text`` from ``ids``. Null ids give a null text; a bad id is the unknown one."""
+    """``doc_id`` and ``text`` from ``ids``. No list gives no text, and a bad id the unknown one."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

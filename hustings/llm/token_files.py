@@ -2,8 +2,8 @@
 
 A file is a row of *shards*, each with whole documents and a grammar of its own. A shard is
 ``MAGIC`` and six arrays of little-endian integers: document ids, document lengths, alphabet, rules,
-expansion lengths and sequence. An array is its size (8 bytes), its bytes per number (1 byte) and the
-numbers. Documents without an id come last and have none stored.
+expansion lengths and sequence. An array is its size (8 bytes), its bytes per number (1 byte) and
+the numbers. Documents without an id come last and have none stored.
 
 The Parquet table ``manifest`` beside the files lists every shard with its place in its file and in
 the stream of all ids.
@@ -65,12 +65,14 @@ class Shard:
         while at < len(data):
             size, width = struct.unpack_from(_ARRAY_HEAD, data, at)
             at += struct.calcsize(_ARRAY_HEAD)
+            stored = np.frombuffer(data, np.uint8, size * width, at).reshape(size, width)
             numbers = np.zeros((size, 8), np.uint8)
-            numbers[:, :width] = np.frombuffer(data, np.uint8, size * width, at).reshape(size, width)
+            numbers[:, :width] = stored
             arrays.append(numbers.view("<i8").ravel())
             at += size * width
         doc_ids, doc_lengths, alphabet, rules, lengths, sequence = arrays
-        return Shard(doc_ids, doc_lengths, Grammar(alphabet, rules.reshape(-1, 2), lengths, sequence))
+        grammar = Grammar(alphabet, rules.reshape(-1, 2), lengths, sequence)
+        return Shard(doc_ids, doc_lengths, grammar)
 
 
 def write_token_files(
@@ -80,7 +82,7 @@ def write_token_files(
     end_id: int,
     shard_text_bytes: int = SHARD_TEXT_BYTES,
 ) -> None:
-    """Store the ids of all texts in a new folder, each followed by ``end_id``, by rising ``doc_id``.
+    """Store the ids of all texts in a new folder by rising ``doc_id``, with ``end_id`` after each.
 
     A null or empty text is the end id alone, and a long one gets a shard to itself. Null ids come
     last, texts that share an id go by their hash, and repeated rows are each stored. Further
@@ -97,8 +99,10 @@ def write_token_files(
         with create_file(f"{folder}/{name}") as file:
             for part in chain([first], parts):
                 ids, offsets = encoder.encode(part["text"])
-                shard = Shard(part["doc_id"].drop_null().to_numpy(), np.diff(offsets), compress(ids))
-                place = {"file": name, "offset": file.tell(), "length": file.write(shard.to_bytes())}
+                doc_ids = part["doc_id"].drop_null().to_numpy()
+                stored = Shard(doc_ids, np.diff(offsets), compress(ids)).to_bytes()
+                place = {"file": name, "offset": file.tell(), "length": len(stored)}
+                file.write(stored)
                 sizes = {"n_docs": len(part), "n_tokens": len(ids)}
                 yield pa.RecordBatch.from_pylist([place | sizes])
 
@@ -106,9 +110,8 @@ def write_token_files(
     cores = spark.sparkContext.defaultParallelism
     n_files = cores * max(1, math.ceil(total_bytes(docs) / FILE_TEXT_BYTES / cores))
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    shards = store(
-        rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order).mapInArrow(write, _SHARDS)
-    )
+    in_order = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    shards = store(in_order.mapInArrow(write, _SHARDS))
     manifest = with_total_before(shards, "start", "n_tokens", [], "file", ["offset"])
     manifest.write.parquet(f"{folder}/manifest")
 
@@ -119,7 +122,8 @@ def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> D
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry, shard in _load(batches, folder):
-            ids, offsets = shard.grammar.decode(0, len(shard.grammar)), offsets_of(shard.doc_lengths)
+            ids = shard.grammar.decode(0, len(shard.grammar))
+            offsets = offsets_of(shard.doc_lengths)
             without_id = pa.nulls(len(shard.doc_lengths) - len(shard.doc_ids), pa.int64())
             documents = {
                 "doc_id": pa.concat_arrays([pa.array(shard.doc_ids), without_id]),
@@ -129,20 +133,20 @@ def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> D
             }
             yield pa.record_batch(documents | ({"ids": to_lists(ids, offsets)} if with_ids else {}))
 
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    schema += ", ids array<int>" if with_ids else ""
     return _spread(spark.read.parquet(f"{folder}/manifest")).mapInArrow(read, schema)
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The ids from ``start`` up to ``stop`` of the whole stream, as ``start`` and ``ids`` by shard."""
+    """The whole stream's ids from ``start`` up to ``stop``, as ``start`` and ``ids`` by shard."""
     folder = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry, shard in _load(batches, folder):
             first = max(start - entry["start"], 0)
             ids = shard.grammar.decode(first, min(stop - entry["start"], entry["n_tokens"]))
-            part = {"start": [entry["start"] + first], "ids": to_lists(ids, np.array([0, len(ids)]))}
-            yield pa.record_batch(part)
+            yield pa.record_batch({"start": [entry["start"] + first], "ids": [ids]})
 
     end = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
     shards = spark.read.parquet(f"{folder}/manifest").where(F.greatest("start", F.lit(start)) < end)

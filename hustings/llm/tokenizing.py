@@ -94,7 +94,7 @@ class DocumentEncoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        """Where no token reaches across: at the start of white space, and from a letter to . or ,"""
+        """Where no token reaches across: before white space, and from a letter to '.' or ','."""
         before, here = data[:-1], data[1:]
         starts = np.zeros(len(data), bool)
         after_letter = ((before | 32) - ord("a")) < 26
@@ -114,7 +114,7 @@ class DocumentEncoder:
         return ids.take(ranges(offsets_of(counts)[places], counts[places])), counts[places]
 
     def _encode_joined(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A call costs more than a word, so words of letters go many at a time, set off by a digit."""
+        """Encode words of letters many at a time, set off by a digit, since calls are dear."""
         lines = ["0".join(some) + "0" for some in batched(words, _WORDS_PER_CALL)]
         ids, _ = self._encode_each(lines)
         ends = np.flatnonzero(ids == ids[-1:])

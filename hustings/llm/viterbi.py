@@ -155,7 +155,7 @@ def _character_hashes(text: str) -> np.ndarray:
 
 
 def _last_merge(piece: str, pieces: Mapping[str, tuple[int, float]]) -> tuple[str, ...] | None:
-    """The two parts that merging makes a piece from; none for a character, ``None`` if it cannot."""
+    """The two parts that a piece is merged from; none for a character, ``None`` if it never is."""
     parts = list(piece)
     if not all(part in pieces for part in parts):
         return None

@@ -27,7 +27,7 @@ _CELLS = 1 << 19
 class Queries:
     """Queries as weighted terms, and the hit ``(floor, floor_id)`` that each has to beat.
 
-    A term's part of a score is rounded to a whole number, so that sums do not depend on their order.
+    A term's part of a score is rounded to a whole number, so that no sum depends on its order.
     """
 
     vocabulary: np.ndarray
@@ -67,7 +67,8 @@ class ShardSearcher:
         postings: np.ndarray,
         impacts: np.ndarray,
     ) -> None:
-        self._doc_ids, self._terms, self._postings, self._impacts = doc_ids, terms, postings, impacts
+        self._doc_ids, self._terms = doc_ids, terms
+        self._postings, self._impacts = postings, impacts
         self._sizes, self._starts = list_sizes, offsets_of(list_sizes)
         long = np.flatnonzero(list_sizes * LONG_LIST >= max(len(doc_ids), 2 * LONG_LIST))
         self._columns = np.full(len(terms), -1)
@@ -126,7 +127,8 @@ class ShardSearcher:
             doc, start = doc + start, end
             scores = from_short[query, doc] + self._score(query, doc, offsets, columns, weights)
             ids = self._doc_ids[doc]
-            hit = (scores >= thresholds[query]) & ((scores > floors[query]) | (ids < floor_ids[query]))
+            beats_floor = (scores > floors[query]) | (ids < floor_ids[query])
+            hit = (scores >= thresholds[query]) & beats_floor
             best = Hits.best([best, Hits(query[hit], ids[hit], scores[hit])], k)
             firsts, counts = runs(best.queries)
             last = firsts[counts == k] + k - 1
@@ -141,7 +143,7 @@ class ShardSearcher:
         entries = ranges(self._starts[lists], sizes)
         cells = np.repeat(rows * n_docs, sizes) + self._postings.take(entries)
         parts = np.rint(np.repeat(weights, sizes) * self._impacts.take(entries))
-        return np.bincount(cells, parts, n_queries * n_docs).reshape(n_queries, n_docs).astype(float)
+        return np.bincount(cells, parts, n_queries * n_docs).reshape(n_queries, n_docs)
 
     def _score(
         self,

@@ -70,7 +70,8 @@ def write_archives(
     rows = rows.withColumn("name", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     rank = F.struct(F.coalesce("page_id", F.lit(LAST_ID)), "name")
     rows = with_group_totals(rows, "digest", ["page_id", "url"], first=(F.min, rank))
-    is_revisit = (F.length("payload") >= SMALLEST_REVISITED) & (F.col("first.name") != F.col("name"))
+    is_large = F.length("payload") >= SMALLEST_REVISITED
+    is_revisit = is_large & (F.col("first.name") != F.col("name"))
     records = rows.withColumn("original", F.when(is_revisit, F.col("first.name"))).drop("first")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

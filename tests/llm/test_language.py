@@ -22,7 +22,8 @@ def model(spark):
 
 
 def identified(spark, model, rows):
-    return {row.doc.doc_id: row for row in identify_languages(documents(spark, rows), model).collect()}
+    found = identify_languages(documents(spark, rows), model)
+    return {row.doc.doc_id: row for row in found.collect()}
 
 
 def test_proportions_of_mixed_texts(spark, model):

@@ -22,7 +22,8 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
     clean += [(20, original, "en"), (21, f"{prose(3, 99)} {passage}", None)]
     clean += [(22, f"{prose(4, 80)} {prose(5, 80, 'de')}", "de"), (23, prose(6, 30_000), "en")]
     clean += [(None, prose(7, 50), "en")]
-    rejected = [(30, None, "en"), (31, "", None), (32, "12 34", "de"), (33, prose(8, 80, "ru"), None)]
+    rejected = [(30, None, "en"), (31, "", None), (32, "12 34", "de")]
+    rejected += [(33, prose(8, 80, "ru"), None)]
     copies = [(40, original, "en"), (41, edited(original, 1, 2), "en"), clean[0]]
     cut = [(50, f"{prose(9, 99)}|{passage}", "en"), (51, passage, "en")]
     docs = small_table(spark, clean + rejected + copies + cut, COLUMNS).coalesce(3)
@@ -42,7 +43,8 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
 
 def test_texts_with_letters_stay_if_nothing_is_labelled(spark):
     docs = small_table(spark, [(1, "text", None), (2, "12", None)], COLUMNS)
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_an_empty_table_passes_through_all_stages(spark, out_dir):
@@ -51,7 +53,8 @@ def test_an_empty_table_passes_through_all_stages(spark, out_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicate_groups, queries.archived_pages, queries.best_matching_documents]
+    "query",
+    [queries.near_duplicate_groups, queries.archived_pages, queries.best_matching_documents],
 )
 def test_a_query_equals_its_statement(spark, small_data, query):
     expected = run_sql(statement(query.__name__), small_data)

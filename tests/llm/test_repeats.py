@@ -46,11 +46,15 @@ def assert_exact(spark, rows, window=100, **sizes):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text("ab\0", min_size=1, max_size=30), min_size=1, max_size=4), st.integers(1, 12))
+@given(
+    shards=st.lists(st.text("ab\0", min_size=1, max_size=30), min_size=1, max_size=4),
+    depth=st.integers(1, 12),
+)
 def test_merging_orders_all_rotations_and_finds_their_common_prefixes(shards, depth):
     width = bwt.symbol_width(depth)
     arrays = [np.frombuffer(shard.encode(), np.uint8) for shard in shards]
-    suffixes, common = bwt.merge([bwt.transform(data, depth, width) for data in arrays], depth, width)
+    transforms = [bwt.transform(data, depth, width) for data in arrays]
+    suffixes, common = bwt.merge(transforms, depth, width)
     rotations = [(shard * 13)[at : at + depth] for shard in shards for at in range(len(shard))]
     merged = [rotations[suffix] for suffix in suffixes]
     assert sorted(suffixes) == list(range(len(rotations))) and merged == sorted(rotations)

@@ -34,7 +34,8 @@ def bits_one_by_one(training, text):
     for at, bit, place, contexts, sign in decisions(text):
         if at % mixing.STEP == bit == 0:
             weight_steps, slopes = np.zeros_like(weights), np.zeros_like(corrections)
-        ones, zeros = (np.array([counts[c, s] + mixing.PRIOR_COUNT for c in contexts]) for s in (1, -1))
+        seen = [[counts[context, side] for context in contexts] for side in (1, -1)]
+        ones, zeros = np.add(seen, mixing.PRIOR_COUNT)
         inputs = np.rint(np.log(ones / zeros) / mixing.LOG_ODDS_UNIT) * mixing.LOG_ODDS_UNIT
         gate = 2 * min(place, mixing.DEEPEST_PLACE)
         mixed = weights[gate, bit] @ inputs

@@ -54,7 +54,8 @@ def test_block_maxima_spare_most_documents():
     draw = np.random.default_rng(1)
     impacts = draw.random((40, 3_000)) * (draw.random((40, 3_000)) < 0.85 ** np.arange(40)[:, None])
     sizes, terms = (impacts > 0).sum(axis=1), np.arange(40)
-    shard = ShardSearcher(np.arange(3_000), terms, sizes, impacts.nonzero()[1], impacts[impacts > 0])
+    postings = impacts.nonzero()
+    shard = ShardSearcher(np.arange(3_000), terms, sizes, postings[1], impacts[postings])
     weights, none = np.log(3_001 / sizes) * 2**32, np.zeros(1, np.int64)
     hits = shard.search(Queries(terms, terms, weights, np.array([0, 40]), none * 1.0, none), k=10)
     assert hits.doc_ids.tolist() == np.argsort(-weights @ impacts)[:10].tolist()
@@ -83,12 +84,14 @@ def nearest_by_cosine(rows, every, k=5):
 def assert_recall(found, truth, least):
     common = [row for row in found if (row.query_id, row.vec_id) in truth]
     assert len(found) == len(truth) and len(common) >= least * len(truth)
-    assert all(row.score == pytest.approx(truth[row.query_id, row.vec_id], abs=1e-12) for row in common)
+    for row in common:
+        assert row.score == pytest.approx(truth[row.query_id, row.vec_id], abs=1e-12)
 
 
 def test_few_lists_give_the_recall_on_clusters_with_a_crowd(spark):
     draw = np.random.default_rng(2)
-    points = draw.normal(size=(40, 12))[draw.integers(40, size=3_000)] + draw.normal(size=(3_000, 12)) / 4
+    centres = draw.normal(size=(40, 12))[draw.integers(40, size=3_000)]
+    points = centres + draw.normal(size=(3_000, 12)) / 4
     points[2_000:] = points[0]
     rows = list(enumerate(points.tolist()))
     vectors = vector_table(spark, rows)
@@ -128,7 +131,8 @@ def test_odd_vectors_take_no_part(spark):
 
 def test_no_vectors(spark):
     index, queries = nearest.build_index(vector_table(spark, [])), vector_table(spark, [(1, [1.0])])
-    assert nearest.search(index, queries, 5, nearest.tune_probing(index, queries, 5)).collect() == []
+    probing = nearest.tune_probing(index, queries, 5)
+    assert nearest.search(index, queries, 5, probing).collect() == []
 
 
 def test_recall_on_a_whole_table(spark, medium_data):

@@ -78,4 +78,5 @@ def test_a_whole_table(spark, small_data, model):
     texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
     found = sentence_piece_ids(spark, small_data).collect()
     assert len(found) == len(texts)
-    assert all(row.round_trip and row.ids == model.processor.encode(texts[row.doc_id]) for row in found)
+    for row in found:
+        assert row.round_trip and row.ids == model.processor.encode(texts[row.doc_id])

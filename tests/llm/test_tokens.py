@@ -45,7 +45,8 @@ def test_words_encode_as_they_do_within_their_text(name, monkeypatch):
     def check(drawn):
         texts = drawn + ODD_TEXTS
         ids, offsets = encoder.encode(pa.array(texts))
-        expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]
+        whole = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+        expected = [[*encoded.ids, 7] for encoded in whole]
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
     check()
@@ -67,7 +68,8 @@ def test_every_id_is_packed_once_without_gaps(spark, capacity, slack):
         assert (piece.length, piece.ids_crc32) == (len(piece.ids), checksum(piece.ids))
         assert piece.offset == sum(map(len, sequences[piece.sequence_id]))
         sequences[piece.sequence_id].append(piece.ids)
-        found.update((piece.doc_id, piece.doc_tokens, *at) for at in enumerate(piece.ids, piece.start))
+        placed_ids = enumerate(piece.ids, piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *at) for at in placed_ids)
     whole = zip(rows, plain_ids(WORD_PAIRS, [text for _, text in rows], 1))
     assert found == Counter((row[0], len(ids), *at) for row, ids in whole for at in enumerate(ids))
     assert sorted(sequences) == list(range(len(sequences)))
@@ -115,7 +117,8 @@ def test_token_files_round_trip_in_order(spark, tmp_path):
     assert doc_ids == [*sorted(doc_ids[:-2]), None, None]
     stream = []
     for row in found:
-        assert (row.start, row.n_tokens, row.ids_crc32) == (len(stream), len(row.ids), checksum(row.ids))
+        assert (row.start, row.n_tokens) == (len(stream), len(row.ids))
+        assert row.ids_crc32 == checksum(row.ids)
         stream += row.ids
     parts = read_range(spark, folder, 1_234, 9_876).orderBy("start").collect()
     assert sum((part.ids for part in parts), []) == stream[1_234:9_876]
