@@ -1,8 +1,8 @@
 """A logistic model for every group of communes, each prepared and fitted as if it were alone.
 
 Filling, scaling and scoring are ordinary joins and aggregations. A group that fits into a task is
-fitted there. Larger ones are spread over all tasks and fitted in shared passes, by the same steps to
-the same minimum.
+fitted there. Larger ones are spread over all tasks and fitted in shared passes, by the same steps
+to the same minimum.
 """
 
 import math
@@ -12,7 +12,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hustings.learning.experiment import MAX_ROWS_PER_TASK
@@ -43,13 +43,14 @@ def predict_by_group(communes: DataFrame, task_rows: int = MAX_ROWS_PER_TASK) ->
         models.append(_fit_in_passes(training, groups, task_rows))
 
     tested = rows.where(F.col("annee") != TRAIN_YEAR)
-    inputs = F.array_append("features", 1.0)
-    scores = F.transform(
-        "weights",
-        lambda own: F.reduce(F.zip_with(own, inputs, lambda w, x: w * x), F.lit(0.0), lambda a, b: a + b),
-    )
     with_model = attach_summary(tested, materialize(stack_tables(models)), ["group"])
-    return with_likeliest(with_model, scores, F.col("classes")).drop("classes", "weights", "features")
+    scored = with_likeliest(with_model, F.transform("weights", _linear_score), F.col("classes"))
+    return scored.drop("classes", "weights", "features")
+
+
+def _linear_score(weights: Column) -> Column:
+    terms = F.zip_with(weights, F.array_append("features", 1.0), lambda weight, x: weight * x)
+    return F.reduce(terms, F.lit(0.0), lambda so_far, term: so_far + term)
 
 
 def _standardized(communes: DataFrame) -> DataFrame:
@@ -60,7 +61,10 @@ def _standardized(communes: DataFrame) -> DataFrame:
     scales = (
         feature_scales(kept.where(F.col("annee") == TRAIN_YEAR), features, ["group"])
         .groupBy("group")
-        .agg(F.map_from_entries(F.collect_list(scale)).alias("scales"), F.max("n_train").alias("n_train"))
+        .agg(
+            F.map_from_entries(F.collect_list(scale)).alias("scales"),
+            F.max("n_train").alias("n_train"),
+        )
     )
     values = [
         (F.coalesce(F.col(name).cast("double"), own["fill"]) - own["mean"])
@@ -79,8 +83,8 @@ def _fit_in_task(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("row_id")
     classes, class_index = np.unique(rows[LABEL].to_numpy(), return_inverse=True)
     features = as_matrix(rows["features"])
-    shape = (len(classes), features.shape[1] + 1)
-    solved = minimise_log_loss(lambda trial: loss_terms(trial[0], features, class_index), {0: shape})
+    shapes = {0: (len(classes), features.shape[1] + 1)}
+    solved = minimise_log_loss(lambda trial: loss_terms(trial[0], features, class_index), shapes)
     return pa.table(
         {"group": rows["group"][:1], "classes": [classes.tolist()], "weights": [solved[0].tolist()]}
     )

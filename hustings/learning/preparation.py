@@ -111,8 +111,12 @@ def prepare(
     statistics, (n_train, n_test) = concurrently(
         communes.sparkSession, feature_scales(kept.where(is_training), present).collect, sizes.first
     )
-    found = {row.feature: FeatureScale(row.fill, row.mean, row.deviation) for row in statistics}
-    scales = {name: found[name] for name in present if name in found and found[name].fill is not None}
+    found = {
+        row.feature: FeatureScale(row.fill, row.mean, row.deviation)
+        for row in statistics
+        if row.fill is not None
+    }
+    scales = {name: found[name] for name in present if name in found}
     rows = kept.where(labelled).withColumns({name: F.expr(f"double({name})") for name in present})
     filled = rows.fillna({name: scale.fill for name, scale in scales.items()}) if scales else rows
     return LearningSet(filled, key, train_year, present, scales, n_train, n_test)
@@ -131,7 +135,9 @@ def sql_double(value: float) -> str:
     return f"double('{value!r}')"
 
 
-def feature_scales(training: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def feature_scales(
+    training: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Per group and ``feature``: the fields of :class:`FeatureScale`, and the labelled ``n_train``.
 
     The fill value is the mean over all rows. The moments are those of the labelled rows once

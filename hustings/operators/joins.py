@@ -20,7 +20,8 @@ N_HEAVY_KEYS = 10_000
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A copy of the table marked for broadcast if it measures small; otherwise the table itself."""
     head = _with_running_bytes(table.limit(max_rows + 1))
-    is_small = (F.count("*").over(_whole_table()) <= max_rows) & (F.col("_bytes") <= MAX_BROADCAST_BYTES)
+    n_rows = F.count("*").over(_whole_table())
+    is_small = (n_rows <= max_rows) & (F.col("_bytes") <= MAX_BROADCAST_BYTES)
     # Rows leave the executors only if all of them together are within both limits.
     copy = head.select(F.when(is_small, F.struct(*map(quoted, table.columns)))).toArrow()[0]
     if copy.null_count:
@@ -50,8 +51,9 @@ def attach_summary(
 
     summary = materialize(summary)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest = sizes.orderBy(F.desc("_size")).limit(min(max_rows, N_HEAVY_KEYS)).join(summary, keys, "left")
-    fitting = _with_running_bytes(largest, F.desc("_size")).where(F.col("_bytes") <= MAX_BROADCAST_BYTES)
+    largest = sizes.orderBy(F.desc("_size")).limit(min(max_rows, N_HEAVY_KEYS))
+    measured = _with_running_bytes(largest.join(summary, keys, "left"), F.desc("_size"))
+    fitting = measured.where(F.col("_bytes") <= MAX_BROADCAST_BYTES)
     heaviest = F.broadcast(materialize(fitting.select(*keys)))
     heavy_summary = F.broadcast(summary.join(heaviest, keys, "left_semi"))
     heavy = rows.join(heaviest, keys, "left_semi").join(heavy_summary, keys, how)

@@ -47,7 +47,9 @@ def dataset_from_curated(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     curated, lists = concurrently(
-        spark, lambda: CuratedTables(inputs.curated_lines(), NEEDED_COLUMNS), lambda: PartyLists(inputs)
+        spark,
+        lambda: CuratedTables(inputs.curated_lines(), NEEDED_COLUMNS),
+        lambda: PartyLists(inputs),
     )
     votes, sources = _vote_lines(curated), _indicator_lines(curated)
     candidates = _sum_constituencies(stack_tables(votes.values()).where("usable"))
@@ -76,15 +78,17 @@ def _vote_lines(curated: CuratedTables) -> dict[str, DataFrame]:
 
 
 def _indicator_lines(curated: CuratedTables) -> dict[str, DataFrame]:
-    """The lines of the four indicator tables, with the election that each describes as ``annee``."""
-    census = curated.table("population_2016").withColumnRenamed("code_commune", "code_geo")
+    """The lines of the four indicator tables, with the election they describe as ``annee``."""
+    earlier = curated.table("population_2016").withColumnRenamed("code_commune", "code_geo")
+    later = curated.table("demographie_2021")
     dated = {
-        "population_2016": (census.withColumn("annee", F.lit(2016)), "population"),
-        "demographie_2021": (curated.table("demographie_2021").withColumn("annee", F.lit(2021)), "population"),
+        "population_2016": (earlier.withColumn("annee", F.lit(2016)), "population"),
+        "demographie_2021": (later.withColumn("annee", F.lit(2021)), "population"),
         "chomage": (curated.table("chomage"), "unemployment"),
         "delinquance": (curated.table("delinquance"), "crime"),
     }
-    keyed = {"code_geo": full_code("code_geo"), "usable": F.isnotnull("code_geo") & F.isnotnull("annee")}
+    usable = F.isnotnull("code_geo") & F.isnotnull("annee")
+    keyed = {"code_geo": full_code("code_geo"), "usable": usable}
     return {
         name: by_election(rows, source).withColumns(keyed).withColumnsRenamed(POPULATION_NAMES)
         for name, (rows, source) in dated.items()
@@ -92,7 +96,7 @@ def _indicator_lines(curated: CuratedTables) -> dict[str, DataFrame]:
 
 
 def _sum_constituencies(lines: DataFrame) -> DataFrame:
-    """Votes per commune and candidate, with the turnout that each constituency's first line gives."""
+    """Votes per commune and candidate, with the turnout from each constituency's first line."""
     candidate = [*_CONSTITUENCY_KEY, "nom"]
     counts = lines.select("row_id", *_CONSTITUENCY_KEY, "libelle_commune", *TURNOUT)
     first = first_rows(lines.select("row_id", *candidate, "voix"), candidate)
@@ -105,8 +109,10 @@ def _sum_constituencies(lines: DataFrame) -> DataFrame:
     return votes.join(turnout, list(COMMUNE_KEY))
 
 
-def _report_lines(tables: Mapping[str, DataFrame], rejected: DataFrame, warehouse: Warehouse) -> None:
-    accepted = [rows.select(F.lit(name).alias("dossier"), "usable") for name, rows in tables.items()]
+def _report_lines(
+    tables: Mapping[str, DataFrame], rejected: DataFrame, warehouse: Warehouse
+) -> None:
+    accepted = [tables[name].select(F.lit(name).alias("dossier"), "usable") for name in tables]
     counts = (
         stack_tables([*accepted, rejected])
         .groupBy("dossier")

@@ -188,10 +188,8 @@ def _count_sources(inputs: Inputs, department: str) -> dict[str, dict[str, int]]
         "employment_obs": inputs.employment().select(area),
         "crime_obs": inputs.crime().select(area),
     }
+    sizes = [F.count("*").alias("before"), F.count_if("kept").alias("after")]
     counts = stack_tables(
-        rows.toDF("kept").agg(
-            F.lit(name).alias("source"), F.count("*").alias("before"), F.count_if("kept").alias("after")
-        )
-        for name, rows in kept.items()
+        rows.toDF("kept").agg(F.lit(name).alias("source"), *sizes) for name, rows in kept.items()
     )
     return {row.pop("source"): row for row in figures(counts)}

@@ -75,8 +75,8 @@ def dataset_stages(
 
     def vote_stage(year: int) -> Stage:
         build = partial(curate_votes, votes[year], year)
-        source = f"votes_{year}"
-        return Stage(f"clean_{source}", votes_table(year), build, [votes[year]], version=files(source))
+        name, version = f"clean_votes_{year}", files(f"votes_{year}")
+        return Stage(name, votes_table(year), build, sources=[votes[year]], version=version)
 
     def dataset(elections: DataFrame, curated_crime: DataFrame) -> DataFrame:
         indicators = commune_indicators(inputs, pairing, curated_crime)
@@ -120,7 +120,7 @@ def dataset_stages(
             ELECTIONS_TABLE,
             lambda: wide_elections(inputs, pairing),
             sources=[*(votes[year] for year in pairing), *lookups],
-            version=files(*(f"votes_{year}" for year in pairing), "candidate_parties", "party_blocs"),
+            version=files(*map("votes_{}".format, pairing), "candidate_parties", "party_blocs"),
             partition_by=BY_YEAR,
         ),
         Stage(
@@ -165,7 +165,8 @@ def run_stages(
         else:
             rows = stage.build(*(other.rows for other in needed))
             stored = warehouse.write(stage.table, rows, stage.partition_by)
-            record = {"run": run, "n_rows": stored.count(), "settings": described, "version": version}
+            built_from = {"settings": described, "version": version}
+            record = {"run": run, "n_rows": stored.count(), **built_from}
             _record_path(stage, warehouse).write_json(record)
         finished[stage.name] = FinishedStage(stored, record["n_rows"], record["run"])
 

@@ -51,7 +51,7 @@ class PartyLists:
         return affiliated.fillna(UNAFFILIATED, ["bloc"])
 
     def with_bloc_votes(self, sheet: DataFrame) -> DataFrame:
-        """Add each ``voix_<bloc>`` to the rows of a sheet. Its blocks are looked up where they lie."""
+        """Add each ``voix_<bloc>`` to the rows of a sheet, looking its blocks up in place."""
         known = self._spellings.where("decides").join(self._blocs, "parti")
         blocs = broadcast_if_small(known.select("nom_norm", "bloc"))
         numbers, rows = block_numbers(sheet, "nom"), sheet

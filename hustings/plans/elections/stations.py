@@ -13,7 +13,6 @@ from hustings.operators.ranking import top_n
 from hustings.plans.elections.candidates import (
     BLOC_SHARES,
     PartyLists,
-    bloc_vote_totals,
     candidate_lines,
     with_bloc_shares,
 )

@@ -43,12 +43,12 @@ def department_models(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: warehouse.report_rows("department_scores", scores),
         lambda: warehouse.report_rows("departments_without_training_rows", untrained),
     )
-    warehouse.report("departments", n_departments=n_departments, n_without_training_rows=n_untrained)
+    warehouse.report("departments", n_departments=n_departments, n_untrained=n_untrained)
     return stored
 
 
 def _test_scores(predicted: DataFrame) -> DataFrame:
-    """Per department that has a model: accuracy, and F1 weighted by the sizes of the true classes."""
+    """Per department with a model: accuracy, and F1 weighted by the sizes of the true classes."""
     is_true, is_predicted = F.col("label") == F.col(LABEL), F.col("label") == F.col("prediction")
     support, n_correct = F.count_if(is_true), F.count_if(is_true & is_predicted)
     f1 = 2 * n_correct / (support + F.count_if(is_predicted))

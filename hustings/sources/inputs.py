@@ -64,7 +64,8 @@ class Inputs:
         """Weighted head counts by area, year and category, with the area's ``code_geo``."""
         rows = self._declared("employment_obs", schemas.EMPLOYMENT, published.read_employment)
         rows = rows.where(may_be_in_department("geo", self.department))
-        return rows.withColumn("code_geo", full_code("geo")).where(area_in_department(self.department))
+        located = rows.withColumn("code_geo", full_code("geo"))
+        return located.where(area_in_department(self.department))
 
     def crime(self) -> DataFrame:
         """Recorded offences, as :func:`crime_observations` returns them."""
@@ -126,7 +127,8 @@ class Inputs:
         paths = [self.path(name, form) for name in names for form in ("parquet", "csv")]
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load([str(path) for path in paths if path.exists()])
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        (mark,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return str(mark)
 
     def raw(
         self, name: str, read_text: Callable[[SparkSession, str], DataFrame] | None = None

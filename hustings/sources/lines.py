@@ -74,9 +74,9 @@ def join_quoted_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
     unbalanced = lines.where(quotes % 2 == 1)
     if unbalanced.isEmpty():
         return lines
-    spans = _record_spans(unbalanced, separator).select(
-        "fichier", F.col("ligne").alias("record"), F.explode(F.sequence("ligne", "end")).alias("ligne")
-    )
+    covered = F.explode(F.sequence("record", "end")).alias("ligne")
+    spans = _record_spans(unbalanced, separator).withColumnRenamed("ligne", "record")
+    spans = spans.select("fichier", "record", covered)
     marked = attach_summary(lines, spans, ["fichier", "ligne"])
     in_order = F.sort_array(F.collect_list(F.struct("ligne", "text")))
     joined = (
@@ -139,7 +139,8 @@ def _record_spans(unbalanced: DataFrame, separator: str) -> DataFrame:
 
     # A line may look like both an end and a start. Of fitting pairs in a row, every other counts.
     misfit = F.when(~fits, F.col("position"))
-    earlier = Window.partitionBy("fichier").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = Window.partitionBy("fichier").orderBy("stretch")
+    earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
     carried = pairs.groupBy("fichier", "stretch").agg(F.max(misfit).alias("carried"))
     carried = carried.withColumn("carried", F.max("carried").over(earlier))
     within = F.max(misfit).over(Window.partitionBy("fichier", "stretch").orderBy("position"))

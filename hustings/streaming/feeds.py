@@ -66,5 +66,6 @@ def _stream_files(table: DataFrame, folder: FilePath, without: Sequence[str] = (
     rows = reader.option("maxFilesPerTrigger", per_batch).parquet(str(folder))
     for file in without:
         # The same location may be spelled with one or three slashes after its scheme.
-        rows = rows.where(~F.col("_metadata.file_path").endswith(file.partition(":")[2].lstrip("/")))
+        path = file.partition(":")[2].lstrip("/")
+        rows = rows.where(~F.col("_metadata.file_path").endswith(path))
     return rows

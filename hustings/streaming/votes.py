@@ -145,7 +145,7 @@ def _sheet_feed(
     warehouse: Warehouse,
     name: str,
 ) -> DataFrame:
-    """Stream station rows. Files with other candidate blocks than the declared ones stop the job."""
+    """Stream station rows. Files whose candidate blocks are not the declared ones stop the job."""
     declared = STATION_FEED if source == STATIONS else RECOUNT_FEED
     if (found := landed(inputs.path(source))) is not None:
         missing = [column for column in declared if column not in [*found.columns, "saisi_le"]]

@@ -302,8 +302,9 @@ def same_but_for_the_holdout(spark, small_data):
     data = learning_set(spark, small_data)
     together, alone = Experiment(data, (TEST, 3)), Experiment(data, (3,))
     changed = {name: 7 - 3 * F.col(name) for name in data.features} | {LABEL: F.lit("DIVERS")}
+    held_out = F.col("split") == 3
     alone.rows = alone.rows.withColumns(
-        {name: F.when(F.col("split") == 3, new).otherwise(F.col(name)) for name, new in changed.items()}
+        {name: F.when(held_out, new).otherwise(F.col(name)) for name, new in changed.items()}
     )
     return data, together, alone
 
@@ -329,7 +330,8 @@ def test_there_may_be_any_number_of_labels(spark, tmp_path):
     data = write_tables(tmp_path, labelled_communes=rows)
     encoded = tuples(encode_labels(spark, data), "class_index", "decoded")
     assert encoded == [(n, f"L{n:04d}") for n in range(1_201)]
-    assert sorted(Counter(tuples(stratified_folds(spark, data), "fold")).values()) == [240] * 4 + [241]
+    fold_sizes = Counter(tuples(stratified_folds(spark, data), "fold"))
+    assert sorted(fold_sizes.values()) == [240] * 4 + [241]
     model = boosting.fit(Experiment(learning_set(spark, data)), n_iterations=1)
     assert model.classify(0, np.array([[0.0], [1_200.0]])) == pytest.approx([0, 1_200], abs=40)
 

@@ -102,8 +102,10 @@ def test_each_batch_brings_the_crime_rates_of_its_communes_up_to_date(
         seen.append((changed, tuples(rates, "code_geo", "taux_delinquance")))
 
     (folder := tmp_path / "crime_obs.parquet").mkdir()
-    for number, row in enumerate([("59001", 1.0, 100.0), ("59002", 2.0, 100.0), ("59001", 5.0, 300.0)]):
-        pq.write_table(source_table("crime_obs", [offences(*row)]), path := folder / f"{number}.parquet")
+    arrivals = [("59001", 1.0, 100.0), ("59002", 2.0, 100.0), ("59001", 5.0, 300.0)]
+    for number, row in enumerate(arrivals):
+        path = folder / f"{number}.parquet"
+        pq.write_table(source_table("crime_obs", [offences(*row)]), path)
         os.utime(path, (time.time() + number - 10,) * 2)
     seen, merge = [], KeyedTable.merge
     monkeypatch.setattr(KeyedTable, "merge", merge_and_look)
