@@ -4,34 +4,33 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.llm.jaccard import drop_near_duplicates
-from hustings.llm.language import UNDETERMINED, fit_languages, identify_languages
+from hustings.llm.language import fit_languages, identify_languages
 from hustings.llm.packing import pack
 from hustings.llm.repeats import remove_repeats
-from hustings.llm.storage import read_table, store
+from hustings.llm.storage import read_table, store_only
 from hustings.llm.tokenizing import vocabulary_file
 
-LARGEST_UNKNOWN_SHARE = 0.5
+LEAST_MAIN_LANGUAGE_SHARE = 0.65
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the ``lang`` labels, and drop what is mostly in none of them.
+    """Learn the languages from the ``lang`` labels, and keep what is mostly in one of them.
 
-    Null texts and texts without letters go. Mixtures of known languages stay, as do documents
-    without a label. If no document has a label, all texts with letters stay.
+    Null texts, texts without letters, unknown languages and even mixtures go. A document's own
+    label, or lack of one, decides nothing. If no document has a label, all texts with letters stay.
     """
     model = fit_languages(docs)
-    found = identify_languages(docs, model).where(F.size("mixture") > 0)
-    mostly_unknown = F.exists(
-        "mixture",
-        lambda part: (part["lang"] == UNDETERMINED) & (part["share"] > LARGEST_UNKNOWN_SHARE),
-    )
-    return (found.where(~mostly_unknown) if model.languages else found).select("doc.*")
+    is_clear, has_letters = F.col("score") >= LEAST_MAIN_LANGUAGE_SHARE, F.size("mixture") > 0
+    kept = identify_languages(docs, model).where(is_clear if model.languages else has_letters)
+    return kept.select("doc.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_only(partial(stage, spark, docs, sf_dir))
     return docs
