@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from hustings.llm.arrays import GOLDEN, offsets_of, ranges
+from hustings.llm.arrays import GOLDEN, offsets_of
 from hustings.llm.texts import WHITE_SPACE, Texts, eight_bytes
 
 # The lengths of the fixed contexts. One more predictor sees the current word.
@@ -45,10 +45,9 @@ class Tape:
     def of(texts: Texts) -> "Tape":
         """Lay out some texts."""
         steps = (texts.lengths + 8) // STEP + 1
-        starts = offsets_of(steps) * STEP
-        is_scored = np.zeros(starts[-1], bool)
-        is_scored[ranges(starts[:-1], texts.lengths + 1)] = True
-        data = np.full(starts[-1], ord(" "), np.uint8)
+        sizes = np.column_stack((texts.lengths + 1, steps * STEP - texts.lengths - 1))
+        is_scored = np.repeat(np.tile([True, False], len(texts)), sizes.ravel())
+        data = np.full(len(is_scored), ord(" "), np.uint8)
         data[is_scored] = np.insert(texts.data, texts.offsets[1:], END)
         return Tape(data, steps, is_scored)
 

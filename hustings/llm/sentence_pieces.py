@@ -1,25 +1,29 @@
 """Encoding and decoding with a SentencePiece model, unigram or byte-pair.
 
-The ``sentencepiece`` package only reads the model's file and normalises text. The search for pieces
-is in :mod:`hustings.llm.viterbi`. Neither direction needs a shuffle.
+The search for pieces is in :mod:`hustings.llm.viterbi`. The ``sentencepiece`` package reads the
+model's file, normalises text, and splits the rare word of many hundred characters. Neither
+direction needs a shuffle.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hustings.llm.arrays import from_lists, offsets_of, portions, ranges, to_lists
 from hustings.llm.texts import Texts, bounded, document_id
-from hustings.llm.tokenizing import BATCH_BYTES, WordCache
+from hustings.llm.tokenizing import BATCH_BYTES, WordCache, encode_apart, end_to_end
 from hustings.llm.viterbi import NO_PIECE, PieceTable
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+# A longer word would advance alone, at a few array operations for each character.
+LONGEST_BATCHED_WORD = 500
 _WORDS_AT_ONCE = 1 << 14
 # Field numbers and values in the model's protocol buffer.
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BYTE_PAIR = 2, 3, 1, 2
@@ -81,14 +85,26 @@ class PieceModel:
         ids = np.where(known, ids, self.processor.unk_id()).astype(np.int64)
         sizes = self.surfaces.lengths.take(ids)
         data = self.surfaces.data.take(ranges(self.surfaces.offsets.take(ids), sizes))
-        added_prefix = b" " * self.processor.normalize("a").startswith(SPACE)
+        added_prefix = self._prefix.encode()
         raw = Texts(data, offsets_of(sizes)[offsets]).to_arrow().to_pylist()
         texts = [text.removeprefix(added_prefix).decode(errors="replace") for text in raw]
         return _null_like(column, pa.array(texts, pa.string()))
 
+    @property
+    def _prefix(self) -> str:
+        """The space that the model puts before every text, if it does."""
+        return " " * self.processor.normalize("a").startswith(SPACE)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = words.to_numpy(zero_copy_only=False)
-        ids, counts = zip(*map(self._encode_some, batched(words, _WORDS_AT_ONCE)))
+        is_long = pc.utf8_length(words).to_numpy() > LONGEST_BATCHED_WORD
+        return encode_apart(words, is_long, self._encode_long, self._encode_batched)
+
+    def _encode_long(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        bare = (word.removeprefix(self._prefix) for word in words)
+        return end_to_end(list(map(self.processor.encode, bare)))
+
+    def _encode_batched(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = zip(end_to_end([]), *map(self._encode_some, batched(words, _WORDS_AT_ONCE)))
         return np.concatenate(ids), np.concatenate(counts)
 
     def _encode_some(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:

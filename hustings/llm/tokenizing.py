@@ -19,19 +19,34 @@ _WORDS_PER_CALL = 200
 _LAST_SPACE = 0x3000
 _PROBE = "It's 42, isn't it.\n\n  Très  bien,\tmerci... a.b  c,d 語 語 "
 
+# From words to their ids, end to end, and the number of ids of each.
+EncodeWords = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordCache:
-    """Encodes texts word by word, and remembers words until ``CACHE_BYTES`` are full.
+def encode_apart(
+    words: pa.Array, marks: np.ndarray, marked: EncodeWords, others: EncodeWords
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode the marked words in one way and the others in another, and restore their order."""
+    words = words.to_numpy(zero_copy_only=False)
+    ids, counts = map(np.concatenate, zip(others(words[~marks]), marked(words[marks])))
+    places = np.argsort(np.argsort(marks, kind="stable"))
+    return ids.take(ranges(offsets_of(counts)[places], counts[places])), counts[places]
 
-    ``encode_words`` takes words to their ids, end to end, and the number of ids of each.
-    """
 
-    def __init__(self, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> None:
+def end_to_end(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and the number of ids in each."""
+    return np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64)
+
+
+class WordCache:
+    """Encodes texts word by word, and remembers words until ``CACHE_BYTES`` are full."""
+
+    def __init__(self, encode_words: EncodeWords) -> None:
         self._encode_words = encode_words
         self._forget()
 
@@ -107,11 +122,7 @@ class DocumentEncoder:
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         is_plain = pc.match_substring_regex(words, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
-        words = words.to_numpy(zero_copy_only=False)
-        encoded = zip(self._encode_each(words[~is_plain]), self._encode_joined(words[is_plain]))
-        ids, counts = map(np.concatenate, encoded)
-        places = np.argsort(np.argsort(is_plain, kind="stable"))
-        return ids.take(ranges(offsets_of(counts)[places], counts[places])), counts[places]
+        return encode_apart(words, is_plain, self._encode_joined, self._encode_each)
 
     def _encode_joined(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode words of letters many at a time, set off by a digit, since calls are dear."""
@@ -125,5 +136,4 @@ class DocumentEncoder:
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text a call keeps the tokenizer on the task's own core.
         encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+        return end_to_end([encode([text], add_special_tokens=False)[0].ids for text in texts])

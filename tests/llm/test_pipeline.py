@@ -20,10 +20,10 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
     original, passage = prose(1, 300), prose(2, 60)
     clean = [(n, prose(n + 100, 150, lang), lang) for n, lang in enumerate(["en", "de"] * 10)]
     clean += [(20, original, "en"), (21, f"{prose(3, 99)} {passage}", None)]
-    clean += [(22, f"{prose(4, 80)} {prose(5, 80, 'de')}", "de"), (23, prose(6, 30_000), "en")]
+    clean += [(22, f"{prose(4, 30)} {prose(5, 80, 'de')}", "de"), (23, prose(6, 30_000), "en")]
     clean += [(None, prose(7, 50), "en")]
     rejected = [(30, None, "en"), (31, "", None), (32, "12 34", "de")]
-    rejected += [(33, prose(8, 80, "ru"), None)]
+    rejected += [(33, prose(8, 80, "ru"), None), (34, prose(10, 80) + prose(11, 70, "de"), "en")]
     copies = [(40, original, "en"), (41, edited(original, 1, 2), "en"), clean[0]]
     cut = [(50, f"{prose(9, 99)}|{passage}", "en"), (51, passage, "en")]
     docs = small_table(spark, clean + rejected + copies + cut, COLUMNS).coalesce(3)

@@ -61,7 +61,7 @@ def test_unigram_ids(tmp_path):
 
 
 def test_odd_rows_round_trip(spark, model):
-    rows = [*odd_documents(), (1, "ab" * 1_500)]
+    rows = [*odd_documents(), (1, "ab" * 240), (2, "ab" * 100_000 + "   " + "é" * 600)]
     encoded = encode_documents(documents(spark, rows), model)
     expected = [None if text is None else model.processor.encode(text) for _, text in rows]
     assert [row.ids for row in encoded.collect()] == expected
