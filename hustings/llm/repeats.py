@@ -164,7 +164,9 @@ class _AnchorCensus:
             whole = _starts_window(part, self.window)[: len(chosen)]
             firsts, counts = runs(chosen, whole)
             firsts, counts = firsts[whole[firsts]], counts[whole[firsts]]
-            found.append((firsts + texts.offsets[rows.start], counts, hashes[chosen[firsts]]))
+            # Minima are all small, and would crowd into the first ranges of hashes as they are.
+            anchors = scramble(hashes[chosen[firsts]])
+            found.append((firsts + texts.offsets[rows.start], counts, anchors))
         return [np.concatenate(column) for column in zip(*found)]
 
 
