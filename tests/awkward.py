@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 from itertools import product
 from pathlib import Path
 
+from hustings.plans.datasets.from_curated import NEEDED_COLUMNS
 from hustings.plans.elections.candidates import BLOC_SHARES, BLOCS
 from hustings.plans.indicators.population import DETAILED_TITLES
 from hustings.sources.schemas import LABEL, MODEL_FEATURES
@@ -54,6 +55,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         crime_obs=_with_repeats(rng, [_offences(rng) for _ in range(400)]),
         crime_lines=_with_repeats(rng, _delivery(rng), share=0),
         labelled_communes=_with_repeats(rng, [_labelled(rng) for _ in range(120)]),
+        curated_lines=_curated(rng),
     )
 
 
@@ -211,3 +213,27 @@ def _labelled(rng: random.Random) -> dict:
         "annee": year,
         "bloc_vainqueur": rng.choice(["CENTRE", "DROITE", "DROITE", "GAUCHE", None, *unseen]),
     }
+
+
+def _curated(rng: random.Random) -> list[dict]:
+    """Two files per curated table, each with its own order of columns."""
+    texts = {
+        "code_departement": DEPARTMENTS,
+        "code_commune": [*COMMUNES, "59001", "1002"],
+        "code_geo": [area and area.replace("\n", " ") for area in AREAS],
+        "code_circonscription": ["1", "01", None],
+        "libelle_commune": ['Val, "haut"', "Bourg", None],
+        "nom": NAMES,
+        "annee": ["2016", "2022", "2022.0", "2011", None],
+    }
+    rows = []
+    for (table, needed), number in product(NEEDED_COLUMNS.items(), range(2)):
+        names = rng.sample([*needed, "remarque"], len(needed) + 1 - number)
+        lines = [",".join(names)]
+        for _ in range(40):
+            cells = (rng.choice(texts.get(name, POPULATIONS)) for name in names)
+            quoted = ('"' + cell.replace('"', '""') + '"' if cell else "NA" for cell in cells)
+            lines.append(",".join(quoted) + rng.choice([""] * 10 + [",", '"']))
+        file = {"dossier": table, "fichier": f"{table}_{number}.csv"}
+        rows += [file | {"ligne": at, "texte": line} for at, line in enumerate([*lines, ""])]
+    return rows

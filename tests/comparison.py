@@ -31,7 +31,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
-    doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    doubles_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in doubles_last]).to_pylist()
 
 

@@ -67,6 +67,7 @@ SCHEMAS = {
     "employment_obs": schemas.EMPLOYMENT,
     "crime_obs": schemas.ROW_ID | {"codgeo_2025": "string"} | schemas.CRIME_FIGURES,
     "crime_lines": schemas.CRIME_LINES,
+    "curated_lines": schemas.CURATED_LINES,
     "labelled_communes": schemas.LABELLED_COMMUNES,
 }
 
