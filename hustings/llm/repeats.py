@@ -202,7 +202,7 @@ def _starts_window(texts: Texts, window: int) -> np.ndarray:
 
 
 def _smallest_homes(anchors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct anchors, their smallest homes marked if there were several, and each row's anchor."""
+    """Distinct anchors, their smallest homes, marked if seen twice, and each row's anchor."""
     distinct, numbers, counts = np.unique(anchors, return_inverse=True, return_counts=True)
     smallest = np.full(len(distinct), np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(smallest, numbers, np.ascontiguousarray(homes))
