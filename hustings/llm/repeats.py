@@ -50,7 +50,7 @@ def remove_repeats(
     """Remove each byte that lies in a ``min_bytes`` long string which also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings may
-    overlap, never cross documents, and are judged on the input. Every input row gives one row:
+    overlap, never cross documents, and are taken from the input as it is. Each row gives one row:
 
     - ``doc``: the whole input row, so that no name of its columns can clash;
     - ``n_bytes``, and ``spans``: the longest removed runs as byte offsets ``(start, end)``;
@@ -223,19 +223,19 @@ def _merge_homes(suspects: DataFrame, window: int, merge_bytes: int) -> DataFram
     parts = F.ceil(F.col("home_bytes") / merge_bytes)
     merge = bucket(merges, "home", bucket(parts, *_PLACE))
 
-    def judge(passages: pa.Table) -> pa.Table:
-        return _judge(passages, window)
+    def merge_passages(passages: pa.Table) -> pa.Table:
+        return _find_repeats(passages, window)
 
     return (
         with_group_totals(suspects, "home", _PLACE, home_bytes=(F.sum, F.octet_length("text")))
         .select(*_PLACE, "text", (parts > 1).alias("split"), merge.alias("merge"))
         .repartitionById(partitions, "merge")
         .groupBy("merge")
-        .applyInArrow(judge, f"{_PLACE_SCHEMA}, end long, text binary")
+        .applyInArrow(merge_passages, f"{_PLACE_SCHEMA}, end long, text binary")
     )
 
 
-def _judge(passages: pa.Table, window: int) -> pa.Table:
+def _find_repeats(passages: pa.Table, window: int) -> pa.Table:
     """Find the repeats among the passages of one merge."""
     passages = passages.sort_by([(name, "ascending") for name in _PLACE])
     passages = passages.filter(changes(*(passages[name].to_numpy() for name in _PLACE)))

@@ -21,8 +21,8 @@ from hustings.llm.mixing import STEP, Tape, cells, code_lengths, to_log_odds
 from hustings.llm.storage import store
 from hustings.llm.texts import WHITE_SPACE, Texts, bounded, document_id, text_bytes
 
-# At four bytes a cell, the table that executors get has at most 64 MB.
-LARGEST_TABLE_BITS = 24
+# At four bytes a cell, the table that executors get has at most 32 MB.
+LARGEST_TABLE_BITS = 23
 # A word is rare if training holds it at most this often.
 RARE_COUNT = 2
 _BLOCK_CELLS = 1 << 16

@@ -106,7 +106,7 @@ def search(
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     best = queries.sparkSession.createDataFrame([], f"{_HITS}, rank int").limit(0)
     ends = [1.0]
-    while ends[0] * index.n_shards > 2 * WAVE_GROWTH:
+    while ends[0] * index.n_shards > WAVE_GROWTH:
         ends.insert(0, ends[0] / WAVE_GROWTH)
     for start, end in zip([0.0, *ends], ends):
         asking = store(weighted.join(best.where(F.col("rank") == k), "query_id", "left"))
