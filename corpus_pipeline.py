@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns that they were given.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from hustings.llm.packing import pack
 from hustings.llm.repeats import remove_repeats
 from hustings.llm.storage import read_table, store_only
 from hustings.llm.tokenizing import vocabulary_file
+from hustings.session import build_session
 
 LEAST_MAIN_LANGUAGE_SHARE = 0.65
 TOKENIZER = "word_bpe_49k.json"
@@ -76,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_only(partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store the pieces in a new folder."""
+    parser = argparse.ArgumentParser(description="Pack documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="a new folder for the pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.out_dir)
+
+
+if __name__ == "__main__":
+    main()
