@@ -25,12 +25,13 @@ def store(rows: DataFrame) -> DataFrame:
     A job of several phases then needs the disk of its largest phase, not of all together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return materialize(rows)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.set(_FREE_SHUFFLES, "false")
 
 
 def store_only(build: Callable[[], DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 Posting lists are cut into blocks that know their highest impact. Going through the documents in
 order, a *pivot* is one at which the maxima of the blocks that cover it add up to the query's
 threshold, its k-th best score so far. Only pivots are scored, and each hit raises the threshold.
+Where even the maxima of its whole lists fall short, a query reads none of the shard's postings.
 
 Blocks vary in size, as with Mallia and others (2017): a few documents in long lists, one posting in
 short lists, where a wider block would bound nothing. Instead of moving cursors for one query, the
@@ -70,6 +71,7 @@ class ShardSearcher:
         self._doc_ids, self._terms = doc_ids, terms
         self._postings, self._impacts = postings, impacts
         self._sizes, self._starts = list_sizes, offsets_of(list_sizes)
+        self._list_maxima = np.maximum.reduceat(impacts, self._starts[:-1])
         long = np.flatnonzero(list_sizes * LONG_LIST >= max(len(doc_ids), 2 * LONG_LIST))
         self._columns = np.full(len(terms), -1)
         self._columns[long] = np.arange(len(long))
@@ -85,6 +87,10 @@ class ShardSearcher:
     def search(self, queries: Queries, k: int) -> Hits:
         """The shard's ``k`` best documents for each query, as far as they beat its floor."""
         lists = find(self._terms, queries.vocabulary).take(queries.terms)
+        n_terms = np.diff(queries.offsets)
+        at_most = np.rint(queries.weights * np.append(self._list_maxima, 0).take(lists))
+        has_no_pivot = np.bincount(owners(n_terms), at_most, len(n_terms)) < queries.floors
+        lists[np.repeat(has_no_pivot, n_terms)] = -1
         read = np.append(np.where(self._columns < 0, self._sizes, 0), 0).take(lists)
         work = offsets_of(read)[queries.offsets]
         work += np.arange(len(work)) * sum(self._long.shape)

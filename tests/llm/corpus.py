@@ -1,7 +1,9 @@
 """Documents for the tests. All text here is made up."""
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,3 +72,10 @@ def documents(spark: SparkSession, rows: Sequence[Document], partitions: int = 3
     """A table of documents, with clashing columns."""
     table = small_table(spark, rows, "doc_id long, text string").coalesce(partitions)
     return with_clashing_columns(table)
+
+
+def side_by_side(run: Callable[..., Any], **cases: tuple) -> Iterator[Callable[[str], Any]]:
+    """For a fixture: results by name. Cases start at once, since each leaves most cores idle."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        futures = {name: pool.submit(run, *arguments) for name, arguments in cases.items()}
+        yield lambda name: futures[name].result()

@@ -13,7 +13,7 @@ from hustings.llm.components import connected_components
 from hustings.llm.jaccard import JoinSettings, drop_near_duplicates, similar_documents
 from hustings.llm.prefix_tree import BitSets, PrefixTree, to_bits
 from hustings.runtime import small_table
-from tests.llm.corpus import documents, edited, odd_documents, prose
+from tests.llm.corpus import documents, edited, odd_documents, prose, side_by_side
 
 
 def brute_force(rows, n=5, threshold=Fraction(4, 5)):
@@ -57,42 +57,61 @@ def test_the_tree_finds_exactly_the_similar_pairs(draw, threshold):
     ]
 
 
-def test_links_at_the_threshold_and_odd_rows(spark):
-    words = [f"w{n}" for n in range(104)]
-    rows = odd_documents() + [
-        (1, " ".join(words)),
-        (2, "\t\n".join(words[:84]).upper()),
-        (3, " ".join(words[21:])),
-        (4, "TWO\vwords"),
-        (5, "É"),
-        (6, "é"),
-        (7, edited(prose(900, 30_000), 1, 50)),
-        (None, "one"),
-    ]
-    found = Counter(map(tuple, similar_documents(documents(spark, rows)).collect()))
-    assert found == Counter(brute_force(rows))
+WORDS = [f"w{n}" for n in range(104)]
+AT_THE_THRESHOLD = [
+    *odd_documents(),
+    (1, " ".join(WORDS)),
+    (2, "\t\n".join(WORDS[:84]).upper()),
+    (3, " ".join(WORDS[21:])),
+    (4, "TWO\vwords"),
+    (5, "É"),
+    (6, "é"),
+    (7, edited(prose(900, 30_000), 1, 50)),
+    (None, "one"),
+]
+ORIGINALS = [*odd_documents(), (2, edited(prose(3, 200), 1, 1))]
+COPIES = [(doc_id, prose(3, 200)) for doc_id in (3, 4, None)]
+
+
+@pytest.fixture(scope="module")
+def joined(spark):
+    def run(operator, rows, *options):
+        return operator(documents(spark, rows), *options).collect()
+
+    small = JoinSettings(shard_bytes=30_000, tile_shingles=4_000)
+    yield from side_by_side(
+        run,
+        threshold=(similar_documents, AT_THE_THRESHOLD),
+        crowd_with_links=(similar_documents, crowded_rows(), small, True),
+        crowd=(similar_documents, crowded_rows(), small, False),
+        kept=(drop_near_duplicates, COPIES + ORIGINALS),
+        empty=(similar_documents, []),
+    )
+
+
+def test_links_at_the_threshold_and_odd_rows(joined):
+    found = Counter(map(tuple, joined("threshold")))
+    assert found == Counter(brute_force(AT_THE_THRESHOLD))
     assert {(1, 100, 1, 1), (2, 80, 1, 1), (3, 79, 3, 0), (6, 1, 6, 0)} <= found.keys()
 
 
-@pytest.mark.parametrize("count_links", [True, False])
-def test_a_crowd_in_many_tiles(spark, count_links):
-    rows, small = crowded_rows(), JoinSettings(shard_bytes=30_000, tile_shingles=4_000)
-    found = similar_documents(documents(spark, rows), small, count_links).collect()
-    assert sorted(map(tuple, found)) == sorted(row[: 3 + count_links] for row in brute_force(rows))
+def test_a_crowd_in_many_tiles(joined):
+    expected = sorted(brute_force(crowded_rows()))
+    assert sorted(map(tuple, joined("crowd_with_links"))) == expected
+    assert sorted(map(tuple, joined("crowd"))) == [row[:3] for row in expected]
+
+
+def test_one_document_of_each_group_stays_whole(spark, joined):
+    kept = joined("kept")
+    assert list(kept[0].asDict()) == documents(spark, []).columns
+    assert Counter((row.doc_id, row.text) for row in kept) == Counter(set(ORIGINALS))
 
 
-def test_one_document_of_each_group_stays_whole(spark):
-    text = prose(3, 200)
-    rows = [*odd_documents(), (3, text), (2, edited(text, 1, 1)), (4, text), (None, text)]
-    docs = documents(spark, rows)
-    kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
-    expected = set(rows) - {(3, text), (4, text), (None, text)}
-    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(expected)
+def test_no_documents(joined):
+    assert joined("empty") == []
 
 
-def test_no_documents(spark):
-    assert similar_documents(documents(spark, [])).collect() == []
+def test_the_threshold_is_an_exact_fraction_above_zero():
     assert JoinSettings(threshold=0.8).threshold == Fraction(4, 5)
     with pytest.raises(ValueError, match="threshold"):
         JoinSettings(threshold=0)

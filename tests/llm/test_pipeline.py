@@ -11,9 +11,10 @@ from hustings.llm.storage import store
 from hustings.runtime import small_table
 from hustings.statements import statement
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpus import edited, prose, with_clashing_columns
+from tests.llm.corpus import edited, prose, side_by_side, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string"
+STATED_QUERIES = ("near_duplicate_groups", "archived_pages", "best_matching_documents")
 
 
 def test_each_stage_removes_its_own_kind_of_waste(spark):
@@ -52,10 +53,12 @@ def test_an_empty_table_passes_through_all_stages(spark, out_dir):
     assert corpus_pipeline.run(spark, out_dir).collect() == []
 
 
-@pytest.mark.parametrize(
-    "query",
-    [queries.near_duplicate_groups, queries.archived_pages, queries.best_matching_documents],
-)
-def test_a_query_equals_its_statement(spark, small_data, query):
-    expected = run_sql(statement(query.__name__), small_data)
-    assert_same_rows(query(spark, small_data).toArrow(), expected)
+@pytest.fixture(scope="module")
+def answered(spark, small_data):
+    cases = {name: (getattr(queries, name),) for name in STATED_QUERIES}
+    yield from side_by_side(lambda query: query(spark, small_data).toArrow(), **cases)
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_a_query_equals_its_statement(answered, small_data, name):
+    assert_same_rows(answered(name), run_sql(statement(name), small_data))

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from hustings.llm import bwt
 from hustings.llm.queries import repeated_substrings
 from hustings.llm.repeats import remove_repeats
-from tests.llm.corpus import documents, edited, odd_documents, prose
+from tests.llm.corpus import documents, edited, odd_documents, prose, side_by_side
 
 
 def brute_force(rows, window):
@@ -34,9 +34,50 @@ def brute_force(rows, window):
     return results
 
 
-def assert_exact(spark, rows, window=100, **sizes):
+def planted_rows():
+    odd, passage = odd_documents(), prose(1, 40)
+    long_text = max((text or "" for _, text in odd), key=len)
+    return [
+        *odd,
+        (1, f"{prose(2, 30)} {passage} {prose(3, 30)}"),
+        (2, f"{prose(4, 30)}|{passage[:100]}|{prose(5, 30)}|{passage[120:219]}|"),
+        (3, "x" * 101),
+        (4, "é" * 60 + "à"),
+        (5, "ũ" + "é" * 55 + "è!"),
+        (6, passage[:60]),
+        (7, passage[60:120]),
+        (2000, long_text[65_400:140_000]),
+        (None, passage),
+    ]
+
+
+def crowded_rows():
+    base, line = prose(6, 80), prose(7, 30)[:95]
+    rows = [(n, edited(base, n, 2)) for n in range(150)] + [(n, base) for n in range(150, 200)]
+    return rows + [(n, f"{prose(n, 9)} {line} {prose(-n, 9)}") for n in range(200, 400)]
+
+
+def two_letter_rows():
+    draw = random.Random(8)
+    return [(n, "".join(draw.choices("ab", k=draw.randrange(40)))) for n in range(40)]
+
+
+@pytest.fixture(scope="module")
+def cleaned(spark):
+    def run(rows, window, *sizes):
+        return rows, window, remove_repeats(documents(spark, rows), window, *sizes).collect()
+
+    yield from side_by_side(
+        run,
+        planted=(planted_rows(), 100),
+        crowded=(crowded_rows(), 100, 6_000, 20_000),
+        two_letters=(two_letter_rows(), 7),
+        empty=([], 100),
+    )
+
+
+def assert_exact(rows, window, found):
     expected = brute_force(rows, window)
-    found = remove_repeats(documents(spark, rows), window, **sizes).collect()
     assert Counter((row.doc.doc_id, row.doc.text) for row in found) == Counter(rows)
     for row in found:
         spans = tuple(map(tuple, row.spans))
@@ -62,22 +103,8 @@ def test_merging_orders_all_rotations_and_finds_their_common_prefixes(shards, de
     assert common.tolist() == [0, *shared]
 
 
-def test_copies_passages_and_odd_rows(spark):
-    odd, passage = odd_documents(), prose(1, 40)
-    long_text = max((text or "" for _, text in odd), key=len)
-    rows = [
-        *odd,
-        (1, f"{prose(2, 30)} {passage} {prose(3, 30)}"),
-        (2, f"{prose(4, 30)}|{passage[:100]}|{prose(5, 30)}|{passage[120:219]}|"),
-        (3, "x" * 101),
-        (4, "é" * 60 + "à"),
-        (5, "ũ" + "é" * 55 + "è!"),
-        (6, passage[:60]),
-        (7, passage[60:120]),
-        (2000, long_text[65_400:140_000]),
-        (None, passage),
-    ]
-    found = assert_exact(spark, rows)
+def test_copies_passages_and_odd_rows(cleaned):
+    found = assert_exact(*cleaned("planted"))
     assert [end - start for start, end in found[2].spans] == [100]
     assert found[3].kept_text == "x"
     assert found[5].kept_text == "!" and len(found[5].kept_bytes) == 3
@@ -85,21 +112,16 @@ def test_copies_passages_and_odd_rows(spark):
     assert found[2000].kept_text == ""
 
 
-def test_homes_that_exceed_a_merge_lose_nothing(spark):
-    base, line = prose(6, 80), prose(7, 30)[:95]
-    rows = [(n, edited(base, n, 2)) for n in range(150)] + [(n, base) for n in range(150, 200)]
-    rows += [(n, f"{prose(n, 9)} {line} {prose(-n, 9)}") for n in range(200, 400)]
-    assert_exact(spark, rows, merge_bytes=6_000, shard_bytes=20_000)
+def test_homes_that_exceed_a_merge_lose_nothing(cleaned):
+    assert_exact(*cleaned("crowded"))
 
 
-def test_short_windows_over_a_tiny_alphabet(spark):
-    draw = random.Random(8)
-    rows = [(n, "".join(draw.choices("ab", k=draw.randrange(40)))) for n in range(40)]
-    assert_exact(spark, rows, window=7)
+def test_short_windows_over_a_tiny_alphabet(cleaned):
+    assert_exact(*cleaned("two_letters"))
 
 
-def test_no_documents(spark):
-    assert assert_exact(spark, []) == {}
+def test_no_documents(spark, cleaned):
+    assert assert_exact(*cleaned("empty")) == {}
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeats(documents(spark, []), 0)
 

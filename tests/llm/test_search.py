@@ -62,9 +62,10 @@ def test_block_maxima_spare_most_documents():
     assert shard.n_scored < 1_500
 
 
-def test_bm25_without_documents(spark):
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ! ")]])
+def test_bm25_without_documents_or_words(spark, rows):
     queries = small_table(spark, [(1, "word")], "query_id long, text string")
-    assert search.search(search.build_index(documents(spark, [])), queries).collect() == []
+    assert search.search(search.build_index(documents(spark, rows)), queries).collect() == []
 
 
 def vector_table(spark, rows):
