@@ -165,12 +165,14 @@ def crime_rates_wide(
     observations, warehouse = Inputs(spark, data_dir, department).crime(), Warehouse(spark, out_dir)
     rates = warehouse.write(RATES_BY_KIND_TABLE, rates_by_kind(usable_rows(observations)))
     wide = _store_wide(rates, warehouse)
+    if as_columns:
+        return wide
     names = wide.drop(*CRIME_KEY).columns
-    as_lists = {
-        "colonnes": F.lit(names).cast("array<string>"),
-        "taux": F.array(*names).cast("array<double>"),
-    }
-    return wide if as_columns else wide.withColumns(as_lists).select(*CRIME_KEY, *as_lists)
+    return wide.select(
+        *CRIME_KEY,
+        F.lit(names).cast("array<string>").alias("colonnes"),
+        F.array(*names).cast("array<double>").alias("taux"),
+    )
 
 
 def crime_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
