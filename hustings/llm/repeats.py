@@ -18,7 +18,7 @@ Hashes only decide where windows meet. What is removed is decided on the bytes.
 import math
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, repeat
+from itertools import batched, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +77,8 @@ def remove_repeats(
         "doc",
         F.octet_length(data).cast("long").alias("n_bytes"),
         spans,
-        _outside(data, spans, whole_characters=False).cast("binary").alias("kept_bytes"),
-        _outside(data, spans, whole_characters=True).alias("kept_text"),
+        _outside(data, spans, whole_characters=False).alias("kept_bytes"),
+        _outside(data, spans, whole_characters=True).cast("string").alias("kept_text"),
     )
 
 
@@ -90,7 +90,7 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
         F.sequence(F.lit(0), last, F.lit(_PASSAGE_WINDOWS)),
         lambda start: F.struct(
             start.alias("start"),
-            _between(F.col("text"), start, start + _PASSAGE_WINDOWS + window - 1).alias("text"),
+            F.substring("text", start.cast("int") + 1, _PASSAGE_WINDOWS + window - 1).alias("text"),
         ),
     )
     return texts.select("doc_order", "text_hash", F.inline(pieces))
@@ -288,23 +288,19 @@ def _fused(sorted_runs: Column) -> Column:
 
 
 def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
-    """What lies between the spans, joined as a string."""
-
-    def border(offset: Column, direction: int) -> Column:
-        moved = offset + 3 * direction
-        for distance in (2, 1, 0):
-            at = offset + distance * direction
-            continues = _between(data, at, at + 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
-            moved = F.when(continues, moved).otherwise(at)
-        return moved if whole_characters else offset
-
-    pieces = F.zip_with(
-        F.concat(F.array(F.lit(0)), spans["end"]),
-        F.concat(spans["start"], F.array(F.octet_length(data))),
-        lambda start, end: _between(data, border(start, 1), border(end, -1)).cast("string"),
-    )
-    return F.array_join(pieces, "")
-
-
-def _between(data: Column, start: Column, end: Column) -> Column:
-    return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+    """The bytes between the spans. Built-in functions would copy the whole text for every span."""
+
+    def remainder(text: bytes, removed: list[dict[str, int]]) -> bytes:
+        borders = [0, *(border for span in removed for border in span.values()), len(text)]
+        pieces = (text[start:end] for start, end in batched(borders, 2))
+        if whole_characters:
+            pieces = (piece.decode(errors="ignore").encode() for piece in pieces)
+        return b"".join(pieces)
+
+    @F.arrow_udf("binary")
+    def remainders(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        return pa.array(map(remainder, texts.to_pylist(), removed.to_pylist()), pa.binary())
+
+    is_cut = F.size(spans) > 0
+    to_cut = F.when(is_cut, data).otherwise(F.lit(b""))
+    return F.when(is_cut, remainders(to_cut, spans)).otherwise(data)

@@ -71,6 +71,7 @@ def cleaned(spark):
         run,
         planted=(planted_rows(), 100),
         crowded=(crowded_rows(), 100, 6_000, 20_000),
+        many_spans=([(1, "".join(f"{hash((n, 1)):x}{'-' * 20}" for n in range(12_000)))], 20),
         two_letters=(two_letter_rows(), 7),
         empty=([], 100),
     )
@@ -116,6 +117,10 @@ def test_homes_that_exceed_a_merge_lose_nothing(cleaned):
     assert_exact(*cleaned("crowded"))
 
 
+def test_a_long_text_with_very_many_spans(cleaned):
+    assert len(assert_exact(*cleaned("many_spans"))[1].spans) > 10_000
+
+
 def test_short_windows_over_a_tiny_alphabet(cleaned):
     assert_exact(*cleaned("two_letters"))
 
