@@ -43,7 +43,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each passage of 100 bytes or more only where it first occurs.
 
-    A document that is cut gets a new ``n_chars``, and goes if nothing is left of it. All others,
+    A document that is cut gets a new ``n_chars``, and goes if all of it is repeats. All others,
     null and empty texts among them, stay as they are.
     """
     is_cut, text = F.size("spans") > 0, F.col("kept_text")
@@ -53,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         shortened = shortened.withField("n_chars", n_chars)
     return (
         remove_repeats(docs)
-        .where(~is_cut | (text != ""))
+        .where(~F.exists("spans", lambda span: span["end"] - span["start"] == F.col("n_bytes")))
         .select(F.when(is_cut, shortened).otherwise(F.col("doc")).alias("doc"))
         .select("doc.*")
     )
