@@ -244,7 +244,7 @@ def _in_tiles(visits: DataFrame, settings: JoinSettings, is_open: Column) -> Dat
 
     Open sets meet all others. The rest have tiles of their own, which meet only the open ones.
     """
-    weight = F.col("weight")
+    weight = F.least("weight", F.lit(settings.tile_shingles))
     totals = {"open": (F.sum, weight * is_open.cast("int")), "all": (F.sum, weight)}
     n_open = F.ceil(F.col("open") / settings.tile_shingles)
     n_rest = F.ceil((F.col("all") - F.col("open")) / settings.tile_shingles)
