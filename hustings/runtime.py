@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -35,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    own = FilePath(spark, Path(tempfile.mkdtemp(prefix="hustings-")).as_uri())
+    own = FilePath(spark, "file://" + tempfile.mkdtemp(prefix="hustings-"))
     own.discard_on_exit()
     context.setCheckpointDir(str(own))
     return context.getCheckpointDir()
