@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,9 @@ LARGEST_TABLE_BITS = 23
 # A word is rare if training holds it at most this often.
 RARE_COUNT = 2
 _BLOCK_CELLS = 1 << 16
+# The counts of this many tasks are added up in one place, and those sums likewise.
+_FAN_IN = 128
+_PARTS = "block long, origin long, places binary, counts binary"
 _CHUNK_BYTES = 1 << 16
 _WAVE_BYTES = 1 << 20
 _WAVE_TEXTS = 96
@@ -98,19 +101,21 @@ def fit_contexts(training: DataFrame, bits: int) -> np.ndarray:
         if counted:
             yield from _in_blocks(counts)
 
-    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_BLOCK_CELLS)
-        for part in parts:
-            places, counts = (Texts.of(part[name]).data for name in ("places", "counts"))
-            totals += np.bincount(places.view(np.uint16), counts.view(np.uint32), _BLOCK_CELLS)
-        yield pa.record_batch({"block": part["block"][:1], "odds": [to_log_odds(totals).tobytes()]})
-
-    blocks = (
-        training.select("text")
-        .mapInArrow(count, "block long, places binary, counts binary")
-        .groupBy("block")
-        .applyInArrow(add_up, "block long, odds binary")
-    )
+    def add_up(parts: pa.Table) -> pa.Table:
+        block, origin = (parts[name][0].as_py() for name in ("block", "origin"))
+        return pa.table(_sparse(block, origin, _totals(parts)))
+
+    def finish(parts: pa.Table) -> pa.Table:
+        odds = to_log_odds(_totals(parts)).tobytes()
+        return pa.table({"block": parts["block"][:1], "odds": [odds]})
+
+    texts = training.select("text")
+    parts, n_origins = texts.mapInArrow(count, _PARTS), texts.rdd.getNumPartitions()
+    while n_origins > _FAN_IN:
+        n_origins = math.ceil(n_origins / _FAN_IN)
+        merged = parts.withColumn("origin", F.col("origin") % n_origins)
+        parts = merged.groupBy("block", "origin").applyInArrow(add_up, _PARTS)
+    blocks = parts.groupBy("block").applyInArrow(finish, "block long, odds binary")
     log_odds = np.zeros((1 << bits) // _BLOCK_CELLS, (np.uint32, _BLOCK_CELLS))
     for block, odds in blocks.collect():
         log_odds[block] = np.frombuffer(odds, np.uint32)
@@ -119,10 +124,23 @@ def fit_contexts(training: DataFrame, bits: int) -> np.ndarray:
 
 def _in_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for number, block in enumerate(counts.reshape(-1, _BLOCK_CELLS)):
-        places = np.flatnonzero(block).astype(np.uint16)
-        yield pa.record_batch(
-            {"block": [number], "places": [places.tobytes()], "counts": [block[places].tobytes()]}
-        )
+        yield _sparse(number, TaskContext.get().partitionId(), block)
+
+
+def _sparse(block: int, origin: int, counts: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(counts).astype(np.uint16)
+    cells_seen = {"places": [places.tobytes()], "counts": [counts[places].tobytes()]}
+    return pa.record_batch({"block": [block], "origin": [origin]} | cells_seen)
+
+
+def _totals(parts: pa.Table) -> np.ndarray:
+    """The sum of some parts of one block. A task's counts have 32 bits, and sums 64."""
+    totals = np.zeros(_BLOCK_CELLS, np.uint64)
+    for part in parts.to_pylist():
+        if len(places := np.frombuffer(part["places"], np.uint16)):
+            width = len(part["counts"]) // len(places)
+            totals[places] += np.frombuffer(part["counts"], f"u{width}")
+    return totals
 
 
 @dataclass(frozen=True)

@@ -68,9 +68,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
 
 
-def documents(spark: SparkSession, rows: Sequence[Document], partitions: int = 3) -> DataFrame:
+def documents(spark: SparkSession, rows: Sequence[Document]) -> DataFrame:
     """A table of documents, with clashing columns."""
-    table = small_table(spark, rows, "doc_id long, text string").coalesce(partitions)
+    table = small_table(spark, rows, "doc_id long, text string").coalesce(3)
     return with_clashing_columns(table)
 
 

@@ -76,16 +76,18 @@ def test_unigram_figures_on_odd_rows(spark):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
-def test_scores_tell_texts_apart_and_ignore_the_other_held_out_rows(spark):
+def test_scores_tell_texts_apart_and_ignore_the_other_held_out_rows(spark, monkeypatch):
+    monkeypatch.setattr("hustings.llm.scoring._FAN_IN", 2)
     training = [(n, prose(n, 300)) for n in range(30)]
     familiar = prose(40, 300)
     held_out = [(100, familiar), (101, familiar.upper()), (102, familiar[::-1]), (103, "")]
 
     def scores(rows, partitions):
-        scored = score_documents(documents(spark, rows, partitions), F.col("doc_id") < 100)
+        docs = documents(spark, rows).repartition(partitions, "doc_id")
+        scored = score_documents(docs, F.col("doc_id") < 100)
         return dict(scored.select("doc_id", "bits_per_byte").collect())
 
-    found = scores(training + held_out, 3)
+    found = scores(training + held_out, 5)
     assert found[100] == found[101] < 2 and found[102] > 5
     assert scores(training + held_out[:1], 1)[100] == pytest.approx(found[100], rel=1e-6)
 
