@@ -1,6 +1,7 @@
 """Finding, naming and lining up columns. Nothing here reads any data."""
 
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -29,7 +30,12 @@ def find_column(names: Sequence[str], fragments: Sequence[str]) -> str:
 
 def snake_name(label: ColumnOrName) -> Column:
     """A label as an identifier: its runs of ASCII letters and digits, joined by underscores."""
-    return F.btrim(F.regexp_replace(F.lower(label), "[^a-z0-9]+", "_"), F.lit("_"))
+    # Beyond A to Z only two capitals have ASCII in their lower case, and Spark's ``lower`` would
+    # first load its tables for all of Unicode.
+    spelled_out = F.replace(label, F.lit("İ"), F.lit("İ".lower()))
+    capitals = string.ascii_uppercase + "\N{KELVIN SIGN}"
+    lowered = F.translate(spelled_out, capitals, capitals.lower())
+    return F.btrim(F.regexp_replace(lowered, "[^a-z0-9]+", "_"), F.lit("_"))
 
 
 def distinct_names(wanted: Sequence[str], taken: Iterable[str] = ()) -> list[str]:

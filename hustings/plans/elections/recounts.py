@@ -14,7 +14,7 @@ from hustings.plans.elections.candidates import (
     votes_of_row,
 )
 from hustings.plans.elections.stations import bloc_lines, count_stations
-from hustings.runtime import concurrently
+from hustings.runtime import concurrently, materialize, on_all_cores
 from hustings.sources.inputs import STATION_YEAR, Inputs
 from hustings.sources.keyed_table import KeyedTable
 from hustings.sources.warehouse import Warehouse
@@ -28,6 +28,8 @@ BASE, UPDATED, INSERTED = "base", "updated", "inserted"
 
 IS_STATION = "code_departement IS NOT NULL AND code_commune IS NOT NULL AND code_bureau IS NOT NULL"
 
+_RECENCY = ("saisi_le", "source_id")
+
 
 def load_stations(sheet: DataFrame, warehouse: Warehouse, name: str = STATIONS_TABLE) -> KeyedTable:
     """The station table, filled with each station's first row unless it is stored already."""
@@ -35,7 +37,7 @@ def load_stations(sheet: DataFrame, warehouse: Warehouse, name: str = STATIONS_T
     rows = rows.withColumnRenamed("row_id", "source_id").withColumn("origin", F.lit(BASE))
     table = KeyedTable(warehouse.folder / name, STATION_KEY, rows.schema)
     if table.latest_revision() is None:
-        table.merge(without_repeats(rows, STATION_KEY, "source_id"))
+        table.merge(on_all_cores(without_repeats(rows, STATION_KEY, "source_id"), rows))
     return table
 
 
@@ -46,10 +48,16 @@ def merge_recounts(stations: KeyedTable, recounts: DataFrame) -> DataFrame:
     always replaces a first count, and an earlier recount only if it is newer. So recounts can
     arrive again, and in any order.
     """
-    recency = F.struct("saisi_le", "source_id")
+    return _merge_latest(stations, _latest_recounts(recounts))
+
+
+def _latest_recounts(recounts: DataFrame) -> DataFrame:
     named = recounts.where(IS_STATION).withColumnRenamed("update_id", "source_id")
-    latest = last_rows(named, STATION_KEY, recency)
+    return materialize(last_rows(named, STATION_KEY, F.struct(*_RECENCY)))
+
 
+def _merge_latest(stations: KeyedTable, latest: DataFrame) -> DataFrame:
+    recency = F.struct(*_RECENCY)
     # The semi-join lets Spark filter the large table instead of shuffling it for the outer join.
     stored = (
         stations.read()
@@ -85,12 +93,13 @@ def station_results_upsert(
     """Merge recounts and new stations into the stored station table; return its current rows."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     sheet, recounts = concurrently(spark, lambda: inputs.votes(STATION_YEAR), inputs.recounts)
-    stations, n_skipped_counts, n_skipped_recounts = concurrently(
+    stations, latest, n_skipped_counts, n_skipped_recounts = concurrently(
         spark,
         lambda: load_stations(sheet, warehouse),
+        lambda: _latest_recounts(recounts),
         *(rows.where(f"NOT ({IS_STATION})").count for rows in (sheet, recounts)),
     )
-    changed = dict(merge_recounts(stations, recounts).groupBy("origin").count().collect())
+    changed = dict(_merge_latest(stations, latest).groupBy("origin").count().collect())
     warehouse.report(
         "recounts",
         n_updated=changed.get(UPDATED, 0),

@@ -89,6 +89,13 @@ def scratch_scope() -> Iterator[None]:
                 folder.discard()
 
 
+def on_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out if the file ``scan`` behind them has fewer splits than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if scan is None else scan).select().rdd.getNumPartitions()
+    return rows if n_splits >= cores else rows.repartition(cores)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows, such as names or model scores, as a table that needs no Python worker."""
     struct = StructType.fromDDL(schema)
