@@ -14,7 +14,7 @@ from hustings.llm.storage import read_table
 from hustings.llm.token_files import read_documents, write_token_files
 from hustings.llm.tokenizing import vocabulary_file
 from hustings.llm.warc import payload_summary, read_records, write_archives
-from hustings.runtime import new_folder
+from hustings.runtime import new_folder, on_all_cores
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text."""
     model = PieceModel.load(vocabulary_file("piece_bpe_32k.model"))
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), model, verify=True)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_documents(on_all_cores(docs), model, verify=True)
     return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "round_trip", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences of 2,048."""
     docs = read_table(spark, data_dir, "documents")
-    return pack(docs, vocabulary_file("word_bpe_49k.json"), end_id=1).drop("ids")
+    return pack(on_all_cores(docs), vocabulary_file("word_bpe_49k.json"), end_id=1).drop("ids")
 
 
 def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
