@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hustings.functions.choices import key_of_greatest
 from hustings.functions.numbers import percent, to_hundredths, total, totals
 from hustings.functions.text import fold_name
-from hustings.operators.blocks import block_numbers, sum_blocks, unfold_blocks
-from hustings.operators.columns import quoted, stack_tables
+from hustings.operators.blocks import sum_blocks, unfold_blocks
+from hustings.operators.columns import stack_tables
 from hustings.operators.joins import broadcast_if_small
 from hustings.operators.ranking import last_rows
 from hustings.runtime import concurrently
@@ -20,6 +20,9 @@ UNAFFILIATED = "DIVERS"
 BLOC_VOTES = {bloc: f"voix_{bloc.lower()}" for bloc in BLOCS}
 BLOC_SHARES = {bloc: f"pct_{bloc.lower()}" for bloc in BLOCS}
 
+# Spark searches a map entry by entry, so longer lists are joined instead.
+MAX_NAMES_IN_A_MAP = 500
+
 
 class PartyLists:
     """Who belongs to which party and bloc. The lists are read once, and broadcast if small."""
@@ -50,24 +53,14 @@ class PartyLists:
         affiliated = self.with_party(rows).join(self._blocs, "parti", "left")
         return affiliated.fillna(UNAFFILIATED, ["bloc"])
 
-    def with_bloc_votes(self, sheet: DataFrame) -> DataFrame:
-        """Add each ``voix_<bloc>`` to the rows of a sheet, looking its blocks up in place."""
+    def bloc_by_name(self) -> Column | None:
+        """A constant map from folded names to blocs; ``None`` if the lists are too long for one."""
         known = self._spellings.where("decides").join(self._blocs, "parti")
-        blocs = broadcast_if_small(known.select("nom_norm", "bloc"))
-        numbers, rows = block_numbers(sheet, "nom"), sheet
-        for n in numbers:
-            rows = rows.withColumn(f"norm_{n}", fold_name(f"nom_{n}"))
-            rows = rows.join(blocs.toDF(f"norm_{n}", f"bloc_{n}"), f"norm_{n}", "left")
-
-        def votes_of(bloc: str) -> str:
-            return " + ".join(
-                f"if(nom_{n} IS NOT NULL AND nvl(bloc_{n}, '{UNAFFILIATED}') = '{bloc}',"
-                f" nvl(voix_{n}, 0L), 0L)"
-                for n in numbers
-            )
-
-        votes = [f"{votes_of(bloc)} AS {name}" for bloc, name in BLOC_VOTES.items()]
-        return rows.selectExpr(*map(quoted, sheet.columns), *votes)
+        entries = known.select("nom_norm", "bloc")
+        if (few := broadcast_if_small(entries, MAX_NAMES_IN_A_MAP)) is entries:
+            return None
+        parts = (F.lit(part) for entry in few.collect() for part in entry)
+        return F.create_map(*parts).cast("map<string, string>")
 
 
 def candidate_lines(sheet: DataFrame, *fields: str) -> DataFrame:

@@ -12,7 +12,10 @@ from hustings.operators.blocks import BLOCK_NUMBER, block_columns, block_numbers
 from hustings.operators.ranking import top_n
 from hustings.plans.elections.candidates import (
     BLOC_SHARES,
+    BLOC_VOTES,
+    UNAFFILIATED,
     PartyLists,
+    bloc_vote_totals,
     candidate_lines,
     with_bloc_shares,
 )
@@ -32,8 +35,12 @@ def station_bloc_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sheet = inputs.votes(STATION_YEAR)
     station = ["row_id", "code_geo", "code_bureau", "nom_cand1"]
-    blocks = sheet.select(*station[:-1], "exprimes", *block_columns(sheet, ["nom", "voix"]))
-    votes = PartyLists(inputs).with_bloc_votes(blocks).withColumn("nom_cand1", _leading_name(sheet))
+    led, lists = sheet.withColumn("nom_cand1", _leading_name(sheet)), PartyLists(inputs)
+    if (bloc_by_name := lists.bloc_by_name()) is None:
+        lines = bloc_lines(led, [*station, "exprimes"], lists)
+        votes = lines.groupBy(*station, "exprimes").agg(*bloc_vote_totals())
+    else:
+        votes = _with_bloc_votes(led, bloc_by_name)
     return with_bloc_shares(votes).select(*station, *BLOC_SHARES.values(), "bloc_vainqueur")
 
 
@@ -77,6 +84,21 @@ def constituency_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_bloc_votes(sheet: DataFrame, bloc_by_name: Column) -> DataFrame:
+    """Add each ``voix_<bloc>``, summed over the row's own blocks and so without a shuffle."""
+    names, votes = (F.array(*block_columns(sheet, [field])) for field in ("nom", "voix"))
+
+    def bloc_of(name: Column) -> Column:
+        return F.when(name.isNotNull(), F.nvl(bloc_by_name[fold_name(name)], F.lit(UNAFFILIATED)))
+
+    def votes_of(wanted: str) -> Column:
+        own = F.zip_with("blocs", votes, lambda bloc, count: F.when(bloc == wanted, count))
+        return F.reduce(own, F.lit(0).cast("bigint"), lambda so_far, n: so_far + F.zeroifnull(n))
+
+    sums = {name: votes_of(bloc) for bloc, name in BLOC_VOTES.items()}
+    return sheet.withColumn("blocs", F.transform(names, bloc_of)).withColumns(sums)
+
+
 def _leading_name(sheet: DataFrame) -> Column:
     """The name with most votes on a sheet row, the smallest on a tie; null without candidates."""
     entries = [
