@@ -3,26 +3,35 @@
 Exploding texts into a row per key, grouping and joining back would shuffle many times the corpus,
 and bring all rows of a frequent key to one task. Instead, texts are dealt into shards. A shard asks
 once about each of its distinct keys, in one packed row per range of hashes, and gets the answers
-back in the order asked. However frequent a key is, it costs one question per shard.
+back in the order asked.
+
+With millions of shards, those rows would hold one key each, and a frequent key would bring millions
+of them to one task. So questions travel in as many hops as it takes for no task to hear from or
+write to more than ``FAN_OUT`` others. Tasks on the way merge equal questions, and deal the replies
+out again. One hop serves 32 GB of text, and two serve 128 TB.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from hustings.llm.arrays import runs
+from hustings.llm.arrays import offsets_of, runs
 from hustings.llm.groups import bucket, shuffle_partitions
 from hustings.llm.texts import Texts
 
 # A task needs about twenty times this much memory. Larger shards ask fewer questions in all.
 SHARD_BYTES = 8 << 20
-_PARCELS = "shard int, hash_range int, records binary"
+FAN_OUT = 4096
+_REPLIES = "sender int, receiver int, records binary"
+_QUESTIONS = f"{_REPLIES}, hashes binary"
 
 
 class Census(Protocol):
@@ -35,6 +44,9 @@ class Census(Protocol):
     def ask(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The shard's distinct 64-bit hashes in rising order, and a question for each."""
 
+    def merge(self, hashes: np.ndarray, numbers: np.ndarray, questions: np.ndarray) -> np.ndarray:
+        """One question for each distinct hash, given the number of every question's hash."""
+
     def answer(self, questions: np.ndarray) -> np.ndarray:
         """A reply to each of the questions that all shards have about one range of hashes."""
 
@@ -42,6 +54,43 @@ class Census(Protocol):
         """The shard's result, given the replies in the order of its hashes."""
 
 
+@dataclass(frozen=True)
+class Route:
+    """After hop ``h``, a task has what ``fan ** h`` shards ask about one of as many hash ranges."""
+
+    hops: int
+    fan: int
+
+    @staticmethod
+    def among(n_shards: int, largest_fan: int) -> "Route":
+        """The fewest hops that bring equal hashes of all shards together, at the least fan."""
+        hops = 1
+        while largest_fan**hops < n_shards:
+            hops += 1
+        return Route(hops, next(fan for fan in range(largest_fan + 1) if fan**hops >= n_shards))
+
+    def receivers(self, hop: int, sender: int, hashes: np.ndarray) -> np.ndarray:
+        """Where a task sends each hash. Rising hashes have rising receivers."""
+        n_ranges = self.fan**hop
+        hash_ranges = ((hashes >> 32) * np.uint64(n_ranges)) >> 32
+        return (sender - sender % n_ranges + hash_ranges).astype(np.int32)
+
+    def send(self, hop: int, sender: int, hashes: np.ndarray, questions: np.ndarray) -> pa.Table:
+        """Pack questions by receiver. Only those that will be passed on need their hashes."""
+        receivers = self.receivers(hop, sender, hashes)
+        starts, _ = runs(receivers)
+        offsets = np.append(starts, len(hashes))
+        no_hashes = pa.nulls(len(starts), pa.binary())
+        return pa.table(
+            {
+                "sender": np.full(len(starts), sender, np.int32),
+                "receiver": receivers[starts],
+                "records": _pack(questions, offsets),
+                "hashes": _pack(hashes, offsets) if hop < self.hops else no_hashes,
+            }
+        )
+
+
 def take_census(
     rows: DataFrame, census: Census, size: int, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -52,31 +101,22 @@ def take_census(
     """
     partitions = shuffle_partitions(rows)
     count = partitions * max(1, math.ceil(size / shard_bytes / partitions))
+    route = Route.among(count, FAN_OUT)
 
     def grouped(frame: DataFrame, number: str) -> GroupedData:
         return frame.repartitionById(partitions, number).groupBy(number)
 
     def ask(shard: pa.Table) -> pa.Table:
-        hashes, questions = census.ask(shard)
-        hash_ranges = (((hashes >> 32) * np.uint64(count)) >> 32).astype(np.int32)
-        starts, _ = runs(hash_ranges)
-        return pa.table(
-            {
-                "shard": pa.repeat(shard["shard"][0], len(starts)),
-                "hash_range": hash_ranges[starts],
-                "records": _pack(questions, np.append(starts, len(hashes))),
-            }
-        )
+        return route.send(1, shard["shard"][0].as_py(), *census.ask(shard))
 
     def answer(parcels: pa.Table) -> pa.Table:
-        asked = Texts.of(parcels["records"])
-        replies = census.answer(asked.data.view(census.question)).astype(census.reply)
-        records = _pack(replies, asked.offsets // census.question.itemsize)
-        return parcels.drop_columns("records").append_column("records", records)
+        return _reply(parcels, census, census.answer(_unpack(parcels["records"], census.question)))
 
-    def conclude(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        replies = Texts.of(parcels.sort_by("hash_range")["records"]).data.view(census.reply)
-        return census.conclude(shard, replies)
+    def pass_back(parcels: pa.Table, returned: pa.Table) -> pa.Table:
+        return _reply(parcels, census, _as_asked(returned, census)[_distinct_hashes(parcels)[1]])
+
+    def conclude(shard: pa.Table, returned: pa.Table) -> pa.Table:
+        return census.conclude(shard, _as_asked(returned, census))
 
     hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
     schema = StructType([*hashed.schema, StructField("copies", LongType())])
@@ -85,9 +125,20 @@ def take_census(
         folded = hashed.mapInArrow(_fold_equal_rows, schema)
         return grouped(folded.withColumn("shard", bucket(count, "row_hash")), "shard")
 
-    questions = shards().applyInArrow(ask, _PARCELS)
-    replies = grouped(questions, "hash_range").applyInArrow(answer, _PARCELS)
-    return shards().cogroup(grouped(replies, "shard")).applyInArrow(conclude, census.schema)
+    def arrivals(hop: int) -> GroupedData:
+        def pass_on(parcels: pa.Table) -> pa.Table:
+            hashes, numbers = _distinct_hashes(parcels)
+            merged = census.merge(hashes, numbers, _unpack(parcels["records"], census.question))
+            return route.send(hop, parcels["receiver"][0].as_py(), hashes, merged)
+
+        senders, send = (shards(), ask) if hop == 1 else (arrivals(hop - 1), pass_on)
+        return grouped(senders.applyInArrow(send, _QUESTIONS), "receiver")
+
+    replies = grouped(arrivals(route.hops).applyInArrow(answer, _REPLIES), "sender")
+    for hop in reversed(range(1, route.hops)):
+        dealt_out = arrivals(hop).cogroup(replies).applyInArrow(pass_back, _REPLIES)
+        replies = grouped(dealt_out, "sender")
+    return shards().cogroup(replies).applyInArrow(conclude, census.schema)
 
 
 def unfold(rows: DataFrame) -> DataFrame:
@@ -102,5 +153,25 @@ def _fold_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.take(first).append_column("copies", pa.array(copies))
 
 
+def _distinct_hashes(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_unpack(parcels["hashes"], np.dtype(np.uint64)), return_inverse=True)
+
+
+def _reply(parcels: pa.Table, census: Census, replies: np.ndarray) -> pa.Table:
+    """Pack replies in the parcels that their questions came in."""
+    sizes = pc.binary_length(parcels["records"]).to_numpy() // census.question.itemsize
+    records = _pack(replies.astype(census.reply), offsets_of(sizes))
+    return parcels.select(["sender", "receiver"]).append_column("records", records)
+
+
+def _as_asked(returned: pa.Table, census: Census) -> np.ndarray:
+    """The replies to one sender, in the order of its hashes."""
+    return _unpack(returned.sort_by("receiver")["records"], census.reply)
+
+
+def _unpack(column: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
+    return Texts.of(column).data.view(record)
+
+
 def _pack(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Texts(np.frombuffer(records.tobytes(), np.uint8), offsets * records.itemsize).to_arrow()

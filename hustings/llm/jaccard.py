@@ -170,8 +170,10 @@ class _ShingleCensus:
         in_repeated_rows = hashes[np.repeat(shard["copies"].to_numpy() > 1, sizes)]
         hashes = np.sort(np.concatenate((hashes, in_repeated_rows)))
         starts, counts = runs(hashes)
-        fields = [hashes[starts].astype(np.uint32), np.minimum(counts, 255)]
-        return hashes[starts], np.rec.fromarrays(fields, dtype=self.question)
+        return hashes[starts], self._questions(hashes[starts], counts)
+
+    def merge(self, hashes: np.ndarray, numbers: np.ndarray, questions: np.ndarray) -> np.ndarray:
+        return self._questions(hashes, np.bincount(numbers, questions["documents"]))
 
     def answer(self, questions: np.ndarray) -> np.ndarray:
         _, numbers = np.unique(questions["shingle"], return_inverse=True)
@@ -198,6 +200,11 @@ class _ShingleCensus:
             .append_column("shared", to_lists(shared.view(np.int64), bounds))
         )
 
+    def _questions(self, hashes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        """Counts stop at a byte's 255: they only order the shingles, and any order is right."""
+        fields = [hashes.astype(np.uint32), np.minimum(documents, 255)]
+        return np.rec.fromarrays(fields, dtype=self.question)
+
 
 def shingle_sets(texts: Texts, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct hashes of each text's word ``n``-grams, and how many each text has."""

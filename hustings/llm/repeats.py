@@ -137,6 +137,10 @@ class _AnchorCensus:
         anchors, homes, _ = _smallest_homes(anchors, homes)
         return anchors, np.rec.fromarrays([anchors, homes], dtype=self.question)
 
+    def merge(self, hashes: np.ndarray, numbers: np.ndarray, questions: np.ndarray) -> np.ndarray:
+        _, homes, _ = _smallest_homes(numbers, questions["home"])
+        return np.rec.fromarrays([hashes, homes], dtype=self.question)
+
     def answer(self, questions: np.ndarray) -> np.ndarray:
         _, homes, numbers = _smallest_homes(questions["anchor"], questions["home"])
         return (homes * (homes & 1))[numbers]

@@ -160,6 +160,9 @@ class _WordCensus:
         weights = np.repeat(shard["copies"].to_numpy() * shard["trains"].to_numpy(), per_text)
         return tokens, np.rec.fromarrays([tokens, np.bincount(numbers, weights)], self.question)
 
+    def merge(self, hashes: np.ndarray, numbers: np.ndarray, questions: np.ndarray) -> np.ndarray:
+        return np.rec.fromarrays([hashes, np.bincount(numbers, questions["count"])], self.question)
+
     def answer(self, questions: np.ndarray) -> np.ndarray:
         _, numbers = np.unique(questions["token"], return_inverse=True)
         return np.bincount(numbers, questions["count"])[numbers]
