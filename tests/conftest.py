@@ -15,7 +15,8 @@ from tests.awkward import write_awkward_tables
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # The tables are tiny, so optimising the generated code would cost more than it saves.
             "spark.driver.extraJavaOptions": (
