@@ -4,6 +4,9 @@ A byte is eight binary decisions. Each predictor looks up, under a hash of some
 often each decision went either way in training. A mixer adds up the predictors' log-odds with
 weights that a gate selects, and an adaptive map corrects the sum by its size. Weights and map start
 alike for every text and learn from it while it is read, always from bytes already scored.
+
+The more a table of hashed contexts has counted, the more they collide. So a last refinement blends
+the chance of each whole word with its exact share of training, which only gains from more text.
 """
 
 from dataclasses import dataclass
@@ -25,6 +28,8 @@ MAP_RATE = 0.001
 # Bytes between two updates of the weights.
 STEP = 64
 PRIOR_COUNT = 0.4
+# The weights that a word's share of training may have beside the mixer's chance for it.
+TRUSTS = (0, 0.1, 0.4, 0.8)
 # Log-odds are stored in a byte, in these units.
 LOG_ODDS_UNIT = 1 / 12
 # No UTF-8 text holds this byte, so it can stand for the end.
@@ -97,7 +102,7 @@ def to_log_odds(counts: np.ndarray) -> np.ndarray:
 
 
 def code_lengths(tape: Tape, after_rare_word: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    """The bits that each text takes. All texts advance together, and the longest must be first.
+    """The bits of every scored byte. All texts advance together, and the longest must be first.
 
     Log-odds are always those of the decision that was taken, so the target of learning is 1.
     """
@@ -112,13 +117,12 @@ def code_lengths(tape: Tape, after_rare_word: np.ndarray, log_odds: np.ndarray)
     weights.T[:] = START_WEIGHTS
     corrections = np.ones(n_texts * MAP_BUCKETS, np.float32)
     first_steps, numbers = offsets_of(tape.steps), np.arange(n_texts)[:, None]
-    nats = np.zeros(n_texts)
+    lengths, bits_per_nat = np.empty(data.shape, np.float32), np.full(8, 1 / np.log(2), np.float32)
     for step in range(tape.steps[0]):
         n = np.count_nonzero(tape.steps > step)
         rows = first_steps[:n] + step
-        scored = is_scored[rows]
         packed = log_odds.take(cells(data[rows], histories[rows], places[rows], bits))
-        packed.view(np.uint64)[..., 0] *= scored
+        packed.view(np.uint64)[..., 0] *= is_scored[rows]
         inputs = packed.view(np.int8) * np.float32(LOG_ODDS_UNIT)
 
         gates = 2 * np.minimum(places[rows], DEEPEST_PLACE) + after_rare_word[rows]
@@ -127,8 +131,7 @@ def code_lengths(tape: Tape, after_rare_word: np.ndarray, log_odds: np.ndarray)
         buckets = np.minimum(np.abs(mixed) * 2, MAP_BUCKETS - 1).astype(np.intp)
         buckets += numbers[:n] * MAP_BUCKETS
         inverse_chance = 1 + np.exp(np.minimum(-mixed * corrections.take(buckets), 30))
-        unscored = 8 * (STEP - scored.sum(axis=1))
-        nats[:n] += np.log(inverse_chance).sum(axis=1) - unscored * np.log(2)
+        lengths[rows] = np.log(inverse_chance).reshape(n, STEP, 8) @ bits_per_nat
 
         errors = 1 - 1 / inverse_chance
         inputs *= errors.reshape(n, STEP, 8)
@@ -136,4 +139,29 @@ def code_lengths(tape: Tape, after_rare_word: np.ndarray, log_odds: np.ndarray)
         weights[:, : n * GATES] += (by_gate @ inputs).reshape(len(weights), -1, 8)
         slopes = np.bincount(buckets.ravel(), (errors * mixed).ravel(), n * MAP_BUCKETS)
         corrections[: n * MAP_BUCKETS] += (MAP_RATE * slopes).clip(-0.1, 0.1)
-    return nats / np.log(2)
+    return lengths[is_scored]
+
+
+def refine_by_words(
+    texts: Texts, byte_bits: np.ndarray, word_shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bits of each text by the mixer alone, and blended with the shares of its words.
+
+    A share predicts its word and a space after it. Each trust counts by how well it has predicted
+    the text so far. That comes to the mean of their chances for the whole text, so the blend is
+    never more than two bits worse than the mixer.
+    """
+    # The end closes a word as a line break does.
+    data = np.insert(texts.data, texts.offsets[1:], ord("\n"))
+    stops = np.flatnonzero(WHITE_SPACE.take(data))
+    starts = np.append(0, stops[:-1] + 1)
+    mixed = np.add.reduceat(byte_bits.astype(np.float64), starts)
+    shares = np.zeros(len(stops))
+    shares[stops > starts] = word_shares
+    shares *= data[stops] == ord(" ")
+    trusts = np.array(TRUSTS)[:, None]
+    with np.errstate(divide="ignore"):
+        blended = np.logaddexp2(np.log2(1 - trusts) - mixed, np.log2(trusts) + np.log2(shares))
+    firsts = np.searchsorted(starts, offsets_of(texts.lengths + 1)[:-1])
+    by_trust = np.add.reduceat(blended, firsts, axis=1)
+    return np.add.reduceat(mixed, firsts), np.log2(len(trusts)) - np.logaddexp2.reduce(by_trust)

@@ -2,7 +2,8 @@
 
 Training is counting, so it adds up over tasks. The context table grows with the corpus up to a
 stated size, and is then sent to every executor. The vocabulary has no bound and stays distributed:
-each shard is told the counts of its own words, which give the unigram score and set the gate.
+each shard is told the counts of its own words, which set the gate, refine the mixer's result and
+give the unigram score.
 """
 
 import math
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm.arrays import number_distinct, offsets_of, portions
 from hustings.llm.census import SHARD_BYTES, take_census, unfold
-from hustings.llm.mixing import STEP, Tape, cells, code_lengths, to_log_odds
+from hustings.llm.mixing import STEP, Tape, cells, code_lengths, refine_by_words, to_log_odds
 from hustings.llm.storage import store
 from hustings.llm.texts import WHITE_SPACE, Texts, bounded, document_id, text_bytes
 
@@ -25,6 +26,8 @@ from hustings.llm.texts import WHITE_SPACE, Texts, bounded, document_id, text_by
 LARGEST_TABLE_BITS = 23
 # A word is rare if training holds it at most this often.
 RARE_COUNT = 2
+# The greatest hash stands for any token, so that the last reply to a shard is the size of training.
+_ANY_TOKEN = np.uint64(2**64 - 1)
 _BLOCK_CELLS = 1 << 16
 # The counts of this many tasks are added up in one place, and those sums likewise.
 _FAN_IN = 128
@@ -48,7 +51,8 @@ def score_documents(
       that training holds; ``train_tokens``: the number of all training tokens;
     - ``base_score``: the log10 probability of its tokens by their counts plus one;
     - ``score``: the mixing model's log10 probability of its bytes and their end, the same in
-      ``bits``, and ``bits_per_byte``, for which the end counts as a byte.
+      ``bits``, and ``bits_per_byte``, for which the end counts as a byte;
+    - ``mixer_bits``: the bits before they are refined by the counts of whole words.
 
     A score does not depend on partitioning, or on other held-out texts. A null text is empty, and
     a null ``is_training`` is false. Repeated rows and null or shared ids are counted and scored
@@ -80,6 +84,7 @@ def score_documents(
         (-F.col("bits") * math.log10(2)).alias("score"),
         "bits",
         (F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        "mixer_bits",
     )
 
 
@@ -152,13 +157,15 @@ class _WordCensus:
     reply = np.dtype("<i8")
     schema = (
         "doc_id long, trains boolean, copies long, n_bytes long, n_tokens long, n_known long,"
-        " log_counts double, vocabulary_share double, bits double"
+        " log_counts double, vocabulary_share double, bits double, mixer_bits double"
     )
 
     def ask(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         tokens, numbers, per_text = _tokens(Texts.of(shard["text"]).lower())
         weights = np.repeat(shard["copies"].to_numpy() * shard["trains"].to_numpy(), per_text)
-        return tokens, np.rec.fromarrays([tokens, np.bincount(numbers, weights)], self.question)
+        tokens = np.append(tokens, _ANY_TOKEN)
+        counts = np.append(np.bincount(numbers, weights), weights.sum())
+        return tokens, np.rec.fromarrays([tokens, counts], self.question)
 
     def merge(self, hashes: np.ndarray, numbers: np.ndarray, questions: np.ndarray) -> np.ndarray:
         return np.rec.fromarrays([hashes, np.bincount(numbers, questions["count"])], self.question)
@@ -171,12 +178,16 @@ class _WordCensus:
         shard = shard.take(np.argsort(-Texts.of(shard["text"]).lengths))
         texts = Texts.of(shard["text"]).lower()
         _, numbers, per_text = _tokens(texts)
-        counts, bounds = replies[numbers], offsets_of(per_text)
+        counts, n_train, bounds = replies[numbers], replies[-1], offsets_of(per_text)
         claims = offsets_of(np.maximum(texts.lengths, _WAVE_BYTES // _WAVE_TEXTS))
-        bits = [
-            self._bits(texts[wave], counts[bounds[wave.start] : bounds[wave.stop]])
-            for wave in portions(claims, _WAVE_BYTES)
-        ]
+        mixer_bits, bits = np.empty((2, len(texts)))
+        for wave in portions(claims, _WAVE_BYTES):
+            own = counts[bounds[wave.start] : bounds[wave.stop]]
+            # One occurrence is left out, so that a word seen only once cannot vouch for itself.
+            others = np.maximum(np.delete(own, np.cumsum(per_text[wave]) - 1) - 1, 0)
+            mixer_bits[wave], bits[wave] = refine_by_words(
+                texts[wave], self._byte_bits(texts[wave], own), others / max(n_train, 1)
+            )
         figures = {
             "n_bytes": texts.lengths,
             "n_tokens": per_text,
@@ -184,11 +195,12 @@ class _WordCensus:
             "log_counts": np.add.reduceat(np.log10(counts + 1), bounds[:-1]),
             # Over all of training, the shares of one token add up to 1.
             "vocabulary_share": np.add.reduceat(1 / np.maximum(counts, 1), bounds[:-1]),
-            "bits": np.concatenate(bits),
+            "bits": bits if n_train else mixer_bits,
+            "mixer_bits": mixer_bits,
         }
         return pa.table({name: shard[name] for name in ("doc_id", "trains", "copies")} | figures)
 
-    def _bits(self, texts: Texts, token_counts: np.ndarray) -> np.ndarray:
+    def _byte_bits(self, texts: Texts, token_counts: np.ndarray) -> np.ndarray:
         tape = Tape.of(texts)
         # A word is known from the second byte after it, since only white space shows it complete.
         in_word = ~WHITE_SPACE.take(tape.data)

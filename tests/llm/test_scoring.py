@@ -1,6 +1,8 @@
 """The mixing model against a coder that goes bit by bit, and word counts against a counter."""
 
 import math
+import random
+import re
 from collections import Counter
 from zlib import crc32
 
@@ -54,11 +56,40 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark):
     training, texts = prose(1, 60), [prose(2, 90), prose(3, 20, "de"), ""]
     log_odds = fit_contexts(documents(spark, [(1, training)]), bits=23)
     tape = mixing.Tape.of(Texts.of(pa.array(texts)))
-    found = mixing.code_lengths(tape, np.zeros(len(tape.data), bool), log_odds)
+    by_byte = mixing.code_lengths(tape, np.zeros(len(tape.data), bool), log_odds)
+    ends = np.cumsum([len(text.encode()) + 1 for text in texts])
+    found = [own.sum() for own in np.split(by_byte, ends[:-1])]
     # Contexts are hashed here and exact there, so a few collide.
     assert found == pytest.approx([bits_one_by_one(training, text) for text in texts], rel=0.005)
 
 
+def test_the_blend_equals_one_that_learns_its_trust_word_by_word():
+    texts, shares = ["a bb  a\nbb c a", "", " ", "c c ", "bb " * 300], {"a": 0.5, "bb": 0.2, "c": 0}
+    trusts, expected = np.array(mixing.TRUSTS), []
+    for text in texts:
+        belief, bits = np.full(len(trusts), 1 / len(trusts)), 0.0
+        for word, after in re.findall(r"(\S*)(\s)", text + "\n"):
+            by_mixer = 2.0 ** (-3 * len(word + after))
+            chances = (1 - trusts) * by_mixer + trusts * shares.get(word, 0) * (after == " ")
+            bits -= math.log2(belief @ chances)
+            belief *= chances / (belief @ chances)
+        expected.append(bits)
+    by_byte = np.full(sum(len(text) + 1 for text in texts), 3.0)
+    of_words = [shares[word] for text in texts for word in text.split()]
+    alone, blended = mixing.refine_by_words(Texts.of(pa.array(texts)), by_byte, of_words)
+    assert alone.tolist() == [3 * (len(text) + 1) for text in texts]
+    assert blended == pytest.approx(expected)
+
+
+def test_the_vocabulary_makes_up_for_a_crowded_table(spark):
+    draw = random.Random(4)
+    words = [draw.randbytes(10).hex() for _ in range(4_000)]
+    rows = [(n, " ".join(draw.choices(words, k=1_000))) for n in range(41)]
+    scored = score_documents(documents(spark, rows), F.col("doc_id") > 0, largest_table_bits=16)
+    found = scored.where("held_out").first()
+    assert math.log2(len(words)) < found.bits / 1_000 < 14 < found.mixer_bits / 1_000 / 2
+
+
 def test_unigram_figures_on_odd_rows(spark):
     rows = odd_documents() + [(n, prose(n, 50).title()) for n in range(20)]
     trains = [doc_id is not None and doc_id % 2 == 1 for doc_id, _ in rows]
@@ -73,7 +104,7 @@ def test_unigram_figures_on_odd_rows(spark):
     is_odd = F.pmod("doc_id", F.lit(2)) == 1
     found = score_documents(documents(spark, rows), is_odd, shard_bytes=40_000).collect()
     assert Counter((*row[:5], round(row.base_score, 5)) for row in found) == Counter(expected)
-    assert all(-math.inf < row.score < 0 for row in found)
+    assert all(-math.inf < row.score < 0 and row.bits < row.mixer_bits + 2.001 for row in found)
 
 
 def test_scores_tell_texts_apart_and_ignore_the_other_held_out_rows(spark, monkeypatch):
