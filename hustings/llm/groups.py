@@ -40,6 +40,16 @@ def with_group_totals(
     return salted.join(per_salt, [key, "_salt"]).drop("_salt")
 
 
+def join_by_salt(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Give each row the one row of ``per_key`` for its group; rows without one go.
+
+    That row is copied once for each salt of the group, so no group meets in a task.
+    """
+    salted = rows.withColumn("_salt", bucket(shuffle_partitions(rows), spread_by))
+    per_salt = salted.select(key, "_salt").distinct().join(per_key, key)
+    return salted.join(per_salt, [key, "_salt"]).drop("_salt")
+
+
 def with_total_before(
     rows: DataFrame, name: str, value: str, by: Sequence[str], lane: str, order: Sequence[str]
 ) -> DataFrame:

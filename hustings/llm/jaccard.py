@@ -37,7 +37,13 @@ from hustings.llm.arrays import (
 )
 from hustings.llm.census import SHARD_BYTES, take_census, unfold
 from hustings.llm.components import connected_components
-from hustings.llm.groups import bucket, shuffle_partitions, sorted_groups, with_group_totals
+from hustings.llm.groups import (
+    bucket,
+    join_by_salt,
+    shuffle_partitions,
+    sorted_groups,
+    with_group_totals,
+)
 from hustings.llm.prefix_tree import BitSets, PrefixTree, to_bits
 from hustings.llm.storage import store, store_only
 from hustings.llm.texts import Texts, document_id, document_key, text_bytes, total_bytes
@@ -126,12 +132,9 @@ def _grouped(docs: DataFrame, settings: JoinSettings, count_links: bool) -> Data
     key = F.struct("doc_order", "text_hash", "doc_id")
     documents = shingled.drop("shared")
     lonely = documents.where(F.col("set_id").isNull()).withColumn("n_links", F.lit(0).cast("long"))
-    # A set may stand for very many documents, so it is handed to them salt by salt.
-    salted = documents.withColumn("salt", bucket(shuffle_partitions(docs), "doc_order"))
-    salts = salted.select("set_id", "salt").distinct().join(_set_results(sets, found), "set_id")
-    linked = store(salted.join(salts, ["set_id", "salt"]))
+    linked = store(join_by_salt(documents, _set_results(sets, found), "set_id", "doc_order"))
     linked = with_group_totals(linked, "root", ["doc_order"], first=(F.min, key))
-    return lonely.withColumn("first", key).unionByName(linked.drop("salt", "root"))
+    return lonely.withColumn("first", key).unionByName(linked.drop("root"))
 
 
 def _set_results(sets: DataFrame, found: DataFrame) -> DataFrame:
@@ -286,7 +289,7 @@ def _search_until_connected(
     crowds = crowds.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     sizes = crowds.groupBy("home", "root").count()
     largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    crowds = store(crowds.join(largest, "home"))
+    crowds = store(join_by_salt(crowds, largest, "home", "set_id"))
     rest = _search(_in_tiles(crowds, settings, F.col("root") != F.col("largest")), sets, settings)
     return rest.union(roots.withColumn("links", F.lit(0)))
 
