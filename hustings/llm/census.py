@@ -12,8 +12,9 @@ out again. One hop serves 32 GB of text, and two serve 128 TB.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -92,31 +93,42 @@ class Route:
 
 
 def take_census(
-    rows: DataFrame, census: Census, size: int, shard_bytes: int = SHARD_BYTES
+    rows: DataFrame,
+    census: Census,
+    size: int,
+    shard_bytes: int = SHARD_BYTES,
+    many_keys: bool = False,
 ) -> DataFrame:
     """Run a census over rows that hold ``size`` bytes of text. The text is shuffled once.
 
     Equal rows would all fall into one shard, so each batch folds them first: shards have the
     further column ``copies``, the number of rows that a row stands for.
+
+    With ``many_keys``, questions and replies outweigh the text. They are then compressed, and
+    shards are as full as leaves no core idle, since fuller shards repeat fewer questions.
     """
     partitions = shuffle_partitions(rows)
-    count = partitions * max(1, math.ceil(size / shard_bytes / partitions))
-    route = Route.among(count, FAN_OUT)
+    least = rows.sparkSession.sparkContext.defaultParallelism if many_keys else partitions
+    count = least * max(1, math.ceil(size / shard_bytes / least))
+    route, codec = Route.among(count, FAN_OUT), "zstd" if many_keys else None
 
     def grouped(frame: DataFrame, number: str) -> GroupedData:
-        return frame.repartitionById(partitions, number).groupBy(number)
+        return frame.repartitionById(min(partitions, count), number).groupBy(number)
 
     def ask(shard: pa.Table) -> pa.Table:
-        return route.send(1, shard["shard"][0].as_py(), *census.ask(shard))
+        return _compressed(route.send(1, shard["shard"][0].as_py(), *census.ask(shard)), codec)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        return _reply(parcels, census, census.answer(_unpack(parcels["records"], census.question)))
+        parcels = _expanded(parcels, codec)
+        replies = census.answer(_unpack(parcels["records"], census.question))
+        return _compressed(_reply(parcels, census, replies), codec)
 
     def pass_back(parcels: pa.Table, returned: pa.Table) -> pa.Table:
-        return _reply(parcels, census, _as_asked(returned, census)[_distinct_hashes(parcels)[1]])
+        replies = _as_asked(_expanded(returned, codec), census)[_distinct_hashes(parcels)[1]]
+        return _compressed(_reply(_expanded(parcels, codec), census, replies), codec)
 
     def conclude(shard: pa.Table, returned: pa.Table) -> pa.Table:
-        return census.conclude(shard, _as_asked(returned, census))
+        return census.conclude(shard, _as_asked(_expanded(returned, codec), census))
 
     hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
     schema = StructType([*hashed.schema, StructField("copies", LongType())])
@@ -128,8 +140,10 @@ def take_census(
     def arrivals(hop: int) -> GroupedData:
         def pass_on(parcels: pa.Table) -> pa.Table:
             hashes, numbers = _distinct_hashes(parcels)
-            merged = census.merge(hashes, numbers, _unpack(parcels["records"], census.question))
-            return route.send(hop, parcels["receiver"][0].as_py(), hashes, merged)
+            questions = _unpack(_expanded(parcels, codec)["records"], census.question)
+            merged = census.merge(hashes, numbers, questions)
+            sender = parcels["receiver"][0].as_py()
+            return _compressed(route.send(hop, sender, hashes, merged), codec)
 
         senders, send = (shards(), ask) if hop == 1 else (arrivals(hop - 1), pass_on)
         return grouped(senders.applyInArrow(send, _QUESTIONS), "receiver")
@@ -169,6 +183,26 @@ def _as_asked(returned: pa.Table, census: Census) -> np.ndarray:
     return _unpack(returned.sort_by("receiver")["records"], census.reply)
 
 
+def _compressed(parcels: pa.Table, codec: str | None) -> pa.Table:
+    """Replace each parcel's records by their size in four bytes and their compressed form."""
+    if codec is None:
+        return parcels
+    compress = partial(pa.Codec(codec).compress, asbytes=True)
+    return _with_records(parcels, lambda raw: len(raw).to_bytes(4) + compress(raw))
+
+
+def _expanded(parcels: pa.Table, codec: str | None) -> pa.Table:
+    if codec is None:
+        return parcels
+    expand = partial(pa.Codec(codec).decompress, asbytes=True)
+    return _with_records(parcels, lambda packed: expand(packed[4:], int.from_bytes(packed[:4])))
+
+
+def _with_records(parcels: pa.Table, change: Callable[[bytes], bytes]) -> pa.Table:
+    records = pa.array(map(change, parcels["records"].to_pylist()), pa.binary())
+    return parcels.set_column(parcels.column_names.index("records"), "records", records)
+
+
 def _unpack(column: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
     return Texts.of(column).data.view(record)
 

@@ -5,15 +5,16 @@ often each decision went either way in training. A mixer adds up the predictors'
 weights that a gate selects, and an adaptive map corrects the sum by its size. Weights and map start
 alike for every text and learn from it while it is read, always from bytes already scored.
 
-The more a table of hashed contexts has counted, the more they collide. So a last refinement blends
-the chance of each whole word with its exact share of training, which only gains from more text.
+No context is longer than eight bytes. So a last refinement blends the chance of each whole word
+with its exact share of training.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from hustings.llm.arrays import GOLDEN, offsets_of
+from hustings.llm.arrays import GOLDEN, offsets_of, portions, runs, scramble
 from hustings.llm.texts import WHITE_SPACE, Texts, eight_bytes
 
 # The lengths of the fixed contexts. One more predictor sees the current word.
@@ -34,8 +35,13 @@ TRUSTS = (0, 0.1, 0.4, 0.8)
 LOG_ODDS_UNIT = 1 / 12
 # No UTF-8 text holds this byte, so it can stand for the end.
 END = 0xFF
+# A key is 55 bits of a context's hash, then this bit, which is never set, and then the next byte.
+SPARE_BIT = np.uint64(1 << 8)
 
-_HALF_BYTE_BITS = (np.arange(16)[:, None] >> np.arange(3, -1, -1)).T
+_CHUNK_BYTES = 1 << 20
+# By place in the word, the bits of a history that some predictor sees.
+_SEEN = np.array([2**64 - 2 ** (64 - 8 * max(*ORDERS, place + 1)) for place in range(8)], np.uint64)
+_BYTE_HASHES = scramble(np.arange(256, dtype=np.uint64) + GOLDEN)
 
 
 @dataclass(frozen=True)
@@ -70,60 +76,107 @@ class Tape:
         return places
 
 
-def cells(data: np.ndarray, histories: np.ndarray, places: np.ndarray, bits: int) -> np.ndarray:
-    """Where a table of ``2 ** bits`` cells counts bytes: by predictor, byte, and half of the byte.
+@dataclass(frozen=True)
+class Events:
+    """The distinct events of some texts: a byte together with all the contexts that it follows.
+
+    ``numbers`` has the event of every scored byte, and ``keys`` goes by event and predictor.
+    """
 
-    A context has 16 cells in a row for the upper half, and 16 for each value of that half.
+    numbers: np.ndarray
+    keys: np.ndarray
+
+    @staticmethod
+    def of(texts: Texts) -> "Events":
+        """Find the events of one or more texts."""
+        bounds = offsets_of(texts.lengths + 1)
+        numbers, hashes, labels = np.empty(bounds[-1], np.int32), [], []
+        chunks = list(portions(offsets_of(texts.lengths + STEP), _CHUNK_BYTES))
+        parts = [numbers[bounds[rows.start] : bounds[rows.stop]] for rows in chunks]
+        for rows, part in zip(chunks, parts):
+            tape = Tape.of(texts[rows])
+            places = tape.places_in_word()
+            seen = _SEEN[places]
+            seen &= tape.histories()
+            seen ^= _BYTE_HASHES[tape.data]
+            encoded = pa.array(seen[tape.is_scored]).dictionary_encode()
+            own, label = encoded.indices.to_numpy(), places.astype(np.uint16) << 8 | tape.data
+            part[:] = own + sum(map(len, hashes))
+            hashes.append(encoded.dictionary.to_numpy())
+            labels.append(_greatest(own, label[tape.is_scored]))
+        hashes, merged = np.unique(np.concatenate(hashes), return_inverse=True)
+        for part in parts:
+            part[:] = merged[part]
+        places, data = np.divmod(_greatest(merged, np.concatenate(labels)), 256)
+        return Events(numbers, _keys(data, hashes ^ _BYTE_HASHES[data], places))
+
+    def counts(self, weights: np.ndarray) -> np.ndarray:
+        """What each of ``keys`` adds to its count, given a weight for every scored byte."""
+        by_event = np.zeros(len(self.keys))
+        np.add.at(by_event, self.numbers, weights)
+        counts = np.repeat(by_event[:, None], len(ORDERS) + 1, axis=1)
+        # A word that is as long as a fixed context has the same key, and must not count twice.
+        for fixed in self.keys.T[:-1]:
+            counts[:, -1] *= fixed != self.keys[:, -1]
+        return counts
+
+
+def _greatest(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One of the values for each number, whatever order they come in."""
+    greatest = np.zeros(numbers.max() + 1, values.dtype)
+    np.maximum.at(greatest, numbers, values)
+    return greatest
+
+
+def _keys(data: np.ndarray, histories: np.ndarray, places: np.ndarray) -> np.ndarray:
+    keys = np.empty((len(data), len(ORDERS) + 1), np.uint64)
+    for number, length in enumerate([*map(np.uint64, ORDERS), places.astype(np.uint64) + 1]):
+        context = scramble((histories >> (64 - 8 * length)) ^ _BYTE_HASHES[length])
+        keys[:, number] = context << 9 | data
+    return keys
+
+
+def to_log_odds(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each key, the log-odds of the eight decisions that lead to its byte, packed into 64 bits.
+
+    Keys must be distinct and rising, and include all that training has for their contexts.
     """
-    contexts = [histories >> (64 - 8 * order) for order in ORDERS]
-    contexts.append(histories >> (56 - 8 * places))
-    upper, lower = data >> 4, data.astype(np.uint16) + 16
-    found = np.empty((len(contexts), *data.shape, 2), np.uint64)
-    for number, context in enumerate(contexts):
-        context += np.uint64((number + 1) << 57)
-        context *= GOLDEN
-        context ^= context >> 32
-        context *= GOLDEN
-        slot = context >> (68 - bits) << 4
-        np.bitwise_xor(slot, upper, out=found[number, ..., 0])
-        np.bitwise_xor(slot, lower, out=found[number, ..., 1])
-    return found.view(np.int64)
-
-
-def to_log_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log-odds of the four decisions that lead to it, packed into 32 bits."""
-    counts = counts.reshape(-1, 16)
-    odds = np.empty((len(counts), 16, 4), np.int8)
-    for depth, branch in enumerate(_HALF_BYTE_BITS):
-        logs = np.log(counts.reshape(len(counts), 2 << depth, -1).sum(axis=2) + PRIOR_COUNT)
-        units = (logs[:, branch] - logs[:, branch ^ 1]) / LOG_ODDS_UNIT
-        odds[:, :, depth] = np.rint(units).clip(-127, 127)
-    return odds.view(np.uint32).ravel()
-
-
-def code_lengths(tape: Tape, after_rare_word: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
+    odds, before = np.empty((len(keys), 8), np.int8), offsets_of(counts)
+    taken = counts
+    for depth in reversed(range(8)):
+        starts, lengths = runs(keys >> (8 - depth))
+        either = np.repeat(before[starts + lengths] - before[starts], lengths)
+        units = np.log((taken + PRIOR_COUNT) / (either - taken + PRIOR_COUNT)) / LOG_ODDS_UNIT
+        odds[:, depth], taken = np.rint(units).clip(-127, 127), either
+    return odds.view(np.int64).ravel()
+
+
+def code_lengths(
+    tape: Tape, after_rare_word: np.ndarray, events: np.ndarray, log_odds: np.ndarray
+) -> np.ndarray:
     """The bits of every scored byte. All texts advance together, and the longest must be first.
 
+    ``events`` has each scored byte's row of ``log_odds``, whose columns are the predictors.
     Log-odds are always those of the decision that was taken, so the target of learning is 1.
     """
-    n_texts, bits = len(tape.steps), len(log_odds).bit_length() - 1
-    data, histories, places, is_scored, after_rare_word = (
+    n_texts, event_at = len(tape.steps), np.zeros(len(tape.data), events.dtype)
+    event_at[tape.is_scored] = events
+    event_at, places, is_scored, after_rare_word = (
         column.reshape(-1, STEP)
-        for column in (
-            tape.data, tape.histories(), tape.places_in_word(), tape.is_scored, after_rare_word
-        )
+        for column in (event_at, tape.places_in_word(), tape.is_scored, after_rare_word)
     )
     weights = np.empty((len(START_WEIGHTS), n_texts * GATES, 8), np.float32)
     weights.T[:] = START_WEIGHTS
     corrections = np.ones(n_texts * MAP_BUCKETS, np.float32)
     first_steps, numbers = offsets_of(tape.steps), np.arange(n_texts)[:, None]
-    lengths, bits_per_nat = np.empty(data.shape, np.float32), np.full(8, 1 / np.log(2), np.float32)
+    lengths = np.empty(places.shape, np.float32)
+    bits_per_nat = np.full(8, 1 / np.log(2), np.float32)
     for step in range(tape.steps[0]):
         n = np.count_nonzero(tape.steps > step)
         rows = first_steps[:n] + step
-        packed = log_odds.take(cells(data[rows], histories[rows], places[rows], bits))
-        packed.view(np.uint64)[..., 0] *= is_scored[rows]
-        inputs = packed.view(np.int8) * np.float32(LOG_ODDS_UNIT)
+        packed = np.moveaxis(log_odds.take(event_at[rows], axis=0), -1, 0)
+        packed = np.multiply(packed, is_scored[rows], order="C")
+        inputs = packed[..., None].view(np.int8) * np.float32(LOG_ODDS_UNIT)
 
         gates = 2 * np.minimum(places[rows], DEEPEST_PLACE) + after_rare_word[rows]
         chosen = weights.take(numbers[:n] * GATES + gates, axis=1)

@@ -1,47 +1,43 @@
 """Scoring documents by a context-mixing language model, beside a unigram model of their words.
 
-Training is counting, so it adds up over tasks. The context table grows with the corpus up to a
-stated size, and is then sent to every executor. The vocabulary has no bound and stays distributed:
-each shard is told the counts of its own words, which set the gate, refine the mixer's result and
-give the unigram score.
+Training is counting, so it adds up over tasks. Neither the contexts nor the vocabulary have a
+bound, and both stay distributed by hash range. Each shard is told the log-odds in its own contexts,
+and the counts of its own words, which set the gate, refine the mixer's result and give the unigram
+score.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import number_distinct, offsets_of, portions
+from hustings.llm.arrays import changes, number_distinct, offsets_of, portions
 from hustings.llm.census import SHARD_BYTES, take_census, unfold
-from hustings.llm.mixing import STEP, Tape, cells, code_lengths, refine_by_words, to_log_odds
+from hustings.llm.mixing import (
+    SPARE_BIT,
+    STEP,
+    Events,
+    Tape,
+    code_lengths,
+    refine_by_words,
+    to_log_odds,
+)
 from hustings.llm.storage import store
-from hustings.llm.texts import WHITE_SPACE, Texts, bounded, document_id, text_bytes
+from hustings.llm.texts import WHITE_SPACE, Texts, document_id, text_bytes, total_bytes
 
-# At four bytes a cell, the table that executors get has at most 32 MB.
-LARGEST_TABLE_BITS = 23
 # A word is rare if training holds it at most this often.
 RARE_COUNT = 2
 # The greatest hash stands for any token, so that the last reply to a shard is the size of training.
 _ANY_TOKEN = np.uint64(2**64 - 1)
-_BLOCK_CELLS = 1 << 16
-# The counts of this many tasks are added up in one place, and those sums likewise.
-_FAN_IN = 128
-_PARTS = "block long, origin long, places binary, counts binary"
 _CHUNK_BYTES = 1 << 16
 _WAVE_BYTES = 1 << 20
 _WAVE_TEXTS = 96
 
 
 def score_documents(
-    docs: DataFrame,
-    is_training: Column,
-    largest_table_bits: int = LARGEST_TABLE_BITS,
-    shard_bytes: int = SHARD_BYTES,
+    docs: DataFrame, is_training: Column, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score all, with A to Z in lower case.
 
@@ -60,12 +56,8 @@ def score_documents(
     """
     trains = F.coalesce(is_training, F.lit(False)).alias("trains")
     rows = docs.select(document_id(), trains, text_bytes().alias("text"))
-    sizes = dict(rows.groupBy("trains").agg(F.sum(F.octet_length("text"))).collect())
-    # Like a vocabulary, the number of distinct contexts grows about as the root of the corpus.
-    bits = min(largest_table_bits, 11 + sizes.get(True, 0).bit_length() // 2)
-    log_odds = fit_contexts(rows.where("trains"), max(bits, 16))
-    census = _WordCensus(docs.sparkSession.sparkContext.broadcast(log_odds))
-    scored = store(take_census(rows, census, sum(sizes.values()), shard_bytes))
+    size = total_bytes(rows)
+    scored = store(take_census(rows, _ModelCensus(), size, shard_bytes, many_keys=True))
 
     n_train, n_distinct = (
         scored.where("trains")
@@ -88,72 +80,13 @@ def score_documents(
     )
 
 
-def fit_contexts(training: DataFrame, bits: int) -> np.ndarray:
-    """Count every byte of ``text`` under its contexts, and return the table of log-odds."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, counted = np.zeros(1 << bits, np.uint32), 0
-        for batch in bounded(batches, _WAVE_BYTES):
-            tape = Tape.of(Texts.of(batch["text"]).lower())
-            columns = (tape.data, tape.histories(), tape.places_in_word())
-            for start in range(0, len(tape.data), _CHUNK_BYTES):
-                part = slice(start, start + _CHUNK_BYTES)
-                found = cells(*(column[part][tape.is_scored[part]] for column in columns), bits)
-                np.add.at(counts, found.ravel(), np.uint32(1))
-                if (counted := counted + found.size) >= 1 << 31:
-                    yield from _in_blocks(counts)
-                    counts[:], counted = 0, 0
-        if counted:
-            yield from _in_blocks(counts)
-
-    def add_up(parts: pa.Table) -> pa.Table:
-        block, origin = (parts[name][0].as_py() for name in ("block", "origin"))
-        return pa.table(_sparse(block, origin, _totals(parts)))
-
-    def finish(parts: pa.Table) -> pa.Table:
-        odds = to_log_odds(_totals(parts)).tobytes()
-        return pa.table({"block": parts["block"][:1], "odds": [odds]})
-
-    texts = training.select("text")
-    parts, n_origins = texts.mapInArrow(count, _PARTS), texts.rdd.getNumPartitions()
-    while n_origins > _FAN_IN:
-        n_origins = math.ceil(n_origins / _FAN_IN)
-        merged = parts.withColumn("origin", F.col("origin") % n_origins)
-        parts = merged.groupBy("block", "origin").applyInArrow(add_up, _PARTS)
-    blocks = parts.groupBy("block").applyInArrow(finish, "block long, odds binary")
-    log_odds = np.zeros((1 << bits) // _BLOCK_CELLS, (np.uint32, _BLOCK_CELLS))
-    for block, odds in blocks.collect():
-        log_odds[block] = np.frombuffer(odds, np.uint32)
-    return log_odds.ravel()
-
-
-def _in_blocks(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for number, block in enumerate(counts.reshape(-1, _BLOCK_CELLS)):
-        yield _sparse(number, TaskContext.get().partitionId(), block)
-
-
-def _sparse(block: int, origin: int, counts: np.ndarray) -> pa.RecordBatch:
-    places = np.flatnonzero(counts).astype(np.uint16)
-    cells_seen = {"places": [places.tobytes()], "counts": [counts[places].tobytes()]}
-    return pa.record_batch({"block": [block], "origin": [origin]} | cells_seen)
-
-
-def _totals(parts: pa.Table) -> np.ndarray:
-    """The sum of some parts of one block. A task's counts have 32 bits, and sums 64."""
-    totals = np.zeros(_BLOCK_CELLS, np.uint64)
-    for part in parts.to_pylist():
-        if len(places := np.frombuffer(part["places"], np.uint16)):
-            width = len(part["counts"]) // len(places)
-            totals[places] += np.frombuffer(part["counts"], f"u{width}")
-    return totals
-
-
-@dataclass(frozen=True)
-class _WordCensus:
-    """Counts tokens in training, and scores each shard once it knows the counts of its own."""
-
-    log_odds: Broadcast
-    question = np.dtype([("token", "<u8"), ("count", "<i8")])
+class _ModelCensus:
+    """Counts tokens and contexts in training, and scores each shard once it knows about its own.
+
+    A token's key has the spare bit set, and gets its count as a reply. The others get log-odds.
+    """
+
+    question = np.dtype([("key", "<u8"), ("count", "<i8")])
     reply = np.dtype("<i8")
     schema = (
         "doc_id long, trains boolean, copies long, n_bytes long, n_tokens long, n_known long,"
@@ -161,32 +94,41 @@ class _WordCensus:
     )
 
     def ask(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens, numbers, per_text = _tokens(Texts.of(shard["text"]).lower())
-        weights = np.repeat(shard["copies"].to_numpy() * shard["trains"].to_numpy(), per_text)
-        tokens = np.append(tokens, _ANY_TOKEN)
-        counts = np.append(np.bincount(numbers, weights), weights.sum())
-        return tokens, np.rec.fromarrays([tokens, counts], self.question)
+        texts = Texts.of(shard["text"]).lower()
+        (tokens, numbers, per_text), events = _tokens(texts), Events.of(texts)
+        weights = (shard["copies"].to_numpy() * shard["trains"].to_numpy()).astype(np.float64)
+        by_event = events.counts(np.repeat(weights, texts.lengths + 1))
+        keys, of_tokens, of_events = _number_keys(tokens, events)
+        counts = np.bincount(of_events.ravel(), by_event.ravel(), len(keys))
+        counts[of_tokens] = np.bincount(numbers, np.repeat(weights, per_text))
+        counts[-1] = (weights * per_text).sum()
+        return keys, np.rec.fromarrays([keys, counts], self.question)
 
     def merge(self, hashes: np.ndarray, numbers: np.ndarray, questions: np.ndarray) -> np.ndarray:
         return np.rec.fromarrays([hashes, np.bincount(numbers, questions["count"])], self.question)
 
     def answer(self, questions: np.ndarray) -> np.ndarray:
-        _, numbers = np.unique(questions["token"], return_inverse=True)
-        return np.bincount(numbers, questions["count"])[numbers]
+        keys, numbers = number_distinct(questions["key"])
+        counts = np.bincount(numbers, questions["count"]).astype(np.int64)
+        return np.where(keys & SPARE_BIT, counts, to_log_odds(keys, counts))[numbers]
 
     def conclude(self, shard: pa.Table, replies: np.ndarray) -> pa.Table:
         shard = shard.take(np.argsort(-Texts.of(shard["text"]).lengths))
         texts = Texts.of(shard["text"]).lower()
-        _, numbers, per_text = _tokens(texts)
-        counts, n_train, bounds = replies[numbers], replies[-1], offsets_of(per_text)
+        (tokens, numbers, per_text), events = _tokens(texts), Events.of(texts)
+        by_token, log_odds = map(replies.take, _number_keys(tokens, events)[1:])
+        counts, n_train, bounds = by_token[numbers], replies[-1], offsets_of(per_text)
+        byte_bounds = offsets_of(texts.lengths + 1)
         claims = offsets_of(np.maximum(texts.lengths, _WAVE_BYTES // _WAVE_TEXTS))
         mixer_bits, bits = np.empty((2, len(texts)))
         for wave in portions(claims, _WAVE_BYTES):
             own = counts[bounds[wave.start] : bounds[wave.stop]]
             # One occurrence is left out, so that a word seen only once cannot vouch for itself.
             others = np.maximum(np.delete(own, np.cumsum(per_text[wave]) - 1) - 1, 0)
+            own_events = events.numbers[byte_bounds[wave.start] : byte_bounds[wave.stop]]
+            byte_bits = self._byte_bits(texts[wave], own, own_events, log_odds)
             mixer_bits[wave], bits[wave] = refine_by_words(
-                texts[wave], self._byte_bits(texts[wave], own), others / max(n_train, 1)
+                texts[wave], byte_bits, others / max(n_train, 1)
             )
         figures = {
             "n_bytes": texts.lengths,
@@ -200,7 +142,9 @@ class _WordCensus:
         }
         return pa.table({name: shard[name] for name in ("doc_id", "trains", "copies")} | figures)
 
-    def _byte_bits(self, texts: Texts, token_counts: np.ndarray) -> np.ndarray:
+    def _byte_bits(
+        self, texts: Texts, token_counts: np.ndarray, events: np.ndarray, log_odds: np.ndarray
+    ) -> np.ndarray:
         tape = Tape.of(texts)
         # A word is known from the second byte after it, since only white space shows it complete.
         in_word = ~WHITE_SPACE.take(tape.data)
@@ -211,12 +155,27 @@ class _WordCensus:
         starts = np.flatnonzero(known_from)
         is_rare = np.append(False, (token_counts <= RARE_COUNT) & tape.is_scored[starts])
         after_rare = np.repeat(is_rare, np.diff(starts, prepend=0, append=len(tape.data)))
-        return code_lengths(tape, after_rare, self.log_odds.value)
+        return code_lengths(tape, after_rare, events, log_odds)
+
+
+def _number_keys(tokens: np.ndarray, events: Events) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's distinct keys in order, and the numbers among them of its tokens and events."""
+    numbers, parts = np.empty(events.keys.shape, np.int32), [tokens]
+    for predictor, column in enumerate(events.keys.T):
+        distinct, own = np.unique(column, return_inverse=True)
+        numbers[:, predictor] = own + sum(map(len, parts))
+        parts.append(distinct)
+    # Each part is in order, so a stable sort only has to merge them.
+    joined = np.concatenate((*parts, [_ANY_TOKEN]))
+    keys = np.sort(joined, kind="stable")
+    keys = keys[changes(keys)]
+    places = np.searchsorted(keys, joined)
+    return keys, places[: len(tokens)], places[numbers]
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct 64-bit token hashes, each token's number among them, and tokens per text."""
+    """Distinct token keys, each token's number among them, and tokens per text."""
     parts = [texts[rows].words() for rows in portions(texts.offsets, 4 * _CHUNK_BYTES)]
     per_text = np.concatenate([words.per_text for words in parts])
     hashes = np.insert(np.concatenate([words.hashes for words in parts]), np.cumsum(per_text), 0)
-    return *number_distinct(hashes), per_text + 1
+    return *number_distinct(hashes | SPARE_BIT), per_text + 1

@@ -49,7 +49,7 @@ def relayed(spark):
         patch.setattr("hustings.llm.census.FAN_OUT", SMALL_FAN)
         yield from side_by_side(
             lambda operator: operator(documents(spark, ROWS)).collect(),
-            words=(lambda docs: score_documents(docs, F.col("doc_id") < 9, 16, SMALL_SHARD),),
+            words=(lambda docs: score_documents(docs, F.col("doc_id") < 9, SMALL_SHARD),),
             shingles=(lambda docs: similar_documents(docs, JoinSettings(shard_bytes=SMALL_SHARD)),),
             anchors=(lambda docs: remove_repeats(docs, shard_bytes=SMALL_SHARD),),
         )
@@ -66,6 +66,15 @@ def test_words_are_counted_exactly(relayed):
     assert {row.doc_id: row.base_score for row in relayed("words")} == pytest.approx(expected)
 
 
+def test_scores_are_those_of_a_single_hop(spark, relayed, monkeypatch):
+    found = {row.doc_id: row.bits for row in relayed("words")}
+    for name in ("shingles", "anchors"):
+        relayed(name)
+    monkeypatch.setattr("hustings.llm.census.FAN_OUT", FAN_OUT)
+    direct = score_documents(documents(spark, ROWS), F.col("doc_id") < 9).collect()
+    assert found == pytest.approx({row.doc_id: row.bits for row in direct})
+
+
 def test_no_link_is_lost(relayed):
     assert sorted(map(tuple, relayed("shingles"))) == sorted(test_jaccard.brute_force(ROWS))
 

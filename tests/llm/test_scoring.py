@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm import mixing
 from hustings.llm.queries import document_scores
-from hustings.llm.scoring import fit_contexts, score_documents
+from hustings.llm.scoring import score_documents
 from hustings.llm.texts import Texts
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -52,15 +52,30 @@ def bits_one_by_one(training, text):
     return bits
 
 
-def test_code_lengths_equal_those_of_a_plain_coder(spark):
+def test_code_lengths_equal_those_of_a_plain_coder():
     training, texts = prose(1, 60), [prose(2, 90), prose(3, 20, "de"), ""]
-    log_odds = fit_contexts(documents(spark, [(1, training)]), bits=23)
+    events = mixing.Events.of(Texts.of(pa.array([training, *texts])))
+    trains = np.arange(len(events.numbers)) <= len(training)
+    keys, numbers = np.unique(events.keys.ravel(), return_inverse=True)
+    counts = np.bincount(numbers, events.counts(trains).ravel())
+    log_odds = mixing.to_log_odds(keys, counts)[numbers].reshape(events.keys.shape)
     tape = mixing.Tape.of(Texts.of(pa.array(texts)))
-    by_byte = mixing.code_lengths(tape, np.zeros(len(tape.data), bool), log_odds)
+    never_rare = np.zeros(len(tape.data), bool)
+    by_byte = mixing.code_lengths(tape, never_rare, events.numbers[~trains], log_odds)
     ends = np.cumsum([len(text.encode()) + 1 for text in texts])
     found = [own.sum() for own in np.split(by_byte, ends[:-1])]
-    # Contexts are hashed here and exact there, so a few collide.
-    assert found == pytest.approx([bits_one_by_one(training, text) for text in texts], rel=0.005)
+    assert found == pytest.approx([bits_one_by_one(training, text) for text in texts], rel=1e-5)
+
+
+def test_millions_of_unrelated_contexts_leave_a_score_as_it_is(spark):
+    # Made-up noise that shares no context with the prose, except at its very start.
+    noise = "".join(random.Random(5).choices("0123456789+-*/=<>()[]{}#%&", k=1_000_000))
+    text = prose(1, 40)
+    training = " ".join([text] * 3)
+    rows = [(0, text), (1, f"{training} {noise}")]
+    found = score_documents(documents(spark, rows), F.col("doc_id") > 0).where("held_out").first()
+    expected = bits_one_by_one(f"{training} {noise[:20]}", text)
+    assert found.mixer_bits == pytest.approx(expected, rel=1e-5)
 
 
 def test_the_blend_equals_one_that_learns_its_trust_word_by_word():
@@ -81,13 +96,13 @@ def test_the_blend_equals_one_that_learns_its_trust_word_by_word():
     assert blended == pytest.approx(expected)
 
 
-def test_the_vocabulary_makes_up_for_a_crowded_table(spark):
+def test_the_mixer_nears_the_entropy_of_random_words_and_the_vocabulary_comes_nearer(spark):
     draw = random.Random(4)
     words = [draw.randbytes(10).hex() for _ in range(4_000)]
     rows = [(n, " ".join(draw.choices(words, k=1_000))) for n in range(41)]
-    scored = score_documents(documents(spark, rows), F.col("doc_id") > 0, largest_table_bits=16)
+    scored = score_documents(documents(spark, rows), F.col("doc_id") > 0)
     found = scored.where("held_out").first()
-    assert math.log2(len(words)) < found.bits / 1_000 < 14 < found.mixer_bits / 1_000 / 2
+    assert math.log2(len(words)) < found.bits / 1_000 < found.mixer_bits / 1_000 < 14
 
 
 def test_unigram_figures_on_odd_rows(spark):
@@ -108,7 +123,7 @@ def test_unigram_figures_on_odd_rows(spark):
 
 
 def test_scores_tell_texts_apart_and_ignore_the_other_held_out_rows(spark, monkeypatch):
-    monkeypatch.setattr("hustings.llm.scoring._FAN_IN", 2)
+    monkeypatch.setattr("hustings.llm.census.FAN_OUT", 3)
     training = [(n, prose(n, 300)) for n in range(30)]
     familiar = prose(40, 300)
     held_out = [(100, familiar), (101, familiar.upper()), (102, familiar[::-1]), (103, "")]
