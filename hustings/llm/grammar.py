@@ -1,7 +1,8 @@
 """Re-Pair (Larsson and Moffat, 1999): frequent pairs of symbols become rules, again and again.
 
 The original replaces one pair at a time. Here a pass replaces every pair that is more frequent than
-the two it overlaps, which lets the same pairs win and needs only a handful of passes.
+the two it overlaps, which lets the same pairs win and needs few passes. Passes go on until no pair
+is left that would pay for a rule.
 """
 
 from dataclasses import dataclass
@@ -9,12 +10,11 @@ from functools import cached_property
 
 import numpy as np
 
-from hustings.llm.arrays import changes, offsets_of, stable_sort
+from hustings.llm.arrays import changes, offsets_of, runs, stable_sort
 
 # A rule is stored as three numbers, so it pays from this many uses on.
 LEAST_USES = 4
-# Passes end when one shortens the sequence by less than this part.
-LEAST_GAIN = 0.01
+_TIE_BREAKER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -65,37 +65,57 @@ def compress(ids: np.ndarray) -> Grammar:
     is_used = np.bincount(ids) > 0
     alphabet, sequence = np.flatnonzero(is_used), (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
     lengths, rules = np.ones(len(alphabet), np.int64), [np.empty((0, 2), np.int64)]
-    while len(sequence) > LEAST_USES:
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(lengths))
+    # The places of the two symbols of every pair that may still become part of a rule.
+    lefts = np.arange(len(sequence) - 1)
+    rights = lefts + 1
+    while len(lefts):
+        lefts, rights, pairs = _replace_pairs(sequence, lefts, rights, len(lengths))
         rules.append(pairs)
         lengths = np.concatenate((lengths, lengths[pairs].sum(axis=1)))
-        if before - len(sequence) < LEAST_GAIN * before:
-            break
+    sequence = sequence[sequence >= 0]
     return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :], sequence)
 
 
-def _replace_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the pairs that its new symbols stand for."""
-    keys = sequence[:-1] * np.int64(n_symbols) + sequence[1:]
+def _replace_pairs(
+    sequence: np.ndarray, lefts: np.ndarray, rights: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass, in which a replaced pair becomes its new symbol and a -1.
+
+    Returns the places for the next pass, and the pairs that the new symbols stand for. A pair
+    that is too rare stays so whatever its symbols become part of, and is not looked at again.
+    """
+    keys = sequence.take(lefts) * np.int64(n_symbols) + sequence.take(rights)
     keys, order = stable_sort(keys.view(np.uint64))
     is_new = changes(keys)
     pair_at = np.empty(len(keys), np.int32)
     pair_at[order] = np.cumsum(is_new, dtype=np.int32) - 1
     heads = np.flatnonzero(is_new)
-    frequency = np.diff(heads, append=len(keys)).astype(np.int32).take(pair_at)
 
-    # Between equally frequent neighbours, as in a run of one symbol, the even place wins.
-    priority = np.concatenate(([0], 2 * frequency, [0]), dtype=np.int32)
-    priority[1::2] += 1
-    wins = (priority[1:-1] > priority[:-2]) & (priority[1:-1] > priority[2:])
-    places = np.flatnonzero(wins & (frequency >= LEAST_USES))
+    # In a run of one symbol, only every other pair can be used.
+    overlaps = rights[:-1] == lefts[1:]
+    repeats = np.flatnonzero(overlaps & (pair_at[:-1] == pair_at[1:])) + 1
+    starts, sizes = runs(repeats - np.arange(len(repeats)))
+    unusable = repeats[(repeats - np.repeat(repeats[starts], sizes)) % 2 == 0]
+    uses = np.diff(heads, append=len(keys))
+    np.subtract.at(uses, pair_at[unusable], 1)
+
+    # Ties go by the pair, not by its place, so that all copies of a passage are paired alike.
+    priority = (uses << 32 | np.arange(len(uses), dtype=np.uint32) * _TIE_BREAKER).take(pair_at)
+    is_open = priority >= LEAST_USES << 32
+    priority[unusable] = 0
+    wins = is_open.copy()
+    wins[1:] &= ~overlaps | (priority[1:] > priority[:-1])
+    wins[:-1] &= ~overlaps | (priority[:-1] > priority[1:])
+    places = np.flatnonzero(wins)
     pairs = pair_at.take(places)
     pays = np.bincount(pairs, minlength=len(heads)) >= LEAST_USES
     places, pairs = places[pays[pairs]], pairs[pays[pairs]]
 
-    stays = np.ones(len(sequence), bool)
-    stays[places + 1] = False
-    sequence[places] = (np.cumsum(pays) + n_symbols - 1).take(pairs)
+    sequence[lefts[places]] = (np.cumsum(pays) + n_symbols - 1).take(pairs)
+    sequence[rights[places]] = -1
+    followed = places[np.append(overlaps, False)[places]]
+    lefts[followed + 1] = lefts[followed]
+    is_open[places] = False
+    still_open = np.flatnonzero(is_open)
     rules = np.column_stack(np.divmod(keys[heads[pays]].view(np.int64), n_symbols))
-    return sequence.take(np.flatnonzero(stays)), rules
+    return lefts.take(still_open), rights.take(still_open), rules

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from hustings.llm.grammar import compress
+from hustings.llm.grammar import LEAST_USES, compress
 from hustings.llm.packing import assemble, cut_lengths, pack
 from hustings.llm.queries import packed_pieces, token_file_documents
 from hustings.llm.storage import read_table
@@ -106,6 +106,20 @@ def test_repeats_become_nested_rules():
         grammar.decode(0, 32_001)
 
 
+def test_a_passage_that_is_a_small_part_of_a_shard_becomes_one_rule():
+    passage, others = np.arange(200), np.arange(200, 100_204).reshape(LEAST_USES, -1)
+    ids = np.concatenate([part for other in others for part in (passage, other)])
+    grammar = compress(ids)
+    assert len(grammar.sequence) == others.size + LEAST_USES
+    assert grammar.decode(0, len(ids)).tolist() == ids.tolist()
+
+
+@given(st.lists(st.integers(0, 3), min_size=1), st.integers(1, 12))
+def test_no_pair_is_left_that_would_pay_for_a_rule(pattern, times):
+    symbols = "".join(map(chr, compress(np.array(pattern * times, np.int32)).sequence))
+    assert all(symbols.count(symbols[at : at + 2]) < LEAST_USES for at in range(len(symbols) - 1))
+
+
 def test_token_files_round_trip_in_order(spark, tmp_path):
     rows = odd_documents() + [(n, prose(n, 80)) for n in reversed(range(100))]
     folder = str(tmp_path / "token files")
