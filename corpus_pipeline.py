@@ -11,27 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.llm.jaccard import drop_near_duplicates
-from hustings.llm.language import fit_languages, identify_languages
+from hustings.llm.language import UNDETERMINED, fit_languages, identify_languages
 from hustings.llm.packing import pack
 from hustings.llm.repeats import remove_repeats
 from hustings.llm.storage import read_table, store_only
 from hustings.llm.tokenizing import vocabulary_file
 from hustings.session import build_session
 
-LEAST_MAIN_LANGUAGE_SHARE = 0.65
+LEAST_KNOWN_SHARE = 0.65
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the ``lang`` labels, and keep what is mostly in one of them.
+    """Learn the languages from the ``lang`` labels, and keep what is mostly in any mix of them.
 
-    Null texts, texts without letters, unknown languages and even mixtures go. A document's own
-    label, or lack of one, decides nothing. If no document has a label, all texts with letters stay.
+    Null texts, texts without letters and unknown languages go. A document's own label, or lack of
+    one, decides nothing. If no document has a label, all texts with letters stay.
     """
     model = fit_languages(docs)
-    is_clear, has_letters = F.col("score") >= LEAST_MAIN_LANGUAGE_SHARE, F.size("mixture") > 0
-    kept = identify_languages(docs, model).where(is_clear if model.languages else has_letters)
+    learnt = F.filter("mixture", lambda part: part["lang"] != UNDETERMINED)
+    known_share = F.aggregate(learnt, F.lit(0.0), lambda total, part: total + part["share"])
+    is_known, has_letters = known_share >= LEAST_KNOWN_SHARE, F.size("mixture") > 0
+    kept = identify_languages(docs, model).where(is_known if model.languages else has_letters)
     return kept.select("doc.*")
 
 

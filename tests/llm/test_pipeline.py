@@ -21,10 +21,10 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
     original, passage = prose(1, 300), prose(2, 60)
     clean = [(n, prose(n + 100, 150, lang), lang) for n, lang in enumerate(["en", "de"] * 10)]
     clean += [(20, original, "en"), (21, f"{prose(3, 99)} {passage}", None)]
-    clean += [(22, f"{prose(4, 30)} {prose(5, 80, 'de')}", "de"), (23, prose(6, 30_000), "en")]
-    clean += [(None, prose(7, 50), "en")]
+    clean += [(22, f"{prose(4, 80)} {prose(5, 80, 'de')}", "de"), (23, prose(6, 30_000), "en")]
+    clean += [(None, prose(7, 50), "en"), (24, prose(10, 80) + prose(11, 70, "de"), "en")]
     rejected = [(30, None, "en"), (31, "", None), (32, "12 34", "de")]
-    rejected += [(33, prose(8, 80, "ru"), None), (34, prose(10, 80) + prose(11, 70, "de"), "en")]
+    rejected += [(33, prose(8, 80, "ru"), None)]
     copies = [(40, original, "en"), (41, edited(original, 1, 2), "en"), clean[0]]
     cut = [(50, f"{prose(9, 99)}|{passage}", "en"), (51, passage, "en")]
     docs = small_table(spark, clean + rejected + copies + cut, COLUMNS).coalesce(3)
@@ -42,6 +42,19 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
     assert Counter(row.doc_id for row in packed) == Counter(row[0] for row in [*clean, shortened])
 
 
+def test_the_shares_of_learnt_languages_count_together(spark):
+    def mixed(**n_words):
+        return " ".join(prose(50, n, lang) for lang, n in n_words.items())
+
+    kept = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["en", "de"] * 10)]
+    kept += [(20, mixed(en=80, de=80), None), (21, mixed(en=80, de=80, ru=40), None)]
+    dropped = [(30, mixed(en=40, de=40, ru=80), None), (31, mixed(ru=80), None), (32, "12", None)]
+    found = corpus_pipeline.keep_known_languages(
+        spark, small_table(spark, kept + dropped, COLUMNS), ""
+    )
+    assert sorted(map(tuple, found.collect())) == kept
+
+
 def test_texts_with_letters_stay_if_nothing_is_labelled(spark):
     docs = small_table(spark, [(1, "text", None), (2, "12", None)], COLUMNS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
