@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark import RDD, cloudpickle
 
-from hustings.learning import boosting
+from hustings.learning import boosting, svm
 from hustings.learning.experiment import TEST, Experiment
 from hustings.learning.passes import LargeSum, sum_over
 from hustings.plans.models.features import learning_set
@@ -48,3 +48,8 @@ def test_a_large_sum_is_concluded_part_by_part(spark, n_tasks):
 def test_boosting_fetches_splits_and_no_histograms(communes, fetched_bytes):
     boosting.fit(Experiment(communes, (TEST, 0)), n_iterations=4)
     assert max(fetched_bytes[-7:]) < 30_000
+
+
+def test_the_support_vector_classifier_fetches_weights_and_no_equations(communes, fetched_bytes):
+    (machine,) = svm.fit(Experiment(communes))
+    assert max(fetched_bytes) < 2 * machine.weights.nbytes
