@@ -1,5 +1,7 @@
 """What the classifiers send, shuffle and hold in memory, on random rows made up for the tests."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark import RDD, cloudpickle
@@ -53,3 +55,30 @@ def test_boosting_fetches_splits_and_no_histograms(communes, fetched_bytes):
 def test_the_support_vector_classifier_fetches_weights_and_no_equations(communes, fetched_bytes):
     (machine,) = svm.fit(Experiment(communes))
     assert max(fetched_bytes) < 2 * machine.weights.nbytes
+
+
+def test_boosting_adds_a_row_once_for_all_growing_trees(monkeypatch):
+    rng, n_rows, added = np.random.default_rng(1), 500, []
+    bins = rng.integers(boosting.N_BINS, size=(1, 3, n_rows), dtype=np.uint8)
+    classes, scores = rng.integers(2, size=n_rows), rng.normal(size=(2, n_rows))
+    block, holdouts = boosting._ScoredBlock(bins, classes, classes, scores), np.array([TEST])
+    growing = [
+        boosting.Trees(*(rng.integers(to, size=(2, n)) for to in (3, 32, 1)), np.ones((2, n + 1)))
+        for n in (7, 3, 1, 0)
+    ]
+    gradients, expected = boosting._gradients(holdouts, block), []
+    for trees in growing:
+        sums = np.zeros((2, 3, trees.step.size, boosting.N_BINS))
+        for (tree, row), leaf in np.ndenumerate(trees.leaves(bins)):
+            sums[:, range(3), leaf, bins[0, :, row]] += gradients[:, tree, row, None]
+        expected.append(sums)
+
+    def add_at(table, cells, values):
+        added.append(len(cells))
+        np.add.at(table, cells, values)
+
+    counting = SimpleNamespace(**vars(np) | {"add": SimpleNamespace(at=add_at)})
+    monkeypatch.setattr(boosting, "np", counting)
+    (found,) = boosting._histograms(holdouts, [], growing, block)
+    np.testing.assert_array_equal(found, np.concatenate(expected, axis=2))
+    assert sum(added) == 2 * bins.size
