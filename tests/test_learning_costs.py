@@ -1,12 +1,13 @@
 """What the classifiers send, shuffle and hold in memory, on random rows made up for the tests."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark import RDD, cloudpickle
 
-from hustings.learning import boosting, svm
+from hustings.learning import boosting, neighbours, svm
 from hustings.learning.experiment import TEST, Experiment
 from hustings.learning.passes import LargeSum, sum_over
 from hustings.plans.models.features import learning_set
@@ -82,3 +83,18 @@ def test_boosting_adds_a_row_once_for_all_growing_trees(monkeypatch):
     (found,) = boosting._histograms(holdouts, [], growing, block)
     np.testing.assert_array_equal(found, np.concatenate(expected, axis=2))
     assert sum(added) == 2 * bins.size
+
+
+def test_a_search_that_reaches_every_leaf_is_exact_in_little_memory():
+    points, asked = np.split(np.random.default_rng(2).normal(size=(102_000, 17)), [100_000])
+    cell = neighbours.Cell(points, np.zeros(len(points)), np.eye(17))
+    tracemalloc.start()
+    try:
+        hits = cell.nearest(asked, np.ones(len(asked)), np.full(len(asked), np.inf), 7, reach=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30e6
+    for row in range(0, len(asked), 100):
+        expected = np.linalg.norm(points - asked[row], axis=1).argsort()[:7]
+        np.testing.assert_array_equal(hits.candidate[hits.query == row], expected)
