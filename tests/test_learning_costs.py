@@ -4,12 +4,14 @@ import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD, cloudpickle
 
 from hustings.learning import boosting, neighbours, svm
 from hustings.learning.experiment import TEST, Experiment
 from hustings.learning.passes import LargeSum, sum_over
+from hustings.learning.space import SplitTree
 from hustings.plans.models.features import learning_set
 from hustings.sources.schemas import LABEL
 from tests.tables import write_tables
@@ -98,3 +100,22 @@ def test_a_search_that_reaches_every_leaf_is_exact_in_little_memory():
     for row in range(0, len(asked), 100):
         expected = np.linalg.norm(points - asked[row], axis=1).argsort()[:7]
         np.testing.assert_array_equal(hits.candidate[hits.query == row], expected)
+
+
+def test_the_visitors_of_a_cell_share_their_walks_over_its_leaves(monkeypatch):
+    def rows(points, split):
+        constants = {"split": split, "class_index": 0, "cell": 0, "radius": np.inf}
+        columns = {name: np.full(len(points), value) for name, value in constants.items()}
+        return pa.table(columns | {"id": np.arange(len(points)), "features": points.tolist()})
+
+    def counted(tree, *asked):
+        walks.append(len(tree.axis) > 1)
+        return visits(tree, *asked)
+
+    walks, visits = [], SplitTree.visits
+    monkeypatch.setattr(SplitTree, "visits", counted)
+    points, asked = np.split(np.random.default_rng(3).random((11_000, 2)), [1_000])
+    one_cell = SplitTree.grow(points, len(points))
+    found = neighbours._search(rows(asked, TEST), rows(points, 0), one_cell, np.eye(2), 7, 1)
+    assert [len(hits) for hits in found["hits"]] == [7] * len(asked)
+    assert sum(walks) == 3
