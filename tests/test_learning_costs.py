@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, SparkContext, cloudpickle
 
 from hustings.learning import boosting, neighbours, svm
 from hustings.learning.experiment import TEST, Experiment
@@ -119,3 +119,18 @@ def test_the_visitors_of_a_cell_share_their_walks_over_its_leaves(monkeypatch):
     found = neighbours._search(rows(asked, TEST), rows(points, 0), one_cell, np.eye(2), 7, 1)
     assert [len(hits) for hits in found["hits"]] == [7] * len(asked)
     assert sum(walks) == 3
+
+
+def test_a_cell_is_copied_once_per_core_and_not_per_shuffle_partition(communes, monkeypatch):
+    def sizes(visitors, members):
+        return pa.table({"visitors": [len(visitors)], "members": [len(members)]})
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    visits, candidates = (
+        communes.rows.where(wanted).selectExpr("row_id AS id", "0L AS cell")
+        for wanted in (~communes.is_training, communes.is_training)
+    )
+    schema = "visitors long, members long"
+    tiles = neighbours._in_tiles(visits, candidates, neighbours.CELL_ROWS, sizes, schema).collect()
+    assert sum(tile.visitors for tile in tiles) == communes.n_test
+    assert [tile.members for tile in tiles] == [communes.n_train] * 2
