@@ -134,3 +134,16 @@ def test_a_cell_is_copied_once_per_core_and_not_per_shuffle_partition(communes,
     tiles = neighbours._in_tiles(visits, candidates, neighbours.CELL_ROWS, sizes, schema).collect()
     assert sum(tile.visitors for tile in tiles) == communes.n_test
     assert [tile.members for tile in tiles] == [communes.n_train] * 2
+
+
+@pytest.mark.parametrize(("centre", "spread"), [(0, 1), (1e3, 1e-2), (0, 1e-25), (0, 1e25)])
+def test_screening_in_single_precision_loses_no_neighbour(centre, spread):
+    grid = np.random.default_rng(4).integers(-5, 6, size=(3_100, 4))
+    points, asked = np.split(centre + spread * grid.astype(float), [3_000])
+    splits, radius = np.ones(len(asked)), np.full(len(asked), np.inf)
+    screen = neighbours._Queries(asked, splits, radius, 0).screen
+    assert screen.dtype == (np.float32 if spread <= 1 else np.float64)
+    cell = neighbours.Cell(points, np.zeros(len(points)), np.eye(4))
+    distances = np.sqrt(((asked[:, None] - points) ** 2).sum(axis=2))
+    expected = distances.argsort(kind="stable")[:, :7].ravel()
+    np.testing.assert_array_equal(cell.nearest(asked, splits, radius, 7, 1).candidate, expected)
