@@ -147,3 +147,11 @@ def test_screening_in_single_precision_loses_no_neighbour(centre, spread):
     distances = np.sqrt(((asked[:, None] - points) ** 2).sum(axis=2))
     expected = distances.argsort(kind="stable")[:, :7].ravel()
     np.testing.assert_array_equal(cell.nearest(asked, splits, radius, 7, 1).candidate, expected)
+
+
+def test_placing_rows_in_cells_takes_one_python_worker_per_task(spark, communes):
+    cells = SplitTree.grow(np.eye(4), 1)
+    examples = Experiment(communes).examples(scaled=True)
+    placed = examples.withColumn("cell", neighbours._cell_of(cells, np.eye(4)))
+    joined = placed.join(spark.range(9).toDF("cell"), "cell")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
