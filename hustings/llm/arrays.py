@@ -70,6 +70,25 @@ def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, numbers[encoded.indices.to_numpy()]
 
 
+def number_alike(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes with nearly all repeats left out, and each one's number among them.
+
+    One sort of a shorter hash and the position brings repeats together, which beats a hash table
+    that outgrows the cache. Where the shorter hashes collide, a value may be listed again.
+    """
+    places = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes * GOLDEN
+    packed &= ~places
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= places
+    order = packed.view(np.int64)
+    ordered, numbers = hashes.take(order), np.empty(len(hashes), np.int32)
+    is_first = changes(ordered)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered.compress(is_first), numbers
+
+
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted key, or -1."""
     if not len(sorted_keys):

@@ -31,6 +31,7 @@ from hustings.llm.texts import Texts
 # A task needs about twenty times this much memory. Larger shards ask fewer questions in all.
 SHARD_BYTES = 8 << 20
 FAN_OUT = 4096
+_COMPRESSION_LEVEL = 3
 _REPLIES = "sender int, receiver int, records binary"
 _QUESTIONS = f"{_REPLIES}, hashes binary"
 
@@ -105,7 +106,8 @@ def take_census(
     further column ``copies``, the number of rows that a row stands for.
 
     With ``many_keys``, questions and replies outweigh the text. They are then compressed, and
-    shards are as full as leaves no core idle, since fuller shards repeat fewer questions.
+    shards are as full as leaves no core idle, since fuller shards repeat fewer questions. Such a
+    question must consist of 64-bit fields, and packs best if the first is its hash.
     """
     partitions = shuffle_partitions(rows)
     least = rows.sparkSession.sparkContext.defaultParallelism if many_keys else partitions
@@ -115,17 +117,27 @@ def take_census(
     def grouped(frame: DataFrame, number: str) -> GroupedData:
         return frame.repartitionById(min(partitions, count), number).groupBy(number)
 
+    def packed(asked: pa.Table) -> pa.Table:
+        if codec is None:
+            return asked
+        return _compressed(_with_records(asked, partial(_to_planes, census.question)), codec)
+
+    def unpacked(asked: pa.Table) -> pa.Table:
+        if codec is None:
+            return asked
+        return _with_records(_expanded(asked, codec), partial(_from_planes, census.question))
+
     def ask(shard: pa.Table) -> pa.Table:
-        return _compressed(route.send(1, shard["shard"][0].as_py(), *census.ask(shard)), codec)
+        return packed(route.send(1, shard["shard"][0].as_py(), *census.ask(shard)))
 
     def answer(parcels: pa.Table) -> pa.Table:
-        parcels = _expanded(parcels, codec)
+        parcels = unpacked(parcels)
         replies = census.answer(_unpack(parcels["records"], census.question))
         return _compressed(_reply(parcels, census, replies), codec)
 
     def pass_back(parcels: pa.Table, returned: pa.Table) -> pa.Table:
         replies = _as_asked(_expanded(returned, codec), census)[_distinct_hashes(parcels)[1]]
-        return _compressed(_reply(_expanded(parcels, codec), census, replies), codec)
+        return _compressed(_reply(unpacked(parcels), census, replies), codec)
 
     def conclude(shard: pa.Table, returned: pa.Table) -> pa.Table:
         return census.conclude(shard, _as_asked(_expanded(returned, codec), census))
@@ -140,10 +152,10 @@ def take_census(
     def arrivals(hop: int) -> GroupedData:
         def pass_on(parcels: pa.Table) -> pa.Table:
             hashes, numbers = _distinct_hashes(parcels)
-            questions = _unpack(_expanded(parcels, codec)["records"], census.question)
+            questions = _unpack(unpacked(parcels)["records"], census.question)
             merged = census.merge(hashes, numbers, questions)
             sender = parcels["receiver"][0].as_py()
-            return _compressed(route.send(hop, sender, hashes, merged), codec)
+            return packed(route.send(hop, sender, hashes, merged))
 
         senders, send = (shards(), ask) if hop == 1 else (arrivals(hop - 1), pass_on)
         return grouped(senders.applyInArrow(send, _QUESTIONS), "receiver")
@@ -187,7 +199,7 @@ def _compressed(parcels: pa.Table, codec: str | None) -> pa.Table:
     """Replace each parcel's records by their size in four bytes and their compressed form."""
     if codec is None:
         return parcels
-    compress = partial(pa.Codec(codec).compress, asbytes=True)
+    compress = partial(pa.Codec(codec, _COMPRESSION_LEVEL).compress, asbytes=True)
     return _with_records(parcels, lambda raw: len(raw).to_bytes(4) + compress(raw))
 
 
@@ -198,6 +210,28 @@ def _expanded(parcels: pa.Table, codec: str | None) -> pa.Table:
     return _with_records(parcels, lambda packed: expand(packed[4:], int.from_bytes(packed[:4])))
 
 
+def _to_planes(record: np.dtype, raw: bytes) -> bytes:
+    """The number of records in four bytes, a mask of their bytes that are not zero, and those.
+
+    The first field is taken as differences, and bytes of the same significance lie together.
+    """
+    fields = np.frombuffer(raw, "<u8").reshape(-1, record.itemsize // 8).copy()
+    fields[1:, 0] = np.diff(fields[:, 0])
+    mask = np.packbits(fields.view(np.uint8) != 0).reshape(fields.shape)
+    planes = fields.view(np.uint8).T.ravel()
+    return len(fields).to_bytes(4) + mask.T.tobytes() + planes.compress(planes != 0).tobytes()
+
+
+def _from_planes(record: np.dtype, coded: bytes) -> bytes:
+    n_records, n_fields = int.from_bytes(coded[:4]), record.itemsize // 8
+    mask, values = np.split(np.frombuffer(coded, np.uint8)[4:], [n_records * n_fields])
+    planes = np.unpackbits(mask.reshape(n_fields, n_records), axis=0).ravel()
+    planes[np.flatnonzero(planes.view(bool))] = values
+    fields = planes.reshape(record.itemsize, n_records).T.copy().view("<u8")
+    fields[:, 0] = np.cumsum(fields[:, 0])
+    return fields.tobytes()
+
+
 def _with_records(parcels: pa.Table, change: Callable[[bytes], bytes]) -> pa.Table:
     records = pa.array(map(change, parcels["records"].to_pylist()), pa.binary())
     return parcels.set_column(parcels.column_names.index("records"), "records", records)

@@ -12,9 +12,8 @@ with its exact share of training.
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from hustings.llm.arrays import GOLDEN, offsets_of, portions, runs, scramble
+from hustings.llm.arrays import GOLDEN, number_alike, offsets_of, portions, runs, scramble
 from hustings.llm.texts import WHITE_SPACE, Texts, eight_bytes
 
 # The lengths of the fixed contexts. One more predictor sees the current word.
@@ -81,6 +80,7 @@ class Events:
     """The distinct events of some texts: a byte together with all the contexts that it follows.
 
     ``numbers`` has the event of every scored byte, and ``keys`` goes by event and predictor.
+    Now and then an event is listed twice, and its bytes are divided between the two.
     """
 
     numbers: np.ndarray
@@ -96,17 +96,17 @@ class Events:
         for rows, part in zip(chunks, parts):
             tape = Tape.of(texts[rows])
             places = tape.places_in_word()
-            seen = _SEEN[places]
+            seen = _SEEN.take(places)
             seen &= tape.histories()
-            seen ^= _BYTE_HASHES[tape.data]
-            encoded = pa.array(seen[tape.is_scored]).dictionary_encode()
-            own, label = encoded.indices.to_numpy(), places.astype(np.uint16) << 8 | tape.data
+            seen ^= _BYTE_HASHES.take(tape.data)
+            distinct, own = number_alike(seen[tape.is_scored])
+            label = places.astype(np.uint16) << 8 | tape.data
             part[:] = own + sum(map(len, hashes))
-            hashes.append(encoded.dictionary.to_numpy())
+            hashes.append(distinct)
             labels.append(_greatest(own, label[tape.is_scored]))
-        hashes, merged = np.unique(np.concatenate(hashes), return_inverse=True)
+        hashes, merged = number_alike(np.concatenate(hashes))
         for part in parts:
-            part[:] = merged[part]
+            part[:] = merged.take(part)
         places, data = np.divmod(_greatest(merged, np.concatenate(labels)), 256)
         return Events(numbers, _keys(data, hashes ^ _BYTE_HASHES[data], places))
 
@@ -161,38 +161,47 @@ def code_lengths(
     """
     n_texts, event_at = len(tape.steps), np.zeros(len(tape.data), events.dtype)
     event_at[tape.is_scored] = events
-    event_at, places, is_scored, after_rare_word = (
-        column.reshape(-1, STEP)
-        for column in (event_at, tape.places_in_word(), tape.is_scored, after_rare_word)
+    gate_at = 2 * np.minimum(tape.places_in_word(), DEEPEST_PLACE) + after_rare_word
+    event_at, gate_at, is_padding = (
+        column.reshape(-1, STEP) for column in (event_at, gate_at, ~tape.is_scored)
     )
     weights = np.empty((len(START_WEIGHTS), n_texts * GATES, 8), np.float32)
     weights.T[:] = START_WEIGHTS
     corrections = np.ones(n_texts * MAP_BUCKETS, np.float32)
     first_steps, numbers = offsets_of(tape.steps), np.arange(n_texts)[:, None]
-    lengths = np.empty(places.shape, np.float32)
+    first_gates, first_buckets = numbers * GATES, np.repeat(numbers * MAP_BUCKETS, 8 * STEP, axis=1)
+    lengths = np.empty(gate_at.shape, np.float32)
     bits_per_nat = np.full(8, 1 / np.log(2), np.float32)
+    rates = np.eye(GATES, dtype=np.float32) * np.float32(MIXER_RATE)
     for step in range(tape.steps[0]):
         n = np.count_nonzero(tape.steps > step)
         rows = first_steps[:n] + step
-        packed = np.moveaxis(log_odds.take(event_at[rows], axis=0), -1, 0)
-        packed = np.multiply(packed, is_scored[rows], order="C")
-        inputs = packed[..., None].view(np.int8) * np.float32(LOG_ODDS_UNIT)
+        packed = log_odds.take(event_at[rows], axis=0)
+        packed[is_padding[rows]] = 0
+        inputs = packed.transpose(2, 0, 1).copy()[..., None].view(np.int8).astype(np.float32)
+        inputs *= np.float32(LOG_ODDS_UNIT)
 
-        gates = 2 * np.minimum(places[rows], DEEPEST_PLACE) + after_rare_word[rows]
-        chosen = weights.take(numbers[:n] * GATES + gates, axis=1)
+        gates = gate_at[rows].astype(np.intp)
+        chosen = weights.take(first_gates[:n] + gates, axis=1)
         mixed = np.multiply(chosen, inputs, out=chosen).sum(axis=0).reshape(n, -1)
-        buckets = np.minimum(np.abs(mixed) * 2, MAP_BUCKETS - 1).astype(np.intp)
-        buckets += numbers[:n] * MAP_BUCKETS
-        inverse_chance = 1 + np.exp(np.minimum(-mixed * corrections.take(buckets), 30))
-        lengths[rows] = np.log(inverse_chance).reshape(n, STEP, 8) @ bits_per_nat
-
-        errors = 1 - 1 / inverse_chance
+        sizes = np.abs(mixed)
+        sizes *= 2
+        buckets = sizes.clip(0, MAP_BUCKETS - 1, out=sizes).astype(np.intp)
+        buckets += first_buckets[:n]
+        inverse_chance = (-corrections).take(buckets)
+        inverse_chance *= mixed
+        np.exp(inverse_chance.clip(-np.inf, 30, out=inverse_chance), out=inverse_chance)
+        inverse_chance += 1
+        lengths[rows] = np.log(inverse_chance, out=sizes).reshape(n, STEP, 8) @ bits_per_nat
+
+        errors = np.subtract(1, np.divide(1, inverse_chance, out=sizes), out=sizes)
         inputs *= errors.reshape(n, STEP, 8)
-        by_gate = (gates[:, None, :] == np.arange(GATES)[:, None]) * np.float32(MIXER_RATE)
+        by_gate = rates.take(gates, axis=1).transpose(1, 0, 2)
         weights[:, : n * GATES] += (by_gate @ inputs).reshape(len(weights), -1, 8)
-        slopes = np.bincount(buckets.ravel(), (errors * mixed).ravel(), n * MAP_BUCKETS)
+        errors *= mixed
+        slopes = np.bincount(buckets.ravel(), errors.ravel(), n * MAP_BUCKETS)
         corrections[: n * MAP_BUCKETS] += (MAP_RATE * slopes).clip(-0.1, 0.1)
-    return lengths[is_scored]
+    return lengths[~is_padding]
 
 
 def refine_by_words(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import changes, number_distinct, offsets_of, portions
+from hustings.llm.arrays import number_alike, number_distinct, offsets_of, portions
 from hustings.llm.census import SHARD_BYTES, take_census, unfold
 from hustings.llm.mixing import (
     SPARE_BIT,
@@ -33,7 +33,7 @@ RARE_COUNT = 2
 _ANY_TOKEN = np.uint64(2**64 - 1)
 _CHUNK_BYTES = 1 << 16
 _WAVE_BYTES = 1 << 20
-_WAVE_TEXTS = 96
+_WAVE_TEXTS = 48
 
 
 def score_documents(
@@ -162,15 +162,11 @@ def _number_keys(tokens: np.ndarray, events: Events) -> tuple[np.ndarray, np.nda
     """A shard's distinct keys in order, and the numbers among them of its tokens and events."""
     numbers, parts = np.empty(events.keys.shape, np.int32), [tokens]
     for predictor, column in enumerate(events.keys.T):
-        distinct, own = np.unique(column, return_inverse=True)
+        distinct, own = number_alike(np.ascontiguousarray(column))
         numbers[:, predictor] = own + sum(map(len, parts))
         parts.append(distinct)
-    # Each part is in order, so a stable sort only has to merge them.
-    joined = np.concatenate((*parts, [_ANY_TOKEN]))
-    keys = np.sort(joined, kind="stable")
-    keys = keys[changes(keys)]
-    places = np.searchsorted(keys, joined)
-    return keys, places[: len(tokens)], places[numbers]
+    keys, places = np.unique(np.concatenate((*parts, [_ANY_TOKEN])), return_inverse=True)
+    return keys, places[: len(tokens)], places.take(numbers)
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

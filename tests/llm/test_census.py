@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.llm.census import FAN_OUT, SHARD_BYTES, Route
+from hustings.llm.arrays import GOLDEN, number_alike
+from hustings.llm.census import FAN_OUT, SHARD_BYTES, Route, _from_planes, _to_planes
 from hustings.llm.jaccard import JoinSettings, similar_documents
 from hustings.llm.repeats import remove_repeats
 from hustings.llm.scoring import score_documents
@@ -82,3 +84,23 @@ def test_no_link_is_lost(relayed):
 def test_no_repeat_is_lost(relayed):
     expected = {row[0]: kept for row, (_, kept) in test_repeats.brute_force(ROWS, 100).items()}
     assert {row.doc.doc_id: row.kept_bytes for row in relayed("anchors")} == expected
+
+
+def test_questions_in_planes_come_back_whole_and_compress_better():
+    rng = np.random.default_rng(0)
+    contexts = rng.integers(2**48, size=5_000, dtype=np.uint64) << 9
+    keys = np.unique(rng.choice(contexts, 15_000) | rng.integers(97, 123, 15_000, np.uint64))
+    questions = np.rec.fromarrays([keys, rng.geometric(0.5, len(keys)) - 1])
+    questions[-1] = (2**64 - 1, 2**62)
+    raw, compress = questions.tobytes(), pa.Codec("zstd").compress
+    planes = _to_planes(questions.dtype, raw)
+    assert _from_planes(questions.dtype, planes) == raw
+    assert len(compress(planes)) < 0.9 * len(compress(raw))
+
+
+def test_hashes_that_collide_when_shortened_keep_numbers_of_their_own():
+    colliding = np.arange(3, dtype=np.uint64) * np.uint64(pow(int(GOLDEN), -1, 2**64))
+    hashes = np.tile(np.append(colliding, np.arange(1, 100, dtype=np.uint64)), 4)
+    listed, numbers = number_alike(hashes)
+    np.testing.assert_array_equal(listed[numbers], hashes)
+    assert len(listed) == 3 * 4 + 99
