@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD, SparkContext, cloudpickle
 
-from hustings.learning import boosting, neighbours, svm
+from hustings.learning import boosting, neighbours, passes, svm
 from hustings.learning.experiment import TEST, Experiment
-from hustings.learning.passes import LargeSum, sum_over
+from hustings.learning.passes import Block, LargeSum, sum_over
 from hustings.learning.space import SplitTree
 from hustings.plans.models.features import learning_set
 from hustings.sources.schemas import LABEL
@@ -155,3 +155,51 @@ def test_placing_rows_in_cells_takes_one_python_worker_per_task(spark, communes)
     placed = examples.withColumn("cell", neighbours._cell_of(cells, np.eye(4)))
     joined = placed.join(spark.range(9).toDF("cell"), "cell")
     assert joined._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_a_row_from_another_cell_searches_only_the_leaves_that_it_can_reach(monkeypatch):
+    def counted(tree, *asked):
+        for leaf, rows, squared in visits(tree, *asked):
+            n_visits.append(len(rows))
+            yield leaf, rows, squared
+
+    n_visits, visits = [], SplitTree.visits
+    monkeypatch.setattr(SplitTree, "visits", counted)
+    points, asked = np.split(np.random.default_rng(5).random((20_100, 3)), [20_000])
+    asked[:, 0] += 2
+    distances = np.sqrt(((asked[:, None] - points) ** 2).sum(axis=2))
+    cell = neighbours.Cell(points, np.zeros(len(points)), np.eye(3))
+    hits = cell.nearest(asked, np.ones(len(asked)), np.sort(distances)[:, 6], 7, reach=1)
+    np.testing.assert_array_equal(hits.candidate, distances.argsort()[:, :7].ravel())
+    assert sum(n_visits) < 20 * len(asked)
+
+
+def test_boosting_keeps_one_table_of_histograms_for_many_blocks(communes, monkeypatch):
+    def counted(blocks, contribution):
+        n_blocks.append(blocks.count() if isinstance(contribution, LargeSum) else None)
+        return sum_over(blocks, contribution)
+
+    experiment, n_blocks = Experiment(communes), []
+    expected = boosting.fit(experiment, n_iterations=1)
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(boosting, "sum_over", counted)
+    found = boosting.fit(experiment, n_iterations=1)
+    np.testing.assert_equal(found.iterations, expected.iterations)
+    assert n_blocks[-1] == 2
+
+
+@pytest.mark.parametrize("n_features", [17, 2])
+def test_whitening_sums_instead_of_rows_solves_the_same_equations(n_features):
+    rng = np.random.default_rng(6)
+    points, classes = rng.normal(size=(2_000, n_features)), rng.integers(2, size=2_000)
+    lift = svm.KernelFeatures.around(points[: svm.N_LANDMARKS], 1 / n_features)
+    rows, start, side = lift(points), rng.normal(size=lift.width), 2 * classes - 1
+    stiffness = 1 / np.maximum(np.abs(1 - side * (rows @ start)), 0.05)
+    system = rows.T * stiffness @ rows + np.diag([*[2] * (lift.width - 1), 2e-8])
+    expected = np.linalg.solve(system, side * (1 + stiffness) @ rows)
+
+    lifts, starts = {TEST: lift}, {(TEST, 1): start}
+    (sums,) = svm._least_squares_terms(lifts, starts, Block(points, classes, classes))
+    np.testing.assert_allclose(svm._solve(lifts, starts, 0, sums)[0], expected, atol=1e-8)
+    # Landmarks in a plane are too alike for their sums to be whitened.
+    assert np.array_equal(lift.factors(points), rows) == (n_features == 2)
