@@ -18,6 +18,7 @@ from hustings.plans.elections.candidates import (
     BLOC_VOTES,
     BLOCS,
     PartyLists,
+    ballot_subtotals,
     bloc_vote_totals,
     bloc_with_most_votes,
     candidate_lines,
@@ -72,7 +73,8 @@ def _sum_first_rows(sheets: Mapping[int, DataFrame]) -> DataFrame:
 def _sum_stations(sheet: DataFrame, year: int) -> DataFrame:
     """Both sums start within each task, so a commune's number of stations skews neither."""
     rows = located(sheet)
-    votes = candidate_lines(rows, "voix").groupBy("code_geo", "nom").agg(*totals("voix"))
+    lines = ballot_subtotals(rows, ["code_geo"], ["nom"])
+    votes = lines.groupBy("code_geo", "nom").agg(*totals("voix"))
     turnout = rows.groupBy("code_geo").agg(
         F.min_by("libelle_commune", "row_id").alias("libelle_commune"), *totals(*TURNOUT)
     )

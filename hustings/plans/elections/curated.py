@@ -7,7 +7,7 @@ from hustings.functions.codes import department_code, full_code
 from hustings.functions.numbers import percent, to_hundredths, totals
 from hustings.operators.columns import stack_tables
 from hustings.operators.profiling import null_cells
-from hustings.plans.elections.candidates import candidate_lines
+from hustings.plans.elections.candidates import ballot_subtotals, candidate_lines
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import RESULT_SHEETS
 from hustings.sources.warehouse import BY_YEAR, Warehouse
@@ -35,7 +35,7 @@ _PLACE = (
     "libelle_commune",
 )
 _PERSON = ("nom", "prenom", "sexe", "numero_panneau")
-_COUNTS = ("inscrits", "abstentions", "votants", "blancs", "nuls", "exprimes", "voix")
+_COUNTS = ("inscrits", "abstentions", "votants", "blancs", "nuls", "exprimes")
 
 # Each percentage with its part and its whole.
 _PERCENTAGES = {
@@ -88,10 +88,10 @@ def roll_up_stations(stations: DataFrame) -> DataFrame:
     """Sum station results by place and candidate, leaving out lines that lack part of either."""
     percentages = {name: to_hundredths(percent(*terms)) for name, terms in _PERCENTAGES.items()}
     return (
-        candidate_lines(stations.dropna(subset=_PLACE), *_PERSON, "voix")
+        ballot_subtotals(stations.dropna(subset=_PLACE), _PLACE, _PERSON, _COUNTS)
         .dropna(subset=_PERSON)
         .groupBy(*_PLACE, *_PERSON)
-        .agg(*totals(*_COUNTS))
+        .agg(*totals(*_COUNTS, "voix"))
         .withColumns(percentages)
     )
 

@@ -6,7 +6,7 @@ import pytest
 
 from hustings.plans.audits.raw import ballot_count_audit
 from hustings.plans.datasets.model_dataset import elections_with_indicators
-from hustings.plans.elections.candidates import PartyLists
+from hustings.plans.elections.candidates import PartyLists, ballot_subtotals
 from hustings.plans.elections.communes import commune_candidates, wide_elections, widen
 from hustings.plans.elections.curated import curate_votes
 from hustings.plans.elections.stations import (
@@ -92,3 +92,33 @@ def test_a_departments_filter_reaches_the_scan_of_every_large_source(spark, smal
 def test_candidates_are_ranked_and_summed_in_one_shuffle(inputs, plan_of):
     candidates = materialize(commune_candidates(inputs.elections([2017])))
     assert n_shuffles(plan_of(widen(candidates, PartyLists(inputs)))) == 1
+
+
+def test_stations_are_summed_before_their_candidates_are_unfolded(inputs, plan_of):
+    stations = inputs.votes(2022)
+    for rows in (curate_votes(stations, 2022), commune_candidates({2022: stations})):
+        steps = re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
+        assert steps.index("HashAggregate") < steps.index("Generate")
+
+
+def test_only_stations_that_list_their_candidates_alike_share_their_lines(spark):
+    stations = spark.createDataFrame(
+        [
+            ("here", 10, "A", 1, "B", 2),
+            ("here", None, "A", 4, "B", None),
+            ("here", 30, "B", 8, "A", 16),
+            ("here", 40, None, 32, "A", None),
+            (None, 50, "A", 64, "A", 128),
+        ],
+        "place string, inscrits long, nom_1 string, voix_1 long, nom_2 string, voix_2 long",
+    )
+    lines = ballot_subtotals(stations, ["place"], ["nom"], ["inscrits"])
+    assert list(map(tuple, lines.orderBy("voix").collect())) == [
+        ("here", 40, "A", 0),
+        ("here", 10, "B", 2),
+        ("here", 10, "A", 5),
+        ("here", 30, "B", 8),
+        ("here", 30, "A", 16),
+        (None, 50, "A", 64),
+        (None, 50, "A", 128),
+    ]
