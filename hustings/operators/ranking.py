stream_station_updates: keep only message ids as state

Symptom: The recount stream used much CPU for very little input.
Evidence: A second state store held a copy of every stored station; its stage sorted each batch three times and took 47% of task CPU, and the final read scanned the changes twice.
Fix: The keyed table combines batches by station (latest recount, summed count) and is read in one scan with current_station_updates. It is now named station_recounts, so an older output folder reads its source again once.
Effect: at 1 GB of input CPU 502 -> 407 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 35 MB; at 6 GB of input CPU 592 -> 470 s, shuffle 0.28 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 38 MB; with hot keys, at 1 GB of input CPU 444 -> 462 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.03 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 101 -> 35 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions import ColumnOrName
+from hustings.functions.numbers import totals
 from hustings.operators.columns import quoted
 from hustings.runtime import materialize
 
@@ -19,10 +20,16 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: ColumnOrName = "row_
     return rows.groupBy(*keys).agg(first.alias("picked")).select(*keys, "picked.*")
 
 
-def last_rows(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """As :func:`first_rows`, for the greatest ``order``."""
-    last = F.max_by(_other_columns(rows, keys), order)
-    return rows.groupBy(*keys).agg(last.alias("picked")).select(*keys, "picked.*")
+def last_rows(
+    rows: DataFrame, keys: Sequence[str], order: ColumnOrName, summed: Sequence[str] = ()
+) -> DataFrame:
+    """As :func:`first_rows`, for the greatest ``order``.
+
+    The ``summed`` columns come last, and hold the total of all the key's rows.
+    """
+    last = F.max_by(_other_columns(rows, [*keys, *summed]), order)
+    groups = rows.groupBy(*keys).agg(last.alias("picked"), *totals(*summed))
+    return groups.select(*keys, "picked.*", *summed)
 
 
 def without_repeats(rows: DataFrame, keys: Sequence[str], row_id: str = "row_id") -> DataFrame:

@@ -1,6 +1,6 @@
 """A stored table with one current row per key, for results that are corrected bit by bit."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ _CHANGES = "changes"
 _SNAPSHOTS = "snapshots"
 _REVISION = "revision"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -22,11 +24,16 @@ class KeyedTable:
     A merge writes only what changed, however large the table is, and leaves earlier folders
     alone. A folder counts once its write is committed, so a merge that is cut short changes
     nothing and can be repeated. Keys are never null, and one application writes at a time.
+
+    With ``combine``, a key's current row is made from all its merged rows instead. The function
+    reduces rows to one per key with the same columns, and must give the same result whether it
+    sees them at once or in parts. Writers and readers of a table need the same function.
     """
 
     folder: FilePath
     keys: Sequence[str]
     schema: StructType
+    combine: Combine | None = None
 
     def latest_revision(self) -> int | None:
         """The number of the last complete merge; ``None`` before the first."""
@@ -36,16 +43,16 @@ class KeyedTable:
         """Insert or replace rows, at most one per key, and return them as stored.
 
         A stream passes its batch number as ``revision``, so that a batch that is run again takes
-        the place of its first attempt.
+        the place of its first attempt. A table with ``combine`` takes any number of rows per key.
         """
         if revision is None:
             latest = self.latest_revision()
             revision = 0 if latest is None else latest + 1
-        self._write(changes, _CHANGES, revision)
+        self._write(self.combine(changes) if self.combine else changes, _CHANGES, revision)
         return self._read(_CHANGES, [revision]).drop(_REVISION)
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest and largest folder is filtered, not regrouped."""
+        """The current rows. The oldest and largest folder is regrouped only for ``combine``."""
         kind, base = _SNAPSHOTS, max(self._committed(_SNAPSHOTS), default=None)
         if base is None:
             kind, base = _CHANGES, min(self._committed(_CHANGES), default=None)
@@ -55,6 +62,9 @@ class KeyedTable:
         later = self._committed(_CHANGES, after=base)
         if not later:
             return rows
+        if self.combine:
+            parts = self._scan(self._paths(kind, [base]) + self._paths(_CHANGES, later))
+            return self.combine(parts.drop(_REVISION))
         changes = self._read(_CHANGES, later)
         kept = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
         newest = last_rows(changes, self.keys, _REVISION).drop(_REVISION)
@@ -81,6 +91,11 @@ class KeyedTable:
         stamped.write.options(**MARK_COMMIT).parquet(str(folder), mode="overwrite")
 
     def _read(self, kind: str, revisions: Sequence[int]) -> DataFrame:
+        return self._scan(self._paths(kind, revisions))
+
+    def _paths(self, kind: str, revisions: Sequence[int]) -> list[str]:
+        return [str(self.folder / kind / str(revision)) for revision in revisions]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_REVISION, "long")
-        paths = [str(self.folder / kind / str(revision)) for revision in revisions]
         return self.folder.spark.read.schema(schema).parquet(*paths)

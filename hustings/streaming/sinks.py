@@ -6,20 +6,26 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from hustings.sources.keyed_table import KeyedTable
+from hustings.sources.keyed_table import Combine, KeyedTable
 from hustings.sources.warehouse import Warehouse
 
 BATCHES_PER_SNAPSHOT = 50
 
 
 def keep_current(
-    totals: DataFrame, keys: Sequence[str], warehouse: Warehouse, name: str
+    totals: DataFrame,
+    keys: Sequence[str],
+    warehouse: Warehouse,
+    name: str,
+    combine: Combine | None = None,
 ) -> DataFrame:
     """Merge a streaming aggregate's changed rows into a keyed table, batch by batch.
 
+    With ``combine`` the table does the aggregating, and the stream hands it each row once.
+
     Returns the table's rows once all input that has arrived is in it.
     """
-    table = KeyedTable(warehouse.folder / "current" / name, keys, totals.schema)
+    table = KeyedTable(warehouse.folder / "current" / name, keys, totals.schema, combine)
     writer = totals.writeStream.outputMode("update").foreachBatch(partial(merge_batch, table))
     work_off(writer, warehouse, name)
     return table.read()

@@ -1,18 +1,21 @@
 """Election night: running totals as polling stations report.
 
 No row is ever too late for a count, so there is no watermark. The state is a few numbers for each
-row of the result, and every batch is summed within its tasks before it is shuffled.
+row of the result, and every batch is summed within its tasks before it is shuffled. For recounts,
+the state is only the message ids.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hustings.functions.choices import lead_of_greatest
 from hustings.functions.codes import department_code
 from hustings.functions.numbers import percent, totals
 from hustings.operators.blocks import block_columns
+from hustings.operators.ranking import last_rows
 from hustings.plans.elections.candidates import (
     BLOC_VOTES,
     PartyLists,
@@ -24,6 +27,7 @@ from hustings.plans.elections.communes import located
 from hustings.plans.elections.recounts import IS_STATION, STATION_KEY
 from hustings.plans.elections.stations import bloc_lines, count_stations
 from hustings.sources.inputs import STATION_YEAR, Inputs, recount_sheet, result_sheet
+from hustings.sources.keyed_table import KeyedTable
 from hustings.sources.schemas import RECOUNT_FEED, RESULT_SHEETS, STATION_FEED, SchemaError
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming.feeds import feed, landed
@@ -34,6 +38,11 @@ RECOUNTS = f"{STATIONS}_updates"
 PROGRESS_WINDOW = "15 minutes"
 
 _RECOUNT = ("update_id", "saisi_le", "inscrits", "votants", "exprimes")
+_RECOUNTS_TABLE = "station_recounts"
+_STATION_UPDATES = (
+    "code_geo string, code_bureau string, update_id bigint, saisi_le timestamp, "
+    "inscrits bigint, votants bigint, exprimes bigint, n_updates bigint"
+)
 
 
 def track_commune_votes(stations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -73,15 +82,21 @@ def track_count_progress(stations: DataFrame, warehouse: Warehouse) -> DataFrame
 
 
 def track_station_updates(recounts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The latest recount per station. The state remembers each message id, to ignore repeats."""
-    latest = F.max_by(F.struct(*_RECOUNT), F.struct("saisi_le", "update_id"))
-    stations = (
-        recounts.dropDuplicates(["update_id"])
-        .groupBy(*STATION_KEY)
-        .agg(latest.alias("latest"), F.count("*").alias("n_updates"))
-        .select(*STATION_KEY, "latest.*", "n_updates")
+    """The latest recount per station. The state remembers each message id, to ignore repeats.
+
+    The stored table combines the batches by station, so the state needs no copy of the stations.
+    """
+    unseen = recounts.dropDuplicates(["update_id"]).select(
+        *STATION_KEY, *_RECOUNT, F.lit(1).cast("bigint").alias("n_updates")
     )
-    return keep_current(stations, STATION_KEY, warehouse, "station_updates")
+    return keep_current(unseen, STATION_KEY, warehouse, _RECOUNTS_TABLE, _combine_updates)
+
+
+def current_station_updates(warehouse: Warehouse) -> DataFrame:
+    """The stored result of :func:`track_station_updates`; it can be read while the stream runs."""
+    folder = warehouse.folder / "current" / _RECOUNTS_TABLE
+    schema = StructType.fromDDL(_STATION_UPDATES)
+    return KeyedTable(folder, STATION_KEY, schema, _combine_updates).read()
 
 
 def stream_commune_votes(
@@ -138,6 +153,10 @@ def stream_station_updates(
     return track_station_updates(recounts, warehouse)
 
 
+def _combine_updates(updates: DataFrame) -> DataFrame:
+    return last_rows(updates, STATION_KEY, F.struct("saisi_le", "update_id"), summed=["n_updates"])
+
+
 def _sheet_feed(
     inputs: Inputs,
     source: str,

@@ -3,6 +3,7 @@
 import os
 import shutil
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from hustings.streaming.crime import current_crime_rates, stream_crime_rates
 from hustings.streaming.scoring import MODEL_FILE, stream_scoring
 from tests.comparison import assert_same_rows, run_sql
 from tests.learning_checks import ExactLogistic, standardized
-from tests.tables import offences, source_table, tuples
+from tests.tables import offences, result_row, source_table, tuples
 
 
 class Landing:
@@ -93,6 +94,45 @@ def test_files_that_differ_from_the_declared_sheet_stop_the_stream(spark, tmp_pa
         votes.stream_commune_votes(spark, str(tmp_path))
 
 
+def test_the_recount_stream_keeps_only_message_ids_as_state(spark, small_data, out_dir):
+    votes.stream_station_updates(spark, small_data, out_dir)
+    (checkpoint,) = Path(out_dir, "checkpoints").iterdir()
+    state = spark.read.format("state-metadata").load(str(checkpoint))
+    assert tuples(state, "operatorName") == [("dedupe",)]
+
+
+def test_late_repeated_and_incomplete_recounts_leave_each_stations_latest(
+    spark, tmp_path, out_dir, monkeypatch
+):
+    def recount(update_id, hour, **cells):
+        entered = None if hour is None else datetime(2022, 4, 11, hour, tzinfo=UTC)
+        return result_row(2022, update_id=update_id, saisi_le=entered, **cells)
+
+    def deliver(name, *rows):
+        pq.write_table(source_table("votes_2022_updates", rows), folder / f"{name}.parquet")
+        stations = votes.stream_station_updates(spark, str(tmp_path), out_dir)
+        assert tuples(votes.current_station_updates(Warehouse(spark, out_dir))) == tuples(stations)
+        return tuples(stations, "code_bureau", "update_id", "votants", "n_updates")
+
+    (folder := tmp_path / "votes_2022_updates.parquet").mkdir()
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
+    assert votes.stream_station_updates(spark, str(tmp_path), out_dir).collect() == []
+
+    # These recounts are made up for the test.
+    first, unnumbered = recount(5, 10, votants=50), recount(None, None, code_bureau="")
+    nowhere = [recount(1, 23, code_bureau=None), recount(2, 23, code_commune=None)]
+    blank = ("", None, 0, 1)
+    assert deliver("a", first, first, unnumbered, *nowhere) == [blank, ("0001", 5, 50, 1)]
+    older = [recount(4, 10), recount(8, 9), recount(9, None)]
+    assert deliver("b", first, unnumbered, *older) == [blank, ("0001", 5, 50, 4)]
+
+    # Without its commit, the batch that the snapshot already holds is run again.
+    for commit in Path(out_dir, "checkpoints", "station_recounts", "commits").glob("*1*"):
+        commit.unlink()
+    assert deliver("c", *older, recount(6, 10, votants=None)) == [blank, ("0001", 6, None, 5)]
+    assert deliver("empty") == [blank, ("0001", 6, None, 5)]
+
+
 def test_each_batch_brings_the_crime_rates_of_its_communes_up_to_date(
     spark, tmp_path, out_dir, monkeypatch
 ):
