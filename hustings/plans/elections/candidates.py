election_summary: sum candidate lines without shuffling them

Symptom: The summary shuffled 104 MB for 72 MB of input.
Evidence: Unfolded candidate lines made 75 MB of it, in four shuffles: two sums by name, the join with turnout and the ranking.
Fix: Lines are summed where they are unfolded: within the row for a sheet by commune, and after partitioning the folded subtotals by commune for stations. Only the ranking still shuffles them, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 505 -> 440 s, shuffle 1.09 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 1325 -> 1234 s, shuffle 6.61 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 478 -> 570 MB; with hot keys, at 1 GB of input CPU 425 -> 466 s, shuffle 1.07 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hustings.functions.choices import key_of_greatest
 from hustings.functions.numbers import percent, to_hundredths, total, totals
 from hustings.functions.text import fold_name
-from hustings.operators.blocks import block_columns, sum_blocks, unfold_blocks
+from hustings.operators.blocks import BLOCK_NUMBER, block_columns, sum_blocks, unfold_blocks
 from hustings.operators.columns import stack_tables
 from hustings.operators.joins import broadcast_if_small
 from hustings.operators.ranking import last_rows
@@ -71,18 +71,36 @@ def candidate_lines(sheet: DataFrame, *fields: str) -> DataFrame:
     return unfold_blocks(sheet, ["nom", *others]).where(F.col("nom").isNotNull())
 
 
+def candidate_totals(sheet: DataFrame) -> DataFrame:
+    """One line per sheet row and name, with the ``voix`` of all the row's blocks of that name."""
+    names, votes = block_columns(sheet, ["nom"]), block_columns(sheet, ["voix"])
+    is_first = F.array_position(F.array(*names), F.col("nom")) == F.col(BLOCK_NUMBER)
+    terms = [f"if({name} = nom, coalesce({count}, 0L), 0L)" for name, count in zip(names, votes)]
+    return candidate_lines(sheet).where(is_first).withColumn("voix", F.expr(" + ".join(terms)))
+
+
 def ballot_subtotals(
-    sheet: DataFrame, place: Sequence[str], person: Sequence[str], counts: Sequence[str] = ()
+    sheet: DataFrame,
+    place: Sequence[str],
+    person: Sequence[str],
+    counts: Sequence[str] = (),
+    *,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Candidate lines with the ``person`` fields, and subtotals of ``voix`` and of ``counts``.
 
     Rows of one ``place`` that list the same candidates in the same order are summed before they
     are unfolded, which spares most lines. A candidate has a line for each such list, so the
     lines still have to be summed by place and person.
+
+    If ``partitioned``, the lists are shuffled by place while each is still a single row. Their
+    lines can then be summed and joined by place without a shuffle.
     """
     ballot = [F.array(*block_columns(sheet, [field])).alias(field) for field in person]
     votes = F.array(*map(total, block_columns(sheet, ["voix"]))).alias("voix")
     summed = sheet.groupBy(*place, *ballot).agg(*totals(*counts), votes)
+    if partitioned:
+        summed = summed.repartition(*place)
     lines = summed.select(*place, *counts, F.inline(F.arrays_zip(*person, "voix")))
     return lines.where(F.col("nom").isNotNull())
 

@@ -21,7 +21,7 @@ from hustings.plans.elections.candidates import (
     ballot_subtotals,
     bloc_vote_totals,
     bloc_with_most_votes,
-    candidate_lines,
+    candidate_totals,
     names_without_party,
     with_bloc_shares,
 )
@@ -67,14 +67,18 @@ def _sum_first_rows(sheets: Mapping[int, DataFrame]) -> DataFrame:
         for year, sheet in sheets.items()
     )
     counted = first_rows(rows, COMMUNE_KEY).fillna(0, list(TURNOUT))
-    return candidate_lines(counted, "voix").groupBy(*commune, "nom").agg(*totals("voix"))
+    return candidate_totals(counted).select(*commune, "nom", "voix")
 
 
 def _sum_stations(sheet: DataFrame, year: int) -> DataFrame:
     """Both sums start within each task, so a commune's number of stations skews neither."""
     rows = located(sheet)
-    lines = ballot_subtotals(rows, ["code_geo"], ["nom"])
-    votes = lines.groupBy("code_geo", "nom").agg(*totals("voix"))
+    lines = ballot_subtotals(rows, ["code_geo"], ["nom"], partitioned=True)
+    # A window shares its sort with the join, where grouping would add two hash tables to the task.
+    by_name = Window.partitionBy("code_geo", "nom").orderBy("voix")
+    all_lines = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = {"voix": F.sum("voix").over(all_lines), "line": F.row_number().over(by_name)}
+    votes = lines.withColumns(summed).where(F.col("line") == 1).drop("line")
     turnout = rows.groupBy("code_geo").agg(
         F.min_by("libelle_commune", "row_id").alias("libelle_commune"), *totals(*TURNOUT)
     )

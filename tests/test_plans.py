@@ -101,6 +101,14 @@ def test_stations_are_summed_before_their_candidates_are_unfolded(inputs, plan_o
         assert steps.index("HashAggregate") < steps.index("Generate")
 
 
+@pytest.mark.parametrize("year", [2017, 2022])
+def test_candidate_lines_are_summed_without_being_shuffled(inputs, plan_of, year):
+    plan = plan_of(commune_candidates(inputs.elections([year])))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    (name,) = re.findall(r"^\(\d+\) Generate.*\n.*\nArguments: .*\b(nom#\d+)", plan, re.MULTILINE)
+    assert shuffled and not any(name in columns for columns in shuffled)
+
+
 def test_only_stations_that_list_their_candidates_alike_share_their_lines(spark):
     stations = spark.createDataFrame(
         [
